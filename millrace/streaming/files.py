@@ -1,0 +1,83 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+import copy
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on any file system that Spark can write to, accessed through Hadoop's API."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    @property
+    def _target(self):
+        return self._hadoop_path(self.path)
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._target)
+
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers ``n`` of the entries named ``<prefix><n>`` in this folder, ascending."""
+        entries = self._files.listStatus(self._target) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def make_folder(self) -> None:
+        """Create this folder unless it exists."""
+        self._files.mkdirs(self._target)
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._target)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a UTF-8 file. It is an error if one exists."""
+        stream = self._files.create(self._target, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def draft(self) -> "Draft":
+        """A new path inside this folder that Spark's readers do not look at."""
+        return Draft(self / "_drafts" / uuid.uuid4().hex)
+
+
+class Draft:
+    """A folder that this process writes. Nothing else can be deleted through this module.
+
+    Publishing is a rename, so readers see all of a folder or none of it. Like Spark's streaming
+    checkpoints, that needs a file system whose renames are atomic.
+    """
+
+    def __init__(self, location: Location):
+        self.location = location
+
+    def part(self, name: str) -> "Draft":
+        """A sub-folder, to be published on its own."""
+        return Draft(self.location / name)
+
+    def publish(self, destination: Location) -> None:
+        """Move the folder to ``destination``, which must not exist."""
+        if destination.exists() or not self.location._files.rename(self.location._target, destination._target):
+            raise OSError(f"cannot publish {destination.path}; is a second job writing there?")
+        self.location = destination
+
+    def delete(self) -> None:
+        """Remove the folder, published or not."""
+        self.location._files.delete(self.location._target, True)
