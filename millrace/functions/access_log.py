@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.time import shifted
 
 # The combined log format and the names of its nine groups, in order.
-COMBINED_LOG = r'(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) \[(.+?)\] "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"'
+COMBINED_LOG = r'(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) \[(.+?)\] "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*)"'
 FIELDS = ("ip", "client", "user_name", "time", "request", "status", "byte_count", "referer", "agent")
 
 # Stand-ins for the URL of an unusable request, and for the text fields of a malformed line.

@@ -27,6 +27,16 @@ def whole_object(line: Column, members: str) -> Column:
     return F.transform(F.array(items), first_item)[0]
 
 
+def nested_member(line: Column, outer: Column, outer_name: str, name: str) -> Column:
+    """The member ``name`` of ``outer``, which is the line's ``variant`` member ``outer_name``.
+
+    A variant cannot hold an object that repeats a name. Such a line is read again as a struct, in
+    which the last of the repeats counts.
+    """
+    as_struct = F.from_json(line, f"{outer_name} struct<{name}: variant>", _STANDARD_ONLY)[outer_name][name]
+    return F.when(outer.isNull(), as_struct).otherwise(F.try_variant_get(outer, f"$.{name}", "variant"))
+
+
 def string_value(member: Column) -> Column:
     """The text of a ``variant`` member that is a JSON string; null for any other kind of value."""
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))

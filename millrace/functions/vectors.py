@@ -1,25 +1,57 @@
-"""Numeric vectors: their text forms, validity, distances and dot products.
+"""Numeric vectors: their text forms, their validity and dot products.
 
 A vector is written dense, ``[a,b]``, or sparse, ``(size,[indices],[values])``. A labeled point is
 ``(label,vector)`` or ``label,a b``. Spaces may stand around numbers, commas and brackets.
 """
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_NUMBERS = rf"\[ *+(?:{_NUMBER} *+(?:, *+{_NUMBER} *+)*+)?+\]"
-_INDICES = r"\[ *+(?:\d++ *+(?:, *+\d++ *+)*+)?+\]"
+# Sums of up to this many terms are written out, which lets Spark compile them.
+WRITTEN_OUT_TERMS = 64
 
-_DENSE = rf"\A *+{_NUMBERS} *+\z"
-_SPARSE = rf"\A *+\( *+\d++ *+, *+{_INDICES} *+, *+{_NUMBERS} *+\) *+\z"
-_LABEL = rf"\A *+\(?+ *+({_NUMBER}) *+,"
-_BRACKETED_POINT = rf"\A *+\( *+{_NUMBER} *+,(.*)\) *+\z"
-_PLAIN_POINT = rf"\A *+{_NUMBER} *+, *+{_NUMBER}(?: ++{_NUMBER})*+ *+\z"
+# Possessive quantifiers keep a long vector from overflowing the matcher's stack.
+_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_DENSE = rf"\[ *(?:{_NUMBER} *(?:, *{_NUMBER} *)*+)?+\]"
+_SPARSE = rf"\( *\d+ *, *\[ *(?:\d+ *(?:, *\d+ *)*+)?+\] *, *{_DENSE} *\)"
+
+
+@dataclass(frozen=True)
+class Notation:
+    """The patterns of a line that lists every value, and of one that holds a sparse vector."""
+
+    dense: str
+    sparse: str
+
+    def read(self, text: Column) -> Column:
+        """A struct of all the line's ``numbers`` and, if it is sparse, its ``index_count``; else null."""
+        index_count = F.regexp_count(F.regexp_extract(text, r"\[(.*?)\]", 1), F.lit(r"\d+"))
+        numbers = F.regexp_extract_all(text, F.lit(r"[0-9.eE+-]+"), 0).cast("array<double>").alias("numbers")
+        return F.when(
+            text.rlike(rf"\A *(?:{self.dense}) *\z"), F.struct(numbers, F.lit(None).alias("index_count"))
+        ).when(text.rlike(rf"\A *(?:{self.sparse}) *\z"), F.struct(numbers, index_count.alias("index_count")))
+
+
+VECTOR = Notation(_DENSE, _SPARSE)
+LABELED_POINT = Notation(
+    dense=rf"{_NUMBER} *, *{_NUMBER}(?: +{_NUMBER})*+|\( *{_NUMBER} *, *{_DENSE} *\)",
+    sparse=rf"\( *{_NUMBER} *, *{_SPARSE} *\)",
+)
+
+
+def expand_sparse(numbers: Column, index_count: Column, size: int) -> Column:
+    """The dense form of the numbers ``size, *indices, *values``; null if they do not fit together."""
+    indices, values = F.slice(numbers, 2, index_count), F.slice(numbers, index_count + 2, index_count)
+    axes = F.sequence(F.lit(0), F.lit(size - 1)).cast("array<double>")
+    # The intersection keeps the order of the axes, so it equals only indices that rise and fit.
+    sound = (numbers[0] == size) & (F.size(numbers) == 1 + 2 * index_count) & (F.array_intersect(axes, indices) == indices)
+    entries = F.map_from_arrays(indices, values)
+    return F.when(sound, F.transform(axes, lambda axis: F.coalesce(F.try_element_at(entries, axis), F.lit(0.0))))
 
 
 def is_finite(number: Column) -> Column:
@@ -35,39 +67,8 @@ def is_complete(features: Column, size: int) -> Column:
     return ((F.size(features) == size) & no_gaps & in_range).eqNullSafe(True)
 
 
-def parse_vector(text: Column, size: int) -> Column:
-    """The values of a dense vector, or of a sparse one of this ``size``; null for other text."""
-    return F.when(text.rlike(_DENSE), _items(text, "double")).when(text.rlike(_SPARSE), _expand(text, size))
-
-
-def point_label(text: Column) -> Column:
-    """The number a labeled point starts with."""
-    return F.regexp_extract(text, _LABEL, 1).try_cast("double")
-
-
-def point_vector_text(text: Column) -> Column:
-    """The features of a labeled point in either notation, as text for ``parse_vector``."""
-    spaced = F.trim(F.substring_index(text, ",", -1))
-    bracketed = F.concat(F.lit("["), F.regexp_replace(spaced, " +", ","), F.lit("]"))
-    return F.when(text.rlike(_PLAIN_POINT), bracketed).otherwise(F.regexp_extract(text, _BRACKETED_POINT, 1))
-
-
 def dot(features: Column, weights: Column, size: int) -> Column:
-    """The dot product of two arrays of ``size`` values, written out so that Spark compiles it."""
+    """The dot product of two arrays of ``size`` values."""
+    if size > WRITTEN_OUT_TERMS:
+        return F.aggregate(F.zip_with(features, weights, lambda x, w: x * w), F.lit(0.0), lambda total, term: total + term)
     return reduce(add, (F.get(features, axis) * F.get(weights, axis) for axis in range(size)))
-
-
-def _items(text: Column, item_type: str) -> Column:
-    bare = F.btrim(text, F.lit(" [](),"))
-    return F.array_remove(F.split(bare, ","), "").try_cast(f"array<{item_type}>")
-
-
-def _expand(sparse: Column, size: int) -> Column:
-    sections = F.split(sparse, r"\[")
-    declared = F.get(_items(F.get(sections, 0), "int"), 0)
-    indices, values = _items(F.get(sections, 1), "int"), _items(F.get(sections, 2), "double")
-    axes = F.sequence(F.lit(0), F.lit(size - 1))
-    # The intersection keeps the order of the axes, so it equals only indices that rise and fit.
-    sound = (declared == size) & (F.array_intersect(axes, indices) == indices) & (F.size(indices) == F.size(values))
-    entries = F.map_from_arrays(indices, values)
-    return F.when(sound, F.transform(axes, lambda axis: F.coalesce(F.try_element_at(entries, axis), F.lit(0.0))))

@@ -18,7 +18,7 @@ def error_alarm(lines: DataFrame, run: Run, window: int = 3, threshold: float =
     """
     rule = AlarmRule(window, threshold, min_events)
     stream = _health(lines, rule, Late.REVISE)
-    return stream.report(run, "verdicts", lambda panes, ends: alarms.verdicts(panes, rule, ends))
+    return stream.report(run, "verdicts", lambda closed: alarms.verdicts(closed.panes, rule, closed.ends))
 
 
 def notify(

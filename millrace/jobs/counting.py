@@ -1,20 +1,22 @@
 """Counts and rankings of any key over sliding windows of arrival time."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from millrace.functions.time import Windows
-from millrace.operators.ranking import sliding_top_k
+from millrace.operators.leaderboard import sliding_top_k
 from millrace.operators.windows import count_panes, window_sums
-from millrace.streaming.closing import WindowedStream
+from millrace.streaming.closing import Closed, WindowedStream
 from millrace.streaming.run import Job, Run
+from millrace.streaming.tables import SnapshotTable
 
 
 def sliding_counts(rows: DataFrame, run: Run, key: str, windows: Windows) -> Job:
     """Write ``(window_end, key, hits)`` for every window and each key that occurs in it."""
     stream = WindowedStream(rows.select("ts", key), windows, lambda batch: count_panes(batch, windows, key))
-    return stream.report(run, f"{key}_counts", lambda panes, ends: window_sums(panes, windows, [key], ends))
+    return stream.report(run, f"{key}_counts", lambda closed: window_sums(closed.panes, windows, [key], closed.ends))
 
 
 def top_keys(
@@ -30,6 +32,12 @@ def top_keys(
 
     ``identity`` names the columns that identify a row, if the source can deliver copies.
     """
+    contenders = SnapshotTable(rows.sparkSession, run.path("contenders"))
+
+    def rank(closed: Closed) -> DataFrame:
+        store = partial(contenders.append, batch_id=closed.batch_id)
+        return sliding_top_k(closed.panes, windows, key, count, k, closed.ends, store)
+
     needed = rows.select("ts", key, *identity)
     stream = WindowedStream(needed, windows, lambda batch: count_panes(batch, windows, key, count), identity=identity)
-    return stream.report(run, f"top_{key}s", lambda panes, ends: sliding_top_k(panes, windows, key, count, k, ends))
+    return stream.report(run, f"top_{key}s", rank)

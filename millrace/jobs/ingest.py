@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from millrace.operators.logs import with_fields
 from millrace.operators.posts import parse_feed
-from millrace.streaming.batches import each_batch, land_once
+from millrace.operators.ranking import earliest_by_key
+from millrace.streaming.batches import MicroBatch, each_batch, land_once
 from millrace.streaming.run import Job, Run
-from millrace.streaming.sinks import to_keyed_table, to_table
-from millrace.streaming.tables import BatchTable, TimedTable
+from millrace.streaming.sinks import to_table
+from millrace.streaming.tables import BatchTable, KeyedTable, TimedTable
 
 
 def land_lines(lines: DataFrame, run: Run, identity: Sequence[str] = ()) -> Job:
@@ -25,19 +26,15 @@ def land_lines(lines: DataFrame, run: Run, identity: Sequence[str] = ()) -> Job:
 def drop_resends(events: DataFrame, run: Run) -> Job:
     """Keep the first arrival of every ``event_id``, and all events that have none.
 
-    A resend carries a new arrival time and may come at any distance, so ids are remembered for good,
-    in Spark's state store. Use its RocksDB provider for a large feed.
+    A resend has an arrival time of its own and may come at any distance, so no id can ever be
+    forgotten. The table of kept events is therefore the only state.
     """
-    # An aggregate rather than dropDuplicates: it picks the earliest copy, not any, and reduces a
-    # flood of resends before the shuffle.
-    content = [column for column in events.columns if column not in ("ts", "seq", "event_id")]
-    arrivals = events.withColumn("taken_at", F.current_timestamp())
-    firsts = arrivals.groupBy("event_id", F.when(F.isnull("event_id"), F.col("seq")).alias("unnamed")).agg(
-        F.min(F.struct("ts", "seq", "taken_at", *content)).alias("first")
-    )
-    news = firsts.select("event_id", "first.*").where(F.col("taken_at") == F.current_timestamp())
-    identified = news.select(*events.columns, F.when(F.isnull("event_id"), F.col("seq")).alias("unnamed"))
-    return to_keyed_table(identified, run, "events", ["event_id", "unnamed"], lambda rows: rows.drop("unnamed"))
+    kept = KeyedTable(events.sparkSession, run.path("events"), lambda rows: earliest_by_key(rows, ["event_id", "own_key"]))
+
+    def keep(batch: MicroBatch) -> None:
+        kept.merge(batch.rows.withColumn("own_key", F.when(F.isnull("event_id"), F.col("seq"))), batch.id)
+
+    return Job(each_batch(events, run, keep), lambda: kept.read().drop("own_key"))
 
 
 def land_posts(feed: DataFrame, run: Run) -> Job:

@@ -12,11 +12,11 @@ from millrace.functions.time import MINUTES, Windows
 from millrace.jobs.counting import top_keys
 from millrace.operators import dashboards
 from millrace.operators.posts import hashtags, lengths, render, texts, words
-from millrace.operators.ranking import flag_head
+from millrace.operators.ranking import flag_first_arrivals
 from millrace.operators.series import combined, running_totals
 from millrace.operators.sketches import HeavyHitters
 from millrace.operators.windows import spread, to_panes, with_batch_time
-from millrace.streaming.archive import Archive
+from millrace.streaming.archive import BATCH_START, Archive
 from millrace.streaming.closing import Closed, Late, WindowedStream
 from millrace.streaming.run import Job, Run
 from millrace.streaming.sinks import to_keyed_table
@@ -40,7 +40,7 @@ def print_posts(posts: DataFrame, run: Run, batch_seconds: int = 1, head: int =
     table = BatchTable(posts.sparkSession, run.path("lines"))
 
     def write(closed: Closed) -> None:
-        flagged = flag_head(closed.panes, "second", ["ts", "seq"], head, "shown")
+        flagged = flag_first_arrivals(closed.panes, closed.starts, head, "shown")
         written = table.append(with_batch_time(flagged), closed.batch_id)
         run.show("posts", written.where("shown").select("batch_time", "line"), ["ts", "seq"])
 
@@ -57,7 +57,7 @@ def length_statistics(posts: DataFrame, run: Run, batch_seconds: int = 1) -> Job
     return stream.running_report(
         run,
         "length_statistics",
-        lambda panes, ends: spread(panes, batches, ends).groupBy("window_end").agg(*combined(figures)),
+        lambda closed: spread(closed.panes, batches).groupBy("window_end").agg(*combined(figures)),
         figures,
         avg_len=F.expr("chars DIV post_count"),
     )
@@ -92,7 +92,7 @@ def dominant_words(
 def feed_dashboard(feed: DataFrame, run: Run) -> Job:
     """Write each minute's post volume, mean length and leading hashtag, straight from raw JSON lines."""
     stream = WindowedStream(feed.select("ts", "line"), MINUTES, dashboards.feed_panes)
-    return stream.report(run, "feed_dashboard", dashboards.feed_overview)
+    return stream.report(run, "feed_dashboard", lambda closed: dashboards.feed_overview(closed.panes))
 
 
 def archive_texts(
@@ -121,7 +121,7 @@ def archive_texts(
 
         accepted = ledger.append(entries, closed.batch_id, reach)
         last = F.lit(ledger.note(closed.batch_id)["last"])
-        archive.write(closed.panes.where(F.col("second") <= last).select("second", "text"))
+        archive.write(closed.panes.where(F.col("second") <= last).select(F.col("second").alias(BATCH_START), "text"))
         run.show("saved_batches", with_batch_time(accepted), ["batch_time"])
 
     query = WindowedStream.batches(texts(posts), batch_seconds).each_closed(run, save)
@@ -129,8 +129,8 @@ def archive_texts(
         threading.Thread(target=_stop_when_full, args=(query, ledger, max_posts), daemon=True).start()
     return Job(
         query,
-        lambda: with_batch_time(ledger.read().join(archive.sizes(), "second")),
-        lines=lambda: with_batch_time(archive.read("line string", lineSep="\n")),
+        lambda: with_batch_time(ledger.read()).join(with_batch_time(archive.sizes(), BATCH_START), "batch_time"),
+        lines=lambda: with_batch_time(archive.read("line string", lineSep="\n"), BATCH_START),
     )
 
 

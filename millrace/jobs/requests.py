@@ -11,7 +11,7 @@ from millrace.functions.time import period_start
 from millrace.operators.logs import request_records
 from millrace.operators.ranking import latest_by_key
 from millrace.operators.windows import with_batch_time
-from millrace.streaming.archive import Archive
+from millrace.streaming.archive import BATCH_START, Archive
 from millrace.streaming.batches import MicroBatch, each_batch
 from millrace.streaming.closing import Closed, WindowedStream
 from millrace.streaming.run import Job, Run
@@ -67,19 +67,19 @@ def sql_per_batch(
     def handle(closed: Closed) -> None:
         def answer(start: int) -> DataFrame:
             batch = closed.panes.where(F.col("second") == start).select(*rows.columns)
-            return ask(batch, view, statement).withColumn("second", F.lit(start))
+            return ask(batch, view, statement).withColumn(BATCH_START, F.lit(start))
 
         starts = sorted(start for (start,) in closed.panes.select("second").distinct().collect())
         for first in range(0, len(starts), _BATCHES_PER_WRITE):
             group = starts[first : first + _BATCHES_PER_WRITE]
             answers.write(reduce(DataFrame.unionByName, map(answer, group)))
-            written = with_batch_time(answers.read(answer_schema, group))
+            written = with_batch_time(answers.read(answer_schema, group), BATCH_START)
             run.show("answers", written, ["batch_time"])
             if sink:
                 sink(written)
 
     query = WindowedStream.batches(rows, batch_seconds).each_closed(run, handle)
-    return Job(query, lambda: with_batch_time(answers.read(answer_schema)))
+    return Job(query, lambda: with_batch_time(answers.read(answer_schema), BATCH_START))
 
 
 def ask(rows: DataFrame, view: str, statement: str) -> DataFrame:
@@ -98,16 +98,17 @@ def json_archive(lines: DataFrame, run: Run, batch_seconds: int = 300) -> Job:
     archive = Archive(lines.sparkSession, run.path("archive"), "json")
 
     def write(closed: Closed) -> None:
-        archive.write(closed.panes.select("second", "url", "status", "agent"), also_empty=closed.starts)
+        records = closed.panes.select(F.col("second").alias(BATCH_START), "url", "status", "agent")
+        archive.write(records, also_empty=closed.starts)
 
     def inventory() -> DataFrame:
-        contents = archive.read(RECORD_SCHEMA).groupBy("second")
+        contents = archive.read(RECORD_SCHEMA).groupBy(BATCH_START)
         figures = contents.agg(
             F.count("*").alias("records"),
             F.count_if(F.col("status") == 0).alias("error_records"),
             F.count_distinct("url").alias("urls"),
         )
-        return with_batch_time(archive.folders().join(figures, "second", "left").fillna(0))
+        return with_batch_time(archive.folders().join(figures, BATCH_START, "left").fillna(0), BATCH_START)
 
     query = _record_batches(lines, batch_seconds).each_closed(run, write)
     return Job(query, inventory, records=lambda: archive.read(RECORD_SCHEMA))

@@ -12,7 +12,7 @@ from millrace.jobs.counting import sliding_counts, top_keys
 from millrace.operators import dashboards, logs, sketches
 from millrace.operators.windows import fill_windows, to_panes, window_sums
 from millrace.streaming.batches import LANDED, MicroBatch, cached, each_batch, land_once
-from millrace.streaming.closing import Late, WindowedStream
+from millrace.streaming.closing import Closed, Late, WindowedStream
 from millrace.streaming.expiry import ExpiringRows
 from millrace.streaming.run import Job, Run
 from millrace.streaming.sinks import to_snapshot
@@ -54,13 +54,15 @@ def distinct_visitors(lines: DataFrame, run: Run, window: int = 1800, slide: int
     """Estimate every minute how many addresses were active in the last half hour."""
     windows = Windows(window, slide)
     stream = WindowedStream(logs.visitor_addresses(lines), windows, lambda b: sketches.distinct_panes(b, windows, "ip"))
-    return stream.report(run, "visitors", lambda panes, ends: sketches.sliding_distinct(panes, windows, "visitors", ends))
+    return stream.report(
+        run, "visitors", lambda closed: sketches.sliding_distinct(closed.panes, windows, "visitors", closed.ends)
+    )
 
 
 def monitor(lines: DataFrame, run: Run) -> Job:
     """Write each minute's traffic, health, visitors and top URL to a monitoring table."""
     stream = WindowedStream(lines.select("ts", "line"), MINUTES, dashboards.log_panes)
-    return stream.report(run, "monitoring", dashboards.log_overview)
+    return stream.report(run, "monitoring", lambda closed: dashboards.log_overview(closed.panes, closed.ends))
 
 
 def row_counts(rows: DataFrame, run: Run, batch_seconds: int = 10) -> Job:
@@ -70,8 +72,8 @@ def row_counts(rows: DataFrame, run: Run, batch_seconds: int = 10) -> Job:
     def count(batch: DataFrame) -> DataFrame:
         return to_panes(batch, batches, [], F.count("*").alias("row_count"))
 
-    def every_batch(panes: DataFrame, ends: range) -> DataFrame:
-        return fill_windows(window_sums(panes, batches), ends).withColumn("total", F.col("row_count"))
+    def every_batch(closed: Closed) -> DataFrame:
+        return fill_windows(window_sums(closed.panes, batches), closed.ends).withColumn("total", F.col("row_count"))
 
     stream = WindowedStream(rows.select("ts"), batches, count, Late.CARRY)
     return stream.running_report(run, "row_counts", every_batch, {"total": F.sum})

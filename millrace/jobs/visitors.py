@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.sessions import Sessions, event_time_hits, in_ranges, log_hits, visitor_hits
 from millrace.streaming.batches import MicroBatch, cached, each_batch
+from millrace.streaming.closing import Closed, WindowedStream
 from millrace.streaming.expiry import ExpiringRows
 from millrace.streaming.run import Job, Run
 from millrace.streaming.tables import BatchTable, KeyedTable, SnapshotTable
@@ -27,7 +28,10 @@ def track_sessions(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10
         return sessions.describe(state.open.read())
 
     def track(batch: MicroBatch) -> None:
-        _advance(state, sessions, sessions.fragments(batch.rows), batch)
+        with cached(sessions.merge(state.with_open(sessions.fragments(batch.rows), batch))) as merged:
+            # Lines without a visitor form sessions of their own, which only serve to tell the time.
+            newest = merged.agg(F.max(F.unix_micros("last_ts"))).first()[0]
+            state.advance(merged.where(F.col("ip").isNotNull()), batch, newest)
         live().createOrReplaceTempView(view)
         run.show(view, live())
 
@@ -35,20 +39,23 @@ def track_sessions(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10
 
 
 def session_updates(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10) -> Job:
-    """Write a change feed with the state of the visitor's session after every single hit."""
+    """Write a change feed with the state of the visitor's session after every single hit.
+
+    A hit is published once its second is complete, because until then an earlier one may still come.
+    """
     spark, sessions = lines.sparkSession, Sessions(gap, clicks)
-    state = ExpiringRows(spark, run, "sessions", sessions.is_live)
+    live = SnapshotTable(spark, run.path("open_sessions"))
     ordered = SnapshotTable(spark, run.path("ordered_hits"))
     feed = BatchTable(spark, run.path("session_updates"))
 
-    def track(batch: MicroBatch) -> None:
-        with cached(batch.rows) as hits:
-            ranged = ordered.append(in_ranges(hits), batch.id)
-        updates, fragments = sessions.progress(ranged, state.open.previous(batch.id))
-        run.show("session_updates", feed.append(updates, batch.id))
-        _advance(state, sessions, fragments, batch)
+    def publish(closed: Closed) -> None:
+        earlier = live.previous(closed.batch_id)
+        updates, fragments = sessions.progress(ordered.append(in_ranges(closed.panes), closed.batch_id), earlier)
+        run.show("session_updates", feed.append(updates, closed.batch_id))
+        published_until = F.timestamp_seconds(F.lit(closed.starts.stop))
+        live.append(sessions.merge(fragments).where(sessions.is_live(published_until)), closed.batch_id)
 
-    return Job(each_batch(visitor_hits(lines), run, track), feed.read)
+    return Job(WindowedStream.batches(visitor_hits(lines), 1).each_closed(run, publish), feed.read)
 
 
 def visitor_totals(lines: DataFrame, run: Run, clicks: int = 10) -> Job:
@@ -69,10 +76,3 @@ def _keep_merged(hits: DataFrame, run: Run, sessions: Sessions, name: str) -> Jo
     table = KeyedTable(hits.sparkSession, run.path(name), sessions.merge)
     query = each_batch(hits, run, lambda batch: table.merge(sessions.fragments(batch.rows), batch.id))
     return Job(query, lambda: sessions.describe(table.read()))
-
-
-def _advance(state: ExpiringRows, sessions: Sessions, fragments: DataFrame, batch: MicroBatch) -> None:
-    with cached(sessions.merge(state.with_open(fragments, batch))) as merged:
-        # Lines without a visitor form sessions of their own, which only serve to tell the time.
-        newest = merged.agg(F.max(F.unix_micros("last_ts"))).first()[0]
-        state.advance(merged.where(F.col("ip").isNotNull()), batch, newest)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.evaluation import once
+from millrace.learning import distances
 from millrace.learning.versions import VECTOR
 
 # A cluster lighter than this share of the heaviest is dying. It is revived by splitting the
@@ -16,30 +16,6 @@ from millrace.learning.versions import VECTOR
 DYING_SHARE = 1e-8
 SPLIT_DISTANCE = 1e-14
 
-# Distances with up to this many terms in all are written out, which lets Spark compile them.
-_WRITTEN_OUT_TERMS = 64
-
-
-def assign_nearest(points: DataFrame, centers: str, shape: tuple[int, int]) -> DataFrame:
-    """Add ``cluster_id`` and ``squared_distance``, given the name of a column of k × d ``centers``.
-
-    The lowest cluster wins a tie. Differences are squared directly: the usual shortcut through dot
-    products cannot tell the two halves of a freshly split cluster apart.
-    """
-    k, size = shape
-    if k * size <= _WRITTEN_OUT_TERMS:
-        gaps = [[f"(get(features, {i}) - get(get({centers}, {j}), {i}))" for i in range(size)] for j in range(k)]
-        distances = f"array({', '.join(' + '.join(f'{gap} * {gap}' for gap in center) for center in gaps)})"
-    else:
-        distances = f"transform({centers}, c -> aggregate(zip_with(features, c, (x, y) -> x - y), 0D, (s, d) -> s + d * d))"
-    nearest = F.array_min("_distances")
-    return (
-        points.withColumn("_distances", F.expr(distances))
-        .withColumn("cluster_id", (F.array_position("_distances", nearest) - 1).cast("int"))
-        .withColumn("squared_distance", nearest)
-        .drop("_distances")
-    )
-
 
 @dataclass(frozen=True, eq=False)
 class KMeansModel:
@@ -64,19 +40,15 @@ class KMeansModel:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``squared_distance`` for the nearest center."""
-        rows = (", ".join(f"double('{value!r}')" for value in center) for center in self.centers.tolist())
-        centers = F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
-        # As a column, the centers stay out of the generated code, which every pass can then reuse.
-        with_centers = points.withColumn("_centers", once(centers))
-        return assign_nearest(with_centers, "_centers", self.centers.shape).drop("_centers")
+        return distances.assign_fixed(points, self.centers)
 
     def tally(self, points: DataFrame) -> "Tally":
         """Assign the points and total them per cluster, in one distributed pass."""
         k, size = self.centers.shape
-        sums = F.expr(f"array({', '.join(f'sum(get(features, {axis}))' for axis in range(size))})")
-        totals = self.assign(points).groupBy("cluster_id").agg(F.count("*"), sums, F.sum("squared_distance"))
+        sums = ", ".join(f"sum(features[{axis}])" for axis in range(size))
+        totals = self.assign(points).groupBy("cluster_id").agg(F.expr(f"(count(*), array({sums}), sum(squared_distance))"))
         tally = Tally.empty(k, size)
-        for cluster, *figures in totals.collect():
+        for cluster, figures in totals.collect():
             tally.counts[cluster], tally.sums[cluster], tally.errors[cluster] = figures
         return tally
 
@@ -168,7 +140,7 @@ class OnlineKMeans:
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id``, the nearest center of each point's own version."""
-        return assign_nearest(points, "model.centers", self.initial.centers.shape).drop("squared_distance")
+        return distances.assign_per_row(points, "model.centers", self.initial.centers.shape).drop("squared_distance")
 
     def model(self, version: dict | None = None) -> KMeansModel:
         """The model of a version, or the initial one."""

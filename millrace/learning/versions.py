@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VECTOR = pa.list_(pa.float64())
+from millrace.operators.joins import broadcast_if_small
 
-_BROADCAST_BYTES = 16 << 20
+VECTOR = pa.list_(pa.float64())
 
 
 class Learner(Protocol):
@@ -31,11 +31,6 @@ def model_table(spark: SparkSession, rows: Iterable[dict], schema: pa.Schema) ->
 
 
 def score(learner: Learner, points: DataFrame, versions: DataFrame, version_bytes: int) -> DataFrame:
-    """Predict each point with the version of its own batch.
-
-    The versions are broadcast if ``version_bytes``, their total size, is small, and shuffled otherwise.
-    """
+    """Predict each point with the version of its own batch. ``version_bytes`` is the size of all versions."""
     models = versions.select("second", F.struct("*").alias("model"))
-    if version_bytes <= _BROADCAST_BYTES:
-        models = F.broadcast(models)
-    return learner.predict(points.join(models, "second")).drop("model")
+    return learner.predict(points.join(broadcast_if_small(models, version_bytes), "second")).drop("model")

@@ -117,17 +117,17 @@ def throttle(alarms: DataFrame, cooldown: int) -> DataFrame:
     window, whatever the traffic.
     """
     end = F.unix_seconds("window_end")
-    periods = alarms.groupBy(F.timestamp_seconds(period_start("window_end", cooldown)).alias("period")).agg(
-        F.sort_array(F.collect_list(end)).alias("ends")
+    periods = alarms.groupBy(period_start("window_end", cooldown).alias("period")).agg(
+        F.array(F.sort_array(F.collect_list(end))).alias("periods")
     )
-    storms = periods.withColumn("_all", F.lit(0)).groupBy("_all", F.session_window("period", f"{cooldown} seconds"))
+    storms = consecutive_runs(periods, "period", cooldown, {"periods": lambda name: F.flatten(F.collect_list(name))})
 
-    def notify(sent: Column, ends: Column) -> Column:
+    def notify(sent: Column, period_ends: Column) -> Column:
         last = F.try_element_at(sent, F.lit(-1))
-        return F.concat(sent, F.slice(F.filter(ends, lambda at: last.isNull() | (at >= last + cooldown)), 1, 1))
+        return F.concat(sent, F.slice(F.filter(period_ends, lambda at: last.isNull() | (at >= last + cooldown)), 1, 1))
 
-    walked = F.aggregate(F.sort_array(F.collect_list("ends")), F.array().cast("array<long>"), notify)
-    sent = storms.agg(walked.alias("sent")).select(F.explode("sent").alias("sent"))
+    walked = F.aggregate(F.sort_array("periods"), F.array().cast("array<long>"), notify)
+    sent = storms.select(F.explode(walked).alias("sent"))
     # A notification covers alarms in its own period and the next, so this is a join on periods.
     own_period = F.floor(F.col("sent") / cooldown)
     reach = sent.withColumn("reach", F.explode(F.array(own_period, own_period + 1)))
@@ -137,8 +137,8 @@ def throttle(alarms: DataFrame, cooldown: int) -> DataFrame:
 
 def notifications(throttled: DataFrame) -> DataFrame:
     """One row per notification: its window's totals and the number of alarms ``suppressed`` after it."""
-    return throttled.groupBy("notified_at").agg(
+    return throttled.groupBy(F.col("notified_at").alias("window_end")).agg(
         F.min_by("successes", "window_end").alias("successes"),
         F.min_by("failures", "window_end").alias("failures"),
         (F.count("*") - 1).alias("suppressed"),
-    ).withColumnRenamed("notified_at", "window_end")
+    )

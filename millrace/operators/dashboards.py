@@ -56,10 +56,10 @@ def feed_panes(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_overview(panes: DataFrame, ends: range | None = None) -> DataFrame:
+def feed_overview(panes: DataFrame) -> DataFrame:
     """Post volume, mean length and the leading hashtag for every minute that has a line."""
     minutes = (
-        window_sums(panes, MINUTES, ["hashtag"], ends)
+        window_sums(panes, MINUTES, ["hashtag"])
         .groupBy("window_end")
         .agg(
             F.sum("post_count").alias("post_count"),

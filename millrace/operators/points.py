@@ -9,23 +9,26 @@ from millrace.functions.evaluation import once
 
 def feature_points(lines: DataFrame, size: int) -> DataFrame:
     """Replace ``line``, a dense or sparse vector of ``size`` finite numbers, with ``features``."""
-    parsed = lines.withColumn("features", once(vectors.parse_vector(F.col("line"), size)))
-    return parsed.where(vectors.is_complete(F.col("features"), size)).drop("line")
+    parsed = lines.withColumn("_parsed", once(vectors.VECTOR.read(F.col("line"))))
+    return _with_features(parsed.withColumn("_vector", F.col("_parsed.numbers")), size)
 
 
 def labeled_points(lines: DataFrame, size: int) -> DataFrame:
     """Replace ``line``, a labeled point with ``size`` features, with ``label`` and ``features``."""
-    line = F.col("line")
-    parts = F.struct(vectors.point_label(line).alias("label"), vectors.point_vector_text(line).alias("vector"))
-    labeled = (
-        lines.withColumn("_parts", once(parts))
-        .withColumns({"label": F.col("_parts.label"), "line": F.col("_parts.vector")})
-        .drop("_parts")
-    )
-    return feature_points(labeled.where(vectors.is_finite(F.col("label"))), size)
+    parsed = lines.withColumn("_parsed", once(vectors.LABELED_POINT.read(F.col("line"))))
+    numbers = F.col("_parsed.numbers")
+    labeled = parsed.withColumns({"label": F.get(numbers, 0), "_vector": F.slice(numbers, 2, F.array_size(numbers))})
+    return _with_features(labeled.where(vectors.is_finite(F.col("label"))), size)
 
 
 def with_class_label(points: DataFrame) -> DataFrame:
     """Make ``label`` a class number: cut toward zero and clamped to 32 bits."""
     clamped = F.least(F.greatest("label", F.lit(-(2.0**31))), F.lit(2.0**31 - 1))
     return points.withColumn("label", clamped.cast("int"))
+
+
+def _with_features(parsed: DataFrame, size: int) -> DataFrame:
+    vector, index_count = F.col("_vector"), F.col("_parsed.index_count")
+    features = F.when(index_count.isNull(), vector).otherwise(vectors.expand_sparse(vector, index_count, size))
+    points = parsed.withColumn("features", once(features)).drop("line", "_parsed", "_vector")
+    return points.where(vectors.is_complete(F.col("features"), size))

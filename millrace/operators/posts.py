@@ -7,7 +7,7 @@ from millrace.functions import strict_json, text
 from millrace.functions.evaluation import once
 
 # Members are read as variants, which tell a JSON string from a number or an object.
-POST_MEMBERS = "text: variant, user: struct<name: variant>"
+POST_MEMBERS = "text: variant, user: variant"
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -15,10 +15,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     A post is one complete JSON object with a string as its top-level ``text``.
     """
-    members = {"user_name": F.col("_post.user.name"), "text": F.col("_post.text")}
+    name = strict_json.nested_member(F.col("line"), F.col("_post.user"), "user", "name")
+    members = {"user_name": name, "text": F.col("_post.text")}
     return (
         feed.withColumn("_post", once(strict_json.whole_object(F.col("line"), POST_MEMBERS)))
-        .withColumns({name: strict_json.string_value(member) for name, member in members.items()})
+        .withColumns({column: strict_json.string_value(member) for column, member in members.items()})
         .drop("_post")
     )
 

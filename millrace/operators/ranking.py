@@ -1,18 +1,16 @@
-"""Exact rankings: per group, per sliding window, and of what is gaining ground."""
+"""Exact rankings: the first or last rows of a group, and what is gaining ground."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.time import Windows, floor_to
+from millrace.functions.time import Windows
+from millrace.operators.joins import broadcast_if_small
 from millrace.operators.series import consecutive_runs
-from millrace.operators.windows import expand_window_range, window_sums, with_window_range
+from millrace.operators.windows import window_sums
 
-# Up to this many windows per pane, counting every key in every window is cheaper than pruning.
-_DIRECT_OVERLAP = 16
-# More blocks per window length give tighter bounds, but copy each pane more often.
-_BLOCKS_PER_WINDOW = 4
+ARRIVAL_ORDER = ("ts", "seq")
 
 
 def top_k(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -33,106 +31,33 @@ def top_k_per_window(counts: DataFrame, key: str, count: str = "hits", k: int =
     return ranked.select("window_end", "rank", *counts.drop("window_end").columns)
 
 
-def flag_head(rows: DataFrame, group: str, order: Sequence[str], k: int, flag: str) -> DataFrame:
-    """Keep all rows and set ``flag`` on the first ``k`` of each group, without sorting whole groups."""
-    position = F.struct(*order)
-    last_of_head = top_k(rows.select(group, *order), group, order, k).groupBy(group).agg(F.max(position).alias(flag))
-    return rows.join(last_of_head, group).withColumn(flag, position <= F.col(flag))
+def flag_first_arrivals(rows: DataFrame, batches: range, k: int, flag: str) -> DataFrame:
+    """Keep all rows and set ``flag`` on the first ``k`` of each batch, without sorting whole batches.
 
-
-def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "seq")) -> DataFrame:
-    """The whole row with the greatest ``order`` per key. A null in ``order`` counts as smallest."""
-    values = F.struct(*(column for column in rows.columns if column not in keys))
-    latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*rows.columns)
-
-
-def sliding_top_k(
-    panes: DataFrame, windows: Windows, key: str, count: str = "hits", k: int = 10, ends: range | None = None
-) -> DataFrame:
-    """``(window_end, rank, key, count)``: the exact top ``k`` of every window, from pane counts.
-
-    When windows overlap heavily, keys that provably cannot reach the top are set aside before any
-    window is counted. That reads ``panes`` more than once, so pass a stored table.
-    """
-    windows_per_pane = windows.overlap if ends is None else min(windows.overlap, len(ends))
-    if windows_per_pane <= _DIRECT_OVERLAP:
-        counts = window_sums(panes, windows, [key], ends)
-    else:
-        ranged = with_window_range(panes.select("second", F.col(key).alias("key"), F.col(count).alias("n")), windows, ends)
-        counts = _contender_counts(ranged, windows, k, ends).toDF("window_end", key, count)
-    return top_k_per_window(counts, key, count, k)
-
-
-def _contender_counts(ranged: DataFrame, windows: Windows, k: int, ends: range | None) -> DataFrame:
-    """``(window_end, key, n)`` for a set of keys that includes every window's top ``k``.
-
-    Consecutive windows are taken in blocks. Within a block, a key's count is at least that of the
-    panes lying in *all* of its windows, and at most that of the panes lying in *any*. The k-th best
-    lower bound is a bar that each window's top ``k`` must clear, so only keys whose upper bound
-    clears it are counted window by window.
+    ``batches`` holds the values that the column ``second`` can take.
     """
-    pieces = _cut_into_blocks(ranged, windows, ends)
-    bounds = pieces.groupBy("block", "key").agg(
-        F.sum(F.when(F.col("throughout"), F.col("n")).otherwise(0)).alias("least"), F.sum("n").alias("most")
-    )
-    bars = (
-        top_k(bounds, "block", [F.desc("least"), "key"], k)
-        .where(F.col("rank") == k)
-        .select("block", _standing("least").alias("bar"))
-    )
-    contenders = bounds.join(bars, "block", "left").where(_clears_bar("most"))
-    # Joining on a struct lets a null key meet itself.
-    entrant = F.struct("block", "key").alias("entrant")
-    contested = pieces.select("*", entrant).join(contenders.select(entrant, "bar"), "entrant")
-    plateaus = _plateaus(contested, windows.slide).where(_clears_bar("n"))
-    return expand_window_range(plateaus, windows.slide).select("window_end", "key", "n")
-
-
-def _cut_into_blocks(ranged: DataFrame, windows: Windows, ends: range | None) -> DataFrame:
-    """Cut each pane's range of windows at block boundaries; ``throughout`` if it fills the block."""
-    size = windows.slide * (windows.overlap // _BLOCKS_PER_WINDOW)
-    first, last = F.col("first_end"), F.col("last_end")
-    opens, closes = F.col("block"), F.col("block") + (size - windows.slide)
-    if ends is not None:
-        opens, closes = F.greatest(opens, F.lit(ends[0])), F.least(closes, F.lit(ends[-1]))
-    blocks = F.sequence(floor_to(first, size), floor_to(last, size), F.lit(size))
-    return ranged.withColumn("block", F.explode(blocks)).withColumns(
-        {
-            "throughout": (first <= opens) & (last >= closes),
-            "first_end": F.greatest(first, opens),
-            "last_end": F.least(last, closes),
-        }
-    )
+    position = F.struct(*ARRIVAL_ORDER)
+    heads = top_k(rows.select("second", *ARRIVAL_ORDER), "second", ARRIVAL_ORDER, k)
+    last_of_head = heads.groupBy("second").agg(F.max(position).alias(flag))
+    marked = rows.join(broadcast_if_small(last_of_head, 64 * len(batches)), "second")
+    return marked.withColumn(flag, position <= F.col(flag))
 
 
-def _plateaus(pieces: DataFrame, slide: int) -> DataFrame:
-    """The ranges of windows over which a key's count stays the same and above zero."""
-    enters = F.struct(F.col("first_end").alias("at"), F.col("n").alias("change"))
-    leaves = F.struct((F.col("last_end") + slide).alias("at"), (-F.col("n")).alias("change"))
-    changes = (
-        pieces.select("block", "key", "bar", F.inline(F.array(enters, leaves)))
-        .repartition("block", "key")
-        .groupBy("block", "key", "bar", "at")
-        .agg(F.sum("change").alias("change"))
-    )
-    in_time = Window.partitionBy("block", "key").orderBy("at")
-    return changes.select(
-        "key",
-        "bar",
-        F.sum("change").over(in_time).alias("n"),
-        F.col("at").alias("first_end"),
-        (F.lead("at").over(in_time) - slide).alias("last_end"),
-    ).where(F.col("n") > 0)
+def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The whole row with the greatest ``order`` per key. A null in ``order`` counts as smallest."""
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _standing(count: str) -> Column:
-    """A value that sorts keys the way a ranking does: smaller is better."""
-    return F.struct((-F.col(count)).alias("deficit"), "key")
+def earliest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The whole row with the smallest ``order`` per key."""
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _clears_bar(count: str) -> Column:
-    return F.col("bar").isNull() | (_standing(count) <= F.col("bar"))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+    """An aggregate rather than a window, so that each task reduces a hot key before the shuffle."""
+    values = F.struct(*(column for column in rows.columns if column not in keys))
+    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("picked"))
+    return picked.select(*keys, "picked.*").select(*rows.columns)
 
 
 def top_gainers(panes: DataFrame, windows: Windows, key: str, count: str = "hits", k: int = 10) -> DataFrame:

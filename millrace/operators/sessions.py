@@ -123,7 +123,7 @@ class Sessions:
         return self.describe(shown.where(F.col("as_of") <= until), "as_of")
 
     def progress(self, ranged_hits: DataFrame, earlier: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """The session as it stands after each hit, and the fragments that the hits amount to.
+        """The session as it stands after each hit, and the fragments of the hits and of ``earlier``.
 
         ``ranged_hits`` is a stored result of ``in_ranges``, and ``earlier`` holds merged sessions that
         the hits may continue. Each range is counted up on its own and then offset by the totals of
@@ -132,10 +132,10 @@ class Sessions:
         period = period_start("ts", self.gap) if self.gap else F.lit(0).cast("long")
         slot = F.struct("range", period.alias("period"))
         singles = self._singles(ranged_hits.withColumn("slot", slot), "slot")
-        fragments = steps = self._combine(singles, ["ip", "slot"])
+        steps = self._combine(singles, ["ip", "slot"])
         if earlier is not None:
             before_all = F.struct(F.lit(-1).alias("range"), F.unix_seconds("first_ts").alias("period"))
-            steps = fragments.unionByName(earlier.withColumn("slot", before_all))
+            steps = steps.unionByName(earlier.withColumn("slot", before_all))
 
         states = self._accumulate(self._link(steps, ["slot"]), ["ip", "session"], ["slot"])
         state = F.struct(*self._totals, "clicks")
@@ -145,7 +145,7 @@ class Sessions:
         counted = self._accumulate(singles, ["ip", "slot"], _FRAGMENT_ORDER).join(offsets, ["ip", "slot"], "left")
         clicks = F.coalesce(F.slice(F.concat("before.clicks", "clicks"), 1, self.clicks), "clicks")
         updates = counted.withColumns({**carried_on(self._totals, F.col("before")), "clicks": clicks})
-        return self.describe(updates.withColumnRenamed("first_seq", "seq"), "seq"), fragments.drop("slot")
+        return self.describe(updates.withColumnRenamed("first_seq", "seq"), "seq"), steps.drop("slot")
 
     @property
     def _totals(self) -> Measures:

@@ -75,6 +75,6 @@ def keyed_by_start(rows: DataFrame, windows: Windows, name: str) -> DataFrame:
     return rows.select(windows.start_time().alias(name), *rows.drop("window_end").columns)
 
 
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Replace ``second`` with the same instant as a timestamp, as the first column ``batch_time``."""
-    return rows.select(F.timestamp_seconds("second").alias("batch_time"), "*").drop("second")
+def with_batch_time(rows: DataFrame, second: str = "second") -> DataFrame:
+    """Replace a column of epoch seconds with the same instant as the first column ``batch_time``."""
+    return rows.select(F.timestamp_seconds(second).alias("batch_time"), "*").drop(second)

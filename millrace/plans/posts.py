@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.time import Windows
 from millrace.jobs import posts as jobs
 from millrace.operators import posts, ranking
+from millrace.operators.leaderboard import sliding_top_k
 from millrace.operators.windows import count_panes
 from millrace.plans.replay import backfill
 from millrace.session import staged
@@ -47,7 +48,7 @@ def hashtag_top_ten_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each hashtag entered and left the trending top ten, and how high it rose."""
     windows = Windows(300, 1)
     panes = staged(_hashtag_panes(spark, data_dir, windows), "hashtag-panes")
-    return ranking.ranking_spells(ranking.sliding_top_k(panes, windows, "hashtag", "uses"), windows, "hashtag", "uses")
+    return ranking.ranking_spells(sliding_top_k(panes, windows, "hashtag", "uses"), windows, "hashtag", "uses")
 
 
 def print_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:

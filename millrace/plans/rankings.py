@@ -7,7 +7,7 @@ from millrace.functions.access_log import strict_url
 from millrace.functions.time import Windows
 from millrace.jobs import traffic
 from millrace.operators import logs
-from millrace.operators.ranking import sliding_top_k
+from millrace.operators.leaderboard import sliding_top_k
 from millrace.operators.sketches import HeavyHitters
 from millrace.operators.windows import count_panes
 from millrace.plans.replay import backfill

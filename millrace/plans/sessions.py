@@ -8,7 +8,7 @@ from millrace.operators import journeys
 from millrace.operators.alarms import AlarmRule, alarming_windows, health_panes
 from millrace.operators.logs import with_fields
 from millrace.operators.sessions import Sessions, visitor_hits
-from millrace.plans.replay import catch_up
+from millrace.plans.replay import backfill, catch_up
 from millrace.session import staged
 from millrace.sources.tables import read_table, stream_table
 
@@ -32,7 +32,7 @@ def closed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_state_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the visitor's session after each hit."""
-    job = visitors.session_updates(stream_table(spark, data_dir, "access_lines"), catch_up(spark, "session-updates"))
+    job = visitors.session_updates(stream_table(spark, data_dir, "access_lines"), backfill(spark, "session-updates"))
     return job.finish().drop("last_ts")
 
 

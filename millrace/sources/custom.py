@@ -17,7 +17,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEGMENT_COLUMNS = pa.schema([("seq", pa.int64()), ("ts", pa.timestamp("us", "UTC")), ("line", pa.string())])
-_SLICE_BYTES = 32 << 20
+_SLICE_BYTES = 16 << 20
 
 
 def custom_lines(spark: SparkSession, source: type[DataSource], **options: str) -> DataFrame:

@@ -31,10 +31,9 @@ class Archive:
         self._root.make_folder()
 
     def write(self, rows: DataFrame, also_empty: Iterable[int] = ()) -> None:
-        """File ``rows`` by their column ``second``. Batches in ``also_empty`` get a folder regardless."""
+        """File ``rows`` by their ``batch_start``. Batches in ``also_empty`` get a folder regardless."""
         draft = self._root.draft()
-        writer = self._distribute(rows).withColumnRenamed("second", BATCH_START).write
-        writer.format(self._format).partitionBy(BATCH_START).save(draft.location.path)
+        self._distribute(rows).write.format(self._format).partitionBy(BATCH_START).save(draft.location.path)
         for start in draft.location.numbered(_PREFIX):
             name = f"{_PREFIX}{start}"
             if not (self._root / name).exists():
@@ -44,23 +43,26 @@ class Archive:
             (self._root / f"{_PREFIX}{start}").make_folder()
 
     def read(self, schema: str, starts: Iterable[int] | None = None, **options: str) -> DataFrame:
-        """The rows of all batches or of the given ones, each with the ``second`` at which its batch starts."""
-        folders = [self._root] if starts is None else [self._root / f"{_PREFIX}{start}" for start in starts]
-        paths = [folder.path for folder in folders if folder.exists()]
-        reader = self._spark.read.schema(f"{schema}, {BATCH_START} bigint").options(basePath=self._root.path, **options)
-        return reader.load(paths, self._format).withColumnRenamed(BATCH_START, "second")
+        """The rows of all batches or of the given ones, each with its ``batch_start``."""
+        columns = f"{schema}, {BATCH_START} bigint"
+        if starts is None:
+            folders = [self._root] if self._root.numbered(_PREFIX) else []
+        else:
+            folders = [folder for start in starts if (folder := self._root / f"{_PREFIX}{start}").exists()]
+        if not folders:
+            return self._spark.createDataFrame([], columns).limit(0)
+        paths = [folder.path for folder in folders]
+        return self._spark.read.load(paths, self._format, columns, basePath=self._root.path, **options)
 
     def folders(self) -> DataFrame:
-        """The ``second`` of every folder, empty or not."""
-        return self._spark.createDataFrame(pa.table({"second": pa.array(self._root.numbered(_PREFIX), pa.int64())}))
+        """The ``batch_start`` of every folder, empty or not."""
+        return self._spark.createDataFrame(pa.table({BATCH_START: pa.array(self._root.numbered(_PREFIX), pa.int64())}))
 
     def sizes(self) -> DataFrame:
-        """``(second, files, file_bytes)`` per folder that holds any, from the file listing alone."""
+        """``(batch_start, files, file_bytes)`` per folder that holds any, from the file listing alone."""
         listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._root.path)
-        second = F.regexp_extract("path", rf"/{_PREFIX}(-?\d+)/[^/]+$", 1).cast("long")
-        return listing.groupBy(second.alias("second")).agg(
-            F.count("*").alias("files"), F.sum("length").alias("file_bytes")
-        )
+        start = F.regexp_extract("path", rf"/{_PREFIX}(-?\d+)/[^/]+$", 1).cast("long").alias(BATCH_START)
+        return listing.groupBy(start).agg(F.count("*").alias("files"), F.sum("length").alias("file_bytes"))
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         """Give each batch its own run of ``files_per_folder`` tasks."""
@@ -68,7 +70,7 @@ class Archive:
         if files is None:
             return rows
         groups = math.ceil(int(self._spark.conf.get("spark.sql.shuffle.partitions")) / files)
-        group = F.pmod(F.hash("second"), F.lit(groups))
-        # The read position keeps a flood of identical rows from going to a single file.
+        group = F.pmod(F.hash(BATCH_START), F.lit(groups))
+        # The input partition keeps a flood of identical rows from going to a single file.
         file = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(files)) if files > 1 else 0
         return rows.repartitionById(groups * files, group * files + file)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.streaming.files import Location
 from millrace.streaming.run import Run
 from millrace.streaming.tables import TimedTable
 
@@ -18,11 +19,16 @@ _HEARTBEAT = "_heartbeat"
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The new rows of one trigger. ``now`` is its epoch second if the run follows the wall clock."""
+    """The new rows of one trigger.
+
+    ``now`` is the trigger's epoch second if the run follows the wall clock. ``final`` says that no
+    input follows.
+    """
 
     rows: DataFrame
     id: int
-    now: int | None = None
+    now: int | None
+    final: bool
 
 
 def each_batch(
@@ -33,7 +39,10 @@ def each_batch(
     With ``identity``, rows equal in those columns are copies and only one is handed over. Rows from
     a source that does not number them get a ``seq`` in the order in which they are read.
     """
-    landed = TimedTable(stream.sparkSession, run.path(LANDED)) if identity else None
+    spark = stream.sparkSession
+    landed = TimedTable(spark, run.path(LANDED)) if identity else None
+    # Spark first repeats a micro-batch that an earlier run began, and new input may still follow that.
+    last_begun = max(Location(spark, f"{run.checkpoint}/offsets").numbered(""), default=-1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(_HEARTBEAT).isNull()).drop(_HEARTBEAT)
@@ -44,10 +53,14 @@ def each_batch(
             rows = land_once(rows, landed, batch_id, identity)
         if "seq" not in rows.columns:
             rows = rows.withColumn("seq", F.monotonically_increasing_id())
-        handle(MicroBatch(rows, batch_id, now))
+        handle(MicroBatch(rows, batch_id, now, final=run.final and batch_id > last_begun))
+
+    def process_once_read(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            process(batch, batch_id)
 
-    beating = stream.unionByName(_heartbeat(stream.sparkSession), allowMissingColumns=True)
-    return run.start(beating.writeStream.foreachBatch(process))
+    beating = stream.unionByName(_heartbeat(spark), allowMissingColumns=True)
+    return run.start(beating.writeStream.foreachBatch(process_once_read if run.wall_clock else process))
 
 
 def land_once(rows: DataFrame, landed: TimedTable, batch_id: int, identity: Sequence[str]) -> DataFrame:

@@ -69,6 +69,8 @@ class WindowedStream:
     @classmethod
     def batches(cls, rows: DataFrame, seconds: int, identity: Sequence[str] = ()) -> "WindowedStream":
         """Whole rows in back-to-back batches of ``ts``; every row is handed over exactly once."""
+        if "second" in rows.columns:
+            raise ValueError("the column name 'second' is needed for the start of each row's batch")
 
         def by_batch(batch: DataFrame) -> DataFrame:
             # Sorted files let a reader of one batch skip the others by Parquet's statistics.
@@ -90,7 +92,8 @@ class WindowedStream:
             panes = self.to_panes(batch.rows)
             if self.late is Late.CARRY and first_open is not None:
                 panes = panes.withColumn("second", F.greatest("second", F.lit(first_open - slide)))
-            store.append(panes, batch.id, lambda times: self._progress(times, first_open, batch.now, run))
+                store.discard_before(first_open - length, before=store.latest(before=batch.id))
+            store.append(panes, batch.id, lambda times: self._progress(times, first_open, batch, run))
 
             ends = range(*store.note(batch.id)["closes"], slide)
             if ends or not before:
@@ -100,8 +103,8 @@ class WindowedStream:
 
         return each_batch(self.rows, run, process, self.identity)
 
-    def report(self, run: Run, name: str, compute: Callable[[DataFrame, range], DataFrame]) -> Job:
-        """Write ``compute(panes, ends)`` to the table ``name``. Its first column identifies the window.
+    def report(self, run: Run, name: str, compute: Callable[[Closed], DataFrame]) -> Job:
+        """Write what ``compute`` returns to the table ``name``. Its first column identifies the window.
 
         A window is written once, unless a late row revises it; then only the revision is read.
         """
@@ -109,7 +112,7 @@ class WindowedStream:
 
         def write(closed: Closed) -> None:
             revised = closed.revises or table.note(table.latest(before=closed.batch_id)).get("revised", False)
-            written = table.append(compute(closed.panes, closed.ends), closed.batch_id, lambda _: {"revised": revised})
+            written = table.append(compute(closed), closed.batch_id, lambda _: {"revised": revised})
             run.show(name, written, written.columns[:2])
 
         def read() -> DataFrame:
@@ -122,7 +125,7 @@ class WindowedStream:
         return Job(self.each_closed(run, write), read)
 
     def running_report(
-        self, run: Run, name: str, compute: Callable[[DataFrame, range], DataFrame], measures: Measures, **derived
+        self, run: Run, name: str, compute: Callable[[Closed], DataFrame], measures: Measures, **derived
     ) -> Job:
         """Like ``report``, with one row per ``batch_time`` whose ``measures`` accumulate from the start.
 
@@ -133,7 +136,7 @@ class WindowedStream:
         table = SeriesTable(self.rows.sparkSession, run.path(name), "batch_time")
 
         def write(closed: Closed) -> None:
-            rows = keyed_by_start(compute(closed.panes, closed.ends), self.windows, "batch_time")
+            rows = keyed_by_start(compute(closed), self.windows, "batch_time")
             so_far = table.last_row(before=closed.batch_id)
             if so_far is not None:
                 rows = rows.unionByName(so_far.select(*rows.columns))
@@ -143,14 +146,17 @@ class WindowedStream:
 
         return Job(self.each_closed(run, write), table.read)
 
-    def _progress(self, times: dict, first_open: int | None, now: int | None, run: Run) -> dict:
+    def _progress(self, times: dict, first_open: int | None, batch: MicroBatch, run: Run) -> dict:
         """Decide which window ends a micro-batch closes. Stored with its panes, so a retry agrees."""
         windows = self.windows
-        earliest, clock = known(min, times["earliest"], now), known(max, times["latest"], now)
+        earliest, clock = known(min, times["earliest"], batch.now), known(max, times["latest"], batch.now)
+        if run.lateness % windows.pane:
+            # Pane starts are too coarse a clock for this lateness.
+            clock = known(max, clock, batch.rows.agg(F.max(F.unix_seconds("ts"))).first()[0])
         nothing = {"earliest": earliest, "first_open": first_open, "closes": [0, 0]}
         if clock is None:
             return nothing
-        if run.final:
+        if batch.final:
             stop = (windows.last_end(clock) if self.trailing else windows.first_end(clock)) + windows.slide
         else:
             stop = windows.first_end(clock - run.lateness)

@@ -21,7 +21,7 @@ class ExpiringRows:
         """``is_open`` is given the stream's time and says whether a row can still change."""
         self.open = SnapshotTable(spark, run.path(f"open_{name}"))
         self.closed = BatchTable(spark, run.path(f"closed_{name}"))
-        self._run = run
+        self._lateness = run.lateness
         self._is_open = is_open
 
     def with_open(self, changes: DataFrame, batch: MicroBatch) -> DataFrame:
@@ -33,7 +33,7 @@ class ExpiringRows:
         """Move the stream's time on to the batch's newest row, and file each of ``rows`` as open or closed."""
         wall_clock = None if batch.now is None else batch.now * MICROS
         clock = known(max, self.open.note(self.open.latest(before=batch.id)).get("clock"), newest_micros, wall_clock)
-        cutoff = None if self._run.final or clock is None else clock - self._run.lateness * MICROS
+        cutoff = None if batch.final or clock is None else clock - self._lateness * MICROS
         # A retry must divide the rows as the first attempt did, even if the run's settings have changed.
         times = self.closed.note(batch.id) if batch.id in self.closed else {"clock": clock, "cutoff": cutoff}
         self.closed.append(rows.where(~self._open_at(times)), batch.id, lambda _: times)

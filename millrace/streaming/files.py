@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import copy
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -29,9 +31,12 @@ class Location:
 
     def numbered(self, prefix: str) -> list[int]:
         """The numbers ``n`` of the entries named ``<prefix><n>`` in this folder, ascending."""
-        entries = self._files.listStatus(self._target) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        if not self.exists():
+            return []
+        # One string for the whole listing; asking the JVM for each entry would take minutes on a long history.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._target))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?\d+)[,}}]", listing)))
 
     def make_folder(self) -> None:
         """Create this folder unless it exists."""

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Enough to print all that a live micro-batch reports, without flooding the console while catching up.
+LIVE_CONSOLE_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class Run:
@@ -39,7 +42,7 @@ class Run:
     @classmethod
     def live(cls, root: str, interval: float = 1, **settings) -> "Run":
         """Keep running on input that arrives in real time."""
-        return cls(root, interval, **{"wall_clock": True, "console_rows": 1000, **settings})
+        return cls(root, interval, **{"wall_clock": True, "console_rows": LIVE_CONSOLE_ROWS, **settings})
 
     @classmethod
     def catch_up(cls, root: str, **settings) -> "Run":
@@ -50,11 +53,16 @@ class Run:
     def backfill(cls, root: str, **settings) -> "Run":
         """Process the rest of a finished input, close everything and stop.
 
-        Every micro-batch of this mode closes all it has seen. To work through a long history in
-        limited steps, use ``catch_up`` first and this mode once at the end.
+        The rest must come as one micro-batch, so the source must not limit their size. To work
+        through a long history in limited steps, use ``catch_up`` first and this mode at the end.
         """
         return cls(root, final=True, **settings)
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder in which Spark records how far the input has been read."""
+        return self.path("checkpoint")
+
     def path(self, name: str) -> str:
         """The folder of one of the job's tables."""
         return f"{str(self.root).rstrip('/')}/{name}"
@@ -65,7 +73,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.interval * 1000)} milliseconds")
-        return writer.option("checkpointLocation", self.path("checkpoint")).start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def show(self, title: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         """Print the head of ``rows``. The job's tables hold all of them."""

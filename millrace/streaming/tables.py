@@ -33,6 +33,7 @@ class BatchTable:
         self._format = file_format
         self._root = Location(spark, root)
         self._batch_ids = self._root.numbered(f"{BATCH_ID}=")
+        self._own_folders: dict[int, Draft] = {}
         self.note = lru_cache(maxsize=4096)(self._read_note)
 
     def __contains__(self, batch_id: int) -> bool:
@@ -59,7 +60,7 @@ class BatchTable:
             (draft.location / _NOTE).write_text(json.dumps({**facts, "schema": rows.schema.jsonValue()}))
             draft.publish(self._folder(batch_id))
             bisect.insort(self._batch_ids, batch_id)
-            self._published(batch_id, draft)
+            self._own_folders[batch_id] = draft
         return self.read_batches([batch_id])
 
     def read(self) -> DataFrame:
@@ -77,8 +78,11 @@ class BatchTable:
     def _load(self, folders: Iterable[Location], schema: StructType) -> DataFrame:
         return self._spark.read.load([folder.path for folder in folders], self._format, schema)
 
-    def _published(self, batch_id: int, folder: Draft) -> None:
-        """Called after this object has stored a batch."""
+    def _discard(self, obsolete: Callable[[int], bool]) -> None:
+        """Remove obsolete batches, but only such as this object wrote. What an earlier run left stays."""
+        for batch_id in list(filter(obsolete, self._own_folders)):
+            self._batch_ids.remove(batch_id)
+            self._own_folders.pop(batch_id).delete()
 
     def _folder(self, batch_id: int) -> Location:
         return self._root / f"{BATCH_ID}={batch_id}"
@@ -121,6 +125,10 @@ class TimedTable(BatchTable):
                 overlapping.append(batch_id)
         return self.read_batches(overlapping).where(F.col("second").between(first, last))
 
+    def discard_before(self, second: int, before: int) -> None:
+        """Remove this run's batches below ``before`` that hold nothing from ``second`` on."""
+        self._discard(lambda batch_id: batch_id < before and known(max, self.note(batch_id)["last"], second - 1) < second)
+
 
 class SeriesTable(BatchTable):
     """A table whose batches continue one another along the column ``order``."""
@@ -144,14 +152,14 @@ class SeriesTable(BatchTable):
 
 
 class SnapshotTable(BatchTable):
-    """A table in which each batch replaces the one before.
+    """A table in which each batch replaces the one before."""
 
-    Replaced versions are removed if this object wrote them. The few left by earlier runs stay.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._own_folders: dict[int, Draft] = {}
+    def append(self, rows: DataFrame, batch_id: int, note: Callable[[DataFrame], dict] | None = None) -> DataFrame:
+        """Store a new version once, remove this run's long replaced ones, and return the stored rows."""
+        stored = super().append(rows, batch_id, note)
+        needed = {part for version in islice(self.newest_first(), VERSIONS_KEPT) for part in self._parts(version)}
+        self._discard(lambda part: part not in needed)
+        return stored
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -168,13 +176,6 @@ class SnapshotTable(BatchTable):
     def _version(self, version: int | None) -> DataFrame:
         return self.read_batches(self._parts(version))
 
-    def _published(self, batch_id: int, folder: Draft) -> None:
-        self._own_folders[batch_id] = folder
-        needed = {part for version in islice(self.newest_first(), VERSIONS_KEPT) for part in self._parts(version)}
-        for replaced in self._own_folders.keys() - needed:
-            self._batch_ids.remove(replaced)
-            self._own_folders.pop(replaced).delete()
-
 
 class KeyedTable(SnapshotTable):
     """A table into which batches are merged by key, without rewriting all of it each time.
