@@ -19,7 +19,7 @@ from millrace.session import build_session
 from millrace.sources.addresses import ADDRESSES, Source, open_source
 from millrace.sources.tables import SCHEMAS
 from millrace.sources.text import DEFAULT_HOST, DEFAULT_PORT
-from millrace.streaming.run import LIVE_CONSOLE_ROWS, Job, Run
+from millrace.streaming.run import Job, Run
 
 DEFAULT_TEST_PORT = 7777
 
@@ -142,7 +142,8 @@ def _add_job_options(group, command: Command) -> None:
     for name, kind in command.options.items():
         default = command.parameters[name].default
         reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-        presence = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": "default: %(default)s"}
+        required = default is inspect.Parameter.empty
+        presence = {"required": True} if required else {"default": default, "help": "default: %(default)s"}
         group.add_argument(f"--{name.replace('_', '-')}", **reading, **presence)
     if "stored" in command.parameters:
         group.add_argument("--stored", metavar="PATH", help="a Parquet table with the store's first content")
@@ -156,7 +157,9 @@ def _add_source_options(group, command: Command) -> None:
         group.add_argument("--test-source", metavar="ADDRESS", help="the points to score")
         group.add_argument("--test-port", type=int, default=DEFAULT_TEST_PORT, help="default: %(default)s")
     group.add_argument("--topics", nargs="+", default=[], help="the broker topics to subscribe to")
-    group.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="of the source")
+    group.add_argument(
+        "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="of the source"
+    )
     group.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
 
 
@@ -170,7 +173,7 @@ def _add_run_options(group, command: Command) -> None:
         action=argparse.BooleanOptionalAction,
         help="let real time close windows; on by default for a live socket or Kafka",
     )
-    group.add_argument("--console-rows", type=int, default=LIVE_CONSOLE_ROWS, help="default: %(default)s")
+    group.add_argument("--console-rows", type=int, help="the most rows to print per micro-batch; 0 is silent")
 
 
 def _run(arguments: argparse.Namespace) -> Run:

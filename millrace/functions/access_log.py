@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.time import shifted
 
-# The combined log format and the names of its nine groups, in order.
-COMBINED_LOG = r'(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) \[(.+?)\] "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*)"'
+# The combined log format and the names of its nine groups, in order. The two atomic groups change
+# no result; they keep a crafted line from sending the matcher through every way of dividing it.
+COMBINED_LOG = (
+    r'(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) \[((?>.+?(?=\] ")))\] '
+    r'"(.*?)" (\d{3}) (\S+) "((?>.*?(?=" ")))" "(.*)"'
+)
 FIELDS = ("ip", "client", "user_name", "time", "request", "status", "byte_count", "referer", "agent")
 
 # Stand-ins for the URL of an unusable request, and for the text fields of a malformed line.
@@ -57,7 +61,7 @@ def logged_time(time: Column) -> Column:
 
     Null if the zone is missing or the date does not exist; dates never roll over.
     """
-    reading = F.nullif(F.regexp_extract(time, _CLOCK_READING, 1), F.lit(""))
+    reading = F.regexp_extract(time, _CLOCK_READING, 1)
     return F.try_to_timestamp(F.concat(reading, F.lit("Z")), F.lit("d/MMM/yyyy:HH:mm:ssX"))
 
 

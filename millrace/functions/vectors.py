@@ -49,7 +49,8 @@ def expand_sparse(numbers: Column, index_count: Column, size: int) -> Column:
     indices, values = F.slice(numbers, 2, index_count), F.slice(numbers, index_count + 2, index_count)
     axes = F.sequence(F.lit(0), F.lit(size - 1)).cast("array<double>")
     # The intersection keeps the order of the axes, so it equals only indices that rise and fit.
-    sound = (numbers[0] == size) & (F.size(numbers) == 1 + 2 * index_count) & (F.array_intersect(axes, indices) == indices)
+    rising = F.array_intersect(axes, indices) == indices
+    sound = (numbers[0] == size) & (F.size(numbers) == 1 + 2 * index_count) & rising
     entries = F.map_from_arrays(indices, values)
     return F.when(sound, F.transform(axes, lambda axis: F.coalesce(F.try_element_at(entries, axis), F.lit(0.0))))
 
@@ -70,5 +71,6 @@ def is_complete(features: Column, size: int) -> Column:
 def dot(features: Column, weights: Column, size: int) -> Column:
     """The dot product of two arrays of ``size`` values."""
     if size > WRITTEN_OUT_TERMS:
-        return F.aggregate(F.zip_with(features, weights, lambda x, w: x * w), F.lit(0.0), lambda total, term: total + term)
+        terms = F.zip_with(features, weights, lambda feature, weight: feature * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return reduce(add, (F.get(features, axis) * F.get(weights, axis) for axis in range(size)))

@@ -12,7 +12,7 @@ from millrace.streaming.tables import SeriesTable
 
 
 def error_alarm(lines: DataFrame, run: Run, window: int = 3, threshold: float = 0.5, min_events: int = 100) -> Job:
-    """Judge the site every three seconds: too many server errors, no traffic at all, or fine.
+    """Check the site every three seconds: too many server errors, no traffic at all, or fine.
 
     A run that follows the wall clock reports a silence while it lasts; any other run, once it ends.
     """

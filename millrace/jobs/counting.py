@@ -4,17 +4,30 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.functions.time import Windows
+from millrace.functions.time import DAY, Windows
 from millrace.operators.leaderboard import sliding_top_k
-from millrace.operators.windows import count_panes, window_sums
+from millrace.operators.windows import by_window, count_panes, window_sums
 from millrace.streaming.closing import Closed, WindowedStream
 from millrace.streaming.run import Job, Run
+from millrace.streaming.sinks import to_keyed_table
 from millrace.streaming.tables import SnapshotTable
 
 
+def live_counts(rows: DataFrame, run: Run, key: str, windows: Windows, horizon: int = DAY) -> Job:
+    """Keep ``(window_start, window_end, key, hits)`` up to date, for windows that are still open too.
+
+    For keys with few values in windows that overlap little. Rows more than ``horizon`` seconds late
+    are ignored.
+    """
+    counts = by_window(rows, windows, horizon, key).agg(F.count("*").alias("hits"))
+    start, end = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    return to_keyed_table(counts.select(start, end, key, "hits"), run, f"{key}_counts", ["window_end", key])
+
+
 def sliding_counts(rows: DataFrame, run: Run, key: str, windows: Windows) -> Job:
-    """Write ``(window_end, key, hits)`` for every window and each key that occurs in it."""
+    """Write ``(window_end, key, hits)`` for each window as it closes. Suits any key and any overlap."""
     stream = WindowedStream(rows.select("ts", key), windows, lambda batch: count_panes(batch, windows, key))
     return stream.report(run, f"{key}_counts", lambda closed: window_sums(closed.panes, windows, [key], closed.ends))
 

@@ -19,8 +19,11 @@ def land_lines(lines: DataFrame, run: Run, identity: Sequence[str] = ()) -> Job:
     if not identity:
         return to_table(lines, run, "lines")
     table = TimedTable(lines.sparkSession, run.path("lines"))
-    query = each_batch(lines, run, lambda batch: land_once(batch.rows.select(*lines.columns), table, batch.id, identity))
-    return Job(query, lambda: table.read().drop("second"))
+
+    def land(batch: MicroBatch) -> None:
+        land_once(batch.rows.select(*lines.columns), table, batch.id, identity)
+
+    return Job(each_batch(lines, run, land), lambda: table.read().drop("second"))
 
 
 def drop_resends(events: DataFrame, run: Run) -> Job:
@@ -29,7 +32,9 @@ def drop_resends(events: DataFrame, run: Run) -> Job:
     A resend has an arrival time of its own and may come at any distance, so no id can ever be
     forgotten. The table of kept events is therefore the only state.
     """
-    kept = KeyedTable(events.sparkSession, run.path("events"), lambda rows: earliest_by_key(rows, ["event_id", "own_key"]))
+    kept = KeyedTable(
+        events.sparkSession, run.path("events"), lambda rows: earliest_by_key(rows, ["event_id", "own_key"])
+    )
 
     def keep(batch: MicroBatch) -> None:
         kept.merge(batch.rows.withColumn("own_key", F.when(F.isnull("event_id"), F.col("seq"))), batch.id)
@@ -61,8 +66,10 @@ def account_files(lines: DataFrame, run: Run) -> Job:
 
     def account(rows: DataFrame, batch_id: int) -> None:
         per_file = rows.groupBy("file").agg(
-            F.count("*").alias("line_count"), F.count_if("valid").alias("well_formed"), F.sum("size").alias("line_bytes")
+            F.count("*").alias("line_count"), F.count_if("valid").alias(
+                "well_formed"
+            ), F.sum("size").alias("line_bytes")
         )
-        run.show("receipts", receipts.append(per_file, batch_id), ["file"])
+        run.preview("receipts", receipts.append(per_file, batch_id), ["file"])
 
     return Job(run.start(measured.writeStream.foreachBatch(account)), receipts.read)

@@ -44,7 +44,7 @@ def learn_online(
         if testing is not None:
             scored = score(learner, closed.panes.where(~F.col("training")), stored, versions.nbytes)
             written = predictions.append(with_batch_time(scored).drop("training", "features"), closed.batch_id)
-            run.show("predictions", written.drop("ts", "seq"), ["ts", "seq"])
+            run.preview("predictions", written.drop("ts", "seq"), ["ts", "seq"])
 
     batches = WindowedStream.batches(points, learner.batch_seconds, ("training", *identity) if identity else ())
     result = models.read if testing is None else predictions.read

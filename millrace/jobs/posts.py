@@ -4,18 +4,18 @@ import threading
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.time import MINUTES, Windows
+from millrace.functions.time import DAY, MINUTES, Windows
 from millrace.jobs.counting import top_keys
 from millrace.operators import dashboards
 from millrace.operators.posts import hashtags, lengths, render, texts, words
 from millrace.operators.ranking import flag_first_arrivals
 from millrace.operators.series import combined, running_totals
 from millrace.operators.sketches import HeavyHitters
-from millrace.operators.windows import spread, to_panes, with_batch_time
+from millrace.operators.windows import by_window, spread, to_panes, with_batch_time
 from millrace.streaming.archive import BATCH_START, Archive
 from millrace.streaming.closing import Closed, Late, WindowedStream
 from millrace.streaming.run import Job, Run
@@ -51,20 +51,20 @@ def length_statistics(posts: DataFrame, run: Run, batch_seconds: int = 1) -> Job
     """Report the running count, total, minimum, maximum and mean of post lengths after each batch."""
     batches = Windows.tumbling(batch_seconds)
     figures = {"post_count": F.sum, "chars": F.sum, "min_len": F.min, "max_len": F.max}
-    length = F.col("text_length")
-    singles = lengths(posts).withColumns({"post_count": F.lit(1), "chars": length, "min_len": length, "max_len": length})
-    stream = WindowedStream(singles, batches, lambda batch: to_panes(batch, batches, [], *combined(figures)), Late.CARRY)
-    return stream.running_report(
-        run,
-        "length_statistics",
-        lambda closed: spread(closed.panes, batches).groupBy("window_end").agg(*combined(figures)),
-        figures,
-        avg_len=F.expr("chars DIV post_count"),
-    )
+
+    def measure(batch: DataFrame) -> DataFrame:
+        per_post = {name: F.lit(1) if name == "post_count" else F.col("text_length") for name in figures}
+        return to_panes(batch.withColumns(per_post), batches, [], *combined(figures))
+
+    def per_batch(closed: Closed) -> DataFrame:
+        return spread(closed.panes, batches).groupBy("window_end").agg(*combined(figures))
+
+    stream = WindowedStream(lengths(posts), batches, measure, Late.CARRY)
+    return stream.running_report(run, "length_statistics", per_batch, figures, avg_len=F.expr("chars DIV post_count"))
 
 
 def length_quantiles(
-    posts: DataFrame, run: Run, percents: Sequence[int] = (50, 90, 99), horizon: int = 86_400
+    posts: DataFrame, run: Run, percents: Sequence[int] = (50, 90, 99), horizon: int = DAY
 ) -> Job:
     """Estimate percentiles of post length per minute, each within 0.01% of its true rank.
 
@@ -72,19 +72,19 @@ def length_quantiles(
     """
     estimates = F.percentile_approx("text_length", [percent / 100 for percent in percents], accuracy=10_000)
     quantiles = [estimates[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
-    minutes = _per_minute(lengths(posts), horizon).agg(F.count("*").alias("post_count"), *quantiles)
+    minutes = by_window(lengths(posts), MINUTES, horizon).agg(F.count("*").alias("post_count"), *quantiles)
     return to_keyed_table(_with_minute_start(minutes), run, "length_quantiles", ["minute_start"])
 
 
 def dominant_words(
-    posts: DataFrame, run: Run, share: float = 0.01, margin: float = 0.002, horizon: int = 86_400
+    posts: DataFrame, run: Run, share: float = 0.01, margin: float = 0.002, horizon: int = DAY
 ) -> Job:
     """Find the words with at least ``share`` of a minute's words, in memory that no vocabulary outgrows.
 
     A minute's sketch is freed after ``horizon`` seconds; Spark ignores rows that come later still.
     """
     heavy = HeavyHitters(share, margin)
-    minutes = _with_minute_start(_per_minute(words(posts), horizon).agg(*heavy.summary("word")))
+    minutes = _with_minute_start(by_window(words(posts), MINUTES, horizon).agg(*heavy.summary("word")))
     keys = ["minute_start"]
     return to_keyed_table(minutes, run, "dominant_words", keys, lambda rows: heavy.report(rows, "word", "uses", keys))
 
@@ -145,9 +145,5 @@ def _stop_when_full(query: StreamingQuery, ledger: BatchTable, max_posts: int) -
         time.sleep(0.1)
 
 
-def _per_minute(rows: DataFrame, horizon: int) -> GroupedData:
-    return rows.withWatermark("ts", f"{horizon} seconds").groupBy(F.window("ts", "1 minute"))
-
-
 def _with_minute_start(minutes: DataFrame) -> DataFrame:
     return minutes.select(F.col("window.start").alias("minute_start"), "*").drop("window")

@@ -37,7 +37,7 @@ def agent_counts(lines: DataFrame, run: Run, batch_seconds: int = 1, statement:
         records = with_batch_time(closed.panes.select("second", "url", "status", "agent"))
         saved.append(records, closed.batch_id)
         answer = answers.append(ask(records, "requests", statement), closed.batch_id)
-        run.show("agent_counts", answer, answer.columns[:1])
+        run.preview("agent_counts", answer, answer.columns[:1])
 
     return Job(_record_batches(lines, batch_seconds).each_closed(run, handle), answers.read, records=saved.read)
 
@@ -74,7 +74,7 @@ def sql_per_batch(
             group = starts[first : first + _BATCHES_PER_WRITE]
             answers.write(reduce(DataFrame.unionByName, map(answer, group)))
             written = with_batch_time(answers.read(answer_schema, group), BATCH_START)
-            run.show("answers", written, ["batch_time"])
+            run.preview("answers", written, ["batch_time"])
             if sink:
                 sink(written)
 

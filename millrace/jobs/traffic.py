@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.access_log import health
-from millrace.functions.time import MINUTES, Windows, period_start, shifted
-from millrace.jobs.counting import sliding_counts, top_keys
+from millrace.functions.time import HOUR, MINUTES, Windows, period_start, shifted
+from millrace.jobs.counting import live_counts, sliding_counts, top_keys
 from millrace.operators import dashboards, logs, sketches
 from millrace.operators.windows import fill_windows, to_panes, window_sums
+from millrace.sources.addresses import Source
 from millrace.streaming.batches import LANDED, MicroBatch, cached, each_batch, land_once
 from millrace.streaming.closing import Closed, Late, WindowedStream
 from millrace.streaming.expiry import ExpiringRows
@@ -18,8 +19,6 @@ from millrace.streaming.run import Job, Run
 from millrace.streaming.sinks import to_snapshot
 from millrace.streaming.tables import BatchTable, KeyedTable, TimedTable
 
-HOUR = 3600
-
 
 def hourly_status_counts(lines: DataFrame, run: Run, window: int = HOUR, use_offset: bool = False) -> Job:
     """Keep the hits per status and logged hour up to date, however late a line comes."""
@@ -41,7 +40,7 @@ def top_addresses(lines: DataFrame, run: Run, window: int = 300, slide: int = 30
 
 def sliding_status_counts(lines: DataFrame, run: Run, window: int = 30, slide: int = 4) -> Job:
     """Count the well-formed lines per status in sliding windows."""
-    return sliding_counts(logs.well_formed(lines), run, "status", Windows(window, slide))
+    return live_counts(logs.well_formed(lines), run, "status", Windows(window, slide))
 
 
 def sliding_health_counts(lines: DataFrame, run: Run, window: int = 300, slide: int = 3) -> Job:
@@ -79,17 +78,14 @@ def row_counts(rows: DataFrame, run: Run, batch_seconds: int = 10) -> Job:
     return stream.running_report(run, "row_counts", every_batch, {"total": F.sum})
 
 
-def feed_status_counts(feeds: Mapping[str, tuple[DataFrame, Sequence[str]]], run: Run, window: int = HOUR) -> Job:
-    """Keep the hits per feed, true hour and status across several transports.
-
-    ``feeds`` maps a name to a stream of lines and the columns that identify a delivery in it. With no
-    such columns, every row counts.
-    """
+def feed_status_counts(feeds: Mapping[str, Source], run: Run, window: int = HOUR) -> Job:
+    """Keep the hits per named feed, true hour and status. A delivery that a feed repeats counts once."""
     keys = ["feed", "hour_start", "status"]
 
-    def events(name: str, lines: DataFrame, identity: Sequence[str]) -> DataFrame:
-        delivery = F.array(*(F.col(column).cast("string") for column in identity)) if identity else F.lit(None)
-        return logs.timed_events(lines, use_offset=True).select(
+    def events(name: str, feed: Source) -> DataFrame:
+        identity = [F.col(column).cast("string") for column in feed.identity]
+        delivery = F.array(*identity) if identity else F.lit(None)
+        return logs.timed_events(feed.rows, use_offset=True).select(
             F.lit(name).alias("feed"),
             _window_start(window).alias("hour_start"),
             "status",
@@ -97,7 +93,7 @@ def feed_status_counts(feeds: Mapping[str, tuple[DataFrame, Sequence[str]]], run
             delivery.cast("array<string>").alias("delivery"),
         )
 
-    stream = reduce(DataFrame.unionByName, (events(name, *feed) for name, feed in feeds.items()))
+    stream = reduce(DataFrame.unionByName, (events(name, feed) for name, feed in feeds.items()))
     landed = TimedTable(stream.sparkSession, run.path(LANDED))
     counts = KeyedTable(stream.sparkSession, run.path("status_counts"), lambda rows: _sum_hits(rows, keys))
 

@@ -33,7 +33,7 @@ def track_sessions(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10
             newest = merged.agg(F.max(F.unix_micros("last_ts"))).first()[0]
             state.advance(merged.where(F.col("ip").isNotNull()), batch, newest)
         live().createOrReplaceTempView(view)
-        run.show(view, live())
+        run.preview(view, live())
 
     return Job(each_batch(log_hits(lines), run, track), live, closed=lambda: sessions.describe(state.closed.read()))
 
@@ -51,7 +51,7 @@ def session_updates(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 1
     def publish(closed: Closed) -> None:
         earlier = live.previous(closed.batch_id)
         updates, fragments = sessions.progress(ordered.append(in_ranges(closed.panes), closed.batch_id), earlier)
-        run.show("session_updates", feed.append(updates, closed.batch_id))
+        run.preview("session_updates", feed.append(updates, closed.batch_id))
         published_until = F.timestamp_seconds(F.lit(closed.starts.stop))
         live.append(sessions.merge(fragments).where(sessions.is_live(published_until)), closed.batch_id)
 

@@ -46,10 +46,10 @@ class KMeansModel:
         """Assign the points and total them per cluster, in one distributed pass."""
         k, size = self.centers.shape
         sums = ", ".join(f"sum(features[{axis}])" for axis in range(size))
-        totals = self.assign(points).groupBy("cluster_id").agg(F.expr(f"(count(*), array({sums}), sum(squared_distance))"))
+        figures = F.expr(f"struct(count(*), array({sums}), sum(squared_distance))")
         tally = Tally.empty(k, size)
-        for cluster, figures in totals.collect():
-            tally.counts[cluster], tally.sums[cluster], tally.errors[cluster] = figures
+        for cluster, totals in self.assign(points).groupBy("cluster_id").agg(figures).collect():
+            tally.counts[cluster], tally.sums[cluster], tally.errors[cluster] = totals
         return tally
 
     def learn(self, points: DataFrame | None, decay: float = 1.0) -> "KMeansModel":
@@ -148,8 +148,9 @@ class OnlineKMeans:
 
     def history(self, versions: DataFrame) -> DataFrame:
         """``(batch_time, cluster_id, center, weight)`` for every batch that the versions cover."""
-        batches = F.explode(F.sequence("second", "last_second", F.lit(self.batch_seconds)))
-        clusters = versions.withColumn("second", batches).select("*", F.posexplode("centers").alias("cluster_id", "center"))
+        seconds = F.sequence("second", "last_second", F.lit(self.batch_seconds))
+        batches = versions.withColumn("second", F.explode(seconds))
+        clusters = batches.select("*", F.posexplode("centers").alias("cluster_id", "center"))
         weight = F.get("weights", F.col("cluster_id")).alias("weight")
         return clusters.select(F.timestamp_seconds("second").alias("batch_time"), "cluster_id", "center", weight)
 

@@ -189,4 +189,5 @@ class LeastSquares:
 
 
 def _predict(points: DataFrame, size: int) -> DataFrame:
-    return points.withColumn("prediction", dot(F.col("features"), F.col("model.weights"), size) + F.col("model.intercept"))
+    weighted = dot(F.col("features"), F.col("model.weights"), size)
+    return points.withColumn("prediction", weighted + F.col("model.intercept"))

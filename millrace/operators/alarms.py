@@ -36,7 +36,7 @@ class AlarmRule:
         """The windows that are judged."""
         return Windows(self.window, self.slide)
 
-    def judge(self, totals: DataFrame) -> DataFrame:
+    def with_verdict(self, totals: DataFrame) -> DataFrame:
         """Add ``ratio`` and a ``verdict``: ``no_traffic``, ``insufficient``, ``alarm`` or ``ok``."""
         events = F.col("successes") + F.col("failures")
         ratio = F.try_divide("failures", "successes")
@@ -69,13 +69,13 @@ def url_health_panes(lines: DataFrame, rule: AlarmRule) -> DataFrame:
 def verdicts(panes: DataFrame, rule: AlarmRule, ends: range) -> DataFrame:
     """Totals, ratio and verdict for every window of ``ends``, the empty ones too."""
     totals = window_sums(panes.select("second", "successes", "failures"), rule.windows, ends=ends)
-    return rule.judge(fill_windows(totals, ends))
+    return rule.with_verdict(fill_windows(totals, ends))
 
 
 def alarming_windows(panes: DataFrame, rule: AlarmRule, ends: range | None = None) -> DataFrame:
     """``(window_end, successes, failures)`` of the windows that raise the error alarm."""
     totals = window_sums(panes.select("second", "successes", "failures"), rule.windows, ends=ends)
-    return rule.judge(totals).where(F.col("verdict") == "alarm").select(*totals.columns)
+    return rule.with_verdict(totals).where(F.col("verdict") == "alarm").select(*totals.columns)
 
 
 def episodes(panes: DataFrame, rule: AlarmRule) -> DataFrame:
@@ -85,7 +85,7 @@ def episodes(panes: DataFrame, rule: AlarmRule) -> DataFrame:
 
 def silent_periods(panes: DataFrame, rule: AlarmRule, ends: range) -> DataFrame:
     """Join adjacent windows without successes or failures, and count what did arrive in them."""
-    totals = rule.judge(fill_windows(window_sums(panes, rule.windows, ends=ends), ends))
+    totals = rule.with_verdict(fill_windows(window_sums(panes, rule.windows, ends=ends), ends))
     silent = totals.where(F.col("verdict") == "no_traffic").select("window_end", F.col("lines").alias("other_lines"))
     return _periods(silent, rule, "period")
 

@@ -11,12 +11,23 @@ result is limited.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.functions.time import Windows, period_start
 
 
+def by_window(rows: DataFrame, windows: Windows, horizon: int, *keys: str) -> GroupedData:
+    """Group by Spark's own ``window`` of ``ts``, which suits windows that overlap little.
+
+    On a stream, a window's state is freed ``horizon`` seconds after its end, and Spark ignores rows
+    that come later still.
+    """
+    ends_on_the_slide = -windows.length % windows.slide
+    window = F.window("ts", *(f"{seconds} seconds" for seconds in (windows.length, windows.slide, ends_on_the_slide)))
+    return rows.withWatermark("ts", f"{horizon} seconds").groupBy(window, *keys)
+
+
 def to_panes(rows: DataFrame, windows: Windows, keys: Sequence[str], *measures: Column, time: str = "ts") -> DataFrame:
     """Aggregate ``measures`` per pane and ``keys``."""
     return rows.groupBy(period_start(time, windows.pane).alias("second"), *keys).agg(*measures)

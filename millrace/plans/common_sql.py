@@ -16,7 +16,8 @@ _UTF8_UNIT = (
 )
 
 PAYLOAD_TEXT = f"""coalesce(try(decode(payload)), array_to_string(list_transform(
-    regexp_extract_all(hex(payload), '{_UTF8_UNIT}'), lambda unit: coalesce(try(decode(unhex(unit))), chr(65533))), ''))"""
+    regexp_extract_all(hex(payload), '{_UTF8_UNIT}'),
+    lambda unit: coalesce(try(decode(unhex(unit))), chr(65533))), ''))"""
 
 BROKER_LINES = f"""(SELECT DISTINCT topic, partition_id, msg_offset, ts, {PAYLOAD_TEXT} AS line
     FROM broker_messages WHERE topic = 'web.access')"""
@@ -64,7 +65,8 @@ def in_windows(rows: str, length: int, slide: int, time: str = "ts") -> str:
     """A relation with each of ``rows`` once for every window that holds it, and that ``window_end``."""
     return f"""(
     SELECT * FROM (
-        SELECT *, to_timestamp({period(slide, time)} + unnest(generate_series(0, {length + slide}, {slide}))) AS window_end
+        SELECT *, to_timestamp({period(slide, time)} + unnest(generate_series(0, {length + slide}, {slide})))
+                  AS window_end
         FROM {rows})
     WHERE epoch_us(window_end) - epoch_us({time}) BETWEEN 1 AND {length}000000)"""
 
@@ -93,7 +95,8 @@ def points(table: str, size: int, labeled: bool = True) -> str:
     point = "tight" if labeled else "'(0,' || tight || ')'"
     return rf"""(
     WITH tightened AS (
-        SELECT seq, ts, regexp_replace(trim(line, ' '), ' *([][(),]) *', '\1', 'g') AS tight, {point} AS point FROM {table}),
+        SELECT seq, ts, regexp_replace(trim(line, ' '), ' *([][(),]) *', '\1', 'g') AS tight, {point} AS point
+        FROM {table}),
     divided AS (
         SELECT seq, ts, TRY_CAST(regexp_extract(point, '^\(?({number}),', 1) AS DOUBLE) AS label,
                CASE WHEN regexp_full_match(point, '{number},{number}( {number})*')

@@ -39,7 +39,8 @@ def log_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_broker_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log lines of the production and staging topics, each message landed once."""
-    lines = envelopes.broker_lines(stream_table(spark, data_dir, "broker_messages"), ["web.access", "web.access.staging"])
+    messages = stream_table(spark, data_dir, "broker_messages")
+    lines = envelopes.broker_lines(messages, ["web.access", "web.access.staging"])
     return ingest.land_lines(lines, backfill(spark, "broker-lines"), envelopes.MESSAGE_IDENTITY).finish()
 
 

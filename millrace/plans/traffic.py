@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.time import Windows
 from millrace.jobs import traffic
 from millrace.operators import logs
 from millrace.plans.replay import backfill, catch_up
-from millrace.sources import envelopes
-from millrace.sources.tables import read_table, stream_table
+from millrace.sources.addresses import open_source
+from millrace.sources.tables import read_table, stream_table, table_path
 
 
 def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per status and logged hour, kept up to date over the log as a stream."""
     lines = stream_table(spark, data_dir, "access_lines")
-    return traffic.hourly_status_counts(lines, backfill(spark, "hourly-status-counts", console_rows=1000)).finish()
+    return traffic.hourly_status_counts(lines, backfill(spark, "hourly-status-counts", console_rows=None)).finish()
 
 
 def hourly_counts_with_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,24 +28,20 @@ def hourly_counts_with_late_lines(spark: SparkSession, data_dir: str) -> DataFra
 
 def all_feeds_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per status and true hour for each of the four log transports, redeliveries left out."""
-
-    def stream(name: str) -> DataFrame:
-        return stream_table(spark, data_dir, name)
-
+    kinds = {
+        "access_lines": "lines", "broker_messages": "broker", "collector_events": "collector", "shard_records": "shards"
+    }
     feeds = {
-        "access_lines": (stream("access_lines"), ()),
-        "broker_messages": (envelopes.broker_lines(stream("broker_messages"), ["web.access"]), envelopes.MESSAGE_IDENTITY),
-        "collector_events": (envelopes.collector_lines(stream("collector_events")), ()),
-        "shard_records": (envelopes.shard_lines(stream("shard_records")), envelopes.RECORD_IDENTITY),
+        table: open_source(spark, f"{kind}:{table_path(data_dir, table)}", topics=["web.access"])
+        for table, kind in kinds.items()
     }
     return traffic.feed_status_counts(feeds, backfill(spark, "feed-status-counts")).finish()
 
 
 def sliding_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per status over the last thirty seconds, every four seconds."""
-    lines, windows = stream_table(spark, data_dir, "access_lines"), Windows(30, 4)
-    job = traffic.sliding_status_counts(lines, backfill(spark, "status-counts"), windows.length, windows.slide)
-    return job.finish().select(windows.start_time().alias("window_start"), "*")
+    lines = stream_table(spark, data_dir, "access_lines")
+    return traffic.sliding_status_counts(lines, backfill(spark, "status-counts")).finish()
 
 
 def sliding_health_counts(spark: SparkSession, data_dir: str) -> DataFrame:

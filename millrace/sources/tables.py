@@ -1,6 +1,7 @@
 """Stored Parquet tables, read whole or as a stream, always with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _TEXT_LINES = "seq bigint, ts timestamp, line string"
 
@@ -40,9 +41,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream one Parquet file, or a folder together with the files that land in it later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream rejects the path of a single file, but accepts a pattern that matches only it.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would skip one that is a week old when it lands."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

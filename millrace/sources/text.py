@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.tables import file_stream
+
 DEFAULT_HOST = "127.0.0.1"
 DEFAULT_PORT = 9999
 
@@ -13,10 +15,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     A line arrives at its file's modification time. Every file is read once, however old it is
     when it lands, so move finished files in rather than writing them in place.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _file_lines(reader.text(folder))
+    return _file_lines(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

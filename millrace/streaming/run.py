@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Enough to print all that a live micro-batch reports, without flooding the console while catching up.
-LIVE_CONSOLE_ROWS = 1000
+from millrace.streaming.console import print_rows
+
+PREVIEW_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Run:
         lateness: Seconds that a window or session is kept open for rows that come out of order.
         wall_clock: Let real time close windows when no row does. Only for input that is stamped
             as it arrives: a replay would be years behind the clock.
-        console_rows: The most rows printed per micro-batch; 0 prints nothing.
+        console_rows: The most rows of a report printed per micro-batch. By default all are; 0 is silent.
     """
 
     root: str
@@ -31,7 +32,7 @@ class Run:
     final: bool = False
     lateness: int = 0
     wall_clock: bool = False
-    console_rows: int = 20
+    console_rows: int | None = None
 
     def __post_init__(self) -> None:
         if self.final and self.interval is not None:
@@ -42,7 +43,7 @@ class Run:
     @classmethod
     def live(cls, root: str, interval: float = 1, **settings) -> "Run":
         """Keep running on input that arrives in real time."""
-        return cls(root, interval, **{"wall_clock": True, "console_rows": LIVE_CONSOLE_ROWS, **settings})
+        return cls(root, interval, **{"wall_clock": True, **settings})
 
     @classmethod
     def catch_up(cls, root: str, **settings) -> "Run":
@@ -75,11 +76,15 @@ class Run:
             writer = writer.trigger(processingTime=f"{int(self.interval * 1000)} milliseconds")
         return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def show(self, title: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
-        """Print the head of ``rows``. The job's tables hold all of them."""
-        if self.console_rows:
-            print(title)
-            (rows.orderBy(*order) if order else rows).show(self.console_rows, truncate=False)
+    def show(self, title: str, report: DataFrame, order: Sequence[str]) -> None:
+        """Print a report, whose size depends on the time it covers and not on the traffic."""
+        if self.console_rows != 0:
+            print_rows(title, report, order, self.console_rows)
+
+    def preview(self, title: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Print the head of an output that grows with the traffic. The job's tables hold all of it."""
+        if self.console_rows != 0:
+            print_rows(title, rows, order, self.console_rows or PREVIEW_ROWS)
 
 
 class Job:

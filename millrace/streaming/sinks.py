@@ -10,6 +10,12 @@ from millrace.operators.ranking import latest_by_key
 from millrace.streaming.run import Job, Run
 from millrace.streaming.tables import KeyedTable, SnapshotTable
 
+# The aggregates kept here have a few rows per window, however heavy the traffic. A cluster's usual
+# thousands of shuffle partitions would each commit a nearly empty state store with every trigger.
+STATE_PARTITIONS = 8
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def to_console(stream: DataFrame, run: Run, mode: str = "append") -> StreamingQuery:
     """Print the head of every micro-batch, or of the whole result in ``complete`` mode."""
@@ -31,30 +37,39 @@ def to_keyed_table(
     keys: Sequence[str],
     view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Job:
-    """Keep the newest row per key of a streaming aggregate. The job is read through ``view``."""
+    """Keep the newest row per key of a small streaming aggregate. The job is read through ``view``."""
     table = KeyedTable(updates.sparkSession, run.path(name), lambda rows: latest_by_key(rows, keys, ["version"]))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id in table:
-            _evaluate(changed)
         table.merge(changed.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
 
-    query = run.start(updates.writeStream.outputMode("update").foreachBatch(upsert))
-    return Job(query, lambda: view(table.read().drop("version")))
+    return Job(_start_aggregate(updates, run, "update", table, upsert), lambda: view(table.read().drop("version")))
 
 
 def to_snapshot(aggregate: DataFrame, run: Run, name: str, order: Sequence[str]) -> Job:
-    """Store and print the whole result of a streaming aggregate after every micro-batch."""
+    """Store and print the whole result of a small streaming aggregate after every micro-batch."""
     table = SnapshotTable(aggregate.sparkSession, run.path(name))
 
     def replace(result: DataFrame, batch_id: int) -> None:
-        if batch_id in table:
-            _evaluate(result)
         run.show(name, table.append(result, batch_id), order)
 
-    return Job(run.start(aggregate.writeStream.outputMode("complete").foreachBatch(replace)), table.read)
+    return Job(_start_aggregate(aggregate, run, "complete", table, replace), table.read)
 
 
-def _evaluate(batch: DataFrame) -> None:
-    """Spark saves a stateful batch's state only if the batch is computed, even when it is a repeat."""
-    batch.write.format("noop").mode("append").save()
+def _start_aggregate(
+    aggregate: DataFrame, run: Run, mode: str, table: SnapshotTable, write: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table:
+            # A repeated batch is not written again, but Spark saves its state only if it is computed.
+            batch.write.format("noop").mode("append").save()
+        write(batch, batch_id)
+
+    # A query copies the session's settings as it starts and keeps its number of partitions for good.
+    settings = aggregate.sparkSession.conf
+    configured = settings.get(_PARTITIONS)
+    settings.set(_PARTITIONS, min(int(configured), STATE_PARTITIONS))
+    try:
+        return run.start(aggregate.writeStream.outputMode(mode).foreachBatch(process))
+    finally:
+        settings.set(_PARTITIONS, configured)

@@ -127,7 +127,12 @@ class TimedTable(BatchTable):
 
     def discard_before(self, second: int, before: int) -> None:
         """Remove this run's batches below ``before`` that hold nothing from ``second`` on."""
-        self._discard(lambda batch_id: batch_id < before and known(max, self.note(batch_id)["last"], second - 1) < second)
+
+        def obsolete(batch_id: int) -> bool:
+            last = self.note(batch_id)["last"]
+            return batch_id < before and (last is None or last < second)
+
+        self._discard(obsolete)
 
 
 class SeriesTable(BatchTable):

@@ -26,7 +26,7 @@ ODD_LINES = [
     log_line(request=" /lead HTTP/1.1 "),
     log_line(request="GET  HTTP/1.1"),
     log_line(request="GET /a b HTTP/1.1"),
-    log_line(url="/￿"),
+    log_line(url="/\uffff"),
     log_line(url="/😀"),
     log_line(status=0, agent="error"),
     log_line(status=101, agent='ua" "x'),
@@ -38,8 +38,8 @@ ODD_LINES = [
     log_line(time="01/Jan/2024:00:00:00 local"),
     log_line(time="01/Jan/2024:00:00:00 +1801"),
 ]
-ODD_PAYLOADS = [b"", b"\xef\xbb\xbf" + log_line().encode(), b"a\xffb\xed\xa0\x80\xf0\x9f", "�".encode()]
-ODD_TEXTS = [None, "", "   ", " a  b  ", "#A #a, # x#y #a", "É😀\t#tab", "two\nlines #É", "﻿mark\r", "a #b"]
+ODD_PAYLOADS = [b"", b"\xef\xbb\xbf" + log_line().encode(), b"a\xffb\xed\xa0\x80\xf0\x9f", "\ufffd".encode()]
+ODD_TEXTS = [None, "", "   ", " a  b  ", "#A #a, # x#y #a", "É😀\t#tab", "two\nlines #É", "\ufeffmark\r", "a\u00a0#b"]
 ODD_JSON = [
     None,
     "",
@@ -55,7 +55,9 @@ ODD_JSON = [
     '{"user": "nobody", "quoted": {"user": {"name": "q"}, "text": "#q"}, "text": " #y "}',
     '{"user": {"name": 7}, "text": "plain"}',
 ]
-ODD_VECTORS = [None, "", "[]", "[1]", "[1,2,3]", "[1e999,2]", "[NaN,2]", " [ 5e4 , 30 ] ", "(2,[1],[7])", "(2,[1,0],[1,2])"]
+ODD_VECTORS = [
+    None, "", "[]", "[1]", "[1,2,3]", "[1e999,2]", "[NaN,2]", " [ 5e4 , 30 ] ", "(2,[1],[7])", "(2,[1,0],[1,2])"
+]
 ODD_POINTS = [None, "1", "1,", ",1", "1,2 3", "1e999,1", " 2 , -1 ", "(0.5,[1])", "(1,(1,[],[]))", "(1,(1,[1],[2]))"]
 
 
@@ -66,10 +68,14 @@ def build() -> dict[str, list[tuple]]:
     def request(second: float) -> str:
         ip = "10.9.9.9" if dice.random() < 0.35 else f"10.0.0.{dice.randrange(25)}"
         logged = at(second - dice.choice([0, 0, 0, 60, 61, 2000, 5000, -4000])).strftime("%d/%b/%Y:%H:%M:%S +0000")
-        return log_line(ip, f"/{int(dice.paretovariate(0.6)) % 40}", dice.choice([200, 200, 204, 301, 404, 500]), logged)
+        return log_line(
+            ip, f"/{int(dice.paretovariate(0.6)) % 40}", dice.choice([200, 200, 204, 301, 404, 500]), logged
+        )
 
     def numbered(rows: list[tuple]) -> list[tuple]:
-        return [(seq, at(row[0]), *row[1:]) for seq, row in zip(dice.sample(range(-99, 9999), len(rows)), rows, strict=True)]
+        return [
+            (seq, at(row[0]), *row[1:]) for seq, row in zip(dice.sample(range(-99, 9999), len(rows)), rows, strict=True)
+        ]
 
     def payload(second: float) -> bytes:
         return dice.choice(ODD_PAYLOADS) if dice.random() < 0.2 else request(second).encode()
@@ -93,17 +99,27 @@ def build() -> dict[str, list[tuple]]:
         for offset in (offsets if partition else offsets[:13])
     ]
     records = [(f"shard-{n % 2}", f"{'0' * (n % 3)}{n // 6}", at(n * 7.5), "web-1", payload(n)) for n in range(90)]
-    headers = [None, {}, {"ID": "x", "Host": "h"}, {"id": None}, *({"id": name, "host": "h"} for name in ("", "a", "A"))]
-    people = [(group, f"[{30_000 * (group + 1) + dice.randrange(9000)},{20 + 9 * group}]") for group in [0, 0, 1, 2, 4] * 12]
+    headers = [
+        None, {}, {"ID": "x", "Host": "h"}, {"id": None}, *({"id": name, "host": "h"} for name in ("", "a", "A"))
+    ]
+    people = [
+        (group, f"[{30_000 * (group + 1) + dice.randrange(9000)},{20 + 9 * group}]") for group in [0, 0, 1, 2, 4] * 12
+    ]
     spend = [f"{-x + dice.gauss(0, 0.2):.3f},{x:.3f}" for x in (dice.gauss(0, 1) for _ in range(60))]
     visits = [(dice.gauss(80, 9), [dice.random(), 0.1, dice.randrange(9) * 1e5]) for _ in range(50)]
-    visits += [(None, [1, 2, 3]), (math.nan, [1, 2, 3]), (1, None), (1, [1, 2]), (1, [1, None, 3]), (1, [1, math.inf, 3])]
-    vectors = [None, [1.0] * 63, [math.nan] * 64, *[[0.5] * 64] * 3, *([dice.random() for _ in range(64)] for _ in range(40))]
+    visits += [
+        (None, [1, 2, 3]), (math.nan, [1, 2, 3]), (1, None), (1, [1, 2]), (1, [1, None, 3]), (1, [1, math.inf, 3])
+    ]
+    vectors = [
+        None, [1.0] * 63, [math.nan] * 64, *[[0.5] * 64] * 3, *([dice.random() for _ in range(64)] for _ in range(40))
+    ]
     return {
         "access_lines": numbered([(second, dice.choice(["a", "a", "A", "", None]), line) for second, line in log]),
         "broker_messages": messages + messages[::5] + messages[:1] * 40,
         "shard_records": records + records[::4],
-        "collector_events": numbered([(n // 2 * 9, dice.choice(headers), payload(n) if n % 9 else None) for n in range(80)]),
+        "collector_events": numbered(
+            [(n // 2 * 9, dice.choice(headers), payload(n) if n % 9 else None) for n in range(80)]
+        ),
         "stored_requests": [
             ("error", None, None, None, at(99_999)),
             ("10.1.1.1", "/tie", 200, "old", at(7200)),
@@ -112,11 +128,17 @@ def build() -> dict[str, list[tuple]]:
         ],
         "posts": numbered(
             [
-                (dice.choice([2, 2, 2.5, dice.randrange(800)]), dice.choice([None, {"name": None}, {"name": "É"}]), text)
+                (
+                    dice.choice([2, 2, 2.5, dice.randrange(800)]),
+                    dice.choice([None, {"name": None}, {"name": "É"}]),
+                    text,
+                )
                 for text in ODD_TEXTS * 4 + [f"w{n % 17} #t{int(dice.paretovariate(0.5)) % 30}" for n in range(1100)]
             ]
         ),
-        "post_feed": numbered([(dice.randrange(120), line) for line in ODD_JSON * 2] + [(400, "no post in this minute")]),
+        "post_feed": numbered(
+            [(dice.randrange(120), line) for line in ODD_JSON * 2] + [(400, "no post in this minute")]
+        ),
         "profile_train_lines": numbered([(learning_second(), line) for line in ODD_VECTORS + [v for _, v in people]]),
         "profile_test_lines": numbered(
             [

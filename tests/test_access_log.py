@@ -1,5 +1,11 @@
 """The log grammar, case by case. The damaged lines are made up for the tests."""
 
+import random
+import re
+
+from pyspark.sql import functions as F
+
+from millrace.functions.access_log import FIELDS, field_texts
 from millrace.operators import logs
 from tests.builders import at, line_frame, log_line
 from tests.compare import tuples
@@ -28,11 +34,11 @@ def test_the_whole_line_must_match(spark):
         log_line(ip="::1"): False,
         log_line(ip="١.0.0.1"): False,
         log_line(status=2000): False,
-        log_line(agent="a b"): False,
+        log_line(agent="a\u2028b"): False,
         log_line() + " ": False,
         log_line() + "\n": False,
         log_line() + "\n" + log_line(): False,
-        "﻿" + log_line(): False,
+        "\ufeff" + log_line(): False,
         log_line().removesuffix(' "-" "ua"'): False,
         "200\n1.1.1.1": False,
         "": False,
@@ -41,6 +47,20 @@ def test_the_whole_line_must_match(spark):
     assert outcomes(logs.with_fields(line_frame(spark, cases), "ip"), cases, "valid") == cases
 
 
+def test_lines_full_of_delimiters_divide_as_the_plain_pattern_says(spark):
+    plain = re.compile(r'(\d{1,3}(?:\.\d{1,3}){3})? (\S+) (\S+) \[(.+?)\] "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"')
+    dice, pieces = random.Random(9), ['] "', '" 200 5 "', '" "', '"', " ", "]", "x", " 404 "]
+    lines = ["1.1.1.1 - - [" + "".join(dice.choices(pieces, k=dice.randrange(3, 14))) for _ in range(5000)]
+    expected = [(list(match.groups()) if (match := plain.fullmatch(line)) else [""] * 9,) for line in lines]
+    assert sum(fields[0] != "" for (fields,) in expected) > 100
+    assert tuples(line_frame(spark, lines).select(field_texts(F.col("line"), FIELDS))) == expected
+
+
+def test_a_crafted_line_cannot_stall_a_task(spark):
+    crafted = "1.1.1.1 - - [" + '] "" 200 5 "" "' * 1000 + "never closed"
+    assert logs.well_formed(line_frame(spark, [crafted])).isEmpty()
+
+
 def test_odd_fields_stay_as_written(spark):
     cases = {
         log_line(ip="", size="-"): (None, None, "ua"),
@@ -70,7 +90,8 @@ def test_rankings_want_three_tokens_and_records_only_two(spark):
 def test_each_view_treats_a_malformed_line_its_own_way(spark):
     lines = line_frame(spark, ["garbage"])
     assert tuples(logs.request_urls(lines)) == [(0, "[error]")]
-    assert tuples(logs.request_records(lines).select("ip", "url", "status", "agent")) == [("error", "error", 0, "error")]
+    records = logs.request_records(lines)
+    assert tuples(records.select("ip", "url", "status", "agent")) == [("error", "error", 0, "error")]
     assert tuples(logs.status_classes(lines)) == [(0, "Other", 0, 0, 0, 1)]
     assert logs.well_formed(lines).isEmpty()
 

@@ -22,7 +22,7 @@ def test_the_first_verdict_that_applies_wins(spark):
         (100, 51, 0.51, "alarm"),
     ]
     totals = frame(spark, [row[:2] for row in expected], "successes bigint, failures bigint")
-    assert tuples(AlarmRule().judge(totals)) == expected
+    assert tuples(AlarmRule().with_verdict(totals)) == expected
 
 
 @pytest.mark.parametrize("settings", [{"window": 2}, {"threshold": -1}, {"threshold": float("nan")}])

@@ -49,7 +49,8 @@ def test_a_row_that_misses_its_batch_counts_in_the_oldest_open_one(inbox, root):
 
 def test_a_closed_hour_never_changes_and_late_lines_are_kept(inbox, root):
     log = inbox().deliver(lines_at(7, 4199.999))
-    assert tuples(traffic.closed_status_counts(log.stream(), Run.catch_up(root)).finish()) == [(at(0), 200, 2, 0, False)]
+    job = traffic.closed_status_counts(log.stream(), Run.catch_up(root))
+    assert tuples(job.finish()) == [(at(0), 200, 2, 0, False)]
     job = traffic.closed_status_counts(log.deliver(lines_at(4200)).stream(), Run.catch_up(root))
     assert tuples(job.finish()) == [(at(0), 200, 2, 1, True)]
     assert tuples(job.read("closed")) == [(at(0), 200, 2)]
@@ -58,7 +59,7 @@ def test_a_closed_hour_never_changes_and_late_lines_are_kept(inbox, root):
 
 def test_closed_windows_are_printed(inbox, root, capsys):
     traffic.top_urls(inbox().deliver(lines_at(0)).stream(), Run.backfill(root), window=3).finish()
-    assert capsys.readouterr().out.count("|/a ") == 3
+    assert capsys.readouterr().out.count("| 1 | /a | 1") == 3
 
 
 def test_any_stream_can_go_to_the_console(inbox, root):

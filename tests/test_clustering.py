@@ -53,12 +53,16 @@ def test_an_update_with_a_split_agrees_with_mllib(spark):
 def test_every_way_of_measuring_agrees_and_the_lowest_cluster_wins_ties(spark, size):
     centers = np.array([[9.0] * size, [1.0] * size, [-1.0] * size])
     points = vectors(spark, [0.0] * size, [-3.0] * size).withColumn("centers", F.lit(centers.tolist()))
-    for assigned in (distances.assign_fixed(points, centers), distances.assign_per_row(points, "centers", centers.shape)):
+    for assigned in (
+        distances.assign_fixed(points, centers), distances.assign_per_row(points, "centers", centers.shape)
+    ):
         assert tuples(assigned.select("cluster_id", "squared_distance")) == [(1, size), (2, 4 * size)]
 
 
 def test_a_long_pause_costs_one_version_once_the_model_has_settled(spark):
-    points = frame(spark, [(0, True, [1.0]), (10**9, True, [5.0])], "second long, training boolean, features array<double>")
+    points = frame(
+        spark, [(0, True, [1.0]), (10**9, True, [5.0])], "second long, training boolean, features array<double>"
+    )
     versions = list(OnlineKMeans(KMeansModel.at([[0]] * 3)).learn(points))
     assert [(v["second"], v["last_second"]) for v in versions] == [(0, 0), (1, 1), (2, 10**9 - 1), (10**9, 10**9)]
 
@@ -118,7 +122,9 @@ def test_wide_vectors(spark, tables):
     points = {vec_id: vector for vec_id, vector in rows if all(map(math.isfinite, vector))}
     centers, weights = list(points.values())[:10], [0.0] * 10
     for batch in range(4):
-        centers, weights = naive.kmeans_step(centers, weights, [v for vec_id, v in points.items() if vec_id % 4 == batch])
+        centers, weights = naive.kmeans_step(
+            centers, weights, [v for vec_id, v in points.items() if vec_id % 4 == batch]
+        )
     clusters = {vec_id: naive.nearest(centers, vector) for vec_id, vector in points.items()}
     expected = [(vec_id, cluster, math.dist(points[vec_id], centers[cluster])) for vec_id, cluster in clusters.items()]
     assert_same_rows(clustering.kmeans_wide_vectors(spark, tables), expected)
@@ -141,7 +147,9 @@ def test_scaled_clusters_are_as_tight_as_the_known_groups(spark, data_dir, root)
 
 def test_scaling_copes_with_a_constant_feature_and_fewer_points_than_clusters(spark):
     model = ScaledKMeans.fit(vectors(spark, [0.1, 1], [0.1, 1], [0.1, 9]), size=2, k=5)
-    low, also_low, high = (row.cluster_id for row in model.assign(vectors(spark, [0.1, 1], [1e9, 1], [0.1, 9])).collect())
+    low, also_low, high = (
+        row.cluster_id for row in model.assign(vectors(spark, [0.1, 1], [1e9, 1], [0.1, 9])).collect()
+    )
     assert low == also_low != high
 
 
@@ -154,5 +162,7 @@ def test_training_resumes_and_ignores_points_delivered_again(inbox, root):
 
     points = [naive.Point(seq, int(ts.timestamp()), 0, [float(line[1:-1])]) for seq, ts, line in rows]
     history = naive.kmeans_history(points, [[0], [100]], decay=0.5)
-    expected = [(naive.time_of(s), c, centers[c], weights[c]) for s, (centers, weights) in history.items() for c in (0, 1)]
+    expected = [
+        (naive.time_of(s), c, centers[c], weights[c]) for s, (centers, weights) in history.items() for c in (0, 1)
+    ]
     assert_same_rows(learner.history(job.finish()), expected)

@@ -64,12 +64,18 @@ def test_a_keyed_table_stays_compact_and_removes_only_its_own_folders(spark, roo
 
 
 def test_the_request_store_survives_old_batches_and_failed_merges(spark, root):
-    stored = frame(spark, [("1.1.1.1", "/s", None, None, at(5)), ("2.2.2.2", "/s", 200, "", at(5))], SCHEMAS["stored_requests"])
+    stored = frame(
+        spark, [("1.1.1.1", "/s", None, None, at(5)), ("2.2.2.2", "/s", 200, "", at(5))], SCHEMAS["stored_requests"]
+    )
     store = requests.RequestStore(spark, root)
     store.start_from(stored)
-    store.merge(access_frame(spark, [(5, log_line("2.2.2.2", "/tie")), (9, log_line(url="/x")), (9, log_line(url="/y"))]), 0)
+    store.merge(
+        access_frame(spark, [(5, log_line("2.2.2.2", "/tie")), (9, log_line(url="/x")), (9, log_line(url="/y"))]), 0
+    )
     store.merge(access_frame(spark, [(4, log_line("1.1.1.1")), (8, log_line(url="/old")), (8, log_line(ip=""))]), 1)
-    poisoned = access_frame(spark, [(99, log_line())]).repartition(1).withColumn("line", F.raise_error("line").cast("string"))
+    poisoned = access_frame(spark, [(99, log_line())]).repartition(1).withColumn(
+        "line", F.raise_error("line").cast("string")
+    )
     with pytest.raises(PySparkException):
         store.merge(poisoned, 2)
     assert_same_rows(
@@ -80,7 +86,9 @@ def test_the_request_store_survives_old_batches_and_failed_merges(spark, root):
 
 def test_archiving_a_batch_again_leaves_one_copy(spark, root):
     archive = Archive(spark, root, "text", files_per_folder=3)
-    rows = frame(spark, [(second, f"text {n}") for second in (0, 20) for n in range(60)], "batch_start bigint, text string")
+    rows = frame(
+        spark, [(second, f"text {n}") for second in (0, 20) for n in range(60)], "batch_start bigint, text string"
+    )
     for _ in range(2):
         archive.write(rows, also_empty=[0, 10, 20])
     assert folders(root) == ["batch_start=0", "batch_start=10", "batch_start=20"]
@@ -108,7 +116,9 @@ def test_the_archive_stops_itself_after_the_batch_that_crosses_the_cap(inbox, ro
 def test_request_records_are_saved_as_json_and_open_to_sql(spark, inbox, root):
     log = inbox().deliver(access_rows([(0, log_line(agent="é"))]))
     requests.agent_counts(log.stream(), Run.backfill(root)).finish()
-    (record,) = [json.loads(line) for file in data_files(f"{root}/records/batch_id=0") for line in file.read_bytes().splitlines()]
+    (record,) = [
+        json.loads(line) for file in data_files(f"{root}/records/batch_id=0") for line in file.read_bytes().splitlines()
+    ]
     assert record == {"batch_time": "2024-01-01T05:45:00.000+05:45", "url": "/a", "status": 200, "agent": "é"}
     assert tuples(spark.sql("SELECT agent FROM requests")) == [("é",)]
 
@@ -116,7 +126,9 @@ def test_request_records_are_saved_as_json_and_open_to_sql(spark, inbox, root):
 def test_a_statement_sees_one_batch_at_a_time(inbox, root):
     log, received = inbox().deliver(access_rows([(second, "x") for second in (1, 2, 3, 25)])), []
     statement = "SELECT seq AS second FROM batch ORDER BY ts DESC LIMIT 1"
-    job = requests.sql_per_batch(log.stream(), Run.backfill(root), statement, "batch", 10, lambda rows: received.extend(tuples(rows)))
+    job = requests.sql_per_batch(
+        log.stream(), Run.backfill(root), statement, "batch", 10, lambda rows: received.extend(tuples(rows))
+    )
     assert sorted(tuples(job.finish())) == sorted(received) == [(at(0), 2), (at(20), 3)]
 
 
@@ -132,7 +144,9 @@ def test_lines_that_are_no_posts_are_set_aside_unchanged(inbox, root):
 def test_every_line_is_either_clean_or_quarantined(spark, inbox, root, tmp_path):
     inbox().deliver(access_rows([(0, log_line()), (0, None), (0, "")]))
     ingestion.quarantine_malformed_lines(spark, tmp_path, root)
-    assert_same_rows(spark.read.parquet(root).select("seq", "table"), [(0, "clean"), (1, "quarantine"), (2, "quarantine")])
+    assert_same_rows(
+        spark.read.parquet(root).select("seq", "table"), [(0, "clean"), (1, "quarantine"), (2, "quarantine")]
+    )
 
 
 def test_working_space_lies_in_the_shared_folder(spark):

@@ -18,7 +18,21 @@ def test_dense_and_sparse_vectors(spark):
         " ( 2 , [ 0 , 1 ] , [ 1 , 2 ] ) ": [[1, 2]],
         "(2,[],[])": [[0, 0]],
     }
-    bad = [None, "", "[]", "[1]", "[1,2,3]", "[1,,2]", "[1 2]", "[1,2", "[1,x]", "[NaN,1]", "[1e999,1]", "[1d,2]", "[1,2]\n"]
+    bad = [
+        None,
+        "",
+        "[]",
+        "[1]",
+        "[1,2,3]",
+        "[1,,2]",
+        "[1 2]",
+        "[1,2",
+        "[1,x]",
+        "[NaN,1]",
+        "[1e999,1]",
+        "[1d,2]",
+        "[1,2]\n",
+    ]
     bad += ["(3,[0],[1])", "(2,[2],[1])", "(2,[1,0],[1,2])", "(2,[0,0],[1,2])", "(2,[0,1],[1])", "(2,[],[0,1])"]
     bad += ["(2,[0,1],[])", "(2,[-1],[1])", "(2,[0.0],[1])", "(2,[99999999999999999999],[1])", "(2,[0],[1e999])"]
     assert usable(points.feature_points, spark, [*good, *bad], 2) == good
@@ -26,7 +40,9 @@ def test_dense_and_sparse_vectors(spark):
 
 def test_both_notations_of_a_labeled_point(spark):
     good = dict.fromkeys(["(-1.5,[3,0])", "-1.5,3 0", " -1.5 , 3   0 ", "( -1.5 , (2,[0],[3]) )"], [-1.5, [3, 0]])
-    bad = [None, "[3,0]", "1,3", "1,3,0", "1,3 0 0", ",3 0", "(?,[3,0])", "(1e999,[3,0])", "(1,[3,0]", "1,[3,0]", "(1,3 0)"]
+    bad = [
+        None, "[3,0]", "1,3", "1,3,0", "1,3 0 0", ",3 0", "(?,[3,0])", "(1e999,[3,0])", "(1,[3,0]", "1,[3,0]", "(1,3 0)"
+    ]
     assert usable(points.labeled_points, spark, [*good, *bad], 2) == good
 
 

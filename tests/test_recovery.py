@@ -33,9 +33,13 @@ def drop_resends(events, run):
 ANY_ORDER = {
     "hourly counts": ("access_lines", traffic.hourly_status_counts, traffic_sql.HOURLY_STATUS_COUNTS),
     "monitor": ("access_lines", traffic.monitor, traffic_sql.MINUTE_OVERVIEW),
-    "alarm": ("access_lines", partial(alerting.error_alarm, window=300, threshold=0.25), alarms_sql.FIVE_MINUTE_VERDICTS),
+    "alarm": (
+        "access_lines", partial(alerting.error_alarm, window=300, threshold=0.25), alarms_sql.FIVE_MINUTE_VERDICTS
+    ),
     "visitor totals": ("access_lines", visitors.visitor_totals, sessions_sql.VISITOR_TOTALS),
-    "keyed store": ("access_lines", requests.latest_requests, f"SELECT * EXCLUDE seq FROM ({requests_sql.LATEST_REQUESTS})"),
+    "keyed store": (
+        "access_lines", requests.latest_requests, f"SELECT * EXCLUDE seq FROM ({requests_sql.LATEST_REQUESTS})"
+    ),
     "broker top URLs": ("broker_messages", broker_top_urls, rankings_sql.BROKER_TOP_URLS),
     "shard landing": ("shard_records", land_shard_lines, ingestion_sql.LANDED_SHARD_LINES),
     "resend filter": ("collector_events", drop_resends, ingestion_sql.FIRST_ARRIVALS),
@@ -88,7 +92,9 @@ def test_a_job_that_stops_and_crashes_matches_an_unbroken_run(name, inbox, root,
     folder, quiet = inbox(table), {"console_rows": 0}
 
     job(folder.deliver(deliveries[0]).stream(), Run.catch_up(root, **quiet)).finish()
-    crash_after_first_output(monkeypatch, lambda: job(folder.deliver(deliveries[1]).stream(), Run.catch_up(root, **quiet)))
+    crash_after_first_output(
+        monkeypatch, lambda: job(folder.deliver(deliveries[1]).stream(), Run.catch_up(root, **quiet))
+    )
     result = job(folder.deliver(deliveries[2]).stream(), Run.backfill(root, **quiet)).finish()
 
     expected = run_sql(statement, tmp_path)

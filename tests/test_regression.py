@@ -42,12 +42,19 @@ def test_model_history(spark, tables, plan, warm):
 def test_each_batch_trains_before_it_scores(spark, tables):
     history = naive.descent_history(naive.load(tables, "spend_train_lines", 1))
     expected = [
-        (p.seq, naive.time_of(p.second), p.label, naive.predict(naive.as_of(history, p.second, (0, [0.0, 0.0]))[1], p.features))
+        (
+            p.seq,
+            naive.time_of(p.second),
+            p.label,
+            naive.predict(naive.as_of(history, p.second, (0, [0.0, 0.0]))[1], p.features),
+        )
         for p in naive.load(tables, "spend_test_lines", 1)
     ]
     assert_same_rows(regression.online_regression_job(spark, tables), expected)
 
-    errors = {time: [row[3] - row[2] for row in rows] for time, rows in naive.grouped(expected, lambda row: row[1]).items()}
+    errors = {
+        time: [row[3] - row[2] for row in rows] for time, rows in naive.grouped(expected, lambda row: row[1]).items()
+    }
     summary = [(time, len(e), math.sqrt(fmean(np.square(e))), fmean(np.abs(e))) for time, e in errors.items()]
     assert_same_rows(regression.regression_error_by_batch(spark, tables), summary)
 

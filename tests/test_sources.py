@@ -60,7 +60,9 @@ def test_a_socket_gives_stamped_lines(spark):
 def test_kafka_records_become_lines(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = frame(spark, [(None, b"a\xffb", "logs", 2, 7, at(1)), (b"k", b"x", "other", 0, 0, at(1))], schema)
-    assert tuples(envelopes.broker_lines(envelopes.kafka_messages(records), ["logs"])) == [("logs", 2, 7, at(1), "a�b")]
+    assert tuples(
+        envelopes.broker_lines(envelopes.kafka_messages(records), ["logs"])
+    ) == [("logs", 2, 7, at(1), "a\ufffdb")]
 
 
 @pytest.mark.parametrize("slice_bytes", [500, 10**9])
@@ -68,7 +70,8 @@ def test_segment_slices_cover_every_row_once(inbox, slice_bytes):
     segments = inbox().deliver(access_rows([(n, "x") for n in range(450)]))
     reader = SegmentReader(str(segments.path), slice_bytes)
     slices = reader.partitions(reader.initialOffset(), reader.latestOffset())
-    assert sorted(seq for part in slices for batch in reader.read(part) for seq in batch["seq"].to_pylist()) == list(range(450))
+    batches = [batch for part in slices for batch in reader.read(part)]
+    assert sorted(seq for batch in batches for seq in batch["seq"].to_pylist()) == list(range(450))
 
 
 def test_a_custom_source_continues_from_its_last_position(spark, inbox, root):
@@ -100,17 +103,20 @@ def test_hourly_counts_from_a_watched_folder_are_printed_in_order(spark, root, t
     folder = text_folder(log_line(status=404, time="01/Jan/2024:09:00:00 +0000"), log_line(status=500), "garbage")
     assert start(spark, root, "hourly-status", "--source", f"folder:{folder}").finish().count() == 2
     printed = capsys.readouterr().out
-    assert printed.index("|500") < printed.index("|404")
+    assert printed.index("| 500 |") < printed.index("| 404 |")
 
 
 def test_post_jobs_accept_raw_json_lines(spark, root, text_folder):
     folder = text_folder('{"user": {"name": "Ann"}, "text": "hi"}', '{"limit": 1}')
-    assert tuples(start(spark, root, "print-posts", "--source", f"folder:{folder}").finish().select("line")) == [("[Ann]: hi",)]
+    job = start(spark, root, "print-posts", "--source", f"folder:{folder}")
+    assert tuples(job.finish().select("line")) == [("[Ann]: hi",)]
 
 
 def test_learning_jobs_take_two_sources(spark, root, text_folder):
     training, testing = text_folder("2,1", "-2,-1", "junk", folder="train"), text_folder("2,1", folder="test")
-    job = start(spark, root, "regression", "--step", 1, "--source", f"folder:{training}", "--test-source", f"folder:{testing}")
+    job = start(
+        spark, root, "regression", "--step", 1, "--source", f"folder:{training}", "--test-source", f"folder:{testing}"
+    )
     assert job.finish().select(F.abs(F.col("prediction") - F.col("label"))).first()[0] < 0.01
 
 

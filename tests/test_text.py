@@ -20,7 +20,9 @@ def post_frame(spark, *texts, author=None):
 
 
 def test_only_trailing_empty_tokens_are_dropped(spark):
-    cases = {"a  b  ": ["a", "", "b"], " a": ["", "a"], "a\tb c": ["a\tb c"], "": [""], "  ": None, None: None}
+    cases = {
+        "a  b  ": ["a", "", "b"], " a": ["", "a"], "a\tb\u00a0c": ["a\tb\u00a0c"], "": [""], "  ": None, None: None
+    }
     assert apply(spark, text.tokens, cases) == cases
 
 
@@ -33,7 +35,7 @@ def test_hashtags_and_words_share_out_the_tokens(spark):
 
 
 def test_length_counts_utf16_units(spark):
-    cases = {"a😀": 3, "é\n": 3, "": 0, "﻿": 1, None: None}
+    cases = {"a😀": 3, "e\u0301\n": 3, "": 0, "\ufeff": 1, None: None}
     assert apply(spark, text.utf16_length, cases) == cases
 
 
@@ -45,9 +47,11 @@ def test_missing_parts_of_a_post_read_null(spark):
 def test_bad_bytes_are_replaced_as_python_replaces_them(spark):
     dice = random.Random(1)
     alphabet = b"a\x80\x8f\x90\x9f\xa0\xbd\xbf\xc0\xc2\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
-    payloads = [bytes(dice.choices(alphabet, k=dice.randrange(6))) for _ in range(3000)] + ["�".encode()]
+    payloads = [bytes(dice.choices(alphabet, k=dice.randrange(6))) for _ in range(3000)] + ["\ufffd".encode()]
     column = F.col("payload")
-    decoded = frame(spark, zip(payloads), "payload binary").select(text.payload_text(column), text.has_bad_bytes(column))
+    decoded = frame(spark, zip(payloads), "payload binary").select(
+        text.payload_text(column), text.has_bad_bytes(column)
+    )
     expected = [(raw.decode(errors="replace"), raw.decode(errors="replace").encode() != raw) for raw in payloads]
     assert tuples(decoded) == expected
 
