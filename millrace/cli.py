@@ -23,6 +23,9 @@ from millrace.streaming.run import Job, Run
 
 DEFAULT_TEST_PORT = 7777
 
+_PLAIN_TYPES = {int: int, int | None: int, float: float, str: str, bool: bool}
+_NAME_VALUE_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
 
 @dataclass(frozen=True)
 class Command:
@@ -39,8 +42,8 @@ class Command:
     @property
     def options(self) -> dict[str, type]:
         """The parameters that are plain values, with their types."""
-        types = {name: (*typing.get_args(p.annotation), p.annotation)[0] for name, p in self.parameters.items()}
-        return {name: kind for name, kind in types.items() if kind in (int, float, str, bool) and name != "identity"}
+        annotations = {name: parameter.annotation for name, parameter in self.parameters.items()}
+        return {name: _PLAIN_TYPES[kind] for name, kind in annotations.items() if kind in _PLAIN_TYPES}
 
 
 COMMANDS = {
@@ -59,7 +62,9 @@ COMMANDS = {
     "request-sql": Command(requests.request_sql),
     "archive-requests": Command(requests.json_archive),
     "latest-requests": Command(requests.latest_requests, interval=10),
+    "export-requests": Command(requests.export_requests, interval=10),
     "sessions": Command(visitors.track_sessions),
+    "session-changes": Command(visitors.session_changes),
     "session-updates": Command(visitors.session_updates),
     "event-time-sessions": Command(visitors.event_time_sessions),
     "visitor-totals": Command(visitors.visitor_totals),
@@ -114,6 +119,8 @@ def start_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
         settings["testing"] = source_at(arguments.test_source, arguments.test_port).rows
     if "stored" in command.parameters and arguments.stored:
         settings["stored"] = spark.read.schema(SCHEMAS["stored_requests"]).parquet(arguments.stored)
+    if "connector_options" in command.parameters:
+        settings["connector_options"] = dict(arguments.connector_option)
     raw_posts = "posts" in command.parameters and "line" in source.rows.columns
     return command.start(feed_posts(source.rows) if raw_posts else source.rows, run=_run(arguments), **settings)
 
@@ -147,6 +154,8 @@ def _add_job_options(group, command: Command) -> None:
         group.add_argument(f"--{name.replace('_', '-')}", **reading, **presence)
     if "stored" in command.parameters:
         group.add_argument("--stored", metavar="PATH", help="a Parquet table with the store's first content")
+    if "connector_options" in command.parameters:
+        group.add_argument("--connector-option", **_NAME_VALUE_PAIRS)
 
 
 def _add_source_options(group, command: Command) -> None:
@@ -157,9 +166,7 @@ def _add_source_options(group, command: Command) -> None:
         group.add_argument("--test-source", metavar="ADDRESS", help="the points to score")
         group.add_argument("--test-port", type=int, default=DEFAULT_TEST_PORT, help="default: %(default)s")
     group.add_argument("--topics", nargs="+", default=[], help="the broker topics to subscribe to")
-    group.add_argument(
-        "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="of the source"
-    )
+    group.add_argument("--option", help="for Kafka or a custom source", **_NAME_VALUE_PAIRS)
     group.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
 
 

@@ -69,6 +69,14 @@ class Windows:
         """The end of the latest window that holds ``second``."""
         return floor_to(second + self.length, self.slide)
 
+    def covering(self, first: int, last: int, trailing: bool) -> range:
+        """The window ends from the first after the second ``first`` to the first after ``last``.
+
+        With ``trailing``, they go on for as long as a window still holds ``last``.
+        """
+        final_end = self.last_end(last) if trailing else self.first_end(last)
+        return range(self.first_end(first), final_end + self.slide, self.slide)
+
     def start_time(self, window_end: Column | str = "window_end") -> Column:
         """The timestamp at which the window with this end begins."""
         return shifted(window_end, -self.length)

@@ -1,14 +1,14 @@
 """Jobs over the request records of a log stream: SQL per batch, archives and a keyed store."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.time import period_start
-from millrace.operators.logs import request_records
+from millrace.operators.logs import keyed_requests, request_records
 from millrace.operators.ranking import latest_by_key
 from millrace.operators.windows import with_batch_time
 from millrace.streaming.archive import BATCH_START, Archive
@@ -132,9 +132,8 @@ class RequestStore:
         self._table.merge(stored.select(*self.COLUMNS, F.lit(None).cast("long").alias("seq")), self._IMPORT_BATCH)
 
     def merge(self, lines: DataFrame, batch_id: int) -> None:
-        """Merge log lines ``(seq, ts, line)``. All malformed lines share the key ``error``."""
-        records = request_records(lines).where(F.col("ip").isNotNull())
-        self._table.merge(records.select(*self.COLUMNS, "seq"), batch_id)
+        """Merge log lines ``(seq, ts, line)``."""
+        self._table.merge(keyed_requests(lines), batch_id)
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -169,6 +168,23 @@ def latest_requests(lines: DataFrame, run: Run, stored: DataFrame | None = None,
     return Job(each_batch(lines, run, merge), store.read, row_counts=row_counts)
 
 
+def export_requests(lines: DataFrame, run: Run, connector: str, connector_options: Mapping[str, str]) -> Job:
+    """Write each micro-batch's latest request per address to an external keyed store.
+
+    ``connector`` is a Spark data source in which a write replaces the row with the same ``ip``, so
+    that a repeated batch changes nothing. The store decides the winner between batches, usually the
+    last written.
+    """
+
+    def export(batch: MicroBatch) -> None:
+        latest = latest_by_key(keyed_requests(batch.rows), ["ip"]).drop("seq")
+        latest.write.save(format=connector, mode="append", **connector_options)
+
+    return Job(
+        each_batch(lines, run, export), lambda: lines.sparkSession.read.load(format=connector, **connector_options)
+    )
+
+
 def _records(lines: DataFrame) -> DataFrame:
     return request_records(lines).select("ts", "url", "status", "agent")
 

@@ -1,7 +1,7 @@
 """Sessions and visitor totals over a stream of access-log lines ``(ts, line)``.
 
-Session state is kept in tables rather than in a per-key state function. That lets a busy address
-be spread over many tasks, and makes all live sessions queryable, not just those a batch touched.
+Most of these keep their state in tables, which makes all live sessions queryable and keeps the work
+in the JVM. ``session_changes`` uses Spark's state store instead and writes only what has changed.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from millrace.streaming.batches import MicroBatch, cached, each_batch
 from millrace.streaming.closing import Closed, WindowedStream
 from millrace.streaming.expiry import ExpiringRows
 from millrace.streaming.run import Job, Run
+from millrace.streaming.session_state import SessionTracker
+from millrace.streaming.sinks import to_table
 from millrace.streaming.tables import BatchTable, KeyedTable, SnapshotTable
 
 
@@ -38,6 +40,14 @@ def track_sessions(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10
     return Job(each_batch(log_hits(lines), run, track), live, closed=lambda: sessions.describe(state.closed.read()))
 
 
+def session_changes(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10) -> Job:
+    """Append the sessions that each micro-batch touched or ended, the latter marked ``closed``.
+
+    For many live sessions and short intervals; use Spark's RocksDB state store provider with it.
+    """
+    return to_table(SessionTracker(gap, clicks).changes(log_hits(lines)), run, "session_changes")
+
+
 def session_updates(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10) -> Job:
     """Write a change feed with the state of the visitor's session after every single hit.
 

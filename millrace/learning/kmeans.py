@@ -139,8 +139,8 @@ class OnlineKMeans:
             yield self._version(model, second, second, trained)
 
     def predict(self, points: DataFrame) -> DataFrame:
-        """Add ``cluster_id``, the nearest center of each point's own version."""
-        return distances.assign_per_row(points, "model.centers", self.initial.centers.shape).drop("squared_distance")
+        """Add ``cluster_id`` and ``squared_distance`` for the nearest center of each point's own version."""
+        return distances.assign_per_row(points, "model.centers", self.initial.centers.shape)
 
     def model(self, version: dict | None = None) -> KMeansModel:
         """The model of a version, or the initial one."""

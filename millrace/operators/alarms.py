@@ -104,8 +104,9 @@ def _periods(totals: DataFrame, rule: AlarmRule, noun: str) -> DataFrame:
 def failing_urls(url_panes: DataFrame, rule: AlarmRule, k: int = 10) -> DataFrame:
     """The ``k`` URLs with the most failures in each alarming window."""
     per_url = window_sums(url_panes, rule.windows, ["url"]).where(F.col("failures") > 0)
-    suspects = per_url.join(alarming_windows(url_panes, rule), "window_end", "left_semi")
-    return top_k_per_window(suspects.select("window_end", "url", "failures", "successes"), "url", "failures", k)
+    # Ranking comes first: the join would bring all URLs of a flooded window to one task.
+    worst = top_k_per_window(per_url.select("window_end", "url", "failures", "successes"), "url", "failures", k)
+    return worst.join(alarming_windows(url_panes, rule), "window_end", "left_semi")
 
 
 def throttle(alarms: DataFrame, cooldown: int) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Checks on the delivery of a log: senders that fell silent, offsets that never came."""
+"""Checks on the delivery of a log: senders that fell silent or behind, offsets that never came."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,25 @@ def silences(rows: DataFrame, key: str, seconds: int) -> DataFrame:
     return pauses.where(F.coalesce("back_at", end_of_data) > shifted("last_seen", seconds))
 
 
+def delay_profile(delays: DataFrame, key: str, limits: Sequence[int] = (10, 60, 600)) -> DataFrame:
+    """Per key: the range of ``delay_seconds``, the lines from a clock that ran ahead, and those over each limit.
+
+    It shows what a given grace period would miss, and which sender is to blame.
+    """
+    delay = F.col("delay_seconds")
+    return (
+        delays.where(delay.isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min(delay).alias("min_delay"),
+            F.max(delay).alias("max_delay"),
+            F.count_if(delay < 0).alias("ahead"),
+            *(F.count_if(delay > limit).alias(f"over_{limit}s") for limit in limits),
+        )
+    )
+
+
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per topic and partition: distinct messages, extra copies, offset range, gaps and missing offsets.
 

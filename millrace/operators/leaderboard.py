@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.time import Windows, floor_to
+from millrace.operators.joins import broadcast_if_small
 from millrace.operators.ranking import top_k, top_k_per_window
-from millrace.operators.windows import expand_window_range, window_sums, with_window_range
+from millrace.operators.windows import covering_ends, expand_window_range, window_sums, with_window_range
 from millrace.session import staged
 
 # Up to this many windows per pane, counting every key in every window is cheaper than pruning.
 _DIRECT_OVERLAP = 16
 # More blocks per window length give tighter bounds, but copy each pane more often.
 _BLOCKS_PER_WINDOW = 3
+# A bar holds one key; this allows for the longest URL that web servers commonly accept.
+_BAR_BYTES = 8192
 
 
 def sliding_top_k(
@@ -42,30 +45,32 @@ def sliding_top_k(
     if windows_per_pane <= _DIRECT_OVERLAP:
         return top_k_per_window(window_sums(panes, windows, [key], ends), key, count, k)
 
-    pieces = _cut_into_blocks(panes.select("second", F.col(key).alias("key"), F.col(count).alias("n")), windows, ends)
-    contenders = store(_contenders(pieces, k)).toDF("its_block", "its_key", "bar")
+    ends = covering_ends(panes, windows, trailing=True) if ends is None else ends
+    block = windows.overlap // _BLOCKS_PER_WINDOW
+    ranged = with_window_range(panes.select("second", F.col(key).alias("key"), F.col(count).alias("n")), windows, ends)
+    pieces = _cut_into_blocks(ranged, ends, block)
+    contenders = store(_contenders(pieces, k, blocks=len(ends) // block + 2)).toDF("its_block", "its_key", "bar")
     contested = pieces.join(contenders, F.expr("block = its_block AND key <=> its_key"))
     counts = expand_window_range(_plateaus(contested, windows.slide).where(_clears_bar(F.col("n"))), windows.slide)
     return top_k_per_window(counts.select("window_end", "key", "n").toDF("window_end", key, count), key, count, k)
 
 
-def _cut_into_blocks(panes: DataFrame, windows: Windows, ends: range | None) -> DataFrame:
-    """Cut each pane's range of windows at block boundaries; ``throughout`` if it fills the block."""
-    size = windows.slide * (windows.overlap // _BLOCKS_PER_WINDOW)
+def _cut_into_blocks(ranged: DataFrame, ends: range, block: int) -> DataFrame:
+    """Cut each pane's range of windows after every ``block`` windows; ``throughout`` if it fills the block."""
+    size = ends.step * block
     first, last = F.col("first_end"), F.col("last_end")
-    opens, closes = F.col("block"), F.col("block") + (size - windows.slide)
-    if ends is not None:
-        opens, closes = F.greatest(opens, F.lit(ends[0])), F.least(closes, F.lit(ends[-1]))
+    opens = F.greatest("block", F.lit(ends.start))
+    closes = F.least(F.col("block") + size, F.lit(ends.stop)) - ends.step
     blocks = F.sequence(floor_to(first, size), floor_to(last, size), F.lit(size))
     within_block = {
         "throughout": (first <= opens) & (last >= closes),
         "first_end": F.greatest(first, opens),
         "last_end": F.least(last, closes),
     }
-    return with_window_range(panes, windows, ends).withColumn("block", F.explode(blocks)).withColumns(within_block)
+    return ranged.withColumn("block", F.explode(blocks)).withColumns(within_block)
 
 
-def _contenders(pieces: DataFrame, k: int) -> DataFrame:
+def _contenders(pieces: DataFrame, k: int, blocks: int) -> DataFrame:
     """``(block, key, bar)``. The bar is null in a block with fewer than ``k`` keys."""
     throughout = F.col("throughout")
     bounds = pieces.groupBy("block", "key").agg(
@@ -76,8 +81,8 @@ def _contenders(pieces: DataFrame, k: int) -> DataFrame:
     # Spark computes them once.
     kth_best = top_k(bounds, "block", [F.desc("certain"), "key", "possible"], k).where(F.col("rank") == k)
     bars = kth_best.select("block", _standing(F.col("certain")).alias("bar"))
-    at_most = F.col("certain") + F.col("possible")
-    return bounds.join(bars, "block", "left").where(_clears_bar(at_most)).select("block", "key", "bar")
+    barred = bounds.join(broadcast_if_small(bars, blocks * _BAR_BYTES), "block", "left")
+    return barred.where(_clears_bar(F.col("certain") + F.col("possible"))).select("block", "key", "bar")
 
 
 def _plateaus(pieces: DataFrame, slide: int) -> DataFrame:

@@ -57,10 +57,10 @@ def timed_events(lines: DataFrame, *names: str, use_offset: bool = False) -> Dat
 
 def arrival_delays(lines: DataFrame) -> DataFrame:
     """Well-formed lines with both their clocks and ``delay_seconds``, negative if a clock runs ahead."""
-    time = F.col("time")
     return (
-        well_formed(lines, "time")
-        .withColumns({"logged_time": access_log.logged_time(time), "true_time": access_log.true_time(time)})
+        with_event_time(well_formed(lines, "time"), use_offset=True)
+        .withColumnRenamed("event_time", "true_time")
+        .withColumn("logged_time", access_log.logged_time(F.col("time")))
         .withColumn("delay_seconds", F.unix_seconds("ts") - F.unix_seconds("true_time"))
     )
 
@@ -85,6 +85,11 @@ def request_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def keyed_requests(lines: DataFrame) -> DataFrame:
+    """``(ip, url, status, agent, ts, seq)`` of the records with a key; malformed lines share ``error``."""
+    return request_records(lines).where(F.col("ip").isNotNull()).select("ip", "url", "status", "agent", "ts", "seq")
+
+
 def visitor_addresses(lines: DataFrame) -> DataFrame:
     """``(ts, ip)`` of the well-formed lines that name their visitor."""
     return with_fields(lines, "ip").where(F.col("ip").isNotNull()).select("ts", "ip")

@@ -73,12 +73,10 @@ def fill_windows(totals: DataFrame, ends: range) -> DataFrame:
     return calendar.select(F.timestamp_seconds("id").alias("window_end")).join(totals, "window_end", "left").fillna(0)
 
 
-def covering_ends(panes: DataFrame, windows: Windows) -> range:
-    """The window ends from the first after the earliest pane to the first after the latest."""
+def covering_ends(panes: DataFrame, windows: Windows, trailing: bool = False) -> range:
+    """The ends of the windows from the earliest pane to the latest; see ``Windows.covering``."""
     first, last = panes.agg(F.min("second"), F.max("second")).first()
-    if first is None:
-        return range(0)
-    return range(windows.first_end(first), windows.first_end(last) + windows.slide, windows.slide)
+    return range(0, 0, windows.slide) if first is None else windows.covering(first, last, trailing)
 
 
 def keyed_by_start(rows: DataFrame, windows: Windows, name: str) -> DataFrame:

@@ -21,9 +21,18 @@ PROFILE_CENTERS = KMeansModel.at([[30_000 + 35_000 * cluster, 20 + 10 * cluster]
 
 def online_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test point's cluster under the model learned, from random centers, up to its own second."""
-    training, testing = (stream_table(spark, data_dir, name) for name in ("profile_train_lines", "profile_test_lines"))
-    job = learning.online_kmeans(training, testing, backfill(spark, "online-kmeans"))
-    return job.finish().select("seq", "batch_time", "label", "cluster_id")
+    return _online_assignments(spark, data_dir).select("seq", "batch_time", "label", "cluster_id")
+
+
+def kmeans_error_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each second's test points lie from their centers, and how many clusters they use, as the model learns."""
+    per_cluster = _online_assignments(spark, data_dir).groupBy("batch_time", "cluster_id")
+    totals = per_cluster.agg(F.count("*").alias("points"), F.sum("squared_distance").alias("error"))
+    return totals.groupBy("batch_time").agg(
+        F.sum("points").alias("points"),
+        F.count("*").alias("clusters_used"),
+        F.sqrt(F.sum("error") / F.sum("points")).alias("rms_distance"),
+    )
 
 
 def kmeans_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +100,11 @@ def with_income_and_age(clusters: DataFrame) -> DataFrame:
     return clusters.select(*clusters.columns[:at], income, age, *clusters.columns[at + 1 :])
 
 
+def _online_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    training, testing = (stream_table(spark, data_dir, name) for name in ("profile_train_lines", "profile_test_lines"))
+    return learning.online_kmeans(training, testing, backfill(spark, "online-kmeans")).finish()
+
+
 def _history(spark: SparkSession, data_dir: str, learner: OnlineKMeans) -> DataFrame:
     points = feature_points(stream_table(spark, data_dir, "profile_train_lines"), size=2)
     versions = learning.learn_online(learner, points, backfill(spark, "kmeans-history")).finish()

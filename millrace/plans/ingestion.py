@@ -37,6 +37,11 @@ def log_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.select("seq", "logged_time", "true_time", "delay_seconds")
 
 
+def arrival_delay_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each web server's lines arrive: the figures by which to choose a grace period."""
+    return audits.delay_profile(logs.arrival_delays(read_table(spark, data_dir, "access_lines")), "origin")
+
+
 def ingest_broker_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log lines of the production and staging topics, each message landed once."""
     messages = stream_table(spark, data_dir, "broker_messages")

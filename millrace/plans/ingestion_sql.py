@@ -12,6 +12,14 @@ ARRIVAL_DELAYS = f"""
 SELECT seq, logged_time, true_time, {period(1)} - {period(1, "true_time")} AS delay_seconds FROM {LOGS} WHERE valid
 """
 
+DELAYS_PER_ORIGIN = f"""
+SELECT origin, count(*) AS line_count, min(delay) AS min_delay, max(delay) AS max_delay,
+       count(*) FILTER (delay < 0) AS ahead, count(*) FILTER (delay > 10) AS over_10s,
+       count(*) FILTER (delay > 60) AS over_60s, count(*) FILTER (delay > 600) AS over_600s
+FROM (SELECT origin, {period(1)} - {period(1, "true_time")} AS delay FROM {LOGS} WHERE true_time IS NOT NULL)
+GROUP BY origin
+"""
+
 LANDED_BROKER_LINES = f"""
 SELECT DISTINCT topic, partition_id, msg_offset, ts, {PAYLOAD_TEXT} AS line
 FROM broker_messages WHERE topic IN ('web.access', 'web.access.staging')

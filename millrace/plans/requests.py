@@ -1,10 +1,9 @@
 """Request records: counted per batch, archived, and kept per address."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.jobs import requests
-from millrace.operators.logs import request_records
+from millrace.operators.logs import keyed_requests
 from millrace.operators.ranking import latest_by_key
 from millrace.plans.replay import backfill
 from millrace.sources.tables import read_table, stream_table
@@ -42,5 +41,4 @@ def latest_request_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_request_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's latest request, rebuilt from the log alone."""
-    records = request_records(read_table(spark, data_dir, "access_lines")).where(F.col("ip").isNotNull())
-    return latest_by_key(records.select("ip", "url", "status", "agent", "ts", "seq"), ["ip"])
+    return latest_by_key(keyed_requests(read_table(spark, data_dir, "access_lines")), ["ip"])

@@ -7,6 +7,7 @@ from millrace.jobs import visitors
 from millrace.operators import journeys
 from millrace.operators.alarms import AlarmRule, alarming_windows, health_panes
 from millrace.operators.logs import with_fields
+from millrace.operators.ranking import latest_by_key
 from millrace.operators.sessions import Sessions, visitor_hits
 from millrace.plans.replay import backfill, catch_up
 from millrace.session import staged
@@ -30,6 +31,12 @@ def closed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.finish("closed")
 
 
+def session_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last word on every session in a feed of touched and expired ones, and whether it has closed."""
+    job = visitors.session_changes(stream_table(spark, data_dir, "access_lines"), catch_up(spark, "session-changes"))
+    return latest_by_key(job.finish(), ["ip", "first_ts"], order=["hits", "closed"])
+
+
 def session_state_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the visitor's session after each hit."""
     job = visitors.session_updates(stream_table(spark, data_dir, "access_lines"), backfill(spark, "session-updates"))

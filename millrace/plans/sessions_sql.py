@@ -25,6 +25,7 @@ _IDLE_MICROS = "(SELECT epoch_us(max(ts)) FROM access_lines) - epoch_us(last_ts)
 SESSIONS = f"SELECT ip, min(t) AS first_ts, max(t) AS last_ts, {_STATE} FROM {_HITS} GROUP BY ip, session"
 LIVE_SESSIONS = f"SELECT * EXCLUDE (first_ts, last_ts) FROM ({SESSIONS}) WHERE {_IDLE_MICROS} <= 1800e6"
 CLOSED_SESSIONS = f"SELECT * FROM ({SESSIONS}) WHERE {_IDLE_MICROS} > 1800e6"
+SESSIONS_MARKED_CLOSED = f"SELECT *, {_IDLE_MICROS} > 1800e6 AS closed FROM ({SESSIONS})"
 VISITOR_TOTALS = f"SELECT ip, {_STATE} FROM {_HITS} GROUP BY ip"
 
 STATE_AFTER_EACH_HIT = f"""

@@ -95,6 +95,17 @@ def test_each_batch_trains_before_it_scores(spark, tables, training, testing):
     assert naive.scatter(clusters) <= naive.scatter([[point.features for point in trained]]) / 4
 
 
+def test_error_by_batch(spark, tables, training, testing):
+    start = KMeansModel.random(5, 2).centers.tolist()
+    history, expected = naive.kmeans_history(training, start), []
+    for second, points in naive.grouped(testing, lambda point: point.second).items():
+        centers = naive.as_of(history, second, [start])[0]
+        used = {naive.nearest(centers, point.features) for point in points}
+        errors = [min(naive.squared_distance(point.features, center) for center in centers) for point in points]
+        expected.append((naive.time_of(second), len(points), len(used), math.sqrt(np.mean(errors))))
+    assert_same_rows(clustering.kmeans_error_by_batch(spark, tables), expected)
+
+
 def test_label_agreement(spark, tables, training, testing):
     centers, _ = naive.kmeans_history(training, SUPPLIED).popitem()[1]
     pairs = Counter((min(int(point.label), 2**31 - 1), naive.nearest(centers, point.features)) for point in testing)

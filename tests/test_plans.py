@@ -57,6 +57,7 @@ STATEMENTS = {
     sessions.sessionize: sessions_sql.SESSIONS,
     sessions.live_sessions_job: sessions_sql.LIVE_SESSIONS,
     sessions.closed_sessions_stream: sessions_sql.CLOSED_SESSIONS,
+    sessions.session_change_feed: sessions_sql.SESSIONS_MARKED_CLOSED,
     sessions.session_state_updates: sessions_sql.STATE_AFTER_EACH_HIT,
     sessions.visitor_totals: sessions_sql.VISITOR_TOTALS,
     sessions.sessions_with_late_lines: sessions_sql.TRUE_TIME_SESSIONS,
@@ -79,6 +80,7 @@ STATEMENTS = {
     ingestion.parse_access_logs: ingestion_sql.TYPED_LOG,
     ingestion.quarantine_malformed_lines: ingestion_sql.MALFORMED_LINES,
     ingestion.log_event_times: ingestion_sql.ARRIVAL_DELAYS,
+    ingestion.arrival_delay_by_origin: ingestion_sql.DELAYS_PER_ORIGIN,
     ingestion.ingest_broker_messages: ingestion_sql.LANDED_BROKER_LINES,
     ingestion.ingest_shard_records: ingestion_sql.LANDED_SHARD_LINES,
     ingestion.ingest_collector_events: ingestion_sql.LANDED_COLLECTOR_LINES,

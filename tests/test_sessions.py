@@ -56,6 +56,22 @@ def test_idle_sessions_leave_the_state_and_untouched_ones_stay_visible(spark, in
     assert "2.2.2.2" in capsys.readouterr().out
 
 
+def test_the_change_feed_holds_only_touched_and_ended_sessions(inbox, root):
+    log = inbox().deliver(
+        access_rows([(0, log_line("1.1.1.1")), (100, log_line("2.2.2.2")), (100, log_line("3.3.3.3"))])
+    )
+    before = tuples(visitors.session_changes(log.stream(), Run.catch_up(root)).finish())
+    log.deliver(access_rows([(50, log_line("3.3.3.3", "/early", 404)), (1900, "garbage")], 3))
+    assert_same_rows(
+        visitors.session_changes(log.stream(), Run.catch_up(root)).finish(),
+        [
+            *before,
+            ("1.1.1.1", at(0), at(0), 1, ["/a"], 1, 0, 0, True),
+            ("3.3.3.3", at(50), at(100), 2, ["/early", "/a"], 1, 0, 1, False),
+        ],
+    )
+
+
 def test_a_late_line_joins_two_stored_sessions(inbox, root):
     def hit(clock, url):
         return log_line(url=url, time=f"01/Jan/2024:{clock}:00 +0000")

@@ -120,6 +120,13 @@ def test_learning_jobs_take_two_sources(spark, root, text_folder):
     assert job.finish().select(F.abs(F.col("prediction") - F.col("label"))).first()[0] < 0.01
 
 
+def test_requests_can_be_exported_through_a_connector(spark, root, text_folder, tmp_path):
+    folder = text_folder(log_line(url="/old"), log_line(url="/new"), "garbage")
+    target = ["--connector", "orc", "--connector-option", "path", tmp_path / "store"]
+    exported = start(spark, root, "export-requests", "--source", f"folder:{folder}", *target).finish()
+    assert_same_rows(exported.select("ip", "url"), [("10.0.0.1", "/new"), ("error", "error")])
+
+
 def test_a_source_with_copies_is_refused_by_a_job_that_would_count_them(spark, root, inbox):
     with pytest.raises(SystemExit, match="copies"):
         start(spark, root, "alarm", "--source", f"shards:{inbox('shard_records').path}")
