@@ -186,7 +186,7 @@ def _add_run_options(group, command: Command) -> None:
 def _run(arguments: argparse.Namespace) -> Run:
     live, final = arguments.mode == "live", arguments.mode == "backfill"
     if final and arguments.files_per_batch:
-        raise SystemExit("--files-per-batch would close windows early; use --mode catch-up, then backfill without it")
+        raise SystemExit("a backfill takes all input at once; use --files-per-batch with --mode catch-up first")
     stamped_on_arrival = (arguments.source or "socket:").startswith(("socket:", "kafka:"))
     wall_clock = live and stamped_on_arrival if arguments.wall_clock is None else arguments.wall_clock
     interval = arguments.interval if live else None

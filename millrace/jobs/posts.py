@@ -63,9 +63,7 @@ def length_statistics(posts: DataFrame, run: Run, batch_seconds: int = 1) -> Job
     return stream.running_report(run, "length_statistics", per_batch, figures, avg_len=F.expr("chars DIV post_count"))
 
 
-def length_quantiles(
-    posts: DataFrame, run: Run, percents: Sequence[int] = (50, 90, 99), horizon: int = DAY
-) -> Job:
+def length_quantiles(posts: DataFrame, run: Run, percents: Sequence[int] = (50, 90, 99), horizon: int = DAY) -> Job:
     """Estimate percentiles of post length per minute, each within 0.01% of its true rank.
 
     A minute's sketch is freed after ``horizon`` seconds; Spark ignores rows that come later still.
@@ -76,9 +74,7 @@ def length_quantiles(
     return to_keyed_table(_with_minute_start(minutes), run, "length_quantiles", ["minute_start"])
 
 
-def dominant_words(
-    posts: DataFrame, run: Run, share: float = 0.01, margin: float = 0.002, horizon: int = DAY
-) -> Job:
+def dominant_words(posts: DataFrame, run: Run, share: float = 0.01, margin: float = 0.002, horizon: int = DAY) -> Job:
     """Find the words with at least ``share`` of a minute's words, in memory that no vocabulary outgrows.
 
     A minute's sketch is freed after ``horizon`` seconds; Spark ignores rows that come later still.
@@ -108,7 +104,7 @@ def archive_texts(
     ledger = BatchTable(posts.sparkSession, run.path("saved_batches"))
 
     def save(closed: Closed) -> None:
-        saved_before = ledger.note(ledger.latest(before=closed.batch_id)).get("total", 0)
+        saved_before = ledger.last_note(before=closed.batch_id).get("total", 0)
         counts = closed.panes.groupBy("second").agg(F.count("*").alias("post_count"), F.count("*").alias("total"))
         entries = running_totals(counts, F.col("second"), batch_seconds, {"total": F.sum})
         entries = entries.withColumn("total", F.col("total") + saved_before)

@@ -129,10 +129,11 @@ class RequestStore:
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill an empty store with existing rows. A store that has content is left alone."""
-        self._table.merge(stored.select(*self.COLUMNS, F.lit(None).cast("long").alias("seq")), self._IMPORT_BATCH)
+        if self._table.latest() is None:
+            self._table.merge(stored.select(*self.COLUMNS, F.lit(None).cast("long").alias("seq")), self._IMPORT_BATCH)
 
     def merge(self, lines: DataFrame, batch_id: int) -> None:
-        """Merge log lines ``(seq, ts, line)``."""
+        """Merge log lines ``(seq, ts, line)`` of any age. ``batch_id`` numbers the merges and must rise."""
         self._table.merge(keyed_requests(lines), batch_id)
 
     def read(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Handling a stream one micro-batch at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,26 +42,27 @@ def each_batch(
     """
     spark = stream.sparkSession
     landed = TimedTable(spark, run.path(LANDED)) if identity else None
-    # Spark first repeats a micro-batch that an earlier run began, and new input may still follow that.
-    last_begun = max(Location(spark, f"{run.checkpoint}/offsets").numbered(""), default=-1)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(_HEARTBEAT).isNull()).drop(_HEARTBEAT)
-        now = batch.agg(F.max(_HEARTBEAT)).first()[0] if run.wall_clock else None
-        if run.interval is not None and now is None and rows.isEmpty():
-            return
-        if identity:
-            rows = land_once(rows, landed, batch_id, identity)
-        if "seq" not in rows.columns:
-            rows = rows.withColumn("seq", F.monotonically_increasing_id())
-        handle(MicroBatch(rows, batch_id, now, final=run.final and batch_id > last_begun))
-
-    def process_once_read(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            process(batch, batch_id)
-
     beating = stream.unionByName(_heartbeat(spark), allowMissingColumns=True)
-    return run.start(beating.writeStream.foreachBatch(process_once_read if run.wall_clock else process))
+
+    def process(batch: DataFrame, batch_id: int, final: bool) -> None:
+        with cached(batch) if run.wall_clock else nullcontext():
+            rows = batch.where(F.col(_HEARTBEAT).isNull()).drop(_HEARTBEAT)
+            now = batch.agg(F.max(_HEARTBEAT)).first()[0] if run.wall_clock else None
+            if run.interval is not None and now is None and rows.isEmpty():
+                return
+            if identity:
+                rows = land_once(rows, landed, batch_id, identity)
+            if "seq" not in rows.columns:
+                rows = rows.withColumn("seq", F.monotonically_increasing_id())
+            handle(MicroBatch(rows, batch_id, now, final))
+
+    def start(final: bool) -> StreamingQuery:
+        return run.start(beating.writeStream.foreachBatch(partial(process, final=final)), single_batch=run.final)
+
+    if run.final and _was_cut_short(Location(spark, run.checkpoint)):
+        # The interrupted micro-batch is repeated first, and new input may still follow it.
+        start(final=False).awaitTermination()
+    return start(run.final)
 
 
 def land_once(rows: DataFrame, landed: TimedTable, batch_id: int, identity: Sequence[str]) -> DataFrame:
@@ -88,6 +90,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _was_cut_short(checkpoint: Location) -> bool:
+    """Whether Spark began a micro-batch that it did not commit."""
+    return (checkpoint / "offsets").numbered("")[-1:] != (checkpoint / "commits").numbered("")[-1:]
+
+
 def _heartbeat(spark: SparkSession) -> DataFrame:
     """One row per trigger, holding the trigger's time.
 

@@ -85,9 +85,11 @@ class WindowedStream:
         """
         store = TimedTable(self.rows.sparkSession, run.path("panes"))
         length, slide = self.windows.length, self.windows.slide
+        if store.last_note().get("windows", [length, slide]) != [length, slide]:
+            raise ValueError(f"the job at {run.root} was started with other windows; give it a new root")
 
         def process(batch: MicroBatch) -> None:
-            before = store.note(store.latest(before=batch.id))
+            before = store.last_note(before=batch.id)
             first_open = before.get("first_open")
             panes = self.to_panes(batch.rows)
             if self.late is Late.CARRY and first_open is not None:
@@ -111,13 +113,13 @@ class WindowedStream:
         table = BatchTable(self.rows.sparkSession, run.path(name))
 
         def write(closed: Closed) -> None:
-            revised = closed.revises or table.note(table.latest(before=closed.batch_id)).get("revised", False)
+            revised = closed.revises or table.last_note(before=closed.batch_id).get("revised", False)
             written = table.append(compute(closed), closed.batch_id, lambda _: {"revised": revised})
             run.show(name, written, written.columns[:2])
 
         def read() -> DataFrame:
             rows = table.read_with_batch_id()
-            if table.note(table.latest())["revised"]:
+            if table.last_note()["revised"]:
                 newest = F.max(BATCH_ID).over(Window.partitionBy(rows.columns[0]))
                 rows = rows.withColumn("_newest", newest).where(F.col(BATCH_ID) == F.col("_newest"))
             return rows.drop(BATCH_ID, "_newest")
@@ -147,20 +149,24 @@ class WindowedStream:
         return Job(self.each_closed(run, write), table.read)
 
     def _progress(self, times: dict, first_open: int | None, batch: MicroBatch, run: Run) -> dict:
-        """Decide which window ends a micro-batch closes. Stored with its panes, so a retry agrees."""
-        windows = self.windows
+        """What a micro-batch closes and leaves open. It is stored with the panes, so that a retry agrees."""
         earliest, clock = known(min, times["earliest"], batch.now), known(max, times["latest"], batch.now)
-        if run.lateness % windows.pane:
+        if run.lateness % self.windows.pane:
             # Pane starts are too coarse a clock for this lateness.
             clock = known(max, clock, batch.rows.agg(F.max(F.unix_seconds("ts"))).first()[0])
-        nothing = {"earliest": earliest, "first_open": first_open, "closes": [0, 0]}
-        if clock is None:
-            return nothing
-        if batch.final:
-            stop = (windows.last_end(clock) if self.trailing else windows.first_end(clock)) + windows.slide
-        else:
-            stop = windows.first_end(clock - run.lateness)
-        oldest_news = earliest if first_open is None else times["first"]
-        start = first_open if oldest_news is None else known(min, windows.first_end(oldest_news), first_open)
-        stop = known(max, stop, first_open)
-        return {**nothing, "first_open": stop, "closes": [start, stop]} if start < stop else nothing
+
+        ends = range(0)
+        if clock is not None:
+            ends = self.windows.covering(earliest, clock, self.trailing)
+            if not batch.final:
+                ends = range(ends.start, self.windows.first_end(clock - run.lateness), ends.step)
+        if first_open is not None:
+            # Go on where the last batch stopped, or further back if this one brought late rows.
+            reopened = first_open if times["first"] is None else self.windows.first_end(times["first"])
+            ends = range(min(reopened, first_open), max(ends.stop, first_open), self.windows.slide)
+        return {
+            "windows": [self.windows.length, self.windows.slide],
+            "earliest": earliest,
+            "closes": [ends.start, ends.stop],
+            "first_open": ends.stop if ends else first_open,
+        }

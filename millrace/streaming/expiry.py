@@ -32,7 +32,7 @@ class ExpiringRows:
     def advance(self, rows: DataFrame, batch: MicroBatch, newest_micros: int | None) -> None:
         """Move the stream's time on to the batch's newest row, and file each of ``rows`` as open or closed."""
         wall_clock = None if batch.now is None else batch.now * MICROS
-        clock = known(max, self.open.note(self.open.latest(before=batch.id)).get("clock"), newest_micros, wall_clock)
+        clock = known(max, self.open.last_note(before=batch.id).get("clock"), newest_micros, wall_clock)
         cutoff = None if batch.final or clock is None else clock - self._lateness * MICROS
         # A retry must divide the rows as the first attempt did, even if the run's settings have changed.
         times = self.closed.note(batch.id) if batch.id in self.closed else {"clock": clock, "cutoff": cutoff}
@@ -41,7 +41,7 @@ class ExpiringRows:
 
     def is_open_now(self) -> Column:
         """The condition by which the latest batch kept rows open."""
-        return self._open_at(self.open.note(self.open.latest()))
+        return self._open_at(self.open.last_note())
 
     def _open_at(self, times: dict) -> Column:
         return F.lit(False) if times["cutoff"] is None else self._is_open(F.timestamp_micros(F.lit(times["cutoff"])))

@@ -54,7 +54,7 @@ class Run:
     def backfill(cls, root: str, **settings) -> "Run":
         """Process the rest of a finished input, close everything and stop.
 
-        The rest must come as one micro-batch, so the source must not limit their size. To work
+        The rest is taken as one micro-batch, whatever limit the source sets on their size. To work
         through a long history in limited steps, use ``catch_up`` first and this mode at the end.
         """
         return cls(root, final=True, **settings)
@@ -68,9 +68,12 @@ class Run:
         """The folder of one of the job's tables."""
         return f"{str(self.root).rstrip('/')}/{name}"
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter, single_batch: bool = False) -> StreamingQuery:
         """Start a query with this run's checkpoint and trigger."""
-        if self.interval is None:
+        if single_batch:
+            # Under availableNow, a micro-batch has no way to know that it is the last.
+            writer = writer.trigger(once=True)
+        elif self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.interval * 1000)} milliseconds")

@@ -2,6 +2,9 @@
 
 Each task first reduces its hits to fragments, so the state function of a busy address is given one
 row for every few thousand hits. Fragments mean the same as in ``millrace.operators.sessions``.
+
+A call of the state function costs milliseconds whatever it does, so state is keyed by subnet: the
+first three numbers of an address. That shares the cost while keeping a key's state bounded.
 """
 
 import sys
@@ -16,24 +19,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millrace.functions.time import MICROS
+from millrace.operators.sessions import OUTCOMES
 
 # Send the state function to the workers with its code, so that they need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FRAGMENT = (
-    "first_us bigint, last_us bigint, hits bigint, successes bigint, redirects bigint, errors bigint, "
+    "ip string, first_us bigint, last_us bigint, hits bigint, successes bigint, redirects bigint, errors bigint, "
     "clicks array<struct<us bigint, seq bigint, url string>>"
 )
 
 
 class _Fragment(NamedTuple):
+    ip: str
     first_us: int
     last_us: int
     hits: int
     successes: int
     redirects: int
     errors: int
-    clicks: list[tuple[int, int, str]]
+    clicks: tuple[tuple[int, int, str], ...]
+
+    def extended(self, later: "_Fragment", max_clicks: int) -> "_Fragment":
+        counters = {name: getattr(self, name) + getattr(later, name) for name in ("hits", *OUTCOMES)}
+        clicks = tuple(sorted(self.clicks + later.clicks, key=lambda click: click[:2])[:max_clicks])
+        return self._replace(last_us=max(self.last_us, later.last_us), clicks=clicks, **counters)
 
 
 @dataclass(frozen=True)
@@ -50,17 +60,16 @@ class SessionTracker:
         expires. Spark ignores hits that are later than that.
         """
         seq = F.col("seq") if "seq" in hits.columns else F.lit(0)
-        timed = hits.select(
-            "ip", F.unix_micros("ts").alias("us"), seq.alias("seq"), "url", "successes", "redirects", "errors"
-        )
+        timed = hits.select("ip", F.unix_micros("ts").alias("us"), seq.alias("seq"), "url", *OUTCOMES)
         changed = (
-            timed.mapInPandas(self._reduce, f"ip string, {_FRAGMENT}")
+            timed.mapInPandas(self._reduce, _FRAGMENT)
             .withColumn("last_ts", F.timestamp_micros("last_us"))
             .withWatermark("last_ts", f"{self.gap} seconds")
-            .groupBy("ip")
+            .withColumn("subnet", F.substring_index("ip", ".", 3))
+            .groupBy("subnet")
             .applyInPandasWithState(
                 self._track,
-                outputStructType=f"ip string, closed boolean, {_FRAGMENT}",
+                outputStructType=f"{_FRAGMENT}, closed boolean",
                 stateStructType=f"sessions array<struct<{_FRAGMENT}>>",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
@@ -68,16 +77,14 @@ class SessionTracker:
         )
         first_ts, last_ts = (F.timestamp_micros(f"{end}_us").alias(f"{end}_ts") for end in ("first", "last"))
         clickstream = F.col("clicks.url").alias("clickstream")
-        return changed.select(
-            "ip", first_ts, last_ts, "hits", clickstream, "successes", "redirects", "errors", "closed"
-        )
+        return changed.select("ip", first_ts, last_ts, "hits", clickstream, *OUTCOMES, "closed")
 
     def _reduce(self, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One fragment per address and time slot of each chunk of hits."""
         for chunk in chunks:
             hits = chunk.sort_values(["ip", "us", "seq"], kind="stable")
             slots = hits.groupby(["ip", hits["us"] // (self.gap * MICROS)], dropna=False, sort=False)
-            outcomes = {name: (name, "sum") for name in ("successes", "redirects", "errors")}
+            outcomes = {name: (name, "sum") for name in OUTCOMES}
             fragments = slots.agg(first_us=("us", "min"), last_us=("us", "max"), hits=("us", "size"), **outcomes)
             clicks = list(hits[["us", "seq", "url"]].itertuples(index=False, name=None))
             extents = zip(fragments["hits"].cumsum() - fragments["hits"], fragments["hits"], strict=True)
@@ -85,35 +92,33 @@ class SessionTracker:
             yield fragments.reset_index("ip")
 
     def _track(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ip,) = key
-        if ip is None:
+        if key == (None,):
+            # Lines without a visitor have done their part by moving the watermark.
             return
-        stored = [_Fragment(*row[:-1], list(map(tuple, row[-1]))) for row in state.get[0]] if state.exists else []
+        stored = [_Fragment(*row[:-1], tuple(map(tuple, row[-1]))) for row in state.get[0]] if state.exists else []
         sessions = stored
         for chunk in () if state.hasTimedOut else chunks:
             rows = zip(*(chunk[name].tolist() for name in _Fragment._fields), strict=True)
-            arrived = [_Fragment(*row[:-1], [tuple(click.values()) for click in row[-1]]) for row in rows]
+            arrived = [_Fragment(*row[:-1], tuple(tuple(click.values()) for click in row[-1])) for row in rows]
             sessions = self._merge([*sessions, *arrived])
 
-        live = [session for session in sessions if session.last_us // 1000 >= state.getCurrentWatermarkMs()]
+        expiry_us, published = state.getCurrentWatermarkMs() * 1000, set(stored)
+        live = [session for session in sessions if session.last_us >= expiry_us]
         if live:
             state.update(([tuple(session) for session in live],))
-            state.setTimeoutTimestamp(live[0].last_us // 1000)
+            state.setTimeoutTimestamp(min(session.last_us for session in live) // 1000)
         else:
             state.remove()
-        news = [
-            (ip, session not in live, *session) for session in sessions if session not in stored or session not in live
-        ]
-        yield pd.DataFrame(news, columns=["ip", "closed", *_Fragment._fields])
+        touched = [(*session, False) for session in live if session not in published]
+        ended = [(*session, True) for session in sessions if session.last_us < expiry_us]
+        yield pd.DataFrame(touched + ended, columns=[*_Fragment._fields, "closed"])
 
     def _merge(self, fragments: Iterable[_Fragment]) -> list[_Fragment]:
         sessions = []
         for fragment in sorted(fragments):
-            if sessions and fragment.first_us - sessions[-1].last_us <= self.gap * MICROS:
-                earlier = sessions.pop()
-                counters = (a + b for a, b in zip(earlier[2:-1], fragment[2:-1], strict=True))
-                clicks = sorted(earlier.clicks + fragment.clicks, key=lambda click: click[:2])[: self.clicks]
-                sessions.append(_Fragment(earlier.first_us, max(earlier.last_us, fragment.last_us), *counters, clicks))
+            last = sessions[-1] if sessions else None
+            if last and last.ip == fragment.ip and fragment.first_us - last.last_us <= self.gap * MICROS:
+                sessions[-1] = last.extended(fragment, self.clicks)
             else:
                 sessions.append(fragment)
         return sessions

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.ranking import latest_by_key
-from millrace.streaming.run import Job, Run
+from millrace.streaming.run import PREVIEW_ROWS, Job, Run
 from millrace.streaming.tables import KeyedTable, SnapshotTable
 
 # The aggregates kept here have a few rows per window, however heavy the traffic. A cluster's usual
@@ -20,7 +20,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 def to_console(stream: DataFrame, run: Run, mode: str = "append") -> StreamingQuery:
     """Print the head of every micro-batch, or of the whole result in ``complete`` mode."""
     writer = stream.writeStream.format("console").outputMode(mode)
-    return run.start(writer.options(numRows=run.console_rows, truncate=False))
+    return run.start(writer.options(numRows=run.console_rows or PREVIEW_ROWS, truncate=False))
 
 
 def to_table(stream: DataFrame, run: Run, name: str, partition_by: Sequence[str] = ()) -> Job:

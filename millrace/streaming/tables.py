@@ -41,25 +41,32 @@ class BatchTable:
 
     def newest_first(self, before: int | None = None) -> Iterator[int]:
         """The ids of the stored batches, or of those below ``before``."""
-        count = len(self._batch_ids) if before is None else bisect.bisect_left(self._batch_ids, before)
-        return (self._batch_ids[at] for at in reversed(range(count)))
+        ids = self._batch_ids
+        return (ids[at] for at in reversed(range(len(ids) if before is None else bisect.bisect_left(ids, before))))
 
     def latest(self, before: int | None = None) -> int | None:
         """The first of ``newest_first``, if there is one."""
         return next(self.newest_first(before), None)
 
+    def last_note(self, before: int | None = None) -> dict:
+        """The note of the ``latest`` batch; empty if there is none."""
+        return self.note(self.latest(before))
+
     def append(self, rows: DataFrame, batch_id: int, note: Callable[[DataFrame], dict] | None = None) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows.
 
         ``note`` is given the written rows and returns what to record about them.
         """
+        if self._batch_ids and batch_id < self._batch_ids[-1]:
+            # Only the latest batch is ever repeated. Skipping this one would silently lose its rows.
+            raise ValueError(f"{self._root.path} is already past batch {batch_id}; was its checkpoint lost?")
         if batch_id not in self:
             draft = self._root.draft()
             rows.write.format(self._format).save(draft.location.path)
             facts = note(self._load([draft.location], rows.schema)) if note else {}
             (draft.location / _NOTE).write_text(json.dumps({**facts, "schema": rows.schema.jsonValue()}))
             draft.publish(self._folder(batch_id))
-            bisect.insort(self._batch_ids, batch_id)
+            self._batch_ids.append(batch_id)
             self._own_folders[batch_id] = draft
         return self.read_batches([batch_id])
 
@@ -80,8 +87,9 @@ class BatchTable:
 
     def _discard(self, obsolete: Callable[[int], bool]) -> None:
         """Remove obsolete batches, but only such as this object wrote. What an earlier run left stays."""
-        for batch_id in list(filter(obsolete, self._own_folders)):
-            self._batch_ids.remove(batch_id)
+        discarded = set(filter(obsolete, self._own_folders))
+        self._batch_ids = [batch_id for batch_id in self._batch_ids if batch_id not in discarded]
+        for batch_id in discarded:
             self._own_folders.pop(batch_id).delete()
 
     def _folder(self, batch_id: int) -> Location:
@@ -93,7 +101,7 @@ class BatchTable:
     def _schema(self) -> StructType:
         if not self._batch_ids:
             raise LookupError(f"nothing has been written to {self._root.path} yet")
-        return StructType.fromJson(self.note(self.latest())["schema"])
+        return StructType.fromJson(self.last_note()["schema"])
 
 
 class TimedTable(BatchTable):
@@ -104,7 +112,7 @@ class TimedTable(BatchTable):
 
     def append(self, rows: DataFrame, batch_id: int, note: Callable[[dict], dict] | None = None) -> DataFrame:
         """Store a batch once. ``note`` is given the four time facts and returns further ones."""
-        before = self.note(self.latest(before=batch_id))
+        before = self.last_note(before=batch_id)
 
         def describe(written: DataFrame) -> dict:
             first, last = written.agg(F.min("second"), F.max("second")).collect()[0]
@@ -153,7 +161,7 @@ class SeriesTable(BatchTable):
         return None if holder is None else self.read_batches([holder]).orderBy(F.desc(self._order)).limit(1)
 
     def _holder(self, before: int | None) -> int | None:
-        return self.note(self.latest(before)).get("ends_in")
+        return self.last_note(before).get("ends_in")
 
 
 class SnapshotTable(BatchTable):
@@ -196,11 +204,10 @@ class KeyedTable(SnapshotTable):
         self._reduce = reduce
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge a batch. Ids must rise; one that does not is a repeat and changes nothing."""
-        version = self.latest()
-        if version is not None and batch_id <= version:
+        """Merge a batch, unless it has just been merged. Ids must rise."""
+        if batch_id == self.latest():
             return
-        parts, absorbed, batches = list(self.note(version).get("parts", [])), [], 1
+        parts, absorbed, batches = list(self.last_note().get("parts", [])), [], 1
         while parts and parts[-1]["batches"] <= batches:
             part = parts.pop()
             absorbed.append(part["id"])

@@ -47,6 +47,14 @@ def test_a_row_that_misses_its_batch_counts_in_the_oldest_open_one(inbox, root):
     assert_same_rows(result, [(at(0), 1, 1), (at(10), 0, 1), (at(20), 2, 3)])
 
 
+def test_a_backfill_is_exact_for_a_throttled_source_in_any_order(inbox, root):
+    log = inbox().deliver(lines_at(25)).deliver(lines_at(1)).deliver(lines_at(2, 26))
+    result = traffic.row_counts(log.stream(files_per_batch=1), Run.backfill(root)).finish()
+    assert_same_rows(result, [(at(0), 2, 2), (at(10), 0, 2), (at(20), 2, 4)])
+    with pytest.raises(ValueError, match="other windows"):
+        traffic.row_counts(log.stream(), Run.backfill(root), batch_seconds=5)
+
+
 def test_a_closed_hour_never_changes_and_late_lines_are_kept(inbox, root):
     log = inbox().deliver(lines_at(7, 4199.999))
     job = traffic.closed_status_counts(log.stream(), Run.catch_up(root))

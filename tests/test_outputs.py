@@ -57,8 +57,10 @@ def test_a_keyed_table_stays_compact_and_removes_only_its_own_folders(spark, roo
     change = frame(spark, [("a", 1)], "key string, n bigint")
     tables.KeyedTable(spark, root, sum_by_key).merge(change, 0)
     table = tables.KeyedTable(spark, root, sum_by_key)
-    for batch_id in (1, 2, 2, 3, 4, 1, 5):
+    for batch_id in (1, 2, 2, 3, 4, 4, 5):
         table.merge(change, batch_id)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.merge(change, 1)
     assert tuples(table.read()) == [("a", 6)]
     assert folders(root) == ["batch_id=0", "batch_id=3", "batch_id=5"]
 
