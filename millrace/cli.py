@@ -6,7 +6,6 @@ A job's own options are the parameters of its function, with the same defaults.
 import argparse
 import inspect
 import pkgutil
-import typing
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -134,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         about = inspect.getdoc(getattr(command.start, "func", command.start))
         layout = {"description": about, "epilog": sources, "formatter_class": argparse.RawDescriptionHelpFormatter}
-        job = commands.add_parser(name, help=about.splitlines()[0], **layout)
+        job = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), **layout)
         _add_job_options(job.add_argument_group("job"), command)
         _add_source_options(job.add_argument_group("input"), command)
         _add_run_options(job.add_argument_group("run"), command)

@@ -29,6 +29,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._target)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here, as opposed to a folder or nothing."""
+        return self.exists() and self._files.getFileStatus(self._target).isFile()
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers ``n`` of the entries named ``<prefix><n>`` in this folder, ascending."""
         if not self.exists():

@@ -34,6 +34,7 @@ def running_totals(rows: DataFrame, position: Column, step: int, measures: Measu
     """
     blocked = rows.withColumn("_block", F.floor(position / (step * BLOCK_ROWS)))
     within_block = Window.partitionBy("_block").orderBy(position)
+    # This window has no partitions, but it sees only one row per block.
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name, aggregate in measures.items()))
     offsets = blocked.groupBy("_block").agg(*combined(measures)).select("_block", carried.alias("_carried"))

@@ -171,26 +171,25 @@ class Sessions:
         return self._combine(self._singles(salted, "slot", "salt"), keys).drop("salt")
 
     def _combine(self, fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One fragment per group."""
-        clicks = F.slice(F.sort_array(F.flatten(F.collect_list("clicks"))), 1, self.clicks)
-        return (
-            self._early_clicks_only(fragments, keys, _FRAGMENT_ORDER)
-            .groupBy(*keys)
-            .agg(*combined(self._totals), clicks.alias("clicks"))
-            .withColumn("first_seq", F.col("clicks")[0]["seq"])
-        )
+        """One fragment per group. A window rather than ``groupBy``, which would sort the rows a second time."""
+        groups = self._totaled(fragments, keys, _FRAGMENT_ORDER, Window.unboundedFollowing).where(F.col("nth") == 1)
+        return groups.withColumn("clicks", F.slice(F.sort_array("clicks"), 1, self.clicks)).drop("nth")
 
     def _accumulate(self, fragments: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Extend each fragment by those before it in its group. They must not overlap in time."""
-        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        totals = {name: aggregate(name).over(so_far) for name, aggregate in self._totals.items()}
-        clicks = F.slice(F.flatten(F.collect_list("clicks").over(so_far)), 1, self.clicks)
-        return self._early_clicks_only(fragments, keys, order).withColumns({**totals, "clicks": clicks})
-
-    def _early_clicks_only(self, fragments: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Bound what a group collects: its first n clicks all lie in the n fragments that start first."""
-        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return fragments.withColumn("clicks", F.when(nth <= self.clicks, F.col("clicks")))
+        so_far = self._totaled(fragments, keys, order, Window.currentRow)
+        return so_far.withColumn("clicks", F.slice("clicks", 1, self.clicks)).drop("nth")
+
+    def _totaled(self, fragments: DataFrame, keys: Sequence[str], order: Sequence[str], up_to: int) -> DataFrame:
+        """Total each group from its start, and number its fragments as ``nth``.
+
+        A group's first n clicks all lie in the n fragments that start first, so only those are collected.
+        """
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        frame = in_order.rowsBetween(Window.unboundedPreceding, up_to)
+        totals = {name: aggregate(name).over(frame) for name, aggregate in self._totals.items()}
+        clicks = F.flatten(F.collect_list(F.when(F.col("nth") <= self.clicks, F.col("clicks"))).over(frame))
+        return fragments.withColumn("nth", F.row_number().over(in_order)).withColumns({**totals, "clicks": clicks})
 
     def _link(self, fragments: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``session``, which numbers a visitor's sessions."""

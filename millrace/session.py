@@ -12,6 +12,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A live window spans a few hundred small folders, which are listed faster than a job can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources import envelopes
 from millrace.sources.custom import custom_lines
-from millrace.sources.tables import SCHEMAS, stream_parquet
+from millrace.sources.tables import SCHEMAS, stored_lines, stream_parquet
 from millrace.sources.text import socket_lines, watch_folder
 
 ADDRESSES = {
@@ -54,7 +54,7 @@ def open_source(
         case "folder":
             return Source(watch_folder(spark, target, files_per_batch))
         case "lines":
-            return Source(landed("access_lines"))
+            return Source(stored_lines(spark, target, files_per_batch))
         case "posts":
             return Source(landed("posts"))
         case "kafka":

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from millrace.files import Location
+
 _TEXT_LINES = "seq bigint, ts timestamp, line string"
 
 SCHEMAS = {
@@ -39,11 +41,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stored_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream any Parquet table of ``ts`` and ``line``, such as a job's, with ``seq`` and ``origin`` if it has them."""
+    lines = stream_parquet(spark, path, SCHEMAS["access_lines"], files_per_batch, recursiveFileLookup=True)
+    files = spark.read.schema(lines.schema).parquet(path).inputFiles()
+    stored = spark.read.parquet(files[0]).columns if files else []
+    return lines.select("ts", "line", *(column for column in ("seq", "origin") if column in stored))
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: object
+) -> DataFrame:
     """Stream one Parquet file, or a folder together with the files that land in it later."""
-    # A file stream rejects the path of a single file, but accepts a pattern that matches only it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    if Location(spark, path).is_file():
+        # A file stream rejects the path of a single file, but accepts a pattern that matches only it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return file_stream(spark, files_per_batch).schema(schema).options(**options).parquet(path)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

@@ -15,7 +15,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     A line arrives at its file's modification time. Every file is read once, however old it is
     when it lands, so move finished files in rather than writing them in place.
     """
-    return _file_lines(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
+    return _file_lines(file_stream(spark, files_per_batch).text(folder))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.streaming.files import Location
+from millrace.files import Location
 
 BATCH_START = "batch_start"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.streaming.files import Location
+from millrace.files import Location
 from millrace.streaming.run import Run
 from millrace.streaming.tables import TimedTable
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.streaming.files import Draft, Location
+from millrace.files import Draft, Location
 
 BATCH_ID = "batch_id"
 

@@ -32,7 +32,10 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _signature(actual) == _signature(expected), f"{_signature(actual)} != {_signature(expected)}"
-    assert_same_rows(actual, tuples(expected))
+    # Large results are slow to compare in Python, which is only needed for floats and for a readable failure.
+    order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_list(field.type)]
+    if actual.cast(expected.schema).sort_by(order) != expected.sort_by(order):
+        assert_same_rows(actual, tuples(expected))
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:

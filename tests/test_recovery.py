@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from millrace import Run
+from millrace.files import Draft
 from millrace.jobs import alerting, ingest, posts, requests, traffic, visitors
 from millrace.plans import alarms_sql, ingestion_sql, posts_sql, rankings_sql, requests_sql, sessions_sql, traffic_sql
 from millrace.plans.requests import STATUS_VARIETY
 from millrace.sources import envelopes
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming.files import Draft
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 

@@ -8,6 +8,7 @@ from millrace.jobs import ingest, visitors
 from millrace.sources import envelopes
 from millrace.sources.addresses import open_source
 from millrace.sources.custom import SegmentReader
+from millrace.sources.tables import SCHEMAS
 from millrace.sources.text import read_folder, watch_folder
 from tests.builders import access_rows, at, frame, log_line
 from tests.compare import assert_same_rows, tuples
@@ -65,6 +66,13 @@ def test_kafka_records_become_lines(spark):
     ) == [("logs", 2, 7, at(1), "a\ufffdb")]
 
 
+def test_landed_messages_may_be_partitioned_by_topic(spark, root, tmp_path):
+    messages = [(topic, 0, 1, at(0), None, log_line(url=f"/{topic}").encode()) for topic in ("logs", "other")]
+    frame(spark, messages, SCHEMAS["broker_messages"]).write.partitionBy("topic").parquet(str(tmp_path / "landed"))
+    job = start(spark, root, "top-urls", "--window", 1, "--source", f"broker:{tmp_path}/landed", "--topics", "logs")
+    assert tuples(job.finish()) == [(at(1), 1, "/logs", 1)]
+
+
 @pytest.mark.parametrize("slice_bytes", [500, 10**9])
 def test_segment_slices_cover_every_row_once(inbox, slice_bytes):
     segments = inbox().deliver(access_rows([(n, "x") for n in range(450)]))
@@ -99,6 +107,19 @@ def test_every_command_explains_itself(command, capsys):
     assert command in capsys.readouterr().out
 
 
+def test_the_overview_lists_every_command():
+    overview = cli.build_parser().format_help()
+    assert all(command in overview for command in cli.COMMANDS)
+
+
+def test_a_landed_table_feeds_the_next_job(spark, inbox, root):
+    records = inbox("shard_records").deliver([("shard", "1", at(0), "web-1", log_line().encode())] * 2)
+    start(spark, f"{root}/landing", "land-lines", "--source", f"shards:{records.path}").finish()
+    job = start(spark, f"{root}/store", "latest-requests", "--source", f"lines:{root}/landing/lines")
+    assert tuples(job.finish()) == [("10.0.0.1", "/a", 200, "ua", at(0))]
+    assert tuples(job.read("row_counts")) == [(at(0), 1)]
+
+
 def test_hourly_counts_from_a_watched_folder_are_printed_in_order(spark, root, text_folder, capsys):
     folder = text_folder(log_line(status=404, time="01/Jan/2024:09:00:00 +0000"), log_line(status=500), "garbage")
     assert start(spark, root, "hourly-status", "--source", f"folder:{folder}").finish().count() == 2
