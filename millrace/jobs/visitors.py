@@ -13,7 +13,7 @@ from millrace.streaming.closing import Closed, WindowedStream
 from millrace.streaming.expiry import ExpiringRows
 from millrace.streaming.run import Job, Run
 from millrace.streaming.session_state import SessionTracker
-from millrace.streaming.sinks import to_table
+from millrace.streaming.sinks import state_partitions, to_table
 from millrace.streaming.tables import BatchTable, KeyedTable, SnapshotTable
 
 
@@ -40,12 +40,17 @@ def track_sessions(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10
     return Job(each_batch(log_hits(lines), run, track), live, closed=lambda: sessions.describe(state.closed.read()))
 
 
-def session_changes(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10) -> Job:
+def session_changes(
+    lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10, partitions: int | None = None
+) -> Job:
     """Append the sessions that each micro-batch touched or ended, the latter marked ``closed``.
 
-    For many live sessions and short intervals; use Spark's RocksDB state store provider with it.
+    For many live sessions and short intervals; use Spark's RocksDB state store provider with it. The
+    state is split into at most ``partitions``, by default one per core at the first start.
     """
-    return to_table(SessionTracker(gap, clicks).changes(log_hits(lines)), run, "session_changes")
+    spark = lines.sparkSession
+    with state_partitions(spark, partitions or spark.sparkContext.defaultParallelism):
+        return to_table(SessionTracker(gap, clicks).changes(log_hits(lines)), run, "session_changes")
 
 
 def session_updates(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10) -> Job:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.access_log import is_failure, is_success
-from millrace.functions.time import MICROS, Windows
+from millrace.functions.time import MICROS
+from millrace.operators.alarms import AlarmRule, alarming_windows, health_panes
 from millrace.operators.sessions import Sessions
+from millrace.session import staged
 
 
 def entry_urls(sessions: DataFrame) -> DataFrame:
@@ -34,16 +36,19 @@ def transitions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def sessions_hit_by_alarms(hits: DataFrame, alarms: DataFrame, windows: Windows, gap: int = 1800) -> DataFrame:
-    """The sessions with a server error inside one of the tumbling windows ``alarms``.
+def sessions_hit_by_alarms(logs: DataFrame, rule: AlarmRule, gap: int = 1800) -> DataFrame:
+    """The sessions with a server error inside an alarming window, from rows ``(seq, ts, ip, status)``.
 
-    A session has ``recovered`` if a success follows the last such error.
+    A session has ``recovered`` if a success follows the last such error. ``logs`` is read twice.
     """
-    if windows.overlap > 1:
+    if rule.windows.overlap > 1:
         raise ValueError("alarms can be traced to hits only if their windows do not overlap")
     status, position = F.col("status"), F.struct("ts", "seq")
-    alarm_ends = alarms.select(F.unix_seconds("window_end").alias("alarm_end"))
-    marked = hits.join(alarm_ends, windows.first_end(F.unix_seconds("ts")) == F.col("alarm_end"), "left")
+    alarms = alarming_windows(health_panes(logs, rule), rule).select(F.unix_seconds("window_end").alias("alarm_end"))
+    hits = logs.where(F.col("ip").isNotNull()).withColumn("url", F.lit(""))
+    # Stored, the alarms have a known size, by which Spark decides whether to broadcast them.
+    in_window = rule.windows.first_end(F.unix_seconds("ts")) == F.col("alarm_end")
+    marked = hits.join(staged(alarms, "alarms"), in_window, "left")
     struck = is_failure(status) & F.col("alarm_end").isNotNull()
     measured = marked.withColumns(
         {

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions.access_log import lenient_url, outcome_flags
 from millrace.functions.time import MICROS, floor_to, period_start, shifted
 from millrace.operators.logs import timed_events, with_fields
-from millrace.operators.series import Measures, carried_on, combined
+from millrace.operators.series import Measures, carried_on
 
 OUTCOMES = ("successes", "redirects", "errors")
 

@@ -12,6 +12,7 @@ from millrace.operators.windows import spread, to_panes
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
+_MERGERS = 512
 
 
 @dataclass(frozen=True)
@@ -29,22 +30,40 @@ class HeavyHitters:
         if not 0 < self.margin < self.share <= 1:
             raise ValueError("expected 0 < margin < share <= 1")
 
-    def summary(self, value: str) -> list[Column]:
-        """The aggregates ``frequent`` and ``total``, to be passed through ``report``."""
-        # A frequent-items sketch that tracks m values miscounts by less than 3.5 / m of all rows.
-        tracked = math.ceil(7 / self.margin)
-        most_that_qualify = math.ceil(1 / (self.share - self.margin))
-        sketch = F.call_function(
-            "approx_top_k", F.col(value), F.lit(most_that_qualify), F.lit(max(tracked, most_that_qualify))
+    def find(self, rows: DataFrame, value: str, count: str) -> DataFrame:
+        """``(value, count, total)`` for the heavy values of a whole table.
+
+        The sketches are merged in two steps, so that no task receives one from every input split.
+        """
+        partial = rows.withColumn("_merger", F.spark_partition_id() % _MERGERS).groupBy("_merger")
+        sketch = F.call_function("approx_top_k_accumulate", F.col(value), self._tracked)
+        sketches = partial.agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Ungrouped, a task without rows would try to combine no sketches, which Spark 4.1 cannot do.
+        merged = sketches.groupBy(F.lit("all")).agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), self._tracked).alias("sketch"),
+            F.sum("total").alias("total"),
         )
-        return [sketch.alias("frequent"), F.count("*").alias("total")]
+        frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), self._most_that_qualify)
+        return self.report(merged.withColumn("frequent", frequent), value, count)
+
+    def summary(self, value: str) -> list[Column]:
+        """The aggregates ``frequent`` and ``total`` for any grouping, to be passed through ``report``."""
+        frequent = F.call_function("approx_top_k", F.col(value), self._most_that_qualify, self._tracked)
+        return [frequent.alias("frequent"), F.count("*").alias("total")]
 
     def report(self, summaries: DataFrame, value: str, count: str, keys: Sequence[str] = ()) -> DataFrame:
         """``(keys, value, count, total)`` for the heavy values of each summary."""
-        return (
-            summaries.select(*keys, F.inline("frequent").alias(value, count), "total")
-            .where(F.col(count) >= F.col("total") * (self.share - self.margin / 2))
-        )
+        estimates = summaries.select(*keys, F.inline("frequent").alias(value, count), "total")
+        return estimates.where(F.col(count) >= F.col("total") * (self.share - self.margin / 2))
+
+    @property
+    def _tracked(self) -> Column:
+        """A frequent-items sketch that tracks m values miscounts by less than 3.5 / m of all rows."""
+        return F.lit(math.ceil(max(7 / self.margin, 1 / (self.share - self.margin))))
+
+    @property
+    def _most_that_qualify(self) -> Column:
+        return F.lit(math.ceil(1 / (self.share - self.margin)))
 
 
 def distinct_panes(rows: DataFrame, windows: Windows, value: str) -> DataFrame:

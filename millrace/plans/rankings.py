@@ -65,7 +65,6 @@ def url_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URLs with at least half a percent of all hits, from one sketch of fixed size."""
-    heavy = HeavyHitters(share=0.005, margin=0.001)
+    """The URLs with at least half a percent of all hits, from sketches of fixed size."""
     urls = logs.request_urls(read_table(spark, data_dir, "access_lines"))
-    return heavy.report(urls.agg(*heavy.summary("url")), "url", "hits")
+    return HeavyHitters(share=0.005, margin=0.001).find(urls, "url", "hits")

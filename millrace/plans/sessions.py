@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.jobs import visitors
 from millrace.operators import journeys
-from millrace.operators.alarms import AlarmRule, alarming_windows, health_panes
-from millrace.operators.logs import with_fields
+from millrace.operators.alarms import AlarmRule
+from millrace.operators.logs import well_formed
 from millrace.operators.ranking import latest_by_key
 from millrace.operators.sessions import Sessions, visitor_hits
 from millrace.plans.replay import backfill, catch_up
@@ -76,7 +76,5 @@ def clickstream_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_hit_by_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that got server errors during an alarm, and whether they recovered."""
-    lines, rule = read_table(spark, data_dir, "access_lines"), AlarmRule()
-    # Stored, the alarms have a known size, by which Spark decides whether to broadcast them.
-    alarms = staged(alarming_windows(health_panes(with_fields(lines), rule), rule), "alarms")
-    return journeys.sessions_hit_by_alarms(visitor_hits(lines), alarms, rule.windows)
+    logs = well_formed(read_table(spark, data_dir, "access_lines"), "ip").select("seq", "ts", "ip", "status")
+    return journeys.sessions_hit_by_alarms(staged(logs, "statuses"), AlarmRule())

@@ -69,7 +69,7 @@ class Archive:
         files = self._files_per_folder
         if files is None:
             return rows
-        groups = math.ceil(int(self._spark.conf.get("spark.sql.shuffle.partitions")) / files)
+        groups = math.ceil(self._spark.sparkContext.defaultParallelism / files)
         group = F.pmod(F.hash(BATCH_START), F.lit(groups))
         # The input partition keeps a flood of identical rows from going to a single file.
         file = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(files)) if files > 1 else 0

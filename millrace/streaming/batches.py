@@ -45,6 +45,8 @@ def each_batch(
     beating = stream.unionByName(_heartbeat(spark), allowMissingColumns=True)
 
     def process(batch: DataFrame, batch_id: int, final: bool) -> None:
+        # In the query's own session: without this, a small cached result is written as hundreds of files.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         with cached(batch) if run.wall_clock else nullcontext():
             rows = batch.where(F.col(_HEARTBEAT).isNull()).drop(_HEARTBEAT)
             now = batch.agg(F.max(_HEARTBEAT)).first()[0] if run.wall_clock else None

@@ -1,8 +1,10 @@
 """Ready-made ends for a stream: the console, an append-only table, keyed and whole results."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,11 +12,11 @@ from millrace.operators.ranking import latest_by_key
 from millrace.streaming.run import PREVIEW_ROWS, Job, Run
 from millrace.streaming.tables import KeyedTable, SnapshotTable
 
-# The aggregates kept here have a few rows per window, however heavy the traffic. A cluster's usual
-# thousands of shuffle partitions would each commit a nearly empty state store with every trigger.
-STATE_PARTITIONS = 8
+# The aggregates kept here have a few rows per window, however heavy the traffic.
+SMALL_STATE_PARTITIONS = 8
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def to_console(stream: DataFrame, run: Run, mode: str = "append") -> StreamingQuery:
@@ -56,6 +58,21 @@ def to_snapshot(aggregate: DataFrame, run: Run, name: str, order: Sequence[str])
     return Job(_start_aggregate(aggregate, run, "complete", table, replace), table.read)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the state partitions of a query started within; it keeps that number for good.
+
+    A cluster's usual thousands of shuffle partitions would each commit a state store with every trigger.
+    """
+    with _SETTINGS_LOCK:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(configured), at_most))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
+
+
 def _start_aggregate(
     aggregate: DataFrame, run: Run, mode: str, table: SnapshotTable, write: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
@@ -65,11 +82,5 @@ def _start_aggregate(
             batch.write.format("noop").mode("append").save()
         write(batch, batch_id)
 
-    # A query copies the session's settings as it starts and keeps its number of partitions for good.
-    settings = aggregate.sparkSession.conf
-    configured = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, min(int(configured), STATE_PARTITIONS))
-    try:
+    with state_partitions(aggregate.sparkSession, SMALL_STATE_PARTITIONS):
         return run.start(aggregate.writeStream.outputMode(mode).foreachBatch(process))
-    finally:
-        settings.set(_PARTITIONS, configured)

@@ -1,5 +1,7 @@
 """Every plan with an exact answer, against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millrace.plans import (
@@ -95,6 +97,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run four at a time: on small tables, one plan leaves most cores idle."""
+
+    def compare(plan, folder):
+        assert_matches_sql(plan(spark, folder), STATEMENTS[plan], folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["plan"], request.getfixturevalue(params["tables"])) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_matches_its_statement(spark, tables, plan):
-    assert_matches_sql(plan(spark, tables), STATEMENTS[plan], tables)
+def test_plan_matches_its_statement(comparisons, tables, plan):
+    comparisons[plan, tables].result()

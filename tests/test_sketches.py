@@ -33,9 +33,11 @@ def test_heavy_hitters_hold_when_the_sketch_overflows(spark):
     value = F.when(n % 4 == 0, n % 200).when((n % 4 == 1) & (n < 63_600), n % 40).otherwise(n + 1000)
     values = spark.range(400_000, numPartitions=4).select(value.cast("string").alias("value"))
     heavy = HeavyHitters(0.005, 0.001)
-    reported = tuples(heavy.report(values.agg(*heavy.summary("value")), "value", "n"))
-    assert len(reported) == 50
-    assert_heavy_hitters(reported, Counter(value for (value,) in tuples(values)), 0.005, 0.001)
+    exact = Counter(value for (value,) in tuples(values))
+    for found in (heavy.find(values, "value", "n"), heavy.report(values.agg(*heavy.summary("value")), "value", "n")):
+        reported = tuples(found)
+        assert len(reported) == 50
+        assert_heavy_hitters(reported, exact, 0.005, 0.001)
 
 
 def test_dominant_words(spark, tables):
