@@ -2,6 +2,7 @@
 
 The package is layered; each layer uses only those listed before it.
 
+``session``    Session defaults and shared working space; ``files`` has the few file operations.
 ``functions``  Column expressions: log grammar, tokens, vectors, window arithmetic.
 ``sources``    Readers for stored tables, folders, sockets, brokers and user-written sources.
 ``operators``  DataFrame-to-DataFrame steps: windows, rankings, alarms, sessions, audits.

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -127,7 +127,7 @@ class WindowedStream:
         return Job(self.each_closed(run, write), read)
 
     def running_report(
-        self, run: Run, name: str, compute: Callable[[Closed], DataFrame], measures: Measures, **derived
+        self, run: Run, name: str, compute: Callable[[Closed], DataFrame], measures: Measures, **derived: Column
     ) -> Job:
         """Like ``report``, with one row per ``batch_time`` whose ``measures`` accumulate from the start.
 

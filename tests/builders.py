@@ -1,5 +1,6 @@
 """Small inputs for tests. All addresses, log lines and posts in the tests are made up."""
 
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -59,6 +60,8 @@ class Inbox:
         number = len(list(self.path.iterdir()))
         unfinished = self.path / f"_{number}"
         pq.write_table(arrow_table(rows, self._schema), unfinished, row_group_size=100)
+        # Spark takes files in the order of their modification times, which must therefore differ.
+        os.utime(unfinished, (START_SECOND + number,) * 2)
         unfinished.rename(self.path / f"{number:04}.parquet")
         return self
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from millrace import Run
+from millrace import Job, Run
 from millrace.files import Draft
 from millrace.jobs import alerting, ingest, posts, requests, traffic, visitors
 from millrace.plans import alarms_sql, ingestion_sql, posts_sql, rankings_sql, requests_sql, sessions_sql, traffic_sql
@@ -29,9 +29,15 @@ def drop_resends(events, run):
     return ingest.drop_resends(envelopes.collector_lines(events), run)
 
 
+def all_sessions(lines, run):
+    job = visitors.track_sessions(lines, run)
+    return Job(job.query, partial(job.read, "closed"))
+
+
 # Jobs whose result depends on neither the cut nor the order of their input.
 ANY_ORDER = {
     "hourly counts": ("access_lines", traffic.hourly_status_counts, traffic_sql.HOURLY_STATUS_COUNTS),
+    "sliding counts": ("access_lines", traffic.sliding_status_counts, traffic_sql.SLIDING_STATUS_COUNTS),
     "monitor": ("access_lines", traffic.monitor, traffic_sql.MINUTE_OVERVIEW),
     "alarm": (
         "access_lines", partial(alerting.error_alarm, window=300, threshold=0.25), alarms_sql.FIVE_MINUTE_VERDICTS
@@ -57,6 +63,7 @@ TIME_ORDER = {
         partial(requests.request_sql, statement=STATUS_VARIETY, view="hourly_requests"),
         requests_sql.HOURLY_STATUS_VARIETY,
     ),
+    "sessions": ("access_lines", all_sessions, sessions_sql.SESSIONS),
     "session updates": ("access_lines", visitors.session_updates, sessions_sql.STATE_AFTER_EACH_HIT),
     "printed posts": ("posts", posts.print_posts, posts_sql.RENDERED_POSTS),
     "post lengths": ("posts", posts.length_statistics, posts_sql.RUNNING_LENGTH_STATISTICS),

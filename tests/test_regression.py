@@ -1,6 +1,7 @@
 """Linear regression against worked examples, plain Python and NumPy."""
 
 import math
+from pathlib import Path
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import Run
-from millrace.jobs.learning import learn_online
+from millrace.jobs.learning import learn_online, online_regression
 from millrace.learning.regression import LeastSquares, LinearModel, OnlineRegression
 from millrace.learning.scaled import ScaledRegression
 from millrace.operators.points import labeled_points
@@ -101,6 +102,23 @@ def test_a_restart_continues_from_the_saved_model(spark, inbox, root, learner):
     assert_same_rows(resumed.select(*columns), [[version[name] for name in columns] for version in unbroken])
 
 
+def test_scoring_over_many_micro_batches_keeps_only_open_points(inbox, root):
+    seconds = [0, 0.5, 1, 1.5, 3, 3.5, 4]
+    points = [naive.Point(seq, int(second), 2.0 - seq, [seq / 4]) for seq, second in enumerate(seconds)]
+    lines = inbox("spend_train_lines")
+    for point, second in zip(points, seconds, strict=True):
+        lines.deliver([(point.seq, at(second), f"{point.label},{point.features[0]}")])
+
+    def start(run):
+        return online_regression(lines.stream(files_per_batch=1), lines.stream(files_per_batch=1), run)
+
+    assert start(Run.catch_up(root)).finish().count() == 6
+    assert len(list(Path(root, "panes").glob("batch_id=*"))) <= 3
+    history = naive.descent_history(points)
+    expected = [(point.seq, naive.predict(history[point.second][1], point.features)) for point in points]
+    assert_same_rows(start(Run.backfill(root)).finish().select("seq", "prediction"), expected)
+
+
 def test_a_wide_model_scores_like_a_narrow_one(spark):
     points = batches(spark, [(0, 0, [2.0] * 500), (0, 0, [2.0] * 499)])
     assert tuples(points.select(LinearModel([0.5] * 500, 1).prediction(F.col("features")))) == [(501,), (None,)]
