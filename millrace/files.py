@@ -25,6 +25,11 @@ class Location:
     def _target(self):
         return self._hadoop_path(self.path)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that do not know Hadoop's defaults."""
+        return self._files.makeQualified(self._target).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._target)
@@ -56,9 +61,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a UTF-8 file. It is an error if one exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It is an error if one exists."""
         stream = self._files.create(self._target, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -1,13 +1,19 @@
 """Spark session defaults, and working space that every executor can reach."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -28,6 +34,37 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the queries that start inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, on executors where it is not installed too."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    archive_name = f"{package.name}.zip"
+    if any(name.endswith(f"/{archive_name}") for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    shared_copy = Location(spark, scratch_folder(spark, "library")) / archive_name
+    shared_copy.write_bytes(content.getvalue())
+    context.addPyFile(shared_copy.uri)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the cluster's shared checkpoint folder."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
