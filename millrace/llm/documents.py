@@ -48,6 +48,8 @@ def wrapped(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns of a ``wrapped`` input and then ``results``, which replace those of the same name."""
-    added = dict(results)
+    # Computed in a step of their own: beside the input's names, Spark could take those for the working columns.
+    both = rows.select("row", F.struct(*(value.alias(name) for name, value in results.items())).alias("result"))
+    added = {name: F.col("result")[name] for name in results}
     own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
-    return rows.select(*own, *(value.alias(name) for name, value in added.items()))
+    return both.select(*own, *(value.alias(name) for name, value in added.items()))
