@@ -19,7 +19,7 @@ TOKEN = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
-_PROBE = "It's 12 345 o'clock , 'twas  said:\n\n ΟΔΟΣ é ́ a  b\t c ... <s> 日本 語 😀 end "
+_PROBE = "It's 12 345 o'clock , 'twas  said:\n\n ΟΔΟΣ e\u0301 \u0301 a\u00a0 b\t c ... ; 日本 語 😀 end "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -41,9 +41,9 @@ def encoded(batches: Batches, encoder: Broadcast) -> Batches:
 class Encoder:
     """Gives the library's ids for each text, without special tokens around it, and then ``end_id``.
 
-    Most tokenizers never merge across a space that follows a word. For those, each distinct word is
-    encoded once and remembered, which is several times faster on natural text. A tokenizer that fails
-    a probe of that property is given whole texts.
+    Most tokenizers split a text at every space that follows a word before their model sees it. For those,
+    each distinct word is encoded once and remembered, which is several times faster on natural text.
+    Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -53,8 +53,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
-        probe = pa.array([_PROBE])
-        self._by_words = np.array_equal(self._encode_words(probe)[0], flat_bytes(self._encode_each(probe))[0])
+        self._by_words = _splits_between_words(self._tokenizer)
 
     def __reduce__(self) -> tuple:
         return Encoder, self._arguments
@@ -101,6 +100,21 @@ class Encoder:
         return pa.concat_arrays(parts)
 
 
+def _splits_between_words(tokenizer: Tokenizer) -> bool:
+    """Whether the steps before the model treat a varied text just as they treat its words one by one."""
+
+    def parts(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.rstrip or " " in token.content for token in added):
+        return False
+    content, borders = flat_bytes(pa.array([_PROBE]))
+    words = binary_array(content, _word_borders(content, borders)).to_pylist()
+    return parts(_PROBE) == [part for word in words for part in parts(word.decode())]
+
+
 def _word_borders(content: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     """The borders of the texts, and each space that certainly follows something other than white space."""
     cut = np.zeros(len(content) + 1, bool)
