@@ -74,24 +74,34 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def best_plan(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The plan of ``plan_bins``, unless one that tolerates a little slack needs fewer bins.
+
+    Filling early bins to the brim can use up the short pieces that later bins would have needed.
+    """
+    plans = (list(plan_bins(histogram, capacity, slack)) for slack in sorted({0, capacity // 512, capacity // 64}))
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def plan_bins(histogram: Mapping[int, int], capacity: int, tolerated: int = 0) -> Iterator[tuple[Counter, int]]:
     """Pairs of a bin's content, as pieces per length, and the number of bins filled that way.
 
-    Each bin starts with the longest piece left and takes the combination that leaves the least slack.
-    The search would find the same combination as long as its pieces last, so they are removed at once.
+    Each bin starts with the longest piece left and takes the combination that leaves the least slack, or
+    the first found that leaves at most ``tolerated``. The search would find the same combination as long
+    as its pieces last, so they are removed at once.
     """
     available = Counter(dict(sorted(histogram.items(), reverse=True)))
     while available := +available:
         longest = next(iter(available))
         available[longest] -= 1
-        content = Counter([longest, *_fullest_subset(available, capacity - longest)])
+        content = Counter([longest, *_fullest_subset(available, capacity - longest, tolerated)])
         available[longest] += 1
         bins = min(available[length] // count for length, count in content.items())
         available.subtract({length: bins * count for length, count in content.items()})
         yield content, bins
 
 
-def _fullest_subset(available: Mapping[int, int], room: int) -> list[int]:
+def _fullest_subset(available: Mapping[int, int], room: int, tolerated: int) -> list[int]:
     """Lengths with the greatest sum up to ``room``. Long ones are tried first, which saves the short for later."""
     # Bit s of a set says that the pieces tried so far can sum to s.
     reachable, within_room, steps = 1, (2 << room) - 1, []
@@ -102,7 +112,7 @@ def _fullest_subset(available: Mapping[int, int], room: int) -> list[int]:
                 break
             steps.append((length, reachable))
             reachable = grown
-        if reachable >> room:
+        if reachable >> max(room - tolerated, 1):
             break
 
     total, chosen = reachable.bit_length() - 1, []
@@ -116,7 +126,7 @@ def _fullest_subset(available: Mapping[int, int], room: int) -> list[int]:
 def _slots(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """``(length, slots)``: pieces ``first..last`` go, ``each`` to a bin, to the bins from ``bin`` at offset ``at``."""
     slots, numbered, first_bin = defaultdict(list), Counter(), 0
-    for content, bins in plan_bins(histogram, capacity):
+    for content, bins in best_plan(histogram, capacity):
         offset = 0
         for length, count in content.items():
             slots[length].append((numbered[length], numbered[length] + bins * count - 1, count, first_bin, offset))
