@@ -1,42 +1,48 @@
-"""JSON reading that is as strict as the standard.
+"""JSON reading that is as strict as the standard, and in which the last of a repeated member counts.
 
 On its own, ``from_json`` ignores whatever follows the first value and turns numbers and objects
-into text when a string is asked for. Both would let damaged lines pass as good ones.
+into text when a string is asked for. Both would let damaged lines pass as good ones. So every string
+of a line gets a mark before it is parsed, and a *member* here is either a marked string or the JSON
+text of some other value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_AFTER_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# No other kind of JSON value begins with this letter.
+_MARK = "s"
 
 
-def whole_object(line: Column, members: str) -> Column:
-    """The ``members`` (a DDL field list) of a line that is exactly one JSON object, else null.
+def whole_object(line: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members of a line that is exactly one JSON object, else null.
 
     The line is parsed as the first item of a list whose second item holds the line's own hash.
     That item is reached intact only if the line ends where its object does.
     """
     seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(sealed, f"array<struct<{members}, _seal: bigint>>", _STANDARD_ONLY)
+    marked = F.regexp_replace(line, _STRING_AFTER_QUOTE, f'"{_MARK}$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    fields = ", ".join(f"{_MARK}{name}: string" for name in names)
+    items = F.from_json(sealed, f"array<struct<{fields}, _seal: bigint>>", _STANDARD_ONLY)
 
     def first_item(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0))
+        members = F.struct(*(F.get(parsed, 0)[_MARK + name].alias(name) for name in names))
+        return F.when(F.get(parsed, 1)["_seal"] == seal, members)
 
     # The lambda names the parsed list, so that using it twice does not parse twice.
     return F.transform(F.array(items), first_item)[0]
 
 
-def nested_member(line: Column, outer: Column, outer_name: str, name: str) -> Column:
-    """The member ``name`` of ``outer``, which is the line's ``variant`` member ``outer_name``.
-
-    A variant cannot hold an object that repeats a name. Such a line is read again as a struct, in
-    which the last of the repeats counts.
-    """
-    as_struct = F.from_json(line, f"{outer_name} struct<{name}: variant>", _STANDARD_ONLY)[outer_name][name]
-    return F.when(outer.isNull(), as_struct).otherwise(F.try_variant_get(outer, f"$.{name}", "variant"))
+def nested_member(member: Column, name: str) -> Column:
+    """The member ``name`` of a member that is an object; null for any other kind of value."""
+    only_object = F.when(member.startswith("{"), member)
+    return F.from_json(only_object, f"{_MARK}{name} string", _STANDARD_ONLY)[_MARK + name]
 
 
 def string_value(member: Column) -> Column:
-    """The text of a ``variant`` member that is a JSON string; null for any other kind of value."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+    """The text of a member that is a JSON string; null for any other kind of value."""
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(len(_MARK) + 1)))

@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 from millrace.functions import strict_json, text
 from millrace.functions.evaluation import once
 
-# Members are read as variants, which tell a JSON string from a number or an object.
-POST_MEMBERS = "text: variant, user: variant"
-
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add ``user_name`` and ``text`` to raw JSON lines. ``text`` is null if the line is no post.
 
     A post is one complete JSON object with a string as its top-level ``text``.
     """
-    name = strict_json.nested_member(F.col("line"), F.col("_post.user"), "user", "name")
+    name = strict_json.nested_member(F.col("_post.user"), "name")
     members = {"user_name": name, "text": F.col("_post.text")}
     return (
-        feed.withColumn("_post", once(strict_json.whole_object(F.col("line"), POST_MEMBERS)))
+        feed.withColumn("_post", once(strict_json.whole_object(F.col("line"), ["text", "user"])))
         .withColumns({column: strict_json.string_value(member) for column, member in members.items()})
         .drop("_post")
     )
@@ -66,14 +63,14 @@ def words(posts: DataFrame, keep_empty: bool = True) -> DataFrame:
 def hashtag_usage(posts: DataFrame) -> DataFrame:
     """Per hashtag: its ``uses``, the posts that hold it, and when it was first and last seen.
 
-    A post is counted at the hashtag's first position in it, which spares a distinct count.
+    Each post lists its hashtags twice, with repeats and without, which spares a distinct count.
     """
     tagged = posts.where(F.col("text").contains("#")).select("ts", once(text.hashtags(F.col("text"))).alias("tags"))
-    uses = tagged.select("ts", "tags", F.posexplode("tags").alias("position", "hashtag"))
-    first_in_post = F.array_position("tags", F.col("hashtag")) == F.col("position") + 1
+    listed = tagged.select("ts", F.posexplode(F.array("tags", F.array_distinct("tags"))).alias("distinct", "tags"))
+    uses = listed.select("ts", "distinct", F.explode("tags").alias("hashtag"))
     return uses.groupBy("hashtag").agg(
-        F.count("*").alias("uses"),
-        F.count_if(first_in_post).alias("post_count"),
+        F.count_if(F.col("distinct") == 0).alias("uses"),
+        F.count_if(F.col("distinct") == 1).alias("post_count"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

@@ -1,5 +1,6 @@
 """Tokens, lengths, payloads and JSON. The posts and the damaged input are made up for the tests."""
 
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -67,6 +68,10 @@ def test_a_post_is_exactly_one_object_with_a_string_text(spark):
         '{"text": "a", "user": "{\\"name\\": \\"x\\"}"}': (None, "a"),
         '{"text": "a", "user": {"name": "x"}, "user": 3}': (None, "a"),
         '{"text": "a", "_seal": "of another type"}': (None, "a"),
+        '{"text":"x","user":{"name":"n","e":{"a":1,"a":2}}}': ("n", "x"),
+        '{"user":{"name":"a"},"user":{"name":"b","name":"c"},"text":"x"}': ("c", "x"),
+        '{"te\\u0078t": "a", "stext": 1, "ext": "b"}': (None, "a"),
+        '{"text":"ok","text":{"a":1,"a":2}}': no_post,
         '{"text": "a", "text": null}': no_post,
         '{"text": 1}': no_post,
         '{"text": {"text": "a"}}': no_post,
@@ -85,3 +90,33 @@ def test_a_post_is_exactly_one_object_with_a_string_text(spark):
     }
     parsed = posts.parse_feed(line_frame(spark, cases))
     assert {line: (name, body) for line, name, body in tuples(parsed.select("line", "user_name", "text"))} == cases
+
+
+def test_repeated_members_at_any_depth_are_read_as_python_reads_them(spark):
+    dice = random.Random(2)
+    plain = ['"s"', '""', '"{\\"name\\": \\"x\\"}"', '"\\\\"', '"é \\u00e9"', '"null"', "null", "true", "-1.5e3"]
+
+    def value(depth):
+        if depth == 0 or dice.random() < 0.5:
+            return dice.choice(plain)
+        return members(depth - 1) if dice.random() < 0.85 else f"[{value(depth - 1)}, {value(depth - 1)}]"
+
+    def members(depth):
+        names = dice.choices(["text", "user", "name", "other"], k=dice.randrange(6))
+        return "{" + ",".join(f'"{name}" : {value(depth)}' for name in names) + "}"
+
+    def damaged(line):
+        at = dice.randrange(len(line))
+        return line[:at] + line[at + 1 :]
+
+    def post(line):
+        try:
+            parsed = json.loads(line)
+        except ValueError:
+            return None
+        name = parsed["user"].get("name") if isinstance(parsed.get("user"), dict) else None
+        return (name if isinstance(name, str) else None, parsed["text"]) if isinstance(parsed.get("text"), str) else None
+
+    lines = [members(3) for _ in range(2000)] + [damaged(members(2)) for _ in range(1000)]
+    found = posts.feed_posts(line_frame(spark, lines)).select("seq", "author.name", "text")
+    assert sorted(tuples(found)) == [(seq, *post(line)) for seq, line in enumerate(lines) if post(line)]
