@@ -1,7 +1,8 @@
 """Finding each point's nearest center. Both functions add ``cluster_id`` and ``squared_distance``.
 
 The lowest cluster wins a tie. Differences are squared directly: the usual shortcut through dot
-products cannot tell the two halves of a freshly split cluster apart.
+products cannot tell the two halves of a freshly split cluster apart. For the same reason every
+way of measuring adds the squares in the same order, from the first feature to the last.
 """
 
 import numpy as np
@@ -38,7 +39,9 @@ def _numpy_distances(centers: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def squared_distances(features: pa.Array) -> pa.Array:
         points = features.flatten().to_numpy().reshape(len(features), centers.shape[1])
-        squares = np.column_stack([np.square(points - center).sum(axis=1) for center in centers])
+        squares = np.zeros((len(points), len(centers)))
+        for values, coordinates in zip(points.T, centers.T, strict=True):
+            squares += np.square(values[:, None] - coordinates)
         return pa.FixedSizeListArray.from_arrays(squares.ravel(), len(centers)).cast(pa.list_(pa.float64()))
 
     return squared_distances("features")

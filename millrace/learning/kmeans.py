@@ -1,7 +1,8 @@
 """K-means: assigning points, learning batch by batch, and refitting on a whole table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.learning import distances
 from millrace.learning.versions import VECTOR
+from millrace.operators.batching import separated
 
 # A cluster lighter than this share of the heaviest is dying. It is revived by splitting the
 # heaviest, whose two halves are set apart by this relative distance.
@@ -119,24 +121,12 @@ class OnlineKMeans:
         if not 0 <= self.decay <= 1:
             raise ValueError(f"decay must lie between 0 and 1, got {self.decay}")
 
-    def learn(self, points: DataFrame, previous: dict | None = None) -> Iterator[dict]:
-        """Yield the versions that ``points`` lead to. Each training batch is one Spark job."""
-        model, step = self.model(previous), self.batch_seconds
-        trained = bool(previous and previous["trained"])
-        upcoming = previous["last_second"] + step if trained else None
-        for second, has_training in sorted(points.groupBy("second").agg(F.max("training")).collect()):
-            for idle in range(upcoming, second, step) if trained else ():
-                before, model = model, model.learn(None, self.decay)
-                settled = np.array_equal(before.weights, model.weights)
-                yield self._version(model, idle, second - step if settled else idle, trained)
-                if settled:
-                    break
-            trained |= has_training
-            if trained:
-                batch = points.where(F.col("training") & (F.col("second") == second)) if has_training else None
-                model = model.learn(batch, self.decay)
-            upcoming = second + step
-            yield self._version(model, second, second, trained)
+    def learn(self, points: DataFrame, previous: dict | None = None, workspace: str | None = None) -> Iterator[dict]:
+        """Yield the versions that ``points`` lead to. Each training batch is one Spark job over its own points."""
+        batches = sorted(points.groupBy("second").agg(F.max("training")).collect())
+        training = points.where("training").select("second", "features")
+        with separated(training, [second for second, has_training in batches if has_training], workspace) as batch_at:
+            yield from self._versions(batches, batch_at, previous)
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``squared_distance`` for the nearest center of each point's own version."""
@@ -154,21 +144,43 @@ class OnlineKMeans:
         weight = F.get("weights", F.col("cluster_id")).alias("weight")
         return clusters.select(F.timestamp_seconds("second").alias("batch_time"), "cluster_id", "center", weight)
 
+    def _versions(
+        self, batches: Sequence[tuple[int, bool]], batch_at: Callable[[int], DataFrame], previous: dict | None
+    ) -> Iterator[dict]:
+        model, step = self.model(previous), self.batch_seconds
+        trained = bool(previous and previous["trained"])
+        upcoming = previous["last_second"] + step if trained else None
+        for second, has_training in batches:
+            for idle in range(upcoming, second, step) if trained else ():
+                before, model = model, model.learn(None, self.decay)
+                settled = np.array_equal(before.weights, model.weights)
+                yield self._version(model, idle, second - step if settled else idle, trained)
+                if settled:
+                    break
+            trained |= has_training
+            if trained:
+                model = model.learn(batch_at(second) if has_training else None, self.decay)
+            upcoming = second + step
+            yield self._version(model, second, second, trained)
+
     def _version(self, model: KMeansModel, first: int, last: int, trained: bool) -> dict:
         values = (first, last, trained, model.centers.tolist(), model.weights.tolist())
         return dict(zip(self.schema.names, values, strict=True))
 
 
-def refit(points: DataFrame, start: KMeansModel, passes: int = 20) -> tuple[KMeansModel, Tally]:
+def refit(
+    points: DataFrame, start: KMeansModel, passes: int | None = 20, tolerance: float = 0.0
+) -> tuple[KMeansModel, Tally]:
     """Lloyd's algorithm over all points: the final model and the tally of the points against it.
 
-    It stops early once a pass moves no center. Every pass reads ``points``, so cache or store them.
+    It stops after ``passes``, if given, or once a pass moves no coordinate by more than ``tolerance``.
+    Every pass reads ``points``, so cache or store them.
     """
     model, tally = start, start.tally(points)
-    for _ in range(passes):
+    for _ in count() if passes is None else range(passes):
         moved = KMeansModel.at(model.centers).absorbed(tally)
         # Sums that are merged in another order can differ in their last bits.
-        if np.array_equal(moved.weights, model.weights) and np.allclose(moved.centers, model.centers, 1e-14, 0):
+        if np.allclose(moved.centers, model.centers, 1e-14, tolerance, equal_nan=True):
             break
         model, tally = moved, moved.tally(points)
-    return model, tally
+    return KMeansModel.at(model.centers, tally.counts), tally

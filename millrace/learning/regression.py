@@ -99,7 +99,7 @@ class OnlineRegression:
         if self.size < 1 or self.iterations < 1 or self.step <= 0:
             raise ValueError("size, iterations and step must be positive")
 
-    def learn(self, points: DataFrame, previous: dict | None = None) -> Iterator[dict]:
+    def learn(self, points: DataFrame, previous: dict | None = None, workspace: str | None = None) -> Iterator[dict]:
         """Yield one version per batch; those without training points repeat the model unchanged."""
         version = previous or {"trained": False, "weights": [0.0] * self.size, "intercept": 0.0}
         for second, moments in batch_moments(points, self.size):

@@ -12,7 +12,7 @@ from millrace.functions.time import period_start
 from millrace.learning.kmeans import KMeansModel, refit
 from millrace.learning.regression import LinearModel, OnlineRegression
 from millrace.learning.scaling import Scaler, feature_columns
-from millrace.learning.seeding import grid_seeds
+from millrace.learning.seeding import spread_seeds
 from millrace.learning.versions import VECTOR, model_table
 
 _SCALER_COLUMNS = {"means": VECTOR, "deviations": VECTOR}
@@ -26,13 +26,17 @@ class ScaledKMeans:
     model: KMeansModel
 
     @classmethod
-    def fit(cls, points: DataFrame, size: int, k: int, passes: int = 5, seed: int = 0) -> "ScaledKMeans":
-        """Learn from ``features``. The points are read several times, so cache or store them."""
+    def fit(cls, points: DataFrame, size: int, k: int, tolerance: float = 1e-3, seed: int = 0) -> "ScaledKMeans":
+        """Learn from ``features`` until no center moves by more than ``tolerance`` deviations.
+
+        The points are read many times, so cache or store them.
+        """
         scaler = Scaler.fit(points, feature_columns(size))
         if scaler is None:
             return cls(Scaler([0.0] * size, [0.0] * size), KMeansModel.at(np.zeros((k, size))))
         standardized = _standardized(points, scaler)
-        return cls(scaler, refit(standardized, grid_seeds(standardized, size, k, seed), passes)[0])
+        model, _ = refit(standardized, spread_seeds(standardized, k, seed), passes=None, tolerance=tolerance)
+        return cls(scaler, model)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` to points whose ``features`` are in their original units."""

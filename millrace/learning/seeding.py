@@ -1,51 +1,35 @@
 """Starting centers for k-means that neither outliers nor bad luck can spoil."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.learning.kmeans import KMeansModel, Tally
-from millrace.learning.scaling import feature_columns
+from millrace.learning.kmeans import KMeansModel
 
-_MAX_CELLS = 4096
-_MAX_AXES = 6
-_REACH = 3.0
-_ATTEMPTS = 16
-_PASSES = 20
+_REACH = 4.0
+_ATTEMPTS = 4
 
 
-def grid_seeds(standardized: DataFrame, size: int, k: int, seed: int = 0) -> KMeansModel:
-    """Good starting centers for standardized points, the same however the points are partitioned.
+def spread_seeds(standardized: DataFrame, k: int, seed: int = 0) -> KMeansModel:
+    """The best of several k-means|| runs over all points and features, with the centers in ascending order.
 
-    One pass reduces all points to the means of at most 4096 grid cells; the outer cells take in
-    whatever lies beyond three deviations. That summary is small enough to try many k-means++
-    starts on it and keep the best.
+    That method favours far points, so values are first pulled in to four deviations; otherwise single
+    outliers would each take a center. With fewer than ``k`` distinct points, centers repeat.
     """
-    features = feature_columns(size)
-    axes = features[:_MAX_AXES]
-    steps = round(_MAX_CELLS ** (1 / len(axes))) - 2
-    cell = F.array(*(F.width_bucket(value, F.lit(-_REACH), F.lit(_REACH), steps) for value in axes))
-    cells = sorted(standardized.groupBy(cell).agg(F.count("*"), F.array(*map(F.avg, features))).collect())
-    _, counts, means = map(np.array, zip(*cells, strict=True))
-    random = np.random.default_rng(seed)
-    attempts = [_cluster_cells(means, counts, k, random) for _ in range(_ATTEMPTS)]
-    # Of equally good attempts take the first, so that rounding cannot change the numbering.
-    best = min(error for _, error in attempts)
-    return next(model for model, error in attempts if not error > best * (1 + 1e-9))
-
-
-def _cluster_cells(
-    means: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[KMeansModel, float]:
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return np.square(means[:, None] - centers).sum(axis=2)
-
-    chosen, appeal = [], counts
-    for _ in range(k):
-        chosen.append(random.choice(len(means), p=appeal / appeal.sum()) if appeal.sum() > 0 else chosen[0])
-        appeal = counts * distances(means[chosen]).min(axis=1)
-    model = KMeansModel.at(means[chosen])
-    for _ in range(_PASSES):
-        members = np.eye(k)[distances(model.centers).argmin(axis=1)].T * counts
-        model = KMeansModel.at(model.absorbed(Tally(members.sum(axis=1), members @ means, np.zeros(k))).centers)
-    return model, float(counts @ distances(model.centers).min(axis=1))
+    tamed = F.transform("features", lambda value: F.least(F.greatest(value, F.lit(-_REACH)), F.lit(_REACH)))
+    points = standardized.select(tamed.alias("features"))
+    # Spark's k-means needs at least two clusters, and as many distinct points.
+    few = k == 1 or points.agg(F.approx_count_distinct("features")).first()[0] <= 2 * k
+    centers = [point.features for point in points.distinct().take(k + 1)] if few else []
+    if not few or len(centers) > k > 1:
+        centers = _best_attempt(points, k, seed)
+    centers = np.unique(centers, axis=0)
+    return KMeansModel.at(centers[np.arange(k) % len(centers)])
+
+
+def _best_attempt(points: DataFrame, k: int, seed: int) -> list[np.ndarray]:
+    attempts = [KMeans(k=k, seed=seed * _ATTEMPTS + attempt).fit(points) for attempt in range(_ATTEMPTS)]
+    # Of equally good attempts take the first, so that rounding cannot change the choice.
+    lowest = min(attempt.summary.trainingCost for attempt in attempts)
+    return next(attempt for attempt in attempts if attempt.summary.trainingCost <= lowest * (1 + 1e-9)).clusterCenters()

@@ -18,8 +18,11 @@ class Learner(Protocol):
     schema: pa.Schema
     """The columns of a model version, among them ``second``."""
 
-    def learn(self, points: DataFrame, previous: dict | None = None) -> Iterator[dict]:
-        """Go on from the ``previous`` version and yield, in order, one for each batch that has points."""
+    def learn(self, points: DataFrame, previous: dict | None = None, workspace: str | None = None) -> Iterator[dict]:
+        """Go on from the ``previous`` version and yield, in order, one for each batch that has points.
+
+        ``workspace`` is a shared folder for any working files; by default one under ``spark.checkpoint.dir``.
+        """
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add predictions to points that have their version in the struct column ``model``."""

@@ -59,6 +59,17 @@ def test_every_way_of_measuring_agrees_and_the_lowest_cluster_wins_ties(spark, s
         assert tuples(assigned.select("cluster_id", "squared_distance")) == [(1, size), (2, 4 * size)]
 
 
+def test_every_way_of_measuring_agrees_on_a_freshly_split_wide_center(spark):
+    values = np.random.default_rng(0).standard_normal((5001, 64))
+    centers = KMeansModel.at([values[0]] * 2, weights=[1, 0]).learn(None).centers
+    points = vectors(spark, *values[1:].tolist()).withColumn("centers", F.lit(centers.tolist()))
+    fixed, per_row = (
+        tuples(assigned.select("cluster_id", "squared_distance"))
+        for assigned in (distances.assign_fixed(points, centers), distances.assign_per_row(points, "centers", (2, 64)))
+    )
+    assert fixed == per_row and {cluster for cluster, _ in fixed} == {0, 1}
+
+
 def test_a_long_pause_costs_one_version_once_the_model_has_settled(spark):
     points = frame(
         spark, [(0, True, [1.0]), (10**9, True, [5.0])], "second long, training boolean, features array<double>"
@@ -156,6 +167,16 @@ def test_scaled_clusters_are_as_tight_as_the_known_groups(spark, data_dir, root)
     assert scatter(lambda point: assigned[point.seq]) <= scatter(lambda point: int(point.label))
 
 
+@pytest.mark.parametrize("first_feature", [0, 6])
+def test_groups_are_found_in_whichever_features_they_differ(spark, first_feature):
+    corners = np.array([[0, 0], [0, 10], [10, 0], [10, 10], [5, 5]]).repeat(100, axis=0)
+    features = np.ones((500, 8))
+    features[:, first_feature : first_feature + 2] = corners + np.random.default_rng(0).normal(0, 0.2, (500, 2))
+    points = vectors(spark, *features.tolist())
+    clusters = np.reshape(tuples(ScaledKMeans.fit(points, size=8, k=5).assign(points).select("cluster_id")), (5, 100))
+    assert (clusters == clusters[:, :1]).all() and sorted(clusters[:, 0]) == list(range(5))
+
+
 def test_scaling_copes_with_a_constant_feature_and_fewer_points_than_clusters(spark):
     model = ScaledKMeans.fit(vectors(spark, [0.1, 1], [0.1, 1], [0.1, 9]), size=2, k=5)
     low, also_low, high = (
