@@ -1,8 +1,8 @@
 """Plugging in user-written sources, and a complete example of one."""
 
-import math
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,7 +17,6 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEGMENT_COLUMNS = pa.schema([("seq", pa.int64()), ("ts", pa.timestamp("us", "UTC")), ("line", pa.string())])
-_SLICE_BYTES = 16 << 20
 
 
 def custom_lines(spark: SparkSession, source: type[DataSource], **options: str) -> DataFrame:
@@ -30,12 +29,13 @@ def custom_lines(spark: SparkSession, source: type[DataSource], **options: str)
 
 
 class SegmentSource(DataSource):
-    """Lines from a log kept as immutable Parquet segments whose names rise with time.
+    """Lines from a log kept as immutable Parquet segments whose paths rise as they are added.
 
-    The position is the name of the last segment read, so unlike a file stream the checkpoint does
-    not grow with the number of files. Any range can be read again after a failure.
+    The position is the path of the last segment read, so unlike a file stream the checkpoint does
+    not grow with the number of files. Any range can be read again after a failure. A segment that
+    appears behind the position stops the job with an error; it is never passed over.
 
-    Options: ``path``, one segment or a folder of them; ``slice_bytes``, the bytes per task.
+    The option ``path`` names one segment, or a folder that holds them at any depth.
     """
 
     @classmethod
@@ -46,48 +46,63 @@ class SegmentSource(DataSource):
         return "seq bigint, ts timestamp, line string"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return SegmentReader(self.options["path"], int(self.options.get("slice_bytes", _SLICE_BYTES)))
+        return SegmentReader(self.options["path"])
 
 
 @dataclass
-class SegmentSlice(InputPartition):
-    """Every ``count``-th row group of a segment, starting with the one numbered ``index``."""
+class RowGroup(InputPartition):
+    """The smallest part of a segment that can be read on its own."""
 
     path: str
-    index: int
-    count: int
+    number: int
 
 
 class SegmentReader(DataSourceStreamReader):
-    """Plans from file names and sizes alone; only tasks open the segments."""
+    """Plans one task for each row group that has rows."""
 
-    def __init__(self, path: str, slice_bytes: int):
-        self._files, self._root = fs.FileSystem.from_uri(path if ":/" in path else Path(path).absolute())
-        self._slice_bytes = slice_bytes
+    def __init__(self, path: str):
+        self._files, root = fs.FileSystem.from_uri(path if ":/" in path else Path(path).absolute())
+        self._root = root.rstrip("/")
 
     def initialOffset(self) -> dict:
-        return {"segment": ""}
+        return _position_after([])
 
     def latestOffset(self) -> dict:
-        return {"segment": max((segment.path for segment in self._segments()), default="")}
-
-    def partitions(self, start: dict, end: dict) -> list[SegmentSlice]:
-        slices = []
-        for segment in self._segments():
-            if start["segment"] < segment.path <= end["segment"]:
-                count = math.ceil(segment.size / self._slice_bytes)
-                slices += [SegmentSlice(segment.path, index, count) for index in range(count)]
-        return slices
-
-    def read(self, partition: SegmentSlice | None) -> Iterator[pa.RecordBatch]:
+        return _position_after(self._segments())
+
+    def partitions(self, start: dict, end: dict) -> list[RowGroup]:
+        segments = self._segments()
+        # Old segments may expire, so fewer are fine; more of them, or a newer one, means an addition.
+        passed = _position_after([segment for segment in segments if segment.path <= start["segment"]])
+        if passed["count"] > start["count"] or passed["modified"] > start["modified"]:
+            raise ValueError(f"a segment was added behind {start['segment']}; rename it so that it sorts last")
+        paths = [segment.path for segment in segments if start["segment"] < segment.path <= end["segment"]]
+        with ThreadPoolExecutor() as pool:
+            return [group for groups in pool.map(self._row_groups, sorted(paths)) for group in groups]
+
+    def read(self, partition: RowGroup | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
         with pq.ParquetFile(partition.path, filesystem=self._files, coerce_int96_timestamp_unit="us") as segment:
-            for group in range(partition.index, segment.num_row_groups, partition.count):
-                for batch in segment.iter_batches(10_000, row_groups=[group], columns=_SEGMENT_COLUMNS.names):
-                    yield batch.cast(_SEGMENT_COLUMNS)
+            for batch in segment.iter_batches(10_000, row_groups=[partition.number], columns=_SEGMENT_COLUMNS.names):
+                yield batch.cast(_SEGMENT_COLUMNS)
+
+    def _row_groups(self, path: str) -> list[RowGroup]:
+        footer = pq.read_metadata(path, filesystem=self._files)
+        return [RowGroup(path, number) for number in range(footer.num_row_groups) if footer.row_group(number).num_rows]
 
     def _segments(self) -> list[fs.FileInfo]:
+        def hidden(entry: fs.FileInfo) -> bool:
+            return any(name.startswith(("_", ".")) for name in entry.path.removeprefix(self._root).split("/"))
+
         root = self._files.get_file_info(self._root)
-        entries = [root] if root.is_file else self._files.get_file_info(fs.FileSelector(self._root))
-        return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
+        entries = [root] if root.is_file else self._files.get_file_info(fs.FileSelector(self._root, recursive=True))
+        return [entry for entry in entries if entry.is_file and not hidden(entry)]
+
+
+def _position_after(segments: list[fs.FileInfo]) -> dict:
+    return {
+        "segment": max((segment.path for segment in segments), default=""),
+        "count": len(segments),
+        "modified": max((segment.mtime_ns for segment in segments), default=0),
+    }
