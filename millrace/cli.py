@@ -18,6 +18,7 @@ from millrace.session import build_session
 from millrace.sources.addresses import ADDRESSES, Source, open_source
 from millrace.sources.tables import SCHEMAS
 from millrace.sources.text import DEFAULT_HOST, DEFAULT_PORT
+from millrace.streaming.console import print_rows
 from millrace.streaming.run import Job, Run
 
 DEFAULT_TEST_PORT = 7777
@@ -51,6 +52,7 @@ COMMANDS = {
     "sliding-status": Command(traffic.sliding_status_counts),
     "sliding-health": Command(traffic.sliding_health_counts),
     "top-urls": Command(traffic.top_urls),
+    "url-count-changes": Command(traffic.url_count_changes),
     "top-addresses": Command(traffic.top_addresses),
     "distinct-visitors": Command(traffic.distinct_visitors),
     "monitor": Command(traffic.monitor),
@@ -90,10 +92,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     spark = build_session(f"millrace-{arguments.command}")
     spark.sparkContext.setLogLevel(arguments.log_level)
-    if arguments.command != "report":
+    if arguments.command in COMMANDS:
         start_job(spark, arguments).query.awaitTermination()
-        return
-    report = pkgutil.resolve_name(f"millrace.plans.{arguments.plan}")(spark, arguments.data)
+    elif arguments.command == "compact-requests":
+        records = requests.compact_archive(spark, arguments.archive, arguments.table, arguments.hours)
+        print_rows("records", records.groupBy("hour_start").count(), ["hour_start"])
+    else:
+        run_report(spark, arguments)
+
+
+def run_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the plan that the arguments name, and write or show its result."""
+    name = arguments.plan if ":" in arguments.plan else f"millrace.plans.{arguments.plan}"
+    report = pkgutil.resolve_name(name)(spark, arguments.data)
     if arguments.output:
         report.write.parquet(arguments.output)
     else:
@@ -111,7 +122,7 @@ def start_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
 
     source = source_at(arguments.source, arguments.port)
     if "identity" in command.parameters:
-        settings["identity"] = source.identity
+        settings["identity"] = arguments.identity or source.identity or command.parameters["identity"].default
     elif source.identity:
         raise SystemExit(f"{arguments.source} can hold copies; run land-lines on it first and read that table")
     if "testing" in command.parameters:
@@ -120,8 +131,9 @@ def start_job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
         settings["stored"] = spark.read.schema(SCHEMAS["stored_requests"]).parquet(arguments.stored)
     if "connector_options" in command.parameters:
         settings["connector_options"] = dict(arguments.connector_option)
+        settings["columns"] = arguments.columns
     raw_posts = "posts" in command.parameters and "line" in source.rows.columns
-    return command.start(feed_posts(source.rows) if raw_posts else source.rows, run=_run(arguments), **settings)
+    return command.start(feed_posts(source.rows) if raw_posts else source.rows, run=_run(spark, arguments), **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -137,8 +149,12 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(job.add_argument_group("job"), command)
         _add_source_options(job.add_argument_group("input"), command)
         _add_run_options(job.add_argument_group("run"), command)
+    compact = commands.add_parser("compact-requests", help="Compact a JSON archive of requests into an hourly table.")
+    compact.add_argument("--archive", required=True, help="the folder 'archive' of an archive-requests job")
+    compact.add_argument("--table", required=True, help="the folder of the Parquet table")
+    compact.add_argument("--hours", type=int, nargs="+", metavar="SECOND", help="their starts; by default all")
     report = commands.add_parser("report", help="Run a ready-made plan over a folder of stored tables.")
-    report.add_argument("plan", help="a function in millrace.plans, such as sessions.sessionize")
+    report.add_argument("plan", help="a function in millrace.plans, such as sessions.sessionize, or MODULE:FUNCTION")
     report.add_argument("--data", required=True, help="the folder of Parquet tables")
     report.add_argument("--output", help="a new folder for the result; without it, its head is printed")
     return parser
@@ -155,6 +171,10 @@ def _add_job_options(group, command: Command) -> None:
         group.add_argument("--stored", metavar="PATH", help="a Parquet table with the store's first content")
     if "connector_options" in command.parameters:
         group.add_argument("--connector-option", **_NAME_VALUE_PAIRS)
+        names = requests.EXPORTED_COLUMNS
+        group.add_argument("--columns", nargs=len(names), default=names, metavar=names, help="the target's names")
+    if "identity" in command.parameters:
+        group.add_argument("--identity", nargs="+", metavar="COLUMN", help="rows equal in these columns count once")
 
 
 def _add_source_options(group, command: Command) -> None:
@@ -182,11 +202,11 @@ def _add_run_options(group, command: Command) -> None:
     group.add_argument("--console-rows", type=int, help="the most rows to print per micro-batch; 0 is silent")
 
 
-def _run(arguments: argparse.Namespace) -> Run:
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> Run:
     live, final = arguments.mode == "live", arguments.mode == "backfill"
-    if final and arguments.files_per_batch:
-        raise SystemExit("a backfill takes all input at once; use --files-per-batch with --mode catch-up first")
     stamped_on_arrival = (arguments.source or "socket:").startswith(("socket:", "kafka:"))
     wall_clock = live and stamped_on_arrival if arguments.wall_clock is None else arguments.wall_clock
     interval = arguments.interval if live else None
-    return Run(arguments.root, interval, final, arguments.lateness, wall_clock, arguments.console_rows)
+    run = Run(arguments.root, interval, final, arguments.lateness, wall_clock, arguments.console_rows)
+    addresses = [vars(arguments)[name] or "socket:" for name in ("source", "test_source") if name in arguments]
+    return run.on_new_checkpoint(spark) if any(address.startswith("socket:") for address in addresses) else run

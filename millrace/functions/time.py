@@ -1,6 +1,8 @@
 """Window arithmetic on epoch seconds, which no session time zone can shift."""
 
+import json
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -9,7 +11,6 @@ from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 HOUR = 3600
-DAY = 24 * HOUR
 
 Second = TypeVar("Second", int, Column)
 
@@ -29,6 +30,30 @@ def shifted(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS)
 
 
+def joined_ranges(ranges: Iterable[range]) -> list[range]:
+    """The same values as few ascending ranges. All must lie on one grid."""
+    joined = []
+    for following in sorted(filter(None, ranges), key=lambda values: values.start):
+        if joined and following.start <= joined[-1].stop:
+            joined[-1] = range(joined[-1].start, max(joined[-1].stop, following.stop), following.step)
+        else:
+            joined.append(following)
+    return joined
+
+
+def within(second: Column, ranges: Sequence[range]) -> Column:
+    """Whether ``second`` lies between the first and last value of any of the ranges."""
+    bounds = [(values[0], values[-1]) for values in ranges if values]
+    if not bounds:
+        return F.lit(False)
+    # Spark can push this part down to the files.
+    overall = second.between(min(low for low, _ in bounds), max(high for _, high in bounds))
+    if len(bounds) == 1:
+        return overall
+    pairs = F.from_json(F.lit(json.dumps(bounds)), "array<array<bigint>>")
+    return overall & F.exists(pairs, lambda pair: second.between(pair[0], pair[1]))
+
+
 @dataclass(frozen=True)
 class Windows:
     """Windows ``[end - length, end)`` that end on every multiple of ``slide`` epoch seconds.

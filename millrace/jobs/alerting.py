@@ -33,17 +33,17 @@ def notify(
 
     def record(closed: Closed) -> None:
         raised = alarms.alarming_windows(closed.panes, rule, closed.ends)
-        last_alarm = log.last_row(before=closed.batch_id)
+        last_alarm = log.last_row(before=closed.batch.id)
         if last_alarm is not None:
             # The last notification takes part once more, so that its cooldown is still observed.
             last_sent = last_alarm.select(F.col("notified_at").alias("window_end"))
             raised = raised.unionByName(last_sent, allowMissingColumns=True)
         throttled = alarms.throttle(raised, cooldown).where(F.unix_seconds("window_end") >= closed.ends.start)
-        recorded = log.append(throttled, closed.batch_id)
+        recorded = log.append(throttled, closed.batch.id)
         run.show("notifications", recorded.where("window_end = notified_at").drop("notified_at"), ["window_end"])
 
-    query = _health(lines, rule, Late.CARRY).each_closed(run, record)
-    return Job(query, lambda: alarms.notifications(log.read()), alarms=log.read)
+    stream = _health(lines, rule, Late.SET_ASIDE)
+    return stream.each_closed(run, record, lambda: alarms.notifications(log.read()), alarms=log.read)
 
 
 def _health(lines: DataFrame, rule: AlarmRule, late: Late) -> WindowedStream:

@@ -6,30 +6,63 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.time import DAY, Windows
+from millrace.functions.time import Windows
 from millrace.operators.leaderboard import sliding_top_k
-from millrace.operators.windows import by_window, count_panes, window_sums
-from millrace.streaming.closing import Closed, WindowedStream
+from millrace.operators.windows import count_changes, count_panes, window_sums
+from millrace.streaming.closing import Closed, Late, WindowedStream
 from millrace.streaming.run import Job, Run
-from millrace.streaming.sinks import to_keyed_table
-from millrace.streaming.tables import SnapshotTable
+from millrace.streaming.sinks import to_summary
+from millrace.streaming.tables import BatchTable, SnapshotTable
+from millrace.streaming.totals import CarriedTotals
 
 
-def live_counts(rows: DataFrame, run: Run, key: str, windows: Windows, horizon: int = DAY) -> Job:
-    """Keep ``(window_start, window_end, key, hits)`` up to date, for windows that are still open too.
+def live_counts(rows: DataFrame, run: Run, key: str, windows: Windows) -> Job:
+    """Keep ``(window_start, window_end, key, hits)`` up to date, for open windows too and however late a row is."""
 
-    For keys with few values in windows that overlap little. Rows more than ``horizon`` seconds late
-    are ignored.
-    """
-    counts = by_window(rows, windows, horizon, key).agg(F.count("*").alias("hits"))
-    start, end = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return to_keyed_table(counts.select(start, end, key, "hits"), run, f"{key}_counts", ["window_end", key])
+    def add_up(panes: DataFrame) -> DataFrame:
+        return panes.groupBy("second", key).agg(F.sum("hits").alias("hits"))
+
+    def per_window(panes: DataFrame) -> DataFrame:
+        return window_sums(panes, windows, [key]).select(windows.start_time().alias("window_start"), "*")
+
+    count = partial(count_panes, windows=windows, key=key)
+    return to_summary(rows.select("ts", key), run, f"{key}_counts", count, add_up, per_window)
 
 
 def sliding_counts(rows: DataFrame, run: Run, key: str, windows: Windows) -> Job:
     """Write ``(window_end, key, hits)`` for each window as it closes. Suits any key and any overlap."""
+    totals = CarriedTotals(rows.sparkSession, run, key, "hits")
+
+    def count(closed: Closed) -> DataFrame:
+        return window_sums(totals.panes(closed), windows, [key], closed.ends)
+
     stream = WindowedStream(rows.select("ts", key), windows, lambda batch: count_panes(batch, windows, key))
-    return stream.report(run, f"{key}_counts", lambda closed: window_sums(closed.panes, windows, [key], closed.ends))
+    return stream.report(run, f"{key}_counts", count)
+
+
+def changed_counts(rows: DataFrame, run: Run, key: str, windows: Windows) -> Job:
+    """Write ``(window_end, key, entered, expired, hits)`` once for each slide that changes a key's count.
+
+    The current counts are carried along, and a slide reads only the panes that enter and leave. A change
+    cannot be taken back, so rows that miss their slide go to the further output ``late``.
+    """
+    feed = BatchTable(rows.sparkSession, run.path(f"{key}_count_changes"))
+    current = SnapshotTable(rows.sparkSession, run.path(f"{key}_counts"))
+
+    def publish(closed: Closed) -> None:
+        new = range(closed.starts.start, closed.starts.stop)
+        moving = closed.read([range(new.start - windows.length, new.stop - windows.length), new])
+        before = current.previous(closed.batch.id)
+        changes = feed.append(count_changes(moving, windows, key, closed.ends, before), closed.batch.id)
+        run.show_heads(f"{key}_count_changes", changes, "window_end", [F.desc("hits"), key])
+        counts = changes.select(key, (F.col("entered") - F.col("expired")).alias("hits"))
+        counts = counts if before is None else counts.unionByName(before)
+        current.append(counts.groupBy(key).agg(F.sum("hits").alias("hits")).where("hits > 0"), closed.batch.id)
+
+    # A pane matters for one slide longer than its last window: that is when it leaves.
+    reach = Windows(windows.length + windows.slide, windows.slide)
+    stream = WindowedStream(rows.select("ts", key), reach, lambda batch: count_panes(batch, reach, key), Late.SET_ASIDE)
+    return stream.each_closed(run, publish, feed.read, counts=current.read)
 
 
 def top_keys(
@@ -46,11 +79,12 @@ def top_keys(
     ``identity`` names the columns that identify a row, if the source can deliver copies.
     """
     contenders = SnapshotTable(rows.sparkSession, run.path("contenders"))
+    totals = CarriedTotals(rows.sparkSession, run, key, count)
 
     def rank(closed: Closed) -> DataFrame:
-        store = partial(contenders.append, batch_id=closed.batch_id)
-        return sliding_top_k(closed.panes, windows, key, count, k, closed.ends, store)
+        store = partial(contenders.append, batch_id=closed.batch.id)
+        return sliding_top_k(totals.panes(closed), windows, key, count, k, closed.ends, store)
 
-    needed = rows.select("ts", key, *identity)
+    needed = rows.select(*dict.fromkeys(["ts", key, *identity]))
     stream = WindowedStream(needed, windows, lambda batch: count_panes(batch, windows, key, count), identity=identity)
     return stream.report(run, f"top_{key}s", rank)

@@ -64,12 +64,12 @@ def account_files(lines: DataFrame, run: Run) -> Job:
     receipts = BatchTable(lines.sparkSession, run.path("receipts"))
     measured = with_fields(lines).select("file", "valid", F.octet_length("line").alias("size"))
 
-    def account(rows: DataFrame, batch_id: int) -> None:
+    def account(rows: DataFrame, number: int) -> None:
         per_file = rows.groupBy("file").agg(
-            F.count("*").alias("line_count"), F.count_if("valid").alias(
-                "well_formed"
-            ), F.sum("size").alias("line_bytes")
+            F.count("*").alias("line_count"),
+            F.count_if("valid").alias("well_formed"),
+            F.sum("size").alias("line_bytes"),
         )
-        run.preview("receipts", receipts.append(per_file, batch_id), ["file"])
+        run.show("receipts", receipts.append(per_file, run.batch_id(number)), ["file"])
 
     return Job(run.start(measured.writeStream.foreachBatch(account)), receipts.read)

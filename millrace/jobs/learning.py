@@ -10,15 +10,21 @@ from millrace.learning.kmeans import KMeansModel, OnlineKMeans
 from millrace.learning.regression import LinearModel, OnlineRegression
 from millrace.learning.versions import Learner, score
 from millrace.operators.points import feature_points, labeled_points, with_class_label
+from millrace.operators.ranking import ARRIVAL_ORDER, top_k
 from millrace.operators.windows import with_batch_time
 from millrace.streaming.closing import Closed, WindowedStream
-from millrace.streaming.run import Job, Run
+from millrace.streaming.run import HEAD_ROWS, Job, Run
 from millrace.streaming.sinks import to_table
 from millrace.streaming.tables import BatchTable, SeriesTable
 
 
 def learn_online(
-    learner: Learner, training: DataFrame, run: Run, testing: DataFrame | None = None, identity: Sequence[str] = ()
+    learner: Learner,
+    training: DataFrame,
+    run: Run,
+    testing: DataFrame | None = None,
+    identity: Sequence[str] = (),
+    echo: int = 0,
 ) -> Job:
     """Train on each batch of ``training`` points, and then score that batch of ``testing`` points.
 
@@ -27,50 +33,76 @@ def learn_online(
     identify a point, if a source can deliver it again.
 
     The result is the predictions or, without ``testing``, the versions. The further output ``models``
-    always has the versions.
+    always has the versions, and ``late`` the points that came after their batch had been learned. With
+    ``echo``, that many points of each training batch are printed and kept in the output ``heads``.
     """
     spark = training.sparkSession
     models = SeriesTable(spark, run.path("models"), "second")
     predictions = BatchTable(spark, run.path("predictions"))
+    heads = BatchTable(spark, run.path("training_heads"))
     points = training.withColumn("training", F.lit(True))
     if testing is not None:
         points = points.unionByName(testing.withColumn("training", F.lit(False)), allowMissingColumns=True)
+    echoed = [name for name in ("label", "features") if name in training.columns]
 
     def train_then_score(closed: Closed) -> None:
-        last = models.last_row(before=closed.batch_id)
-        learned = learner.learn(closed.panes, None if last is None else last.first().asDict())
+        if echo:
+            first_points = _heads(closed.panes.where("training").select("second", "ts", "seq", *echoed), echo)
+            run.show("training", heads.append(first_points, closed.batch.id), ["batch_time", "position"])
+        last = models.last_row(before=closed.batch.id)
+        learned = learner.learn(closed.panes, None if last is None else last.first().asDict(), run.path("work"))
         versions = pa.Table.from_pylist(list(learned), learner.schema)
-        stored = models.append(spark.createDataFrame(versions).coalesce(1), closed.batch_id)
+        stored = models.append(spark.createDataFrame(versions).coalesce(1), closed.batch.id)
         if testing is not None:
             scored = score(learner, closed.panes.where(~F.col("training")), stored, versions.nbytes)
-            written = predictions.append(with_batch_time(scored).drop("training", "features"), closed.batch_id)
-            run.preview("predictions", written.drop("ts", "seq"), ["ts", "seq"])
+            written = predictions.append(with_batch_time(scored).drop("training", "features"), closed.batch.id)
+            run.show_heads("predictions", written, "batch_time", ARRIVAL_ORDER)
 
     batches = WindowedStream.batches(points, learner.batch_seconds, ("training", *identity) if identity else ())
     result = models.read if testing is None else predictions.read
-    return Job(batches.each_closed(run, train_then_score), result, models=models.read)
+    return batches.each_closed(run, train_then_score, result, models=models.read, heads=heads.read)
 
 
 def online_kmeans(
-    training: DataFrame, testing: DataFrame, run: Run, k: int = 5, size: int = 2, decay: float = 1.0, seed: int = 0
+    training: DataFrame,
+    testing: DataFrame | None,
+    run: Run,
+    k: int = 5,
+    size: int = 2,
+    decay: float = 1.0,
+    seed: int = 0,
+    echo: int = HEAD_ROWS,
+    identity: Sequence[str] | None = None,
 ) -> Job:
-    """Cluster lines of vectors from random starting centers, and assign lines of labeled points."""
+    """Cluster lines of vectors from random starting centers, and assign lines of labeled points.
+
+    Lines equal in ``identity`` count once; by default those with the same ``ts`` and ``seq``, if they have one.
+    """
     learner = OnlineKMeans(KMeansModel.random(k, size, seed), decay)
-    return learn_online(learner, feature_points(training, size), run, with_class_label(labeled_points(testing, size)))
+    scored = None if testing is None else with_class_label(labeled_points(testing, size))
+    identity = _numbering(training, testing) if identity is None else identity
+    return learn_online(learner, feature_points(training, size), run, scored, identity, echo)
 
 
 def online_regression(
     training: DataFrame,
-    testing: DataFrame,
+    testing: DataFrame | None,
     run: Run,
     size: int = 1,
     step: float = 0.1,
     iterations: int = 50,
     warm_intercept: bool = False,
+    echo: int = HEAD_ROWS,
+    identity: Sequence[str] | None = None,
 ) -> Job:
-    """Learn a linear model from lines of labeled points, and predict the labels of a second stream."""
+    """Learn a linear model from lines of labeled points, and predict the labels of a second stream.
+
+    Lines equal in ``identity`` count once; by default those with the same ``ts`` and ``seq``, if they have one.
+    """
     learner = OnlineRegression(size, step, iterations, warm_intercept=warm_intercept)
-    return learn_online(learner, labeled_points(training, size), run, labeled_points(testing, size))
+    scored = None if testing is None else labeled_points(testing, size)
+    identity = _numbering(training, testing) if identity is None else identity
+    return learn_online(learner, labeled_points(training, size), run, scored, identity, echo)
 
 
 def assign_clusters(points: DataFrame, run: Run, model: KMeansModel) -> Job:
@@ -83,3 +115,14 @@ def predict_labels(points: DataFrame, run: Run, model: LinearModel) -> Job:
     """Write each point's ``prediction`` under a fixed model; it is null for unusable features."""
     scored = points.withColumn("prediction", model.prediction(F.col("features")))
     return to_table(scored.drop("features"), run, "predictions")
+
+
+def _numbering(*streams: DataFrame | None) -> Sequence[str]:
+    return ARRIVAL_ORDER if all(stream is None or "seq" in stream.columns for stream in streams) else ()
+
+
+def _heads(points: DataFrame, length: int) -> DataFrame:
+    """The first points of each batch with their ``position``, and the number of all its ``points``."""
+    sizes = points.groupBy("second").agg(F.count("*").alias("points"))
+    first = top_k(points, "second", ARRIVAL_ORDER, length).join(sizes, "second")
+    return with_batch_time(first.select(F.col("rank").alias("position"), *points.drop("ts").columns, "points"))

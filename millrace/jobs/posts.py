@@ -4,22 +4,22 @@ import threading
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.time import DAY, MINUTES, Windows
+from millrace.functions.time import MINUTES, Windows, period_start
 from millrace.jobs.counting import top_keys
 from millrace.operators import dashboards
 from millrace.operators.posts import hashtags, lengths, render, texts, words
 from millrace.operators.ranking import flag_first_arrivals
 from millrace.operators.series import combined, running_totals
 from millrace.operators.sketches import HeavyHitters
-from millrace.operators.windows import by_window, spread, to_panes, with_batch_time
+from millrace.operators.windows import spread, to_panes, with_batch_time
 from millrace.streaming.archive import BATCH_START, Archive
 from millrace.streaming.closing import Closed, Late, WindowedStream
 from millrace.streaming.run import Job, Run
-from millrace.streaming.sinks import to_keyed_table
+from millrace.streaming.sinks import to_summary
 from millrace.streaming.tables import BatchTable
 
 
@@ -41,10 +41,10 @@ def print_posts(posts: DataFrame, run: Run, batch_seconds: int = 1, head: int =
 
     def write(closed: Closed) -> None:
         flagged = flag_first_arrivals(closed.panes, closed.starts, head, "shown")
-        written = table.append(with_batch_time(flagged), closed.batch_id)
+        written = table.append(with_batch_time(flagged), closed.batch.id)
         run.show("posts", written.where("shown").select("batch_time", "line"), ["ts", "seq"])
 
-    return Job(WindowedStream.batches(render(posts), batch_seconds).each_closed(run, write), table.read)
+    return WindowedStream.batches(render(posts), batch_seconds).each_closed(run, write, table.read)
 
 
 def length_statistics(posts: DataFrame, run: Run, batch_seconds: int = 1) -> Job:
@@ -59,30 +59,41 @@ def length_statistics(posts: DataFrame, run: Run, batch_seconds: int = 1) -> Job
     def per_batch(closed: Closed) -> DataFrame:
         return spread(closed.panes, batches).groupBy("window_end").agg(*combined(figures))
 
-    stream = WindowedStream(lengths(posts), batches, measure, Late.CARRY)
+    stream = WindowedStream(lengths(posts), batches, measure, Late.SET_ASIDE)
     return stream.running_report(run, "length_statistics", per_batch, figures, avg_len=F.expr("chars DIV post_count"))
 
 
-def length_quantiles(posts: DataFrame, run: Run, percents: Sequence[int] = (50, 90, 99), horizon: int = DAY) -> Job:
-    """Estimate percentiles of post length per minute, each within 0.01% of its true rank.
+def length_quantiles(posts: DataFrame, run: Run, percents: Sequence[int] = (50, 90, 99)) -> Job:
+    """Keep percentiles of post length per minute, from a histogram with one entry for each length in use."""
+    keys, post_count = ["minute_start", "text_length"], F.sum("post_count")
 
-    A minute's sketch is freed after ``horizon`` seconds; Spark ignores rows that come later still.
-    """
-    estimates = F.percentile_approx("text_length", [percent / 100 for percent in percents], accuracy=10_000)
-    quantiles = [estimates[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
-    minutes = by_window(lengths(posts), MINUTES, horizon).agg(F.count("*").alias("post_count"), *quantiles)
-    return to_keyed_table(_with_minute_start(minutes), run, "length_quantiles", ["minute_start"])
+    def count(batch: DataFrame) -> DataFrame:
+        return _with_minute_start(batch).select(*keys, F.lit(1).alias("post_count"))
 
+    def add_up(histogram: DataFrame) -> DataFrame:
+        return histogram.groupBy(*keys).agg(post_count.alias("post_count"))
 
-def dominant_words(posts: DataFrame, run: Run, share: float = 0.01, margin: float = 0.002, horizon: int = DAY) -> Job:
-    """Find the words with at least ``share`` of a minute's words, in memory that no vocabulary outgrows.
+    def percentiles(histogram: DataFrame) -> DataFrame:
+        minute = Window.partitionBy("minute_start")
+        ranks = {"so_far": post_count.over(minute.orderBy("text_length")), "total": post_count.over(minute)}
+        reached = {p: F.when(100 * F.col("so_far") >= p * F.col("total"), F.col("text_length")) for p in percents}
+        figures = (F.min(length).alias(f"p{percent}") for percent, length in reached.items())
+        return histogram.withColumns(ranks).groupBy("minute_start").agg(post_count.alias("post_count"), *figures)
 
-    A minute's sketch is freed after ``horizon`` seconds; Spark ignores rows that come later still.
-    """
-    heavy = HeavyHitters(share, margin)
-    minutes = _with_minute_start(by_window(words(posts), MINUTES, horizon).agg(*heavy.summary("word")))
-    keys = ["minute_start"]
-    return to_keyed_table(minutes, run, "dominant_words", keys, lambda rows: heavy.report(rows, "word", "uses", keys))
+    return to_summary(lengths(posts), run, "length_histograms", count, add_up, percentiles)
+
+
+def dominant_words(posts: DataFrame, run: Run, share: float = 0.01, margin: float = 0.002) -> Job:
+    """Find the words with at least ``share`` of a minute's words, in memory that no vocabulary outgrows."""
+    heavy, key = HeavyHitters(share, margin), "minute_start"
+    return to_summary(
+        texts(posts),
+        run,
+        "word_sketches",
+        lambda batch: heavy.sketch(_with_minute_start(words(batch)), "word", key),
+        lambda sketches: heavy.merge(sketches, key),
+        lambda sketches: heavy.report(sketches, "word", "uses", [key]),
+    )
 
 
 def feed_dashboard(feed: DataFrame, run: Run) -> Job:
@@ -104,7 +115,7 @@ def archive_texts(
     ledger = BatchTable(posts.sparkSession, run.path("saved_batches"))
 
     def save(closed: Closed) -> None:
-        saved_before = ledger.last_note(before=closed.batch_id).get("total", 0)
+        saved_before = ledger.last_note(before=closed.batch.id).get("total", 0)
         counts = closed.panes.groupBy("second").agg(F.count("*").alias("post_count"), F.count("*").alias("total"))
         entries = running_totals(counts, F.col("second"), batch_seconds, {"total": F.sum})
         entries = entries.withColumn("total", F.col("total") + saved_before)
@@ -115,19 +126,20 @@ def archive_texts(
             last, total = accepted.agg(F.max("second"), F.max("total")).first()
             return {"last": last, "total": total or saved_before}
 
-        accepted = ledger.append(entries, closed.batch_id, reach)
-        last = F.lit(ledger.note(closed.batch_id)["last"])
+        accepted = ledger.append(entries, closed.batch.id, reach)
+        last = F.lit(ledger.note(closed.batch.id)["last"])
         archive.write(closed.panes.where(F.col("second") <= last).select(F.col("second").alias(BATCH_START), "text"))
         run.show("saved_batches", with_batch_time(accepted), ["batch_time"])
 
-    query = WindowedStream.batches(texts(posts), batch_seconds).each_closed(run, save)
-    if max_posts is not None:
-        threading.Thread(target=_stop_when_full, args=(query, ledger, max_posts), daemon=True).start()
-    return Job(
-        query,
+    job = WindowedStream.batches(texts(posts), batch_seconds).each_closed(
+        run,
+        save,
         lambda: with_batch_time(ledger.read()).join(with_batch_time(archive.sizes(), BATCH_START), "batch_time"),
         lines=lambda: with_batch_time(archive.read("line string", lineSep="\n"), BATCH_START),
     )
+    if max_posts is not None:
+        threading.Thread(target=_stop_when_full, args=(job.query, ledger, max_posts), daemon=True).start()
+    return job
 
 
 def _stop_when_full(query: StreamingQuery, ledger: BatchTable, max_posts: int) -> None:
@@ -141,5 +153,5 @@ def _stop_when_full(query: StreamingQuery, ledger: BatchTable, max_posts: int) -
         time.sleep(0.1)
 
 
-def _with_minute_start(minutes: DataFrame) -> DataFrame:
-    return minutes.select(F.col("window.start").alias("minute_start"), "*").drop("window")
+def _with_minute_start(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("minute_start", F.timestamp_seconds(period_start("ts", MINUTES.length)))

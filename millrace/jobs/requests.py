@@ -1,23 +1,26 @@
 """Jobs over the request records of a log stream: SQL per batch, archives and a keyed store."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.time import period_start
+from millrace.functions.time import Windows, period_start
+from millrace.operators.batching import batch_starts, separated
 from millrace.operators.logs import keyed_requests, request_records
-from millrace.operators.ranking import latest_by_key
-from millrace.operators.windows import with_batch_time
+from millrace.operators.ranking import ARRIVAL_ORDER, latest_by_key
+from millrace.operators.windows import to_panes, with_batch_time
 from millrace.streaming.archive import BATCH_START, Archive
 from millrace.streaming.batches import MicroBatch, each_batch
-from millrace.streaming.closing import Closed, WindowedStream
+from millrace.streaming.closing import Closed, Late, WindowedStream
+from millrace.streaming.compaction import HourlyTable
 from millrace.streaming.run import Job, Run
 from millrace.streaming.tables import BatchTable, KeyedTable
 
 RECORD_SCHEMA = "url string, status int, agent string"
+EXPORTED_COLUMNS = ("ip", "url", "status", "agent")
 AGENT_COUNTS = "SELECT batch_time, agent, count(*) AS total FROM requests GROUP BY batch_time, agent"
 
 _BATCHES_PER_WRITE = 32
@@ -35,11 +38,11 @@ def agent_counts(lines: DataFrame, run: Run, batch_seconds: int = 1, statement:
 
     def handle(closed: Closed) -> None:
         records = with_batch_time(closed.panes.select("second", "url", "status", "agent"))
-        saved.append(records, closed.batch_id)
-        answer = answers.append(ask(records, "requests", statement), closed.batch_id)
-        run.preview("agent_counts", answer, answer.columns[:1])
+        saved.append(records, closed.batch.id)
+        answer = answers.append(ask(records, "requests", statement), closed.batch.id)
+        run.show("agent_counts", answer, answer.columns[:1])
 
-    return Job(_record_batches(lines, batch_seconds).each_closed(run, handle), answers.read, records=saved.read)
+    return _record_batches(lines, batch_seconds).each_closed(run, handle, answers.read, records=saved.read)
 
 
 def request_sql(lines: DataFrame, run: Run, statement: str, view: str = "requests", batch_seconds: int = 3600) -> Job:
@@ -65,21 +68,19 @@ def sql_per_batch(
     answers = Archive(spark, run.path("answers"), "parquet")
 
     def handle(closed: Closed) -> None:
-        def answer(start: int) -> DataFrame:
-            batch = closed.panes.where(F.col("second") == start).select(*rows.columns)
-            return ask(batch, view, statement).withColumn(BATCH_START, F.lit(start))
+        starts = batch_starts(closed.panes)
+        with separated(closed.panes.select("second", *rows.columns), starts, run.path("work")) as batch_at:
+            for first in range(0, len(starts), _BATCHES_PER_WRITE):
+                group = starts[first : first + _BATCHES_PER_WRITE]
+                parts = (ask(batch_at(start), view, statement).withColumn(BATCH_START, F.lit(start)) for start in group)
+                answers.write(reduce(DataFrame.unionByName, parts))
+                written = with_batch_time(answers.read(answer_schema, group), BATCH_START)
+                run.show("answers", written, ["batch_time"])
+                if sink:
+                    sink(written)
 
-        starts = sorted(start for (start,) in closed.panes.select("second").distinct().collect())
-        for first in range(0, len(starts), _BATCHES_PER_WRITE):
-            group = starts[first : first + _BATCHES_PER_WRITE]
-            answers.write(reduce(DataFrame.unionByName, map(answer, group)))
-            written = with_batch_time(answers.read(answer_schema, group), BATCH_START)
-            run.preview("answers", written, ["batch_time"])
-            if sink:
-                sink(written)
-
-    query = WindowedStream.batches(rows, batch_seconds).each_closed(run, handle)
-    return Job(query, lambda: with_batch_time(answers.read(answer_schema), BATCH_START))
+    batches = WindowedStream.batches(rows, batch_seconds)
+    return batches.each_closed(run, handle, lambda: with_batch_time(answers.read(answer_schema), BATCH_START))
 
 
 def ask(rows: DataFrame, view: str, statement: str) -> DataFrame:
@@ -90,8 +91,8 @@ def ask(rows: DataFrame, view: str, statement: str) -> DataFrame:
         return rows.sparkSession.sql(statement)
 
 
-def json_archive(lines: DataFrame, run: Run, batch_seconds: int = 300) -> Job:
-    """Archive request records as one JSON folder per batch, empty batches included.
+def json_archive(lines: DataFrame, run: Run, batch_seconds: int = 300, keep_empty: bool = True) -> Job:
+    """Archive request records as one JSON folder per batch, by default for empty batches too.
 
     The result lists what each folder holds; the further output ``records`` reads them back.
     """
@@ -99,7 +100,7 @@ def json_archive(lines: DataFrame, run: Run, batch_seconds: int = 300) -> Job:
 
     def write(closed: Closed) -> None:
         records = closed.panes.select(F.col("second").alias(BATCH_START), "url", "status", "agent")
-        archive.write(records, also_empty=closed.starts)
+        archive.write(records, also_empty=closed.starts if keep_empty else ())
 
     def inventory() -> DataFrame:
         contents = archive.read(RECORD_SCHEMA).groupBy(BATCH_START)
@@ -110,8 +111,19 @@ def json_archive(lines: DataFrame, run: Run, batch_seconds: int = 300) -> Job:
         )
         return with_batch_time(archive.folders().join(figures, BATCH_START, "left").fillna(0), BATCH_START)
 
-    query = _record_batches(lines, batch_seconds).each_closed(run, write)
-    return Job(query, inventory, records=lambda: archive.read(RECORD_SCHEMA))
+    batches = _record_batches(lines, batch_seconds)
+    return batches.each_closed(run, write, inventory, records=lambda: archive.read(RECORD_SCHEMA))
+
+
+def compact_archive(spark: SparkSession, archive: str, table: str, hours: Collection[int] | None = None) -> DataFrame:
+    """Compact the folders that ``json_archive`` wrote into a Parquet table divided by hour, and return its records.
+
+    ``hours`` limits the work to those that start at the given epoch seconds. Each hour's records are counted
+    against the lines of its folders, and compacting it again changes nothing.
+    """
+    compacted = HourlyTable(spark, table, RECORD_SCHEMA)
+    compacted.compact(Archive(spark, archive, "json"), hours)
+    return compacted.read()
 
 
 class RequestStore:
@@ -169,21 +181,45 @@ def latest_requests(lines: DataFrame, run: Run, stored: DataFrame | None = None,
     return Job(each_batch(lines, run, merge), store.read, row_counts=row_counts)
 
 
-def export_requests(lines: DataFrame, run: Run, connector: str, connector_options: Mapping[str, str]) -> Job:
-    """Write each micro-batch's latest request per address to an external keyed store.
+def export_requests(
+    lines: DataFrame,
+    run: Run,
+    connector: str,
+    connector_options: Mapping[str, str],
+    columns: Sequence[str] = EXPORTED_COLUMNS,
+    batch_seconds: int = 10,
+) -> Job:
+    """Write each batch's latest request per address to an external keyed store, batch after batch.
 
-    ``connector`` is a Spark data source in which a write replaces the row with the same ``ip``, so
-    that a repeated batch changes nothing. The store decides the winner between batches, usually the
-    last written.
+    ``connector`` is a Spark data source in which a write replaces the row with the same address, so that a
+    repeated batch changes nothing. ``columns`` are its names for address, URL, status and agent. The store
+    keeps no times, so a request that misses its batch would overwrite newer ones; it goes to the further
+    output ``late``. The output ``row_counts`` has each batch's requests and the rows written for them.
     """
-
-    def export(batch: MicroBatch) -> None:
-        latest = latest_by_key(keyed_requests(batch.rows), ["ip"]).drop("seq")
-        latest.write.save(format=connector, mode="append", **connector_options)
-
-    return Job(
-        each_batch(lines, run, export), lambda: lines.sparkSession.read.load(format=connector, **connector_options)
-    )
+    if len(columns) != len(EXPORTED_COLUMNS):
+        raise ValueError(f"expected the target's names for {', '.join(EXPORTED_COLUMNS)}")
+    batches = Windows.tumbling(batch_seconds)
+    receipts = BatchTable(lines.sparkSession, run.path("row_counts"))
+    request = F.struct(*ARRIVAL_ORDER, *EXPORTED_COLUMNS)
+
+    def newest(batch: DataFrame) -> DataFrame:
+        return to_panes(keyed_requests(batch), batches, ["ip"], F.max(request).alias("last"), F.count("*").alias("n"))
+
+    def export(closed: Closed) -> None:
+        starts = batch_starts(closed.panes)
+        with separated(closed.panes, starts, run.path("work")) as batch_at:
+            for start in starts:
+                latest = latest_by_key(batch_at(start).select("last.*"), ["ip"]).select(*EXPORTED_COLUMNS)
+                latest.toDF(*columns).write.save(format=connector, mode="append", **connector_options)
+        figures = F.sum("n").alias("row_count"), F.count_distinct("ip").alias("rows_written")
+        counts = with_batch_time(closed.panes.groupBy("second").agg(*figures))
+        run.show("row_counts", receipts.append(counts, closed.batch.id), ["batch_time"])
+
+    def target() -> DataFrame:
+        return lines.sparkSession.read.load(format=connector, **connector_options)
+
+    stream = WindowedStream(lines, batches, newest, Late.SET_ASIDE)
+    return stream.each_closed(run, export, target, row_counts=receipts.read)
 
 
 def _records(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.access_log import health
 from millrace.functions.time import HOUR, MINUTES, Windows, period_start, shifted
-from millrace.jobs.counting import live_counts, sliding_counts, top_keys
+from millrace.jobs.counting import changed_counts, live_counts, sliding_counts, top_keys
 from millrace.operators import dashboards, logs, sketches
 from millrace.operators.windows import fill_windows, to_panes, window_sums
 from millrace.sources.addresses import Source
@@ -20,10 +20,12 @@ from millrace.streaming.sinks import to_snapshot
 from millrace.streaming.tables import BatchTable, KeyedTable, TimedTable
 
 
-def hourly_status_counts(lines: DataFrame, run: Run, window: int = HOUR, use_offset: bool = False) -> Job:
+def hourly_status_counts(
+    lines: DataFrame, run: Run, window: int = HOUR, use_offset: bool = False, state_partitions: int = 8
+) -> Job:
     """Keep the hits per status and logged hour up to date, however late a line comes."""
     counts = logs.status_counts(lines, window, use_offset)
-    return to_snapshot(counts, run, "status_counts", order=["window_start", "status"])
+    return to_snapshot(counts, run, "status_counts", "hits", state_partitions)
 
 
 def top_urls(
@@ -33,6 +35,11 @@ def top_urls(
     return top_keys(logs.request_urls(lines), run, "url", Windows(window, slide), k, identity=identity)
 
 
+def url_count_changes(lines: DataFrame, run: Run, window: int = 300, slide: int = 1) -> Job:
+    """Keep every URL's five-minute count current, and write each second only the counts that changed."""
+    return changed_counts(logs.request_urls(lines), run, "url", Windows(window, slide))
+
+
 def top_addresses(lines: DataFrame, run: Run, window: int = 300, slide: int = 300, k: int = 10) -> Job:
     """Rank the busiest visitor addresses of every five minutes."""
     return top_keys(logs.visitor_addresses(lines), run, "ip", Windows(window, slide), k)
@@ -74,7 +81,7 @@ def row_counts(rows: DataFrame, run: Run, batch_seconds: int = 10) -> Job:
     def every_batch(closed: Closed) -> DataFrame:
         return fill_windows(window_sums(closed.panes, batches), closed.ends).withColumn("total", F.col("row_count"))
 
-    stream = WindowedStream(rows.select("ts"), batches, count, Late.CARRY)
+    stream = WindowedStream(rows.select("ts"), batches, count, Late.SET_ASIDE)
     return stream.running_report(run, "row_counts", every_batch, {"total": F.sum})
 
 

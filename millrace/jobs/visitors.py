@@ -1,56 +1,54 @@
 """Sessions and visitor totals over a stream of access-log lines ``(ts, line)``.
 
-Most of these keep their state in tables, which makes all live sessions queryable and keeps the work
-in the JVM. ``session_changes`` uses Spark's state store instead and writes only what has changed.
+State is kept in tables, which makes all live sessions queryable and keeps the work in the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.sessions import Sessions, event_time_hits, in_ranges, log_hits, visitor_hits
-from millrace.streaming.batches import MicroBatch, cached, each_batch
+from millrace.streaming.batches import MicroBatch, each_batch
 from millrace.streaming.closing import Closed, WindowedStream
-from millrace.streaming.expiry import ExpiringRows
 from millrace.streaming.run import Job, Run
-from millrace.streaming.session_state import SessionTracker
-from millrace.streaming.sinks import state_partitions, to_table
-from millrace.streaming.tables import BatchTable, KeyedTable, SnapshotTable
+from millrace.streaming.session_state import SessionState
+from millrace.streaming.sinks import to_summary
+from millrace.streaming.tables import BatchTable, SnapshotTable
 
 
 def track_sessions(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10, view: str = "live_sessions") -> Job:
     """Track a session per address and close it after ``gap`` idle seconds.
 
     The result is the live sessions, which are also printed and registered as ``view`` after every
-    micro-batch. The further output ``closed`` holds each ended session once.
+    micro-batch. The further output ``closed`` holds each ended session once, and ``late`` the hits
+    that would have belonged to one of those.
     """
-    sessions = Sessions(gap, clicks)
-    state = ExpiringRows(lines.sparkSession, run, "sessions", sessions.is_live)
-
-    def live() -> DataFrame:
-        return sessions.describe(state.open.read())
+    hits, state = log_hits(lines), SessionState(lines.sparkSession, run, Sessions(gap, clicks))
 
     def track(batch: MicroBatch) -> None:
-        with cached(sessions.merge(state.with_open(sessions.fragments(batch.rows), batch))) as merged:
-            # Lines without a visitor form sessions of their own, which only serve to tell the time.
-            newest = merged.agg(F.max(F.unix_micros("last_ts"))).first()[0]
-            state.advance(merged.where(F.col("ip").isNotNull()), batch, newest)
-        live().createOrReplaceTempView(view)
-        run.preview(view, live())
+        state.advance(batch)
+        if not batch.draining:
+            state.live().createOrReplaceTempView(view)
+            run.show(view, state.live())
+
+    def closed() -> DataFrame:
+        return state.changes().where("closed").drop("closed")
 
-    return Job(each_batch(log_hits(lines), run, track), live, closed=lambda: sessions.describe(state.closed.read()))
+    return Job(each_batch(hits, run, track), state.live, closed=closed, late=lambda: state.late.read_or_empty(hits))
 
 
 def session_changes(
-    lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10, partitions: int | None = None
+    lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10, sink: Callable[[DataFrame], object] | None = None
 ) -> Job:
     """Append the sessions that each micro-batch touched or ended, the latter marked ``closed``.
 
-    For many live sessions and short intervals; use Spark's RocksDB state store provider with it. The
-    state is split into at most ``partitions``, by default one per core at the first start.
+    For when the live sessions are too many to list after every batch. A ``sink`` is given each batch's
+    changes too, at least once. Further outputs: ``live``, and ``late`` as in ``track_sessions``.
     """
-    spark = lines.sparkSession
-    with state_partitions(spark, partitions or spark.sparkContext.defaultParallelism):
-        return to_table(SessionTracker(gap, clicks).changes(log_hits(lines)), run, "session_changes")
+    hits, state = log_hits(lines), SessionState(lines.sparkSession, run, Sessions(gap, clicks))
+    query = each_batch(hits, run, lambda batch: state.advance(batch, sink))
+    return Job(query, state.changes, live=state.live, late=lambda: state.late.read_or_empty(hits))
 
 
 def session_updates(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 10) -> Job:
@@ -64,13 +62,14 @@ def session_updates(lines: DataFrame, run: Run, gap: int = 1800, clicks: int = 1
     feed = BatchTable(spark, run.path("session_updates"))
 
     def publish(closed: Closed) -> None:
-        earlier = live.previous(closed.batch_id)
-        updates, fragments = sessions.progress(ordered.append(in_ranges(closed.panes), closed.batch_id), earlier)
-        run.preview("session_updates", feed.append(updates, closed.batch_id))
+        earlier = live.previous(closed.batch.id)
+        updates, fragments = sessions.progress(ordered.append(in_ranges(closed.panes), closed.batch.id), earlier)
+        written = feed.append(updates, closed.batch.id).withColumn("batch_time", F.date_trunc("second", "last_ts"))
+        run.show_heads("session_updates", written, "batch_time", ["last_ts", "seq"])
         published_until = F.timestamp_seconds(F.lit(closed.starts.stop))
-        live.append(sessions.merge(fragments).where(sessions.is_live(published_until)), closed.batch_id)
+        live.append(sessions.merge(fragments).where(sessions.is_live(published_until)), closed.batch.id)
 
-    return Job(WindowedStream.batches(visitor_hits(lines), 1).each_closed(run, publish), feed.read)
+    return WindowedStream.batches(visitor_hits(lines), 1).each_closed(run, publish, feed.read)
 
 
 def visitor_totals(lines: DataFrame, run: Run, clicks: int = 10) -> Job:
@@ -88,6 +87,4 @@ def event_time_sessions(lines: DataFrame, run: Run, gap: int = 1800, clicks: int
 
 
 def _keep_merged(hits: DataFrame, run: Run, sessions: Sessions, name: str) -> Job:
-    table = KeyedTable(hits.sparkSession, run.path(name), sessions.merge)
-    query = each_batch(hits, run, lambda batch: table.merge(sessions.fragments(batch.rows), batch.id))
-    return Job(query, lambda: sessions.describe(table.read()))
+    return to_summary(hits, run, name, sessions.fragments, sessions.merge, sessions.describe)

@@ -31,29 +31,26 @@ class HeavyHitters:
             raise ValueError("expected 0 < margin < share <= 1")
 
     def find(self, rows: DataFrame, value: str, count: str) -> DataFrame:
-        """``(value, count, total)`` for the heavy values of a whole table.
+        """``(value, count, total)`` for the heavy values of a whole table."""
+        # Ungrouped, a task without rows would try to combine no sketches, which Spark 4.1 cannot do.
+        sketches = self.sketch(rows.withColumn("_all", F.lit(True)), value, "_all")
+        return self.report(self.merge(sketches, "_all"), value, count)
 
-        The sketches are merged in two steps, so that no task receives one from every input split.
-        """
-        partial = rows.withColumn("_merger", F.spark_partition_id() % _MERGERS).groupBy("_merger")
+    def sketch(self, rows: DataFrame, value: str, key: str) -> DataFrame:
+        """``(key, sketch, total)``, several for each key, so that no task receives one from every input split."""
+        parts = rows.withColumn("_merger", F.spark_partition_id() % _MERGERS).groupBy(key, "_merger")
         sketch = F.call_function("approx_top_k_accumulate", F.col(value), self._tracked)
-        sketches = partial.agg(sketch.alias("sketch"), F.count("*").alias("total"))
-        # Ungrouped, a task without rows would try to combine no sketches, which Spark 4.1 cannot do.
-        merged = sketches.groupBy(F.lit("all")).agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), self._tracked).alias("sketch"),
-            F.sum("total").alias("total"),
-        )
-        frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), self._most_that_qualify)
-        return self.report(merged.withColumn("frequent", frequent), value, count)
+        return parts.agg(sketch.alias("sketch"), F.count("*").alias("total")).drop("_merger")
 
-    def summary(self, value: str) -> list[Column]:
-        """The aggregates ``frequent`` and ``total`` for any grouping, to be passed through ``report``."""
-        frequent = F.call_function("approx_top_k", F.col(value), self._most_that_qualify, self._tracked)
-        return [frequent.alias("frequent"), F.count("*").alias("total")]
+    def merge(self, sketches: DataFrame, key: str) -> DataFrame:
+        """One sketch for each key."""
+        merged = F.call_function("approx_top_k_combine", F.col("sketch"), self._tracked)
+        return sketches.groupBy(key).agg(merged.alias("sketch"), F.sum("total").alias("total"))
 
-    def report(self, summaries: DataFrame, value: str, count: str, keys: Sequence[str] = ()) -> DataFrame:
-        """``(keys, value, count, total)`` for the heavy values of each summary."""
-        estimates = summaries.select(*keys, F.inline("frequent").alias(value, count), "total")
+    def report(self, sketches: DataFrame, value: str, count: str, keys: Sequence[str] = ()) -> DataFrame:
+        """``(keys, value, count, total)`` for the heavy values of each merged sketch."""
+        frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), self._most_that_qualify)
+        estimates = sketches.select(*keys, F.inline(frequent).alias(value, count), "total")
         return estimates.where(F.col(count) >= F.col("total") * (self.share - self.margin / 2))
 
     @property

@@ -11,21 +11,10 @@ result is limited.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.time import Windows, period_start
-
-
-def by_window(rows: DataFrame, windows: Windows, horizon: int, *keys: str) -> GroupedData:
-    """Group by Spark's own ``window`` of ``ts``, which suits windows that overlap little.
-
-    On a stream, a window's state is freed ``horizon`` seconds after its end, and Spark ignores rows
-    that come later still.
-    """
-    ends_on_the_slide = -windows.length % windows.slide
-    window = F.window("ts", *(f"{seconds} seconds" for seconds in (windows.length, windows.slide, ends_on_the_slide)))
-    return rows.withWatermark("ts", f"{horizon} seconds").groupBy(window, *keys)
+from millrace.functions.time import Windows, period_start, within
 
 
 def to_panes(rows: DataFrame, windows: Windows, keys: Sequence[str], *measures: Column, time: str = "ts") -> DataFrame:
@@ -67,6 +56,32 @@ def window_sums(panes: DataFrame, windows: Windows, keys: Sequence[str] = (), en
     return spread(panes, windows, ends).groupBy("window_end", *keys).agg(*(F.sum(m).alias(m) for m in measures))
 
 
+def count_changes(panes: DataFrame, windows: Windows, key: str, ends: range, before: DataFrame | None) -> DataFrame:
+    """``(window_end, key, entered, expired, hits)`` wherever a slide in ``ends`` changes a key's count.
+
+    ``before`` is ``(key, hits)`` for the window that precedes them. Only panes that enter or leave are needed.
+    """
+    second, hits, none = F.col("second"), F.col("hits"), F.lit(0)
+
+    def move(end: Column, entered: Column, expired: Column) -> Column:
+        return F.struct(end.alias("end"), entered.alias("entered"), expired.alias("expired"))
+
+    both = F.array(move(windows.first_end(second), hits, none), move(windows.last_end(second) + windows.slide, none, hits))
+    moves = panes.select(key, F.inline(both)).where(within(F.col("end"), [ends]))
+    if before is not None:
+        moves = moves.union(before.select(key, F.lit(ends.start - ends.step), hits, none))
+    # A key has one row per slide here, however many hits it has.
+    so_far = F.sum(F.col("entered") - F.col("expired")).over(Window.partitionBy(key).orderBy("end"))
+    return (
+        moves.groupBy("end", key)
+        .agg(F.sum("entered").alias("entered"), F.sum("expired").alias("expired"))
+        .where(F.col("entered") != F.col("expired"))
+        .withColumn("hits", so_far)
+        .where(F.col("end") >= ends.start)
+        .select(F.timestamp_seconds("end").alias("window_end"), key, "entered", "expired", "hits")
+    )
+
+
 def fill_windows(totals: DataFrame, ends: range) -> DataFrame:
     """Give every window of ``ends`` a row; numbers are zero where ``totals`` has none."""
     calendar = totals.sparkSession.range(ends.start, ends.stop, ends.step, numPartitions=len(ends) // 100_000 + 1)

@@ -59,7 +59,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, model: KMeansModel = PROFI
 def kmeans_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the test points' known groups fall into the clusters that online training ends with."""
     batches = _training_points(spark, data_dir).select(F.unix_seconds("ts").alias("second"), "features")
-    stored = staged(batches.sortWithinPartitions("second"), "training-points").withColumn("training", F.lit(True))
+    stored = staged(batches, "training-points").withColumn("training", F.lit(True))
     learner = OnlineKMeans(PROFILE_CENTERS)
     model = learner.model(*deque(learner.learn(stored), maxlen=1))
     assigned = model.assign(_test_points(spark, data_dir))
@@ -102,7 +102,7 @@ def with_income_and_age(clusters: DataFrame) -> DataFrame:
 
 def _online_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     training, testing = (stream_table(spark, data_dir, name) for name in ("profile_train_lines", "profile_test_lines"))
-    return learning.online_kmeans(training, testing, backfill(spark, "online-kmeans")).finish()
+    return learning.online_kmeans(training, testing, backfill(spark, "online-kmeans"), identity=()).finish()
 
 
 def _history(spark: SparkSession, data_dir: str, learner: OnlineKMeans) -> DataFrame:

@@ -45,6 +45,12 @@ def custom_source_top_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_urls(lines, backfill(spark, "custom-top-urls")).finish()
 
 
+def url_count_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every second, the URLs whose five-minute count changed: the hits that entered, those that left, and the count."""
+    lines = stream_table(spark, data_dir, "access_lines")
+    return traffic.url_count_changes(lines, backfill(spark, "url-count-changes")).finish()
+
+
 def top_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest visitor addresses of every five minutes."""
     return traffic.top_addresses(stream_table(spark, data_dir, "access_lines"), backfill(spark, "top-ips")).finish()

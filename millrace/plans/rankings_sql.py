@@ -1,6 +1,6 @@
 """The ranking plans as DuckDB statements."""
 
-from millrace.plans.common_sql import BROKER_LINES, COLLECTOR_LINES, LOGS, SHARD_LINES, parsed, top_ten
+from millrace.plans.common_sql import BROKER_LINES, COLLECTOR_LINES, LOGS, SHARD_LINES, parsed, period, top_ten
 
 TOP_URLS = top_ten(LOGS, "url", 300, 1)
 BROKER_TOP_URLS = top_ten(parsed(BROKER_LINES), "url", 300, 1)
@@ -9,3 +9,13 @@ COLLECTOR_TOP_URLS = top_ten(parsed(COLLECTOR_LINES), "url", 300, 1)
 TOP_ADDRESSES = top_ten(f"{LOGS} WHERE ip IS NOT NULL", "ip", 300, 300)
 TOP_URLS_BY_TRUE_TIME = top_ten(LOGS, "url", 300, 60, time="true_time")
 URL_HITS = f"SELECT url, count(*) AS hits FROM {LOGS} GROUP BY url"
+
+URL_COUNT_CHANGES = f"""
+WITH hit AS (SELECT url, {period(1)} AS second FROM {LOGS})
+SELECT to_timestamp(tick) AS window_end, url, count(*) FILTER (second = tick - 1) AS entered,
+       count(*) FILTER (second = tick - 301) AS expired, count(*) FILTER (second >= tick - 300) AS hits
+FROM (SELECT DISTINCT url, second + unnest([1, 301]) AS tick FROM hit) JOIN hit USING (url)
+WHERE second BETWEEN tick - 301 AND tick - 1
+GROUP BY tick, url
+HAVING entered <> expired
+"""

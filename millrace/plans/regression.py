@@ -1,5 +1,7 @@
 """The amount a visitor spends, predicted from how the page performed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from millrace.operators.windows import with_batch_time
 from millrace.plans.replay import backfill
 from millrace.session import scratch_folder
 from millrace.sources.tables import read_table, stream_table
+from millrace.streaming.run import Job
 
 # Amount spent by load time in seconds, page bytes and pages seen.
 VISIT_MODEL = LinearModel(weights=(-10, -0.00001, 4), intercept=90)
@@ -21,10 +24,21 @@ VISIT_MODEL = LinearModel(weights=(-10, -0.00001, 4), intercept=90)
 def online_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test point's label and its prediction under the model learned up to its own second."""
     training, testing = (stream_table(spark, data_dir, name) for name in ("spend_train_lines", "spend_test_lines"))
-    job = learning.online_regression(training, testing, backfill(spark, "online-regression"))
+    job = learning.online_regression(training, testing, backfill(spark, "online-regression"), identity=())
     return job.finish().select("seq", "batch_time", "label", "prediction")
 
 
+def training_batch_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the regression and the clustering learn from: the first ten points that each echoes of every batch."""
+
+    def heads(feed: str, learn: Callable[..., Job]) -> DataFrame:
+        job = learn(stream_table(spark, data_dir, feed), None, backfill(spark, "training-heads"), identity=())
+        return job.finish("heads").select(F.lit(feed).alias("feed"), "*")
+
+    spending = heads("spend_train_lines", learning.online_regression)
+    return spending.unionByName(heads("profile_train_lines", learning.online_kmeans), allowMissingColumns=True)
+
+
 def regression_error_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online model's error on the test points of each second, as it learns."""
     error = F.col("prediction") - F.col("label")

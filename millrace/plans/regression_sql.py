@@ -19,3 +19,13 @@ SELECT seq, label,
             THEN -10 * features[1] - 0.00001 * features[2] + 4 * features[3] + 90 END AS prediction
 FROM visit_points
 """
+
+TRAINING_HEADS = f"""
+SELECT feed, to_timestamp({period(1)}) AS batch_time,
+       CAST(row_number() OVER (PARTITION BY feed, batch_time ORDER BY ts, seq) AS INT) AS position,
+       seq, label, features, count(*) OVER (PARTITION BY feed, batch_time) AS points
+FROM (SELECT 'spend_train_lines' AS feed, seq, ts, label, features FROM {points("spend_train_lines", 1)}
+      UNION ALL
+      SELECT 'profile_train_lines', seq, ts, NULL, features FROM {points("profile_train_lines", 2, labeled=False)})
+QUALIFY position <= 10
+"""

@@ -1,16 +1,16 @@
-"""One-off runs of streaming jobs. Hours of input pass at once, so only the start of each report is printed."""
+"""One-off runs of streaming jobs over stored tables. They print all that a live run would."""
 
 from pyspark.sql import SparkSession
 
 from millrace.session import scratch_folder
-from millrace.streaming.run import PREVIEW_ROWS, Run
+from millrace.streaming.run import Run
 
 
-def backfill(spark: SparkSession, name: str, console_rows: int | None = PREVIEW_ROWS) -> Run:
+def backfill(spark: SparkSession, name: str) -> Run:
     """A new run that takes its input as complete and closes every window."""
-    return Run.backfill(scratch_folder(spark, name), console_rows=console_rows)
+    return Run.backfill(scratch_folder(spark, name))
 
 
 def catch_up(spark: SparkSession, name: str) -> Run:
     """A new run that stops at the end of its input and leaves open what is open at that time."""
-    return Run.catch_up(scratch_folder(spark, name), console_rows=PREVIEW_ROWS)
+    return Run.catch_up(scratch_folder(spark, name))

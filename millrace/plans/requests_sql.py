@@ -2,29 +2,29 @@
 
 from millrace.plans.common_sql import LOGS, calendar, period
 
-_RECORDS = f"""(
+RECORDS = f"""(
     SELECT seq, ts, if(valid, ip, 'error') AS ip, if(valid, lenient_url, 'error') AS url,
            coalesce(status, 0) AS status, if(valid, agent, 'error') AS agent
     FROM {LOGS})"""
 
-AGENT_COUNTS = f"SELECT to_timestamp({period(1)}) AS batch_time, agent, count(*) AS total FROM {_RECORDS} GROUP BY ALL"
+AGENT_COUNTS = f"SELECT to_timestamp({period(1)}) AS batch_time, agent, count(*) AS total FROM {RECORDS} GROUP BY ALL"
 
 HOURLY_STATUS_VARIETY = f"""
 SELECT to_timestamp({period(3600)}) AS batch_time, status,
        count(*) AS requests, count(DISTINCT url) AS urls, count(DISTINCT agent) AS agents
-FROM {_RECORDS}
+FROM {RECORDS}
 GROUP BY ALL
 """
 
 ARCHIVE_INVENTORY = f"""
 SELECT to_timestamp(start) AS batch_time, count(seq) AS records,
        count(*) FILTER (status = 0) AS error_records, count(DISTINCT url) AS urls
-FROM {calendar(300)} LEFT JOIN {_RECORDS} ON {period(300)} = start
+FROM {calendar(300)} LEFT JOIN {RECORDS} ON {period(300)} = start
 GROUP BY start
 """
 
 LATEST_REQUESTS = f"""
-SELECT ip, url, status, agent, ts, seq FROM {_RECORDS} WHERE ip IS NOT NULL
+SELECT ip, url, status, agent, ts, seq FROM {RECORDS} WHERE ip IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ip ORDER BY ts DESC, seq DESC) = 1
 """
 

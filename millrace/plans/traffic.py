@@ -17,7 +17,7 @@ def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per status and logged hour, kept up to date over the log as a stream."""
     lines = stream_table(spark, data_dir, "access_lines")
-    return traffic.hourly_status_counts(lines, backfill(spark, "hourly-status-counts", console_rows=None)).finish()
+    return traffic.hourly_status_counts(lines, backfill(spark, "hourly-status-counts")).finish()
 
 
 def hourly_counts_with_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,6 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _file_lines(file_stream(spark, files_per_batch).text(folder))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines now in or below ``folder`` as a table ``(ts, file, line, seq)``."""
-    lines = _file_lines(spark.read.text(folder, recursiveFileLookup=True))
-    return lines.withColumn("seq", F.monotonically_increasing_id())
-
-
 def socket_lines(spark: SparkSession, host: str = DEFAULT_HOST, port: int = DEFAULT_PORT) -> DataFrame:
     """Stream ``(ts, line)`` from a TCP server, each line stamped with its arrival time.
 

@@ -44,19 +44,19 @@ class Archive:
 
     def read(self, schema: str, starts: Iterable[int] | None = None, **options: str) -> DataFrame:
         """The rows of all batches or of the given ones, each with its ``batch_start``."""
-        columns = f"{schema}, {BATCH_START} bigint"
-        if starts is None:
-            folders = [self._root] if self._root.numbered(_PREFIX) else []
-        else:
-            folders = [folder for start in starts if (folder := self._root / f"{_PREFIX}{start}").exists()]
-        if not folders:
-            return self._spark.createDataFrame([], columns).limit(0)
-        paths = [folder.path for folder in folders]
-        return self._spark.read.load(paths, self._format, columns, basePath=self._root.path, **options)
+        return self._load(self._format, schema, starts, options)
+
+    def lines(self, starts: Iterable[int]) -> DataFrame:
+        """``(value, batch_start)``: the lines of the given batches' files, not parsed."""
+        return self._load("text", "value string", starts, {})
+
+    def starts(self) -> list[int]:
+        """The ``batch_start`` of every folder, empty or not, ascending."""
+        return self._root.numbered(_PREFIX)
 
     def folders(self) -> DataFrame:
-        """The ``batch_start`` of every folder, empty or not."""
-        return self._spark.createDataFrame(pa.table({BATCH_START: pa.array(self._root.numbered(_PREFIX), pa.int64())}))
+        """The ``starts`` as a table."""
+        return self._spark.createDataFrame(pa.table({BATCH_START: pa.array(self.starts(), pa.int64())}))
 
     def sizes(self) -> DataFrame:
         """``(batch_start, files, file_bytes)`` per folder that holds any, from the file listing alone."""
@@ -64,6 +64,17 @@ class Archive:
         start = F.regexp_extract("path", rf"/{_PREFIX}(-?\d+)/[^/]+$", 1).cast("long").alias(BATCH_START)
         return listing.groupBy(start).agg(F.count("*").alias("files"), F.sum("length").alias("file_bytes"))
 
+    def _load(self, file_format: str, schema: str, starts: Iterable[int] | None, options: dict) -> DataFrame:
+        columns = f"{schema}, {BATCH_START} bigint"
+        if starts is None:
+            folders = [self._root] if self.starts() else []
+        else:
+            folders = [folder for start in starts if (folder := self._root / f"{_PREFIX}{start}").exists()]
+        if not folders:
+            return self._spark.createDataFrame([], columns).limit(0)
+        paths = [folder.path for folder in folders]
+        return self._spark.read.load(paths, file_format, columns, basePath=self._root.path, **options)
+
     def _distribute(self, rows: DataFrame) -> DataFrame:
         """Give each batch its own run of ``files_per_folder`` tasks."""
         files = self._files_per_folder

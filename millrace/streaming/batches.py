@@ -1,8 +1,10 @@
 """Handling a stream one micro-batch at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.files import Location
 from millrace.streaming.run import Run
-from millrace.streaming.tables import TimedTable
+from millrace.streaming.tables import TimedTable, known
 
 LANDED = "landed"
 
 _HEARTBEAT = "_heartbeat"
+_RATE_LIMIT = re.compile(r"max\w+PerTrigger", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -23,13 +26,20 @@ class MicroBatch:
     """The new rows of one trigger.
 
     ``now`` is the trigger's epoch second if the run follows the wall clock. ``final`` says that no
-    input follows.
+    input follows. ``draining`` says that more of a stored backlog does, with rows of any time, so that
+    nothing may be closed yet.
     """
 
     rows: DataFrame
     id: int
     now: int | None
     final: bool
+    draining: bool
+
+    def clock(self, newest: int | None, per_second: int = 1) -> int | None:
+        """The stream's time, given that of its ``newest`` row. No row from the future overtakes a wall clock."""
+        now = None if self.now is None else self.now * per_second
+        return known(max, newest, now) if now is None or self.final else now
 
 
 def each_batch(
@@ -39,12 +49,16 @@ def each_batch(
 
     With ``identity``, rows equal in those columns are copies and only one is handed over. Rows from
     a source that does not number them get a ``seq`` in the order in which they are read.
+
+    A micro-batch cannot know that it is the last. So if a run that stops may need several, they are all
+    processed before this returns, and the query that is returned only settles what they left open.
     """
     spark = stream.sparkSession
     landed = TimedTable(spark, run.path(LANDED)) if identity else None
     beating = stream.unionByName(_heartbeat(spark), allowMissingColumns=True)
 
-    def process(batch: DataFrame, batch_id: int, final: bool) -> None:
+    def process(batch: DataFrame, number: int, draining: bool) -> None:
+        batch_id = run.batch_id(number)
         # In the query's own session: without this, a small cached result is written as hundreds of files.
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         with cached(batch) if run.wall_clock else nullcontext():
@@ -55,16 +69,16 @@ def each_batch(
             if identity:
                 rows = land_once(rows, landed, batch_id, identity)
             if "seq" not in rows.columns:
-                rows = rows.withColumn("seq", F.monotonically_increasing_id())
-            handle(MicroBatch(rows, batch_id, now, final))
+                position = F.lit(Decimal(batch_id * 10**19)) + F.monotonically_increasing_id()
+                rows = rows.withColumn("seq", position.cast("decimal(38, 0)"))
+            handle(MicroBatch(rows, batch_id, now, run.final and not draining, draining))
 
-    def start(final: bool) -> StreamingQuery:
-        return run.start(beating.writeStream.foreachBatch(partial(process, final=final)), single_batch=run.final)
+    def start(draining: bool) -> StreamingQuery:
+        return run.start(beating.writeStream.foreachBatch(partial(process, draining=draining)))
 
-    if run.final and _was_cut_short(Location(spark, run.checkpoint)):
-        # The interrupted micro-batch is repeated first, and new input may still follow it.
-        start(final=False).awaitTermination()
-    return start(run.final)
+    if run.interval is None and (_is_rate_limited(stream) or _was_cut_short(Location(spark, run.checkpoint))):
+        start(draining=True).awaitTermination()
+    return start(draining=False)
 
 
 def land_once(rows: DataFrame, landed: TimedTable, batch_id: int, identity: Sequence[str]) -> DataFrame:
@@ -92,8 +106,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _is_rate_limited(stream: DataFrame) -> bool:
+    """Whether a source of the stream has an option such as ``maxFilesPerTrigger``."""
+    return bool(_RATE_LIMIT.search(stream._jdf.queryExecution().analyzed().toString()))
+
+
 def _was_cut_short(checkpoint: Location) -> bool:
-    """Whether Spark began a micro-batch that it did not commit."""
+    """Whether Spark began a micro-batch that it did not commit. That one is repeated before new input is read."""
     return (checkpoint / "offsets").numbered("")[-1:] != (checkpoint / "commits").numbered("")[-1:]
 
 

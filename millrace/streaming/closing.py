@@ -3,48 +3,94 @@
 Spark's streaming aggregates cannot rank, report a window without rows, or hand over a period's raw
 rows. Jobs that need this store each micro-batch as panes in a table, and process a window with
 ordinary batch operators once the stream's time has passed its end. How the input happens to be cut
-into micro-batches then has no effect, and no row is ever discarded for being late.
+into micro-batches then has no effect, and no row is ever discarded or re-dated for being late.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from enum import Enum, auto
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.time import Windows, period_start
+from millrace.functions.time import Windows, joined_ranges, period_start, within
+from millrace.operators.batching import batch_starts
 from millrace.operators.series import Measures, running_totals
 from millrace.operators.windows import keyed_by_start
-from millrace.streaming.batches import MicroBatch, each_batch
+from millrace.streaming.batches import MicroBatch, cached, each_batch
+from millrace.streaming.panes import PaneStore
 from millrace.streaming.run import Job, Run
-from millrace.streaming.tables import BATCH_ID, BatchTable, SeriesTable, TimedTable, known
+from millrace.streaming.tables import BATCH_ID, BatchTable, SeriesTable, known
 
 
 class Late(Enum):
     """What becomes of a row whose window has already been closed."""
 
     REVISE = auto()
-    """Its windows are processed again, with the row."""
-    CARRY = auto()
-    """It joins the oldest open window. For work that cannot be redone: files, pages, model updates."""
+    """The windows that hold it are processed again."""
+    SET_ASIDE = auto()
+    """Its pane goes to the job's output ``late``. For work that cannot be redone: files, pages, model updates."""
 
 
 @dataclass(frozen=True)
 class Closed:
-    """The window ``ends`` that one micro-batch closed, and all panes that lie in those windows."""
+    """The windows that one micro-batch closed or revised.
 
-    panes: DataFrame
-    ends: range
-    batch_id: int
-    revises: bool
+    Attributes:
+        spans: Their ends, as ascending ranges.
+        read: Gives the panes that start in the given ranges of seconds.
+        first_new: Windows that end before this had been closed already.
+        previous_id: The last micro-batch before this one that closed or revised any.
+    """
+
+    windows: Windows
+    spans: Sequence[range]
+    read: Callable[[Sequence[range]], DataFrame]
+    batch: MicroBatch
+    first_new: int | None
+    previous_id: int | None
+
+    @property
+    def ends(self) -> range:
+        """From the first end to the last. Only a revision leaves gaps between its ``spans``."""
+        slide = self.windows.slide
+        return range(self.spans[0].start, self.spans[-1].stop, slide) if self.spans else range(0, 0, slide)
 
     @property
     def starts(self) -> range:
         """For tumbling windows, their starts: the values that ``second`` takes in ``panes``."""
         return range(self.ends.start - self.ends.step, self.ends.stop - self.ends.step, self.ends.step)
 
+    @property
+    def revises(self) -> bool:
+        """Whether any of the windows had been closed before."""
+        return bool(self.spans) and self.first_new is not None and self.ends.start < self.first_new
+
+    @cached_property
+    def panes(self) -> DataFrame:
+        """All panes that lie in the windows."""
+        return self.read([range(span[0] - self.windows.length, span[-1]) for span in self.spans])
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """Where a job stands after a micro-batch. It is stored with that batch's panes, so that a retry agrees.
+
+    Attributes:
+        oldest, newest: The extreme seconds seen so far.
+        first_closed, first_open: The ends of the first window that was closed and of the first that is not.
+        closed_by: The last micro-batch that closed or revised a window.
+        late_since: The first micro-batch with late rows whose windows are yet to be revised.
+    """
+
+    oldest: int | None = None
+    newest: int | None = None
+    first_closed: int | None = None
+    first_open: int | None = None
+    closed_by: int | None = None
+    late_since: int | None = None
+
 
 @dataclass(frozen=True)
 class WindowedStream:
@@ -68,63 +114,59 @@ class WindowedStream:
 
     @classmethod
     def batches(cls, rows: DataFrame, seconds: int, identity: Sequence[str] = ()) -> "WindowedStream":
-        """Whole rows in back-to-back batches of ``ts``; every row is handed over exactly once."""
+        """Whole rows in back-to-back batches of ``ts``; every row is handed over or set aside exactly once."""
         if "second" in rows.columns:
             raise ValueError("the column name 'second' is needed for the start of each row's batch")
 
         def by_batch(batch: DataFrame) -> DataFrame:
-            # Sorted files let a reader of one batch skip the others by Parquet's statistics.
-            return batch.withColumn("second", period_start("ts", seconds)).sortWithinPartitions("second")
+            return batch.withColumn("second", period_start("ts", seconds))
 
-        return cls(rows, Windows.tumbling(seconds), by_batch, Late.CARRY, identity=identity)
+        return cls(rows, Windows.tumbling(seconds), by_batch, Late.SET_ASIDE, identity=identity)
 
-    def each_closed(self, run: Run, handle: Callable[[Closed], object]) -> StreamingQuery:
-        """Start a query that gives closed windows to ``handle``, which must tolerate a repeated batch.
+    def each_closed(
+        self,
+        run: Run,
+        handle: Callable[[Closed], object],
+        result: Callable[[], DataFrame],
+        **others: Callable[[], DataFrame],
+    ) -> Job:
+        """Start a job that gives closed windows to ``handle``, which must tolerate a repeated batch.
 
-        The first micro-batch is handed over even if it closes nothing, so that outputs exist.
+        Until something has been closed, micro-batches are handed over empty, so that outputs exist.
         """
-        store = TimedTable(self.rows.sparkSession, run.path("panes"))
-        length, slide = self.windows.length, self.windows.slide
-        if store.last_note().get("windows", [length, slide]) != [length, slide]:
-            raise ValueError(f"the job at {run.root} was started with other windows; give it a new root")
-
-        def process(batch: MicroBatch) -> None:
-            before = store.last_note(before=batch.id)
-            first_open = before.get("first_open")
-            panes = self.to_panes(batch.rows)
-            if self.late is Late.CARRY and first_open is not None:
-                panes = panes.withColumn("second", F.greatest("second", F.lit(first_open - slide)))
-                store.discard_before(first_open - length, before=store.latest(before=batch.id))
-            store.append(panes, batch.id, lambda times: self._progress(times, first_open, batch, run))
-
-            ends = range(*store.note(batch.id)["closes"], slide)
-            if ends or not before:
-                due = store.between(ends.start - length, ends.stop - slide - 1, before=batch.id + 1)
-                revises = first_open is not None and ends.start < first_open
-                handle(Closed(due if ends else due.limit(0), ends, batch.id, revises))
-
-        return each_batch(self.rows, run, process, self.identity)
+        closer = _Closer(self, run, handle)
+        if self.late is Late.REVISE:
+            return Job(each_batch(self.rows, run, closer.close_and_revise, self.identity), result, **others)
+        query = each_batch(self.rows, run, closer.close_and_set_aside, self.identity)
+        return Job(query, result, late=closer.late_panes, **others)
 
     def report(self, run: Run, name: str, compute: Callable[[Closed], DataFrame]) -> Job:
-        """Write what ``compute`` returns to the table ``name``. Its first column identifies the window.
+        """Write what ``compute`` returns to the table ``name``. Its first column is ``window_end`` or the start.
 
-        A window is written once, unless a late row revises it; then only the revision is read.
+        A window is written once, unless a late row revises it; then only the revision is read. The
+        further output ``with_revisions`` adds how often that happened.
         """
         table = BatchTable(self.rows.sparkSession, run.path(name))
 
         def write(closed: Closed) -> None:
-            revised = closed.revises or table.last_note(before=closed.batch_id).get("revised", False)
-            written = table.append(compute(closed), closed.batch_id, lambda _: {"revised": revised})
-            run.show(name, written, written.columns[:2])
-
-        def read() -> DataFrame:
+            rows = compute(closed)
+            end = F.unix_seconds(rows.columns[0]) + (0 if rows.columns[0] == "window_end" else self.windows.length)
+            rows = rows.where(within(end, closed.spans)).withColumn("revised", (end < closed.first_new).eqNullSafe(True))
+            revised = closed.revises or table.last_note(before=closed.batch.id).get("revised", False)
+            written = table.append(rows, closed.batch.id, lambda _: {"revised": revised})
+            run.show(name, written if closed.revises else written.drop("revised"), written.columns[:2])
+
+        def read(with_revisions: bool = False) -> DataFrame:
             rows = table.read_with_batch_id()
+            versions = Window.partitionBy(rows.columns[0])
+            if with_revisions:
+                revising = F.collect_set(F.when(F.col("revised"), F.col(BATCH_ID))).over(versions)
+                rows = rows.withColumn("revisions", F.size(revising))
             if table.last_note()["revised"]:
-                newest = F.max(BATCH_ID).over(Window.partitionBy(rows.columns[0]))
-                rows = rows.withColumn("_newest", newest).where(F.col(BATCH_ID) == F.col("_newest"))
-            return rows.drop(BATCH_ID, "_newest")
+                rows = rows.withColumn("_newest", F.max(BATCH_ID).over(versions)).where(f"{BATCH_ID} = _newest")
+            return rows.drop(BATCH_ID, "_newest", "revised")
 
-        return Job(self.each_closed(run, write), read)
+        return self.each_closed(run, write, read, with_revisions=lambda: read(with_revisions=True))
 
     def running_report(
         self, run: Run, name: str, compute: Callable[[Closed], DataFrame], measures: Measures, **derived: Column
@@ -133,40 +175,122 @@ class WindowedStream:
 
         ``derived`` names further columns to compute from the accumulated ones.
         """
-        if self.late is not Late.CARRY:
-            raise ValueError("running totals cannot be revised; late rows must be carried")
+        if self.late is not Late.SET_ASIDE:
+            raise ValueError("running totals cannot be revised; late rows must be set aside")
         table = SeriesTable(self.rows.sparkSession, run.path(name), "batch_time")
 
         def write(closed: Closed) -> None:
             rows = keyed_by_start(compute(closed), self.windows, "batch_time")
-            so_far = table.last_row(before=closed.batch_id)
+            so_far = table.last_row(before=closed.batch.id)
             if so_far is not None:
                 rows = rows.unionByName(so_far.select(*rows.columns))
             second = F.unix_seconds("batch_time")
             totals = running_totals(rows, second, self.windows.slide, measures).where(second >= closed.starts.start)
-            run.show(name, table.append(totals.withColumns(derived), closed.batch_id), ["batch_time"])
+            run.show(name, table.append(totals.withColumns(derived), closed.batch.id), ["batch_time"])
+
+        return self.each_closed(run, write, table.read)
 
-        return Job(self.each_closed(run, write), table.read)
 
-    def _progress(self, times: dict, first_open: int | None, batch: MicroBatch, run: Run) -> dict:
-        """What a micro-batch closes and leaves open. It is stored with the panes, so that a retry agrees."""
-        earliest, clock = known(min, times["earliest"], batch.now), known(max, times["latest"], batch.now)
-        if run.lateness % self.windows.pane:
+class _Closer:
+    """Takes the micro-batches of a ``WindowedStream`` in, and hands the windows that they complete on."""
+
+    def __init__(self, stream: WindowedStream, run: Run, handle: Callable[[Closed], object]):
+        self._stream, self._windows, self._lateness, self._handle = stream, stream.windows, run.lateness, handle
+        self._store = PaneStore(stream.rows.sparkSession, run)
+        self._late = BatchTable(stream.rows.sparkSession, run.path("late"))
+        if self._store.recent.last_note().get("windows", asdict(self._windows)) != asdict(self._windows):
+            raise ValueError(f"the job at {run.root} was started with other windows; give it a new root")
+
+    def close_and_revise(self, batch: MicroBatch) -> None:
+        """Store all panes, because a late row may call for any of them again."""
+        recent, before = self._store.recent, self._progress(before=batch.id)
+
+        def late_since(first: int | None) -> int | None:
+            return known(min, before.late_since, batch.id if self._is_late(first, before) else None)
+
+        def describe(times: dict) -> dict:
+            pending = replace(before, late_since=late_since(times["first"]))
+            return self._note(self._advanced(pending, times["first"], times["last"], batch))
+
+        recent.append(self._stream.to_panes(batch.rows), batch.id, describe)
+        acts = self._progress(before=batch.id + 1).closed_by == batch.id
+        revised = self._revised_ends(before, late_since(recent.note(batch.id)["first"])) if acts else []
+        self._hand_over(batch, before, revised, lambda periods: self._store.read(periods, batch.id + 1))
+
+    def close_and_set_aside(self, batch: MicroBatch) -> None:
+        """Store only the panes that open windows need; the others go straight to the handler."""
+        before, second = self._progress(before=batch.id), F.col("second")
+        with cached(self._stream.to_panes(batch.rows)) as panes:
+            ((first, last),) = panes.agg(F.min(second), F.max(second)).collect()
+            if self._is_late(first, before):
+                missed = self._windows.first_end(second) < before.first_open
+                self._late.append(panes.where(missed), batch.id)
+                panes = panes.where(~missed)
+            after = self._advanced(before, first, last, batch)
+            held = panes if after.first_open is None else panes.where(second >= after.first_open - self._windows.length)
+            self._store.recent.append(held, batch.id, lambda _: self._note(after))
+
+            def read(periods: Sequence[range]) -> DataFrame:
+                return self._store.read(periods, batch.id).unionByName(panes.where(within(second, periods)))
+
+            self._hand_over(batch, before, [], read)
+
+    def late_panes(self) -> DataFrame:
+        """The panes that came after their window had closed, under their own ``second``."""
+        return self._late.read_or_empty(self._store.recent.read_batches([]))
+
+    def _hand_over(self, batch: MicroBatch, before: _Progress, revised: list[range], read: Callable) -> None:
+        after, slide = self._progress(before=batch.id + 1), self._windows.slide
+        if before.first_open is not None:
+            # A row older than all before it also opens the quiet windows between it and them.
+            added = [range(after.first_closed, before.first_closed, slide), range(before.first_open, after.first_open, slide)]
+        else:
+            added = [] if after.first_open is None else [range(after.first_closed, after.first_open, slide)]
+        spans = joined_ranges([*revised, *added])
+        if spans or not (batch.draining or before.closed_by is not None):
+            self._handle(Closed(self._windows, spans, read, batch, before.first_open, before.closed_by))
+        if spans and before.closed_by is not None:
+            needed_from = before.first_open - self._windows.length - slide
+            self._store.retire(needed_from, before.closed_by, keep=self._stream.late is Late.REVISE)
+
+    def _advanced(self, before: _Progress, first: int | None, last: int | None, batch: MicroBatch) -> _Progress:
+        """The progress after a micro-batch whose panes reach from the second ``first`` to ``last``."""
+        windows = self._windows
+        if self._lateness % windows.pane:
             # Pane starts are too coarse a clock for this lateness.
-            clock = known(max, clock, batch.rows.agg(F.max(F.unix_seconds("ts"))).first()[0])
-
-        ends = range(0)
-        if clock is not None:
-            ends = self.windows.covering(earliest, clock, self.trailing)
-            if not batch.final:
-                ends = range(ends.start, self.windows.first_end(clock - run.lateness), ends.step)
-        if first_open is not None:
-            # Go on where the last batch stopped, or further back if this one brought late rows.
-            reopened = first_open if times["first"] is None else self.windows.first_end(times["first"])
-            ends = range(min(reopened, first_open), max(ends.stop, first_open), self.windows.slide)
-        return {
-            "windows": [self.windows.length, self.windows.slide],
-            "earliest": earliest,
-            "closes": [ends.start, ends.stop],
-            "first_open": ends.stop if ends else first_open,
-        }
+            last = known(max, last, batch.rows.agg(F.max(F.unix_seconds("ts"))).first()[0])
+        seen = replace(before, oldest=known(min, before.oldest, first, batch.now), newest=known(max, before.newest, last))
+        clock = batch.clock(seen.newest)
+        if batch.draining or clock is None:
+            return seen
+
+        ends = windows.covering(seen.oldest, clock, self._stream.trailing)
+        stop = ends.stop if batch.final else windows.first_end(clock - self._lateness)
+        nothing_due = stop < ends.start or (stop == ends.start and self._stream.late is Late.SET_ASIDE)
+        if before.first_open is None and nothing_due:
+            return seen
+        first_closed = known(min, before.first_closed, ends.start)
+        if self._stream.late is Late.SET_ASIDE and before.first_closed is not None:
+            first_closed = before.first_closed
+        first_open = known(max, before.first_open, stop)
+        acts = first_open > known(max, before.first_open, first_closed) or before.late_since is not None
+        return _Progress(seen.oldest, seen.newest, first_closed, first_open, batch.id if acts else before.closed_by)
+
+    def _revised_ends(self, before: _Progress, late_since: int | None) -> list[range]:
+        """The closed windows that hold a pane of the micro-batches from ``late_since`` on."""
+        if late_since is None:
+            return []
+        recent, windows = self._store.recent, self._windows
+        arrived = recent.read_batches([batch_id for batch_id in recent.newest_first() if batch_id >= late_since])
+        late = batch_starts(arrived.where(windows.first_end(F.col("second")) < before.first_open))
+        holding = (windows.covering(second, second, trailing=True) for second in late)
+        return [range(ends.start, min(ends.stop, before.first_open), ends.step) for ends in holding]
+
+    def _is_late(self, second: int | None, progress: _Progress) -> bool:
+        return None not in (second, progress.first_open) and self._windows.first_end(second) < progress.first_open
+
+    def _progress(self, before: int) -> _Progress:
+        return _Progress(**self._store.recent.last_note(before).get("progress", {}))
+
+    def _note(self, progress: _Progress) -> dict:
+        return {"windows": asdict(self._windows), "progress": asdict(progress)}

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FETCHED_AT_ONCE = 5000
 
+def print_rows(title: str, rows: DataFrame, order: Sequence[Column | str] = (), limit: int | None = None) -> None:
+    """Print a heading and then one line per row, up to ``limit``; nothing if there are no rows.
 
-def print_rows(title: str, rows: DataFrame, order: Sequence[str] = (), limit: int | None = None) -> None:
-    """Print a heading and then one line per row, up to ``limit``; nothing if there are no rows."""
+    Without a limit the lines are fetched a partition at a time, so a report of any length can be printed.
+    """
     cells = (F.coalesce(rows[f"`{name}`"].cast("string"), F.lit("null")) for name in rows.columns)
     lines = (rows.orderBy(*order) if order else rows).select(F.concat_ws(" | ", *cells))
-    fetched = lines.take((_FETCHED_AT_ONCE if limit is None else limit) + 1)
-    if limit is None and len(fetched) > _FETCHED_AT_ONCE:
-        fetched = lines.toLocalIterator()
+    fetched = lines.toLocalIterator(prefetchPartitions=True) if limit is None else lines.take(limit + 1)
     for number, (line,) in enumerate(fetched):
         if number == 0:
             print(f"== {title}: {' | '.join(rows.columns)}")

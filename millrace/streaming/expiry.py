@@ -31,11 +31,15 @@ class ExpiringRows:
 
     def advance(self, rows: DataFrame, batch: MicroBatch, newest_micros: int | None) -> None:
         """Move the stream's time on to the batch's newest row, and file each of ``rows`` as open or closed."""
-        wall_clock = None if batch.now is None else batch.now * MICROS
-        clock = known(max, self.open.last_note(before=batch.id).get("clock"), newest_micros, wall_clock)
-        cutoff = None if batch.final or clock is None else clock - self._lateness * MICROS
-        # A retry must divide the rows as the first attempt did, even if the run's settings have changed.
-        times = self.closed.note(batch.id) if batch.id in self.closed else {"clock": clock, "cutoff": cutoff}
+        before = self.open.last_note(before=batch.id)
+        newest, cutoff = known(max, before.get("newest"), newest_micros), before.get("cutoff")
+        clock = batch.clock(newest, per_second=MICROS)
+        if clock is not None and not batch.draining:
+            cutoff = known(max, cutoff, clock - self._lateness * MICROS)
+        times = {"newest": newest, "cutoff": cutoff, "final": batch.final}
+        if batch.id in self.closed:
+            # A retry must divide the rows as the first attempt did, even if the run's settings have changed.
+            times = self.closed.note(batch.id)
         self.closed.append(rows.where(~self._open_at(times)), batch.id, lambda _: times)
         self.open.append(rows.where(self._open_at(times)), batch.id, lambda _: times)
 
@@ -44,4 +48,6 @@ class ExpiringRows:
         return self._open_at(self.open.last_note())
 
     def _open_at(self, times: dict) -> Column:
-        return F.lit(False) if times["cutoff"] is None else self._is_open(F.timestamp_micros(F.lit(times["cutoff"])))
+        if times["final"] or times["cutoff"] is None:
+            return F.lit(not times["final"])
+        return self._is_open(F.timestamp_micros(F.lit(times["cutoff"])))

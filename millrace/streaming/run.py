@@ -1,21 +1,27 @@
 """How a job is run, and the handle to a job that is running."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.files import Location
+from millrace.operators.ranking import top_k
 from millrace.streaming.console import print_rows
 
-PREVIEW_ROWS = 20
+HEAD_ROWS = 10
+
+_BATCHES_PER_CHECKPOINT = 10**10
 
 
 @dataclass(frozen=True)
 class Run:
     """Where a job keeps its checkpoint, state and output, and when it works.
 
-    Starting the same job again with the same ``root`` resumes it, in any of the three modes.
+    Starting the same job again with the same ``root`` resumes it, in any of the three modes. The two
+    that stop read their backlog in steps as large as the source allows, and close nothing until all of it
+    is in, so the order of its files has no effect.
 
     Attributes:
         root: A folder of this job alone, on storage that all executors share.
@@ -25,6 +31,7 @@ class Run:
         wall_clock: Let real time close windows when no row does. Only for input that is stamped
             as it arrives: a replay would be years behind the clock.
         console_rows: The most rows of a report printed per micro-batch. By default all are; 0 is silent.
+        generation: The number of the checkpoint in use; see ``on_new_checkpoint``.
     """
 
     root: str
@@ -33,6 +40,7 @@ class Run:
     lateness: int = 0
     wall_clock: bool = False
     console_rows: int | None = None
+    generation: int = 0
 
     def __post_init__(self) -> None:
         if self.final and self.interval is not None:
@@ -52,42 +60,43 @@ class Run:
 
     @classmethod
     def backfill(cls, root: str, **settings) -> "Run":
-        """Process the rest of a finished input, close everything and stop.
-
-        The rest is taken as one micro-batch, whatever limit the source sets on their size. To work
-        through a long history in limited steps, use ``catch_up`` first and this mode at the end.
-        """
+        """Process the rest of a finished input, close everything and stop."""
         return cls(root, final=True, **settings)
 
+    def on_new_checkpoint(self, spark: SparkSession) -> "Run":
+        """The same job for a source that cannot be resumed, such as a socket: it reads afresh, and its tables go on."""
+        used = Location(spark, self.root).numbered("checkpoint-")
+        return replace(self, generation=max(used, default=0) + 1)
+
+    def batch_id(self, number: int) -> int:
+        """The id in the job's tables of the micro-batch that Spark numbers so. Ids rise across checkpoints."""
+        return self.generation * _BATCHES_PER_CHECKPOINT + number
+
     @property
     def checkpoint(self) -> str:
         """The folder in which Spark records how far the input has been read."""
-        return self.path("checkpoint")
+        return self.path(f"checkpoint-{self.generation}" if self.generation else "checkpoint")
 
     def path(self, name: str) -> str:
         """The folder of one of the job's tables."""
         return f"{str(self.root).rstrip('/')}/{name}"
 
-    def start(self, writer: DataStreamWriter, single_batch: bool = False) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's checkpoint and trigger."""
-        if single_batch:
-            # Under availableNow, a micro-batch has no way to know that it is the last.
-            writer = writer.trigger(once=True)
-        elif self.interval is None:
+        if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.interval * 1000)} milliseconds")
         return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def show(self, title: str, report: DataFrame, order: Sequence[str]) -> None:
-        """Print a report, whose size depends on the time it covers and not on the traffic."""
+    def show(self, title: str, report: DataFrame, order: Sequence[Column | str] = ()) -> None:
+        """Print a report."""
         if self.console_rows != 0:
             print_rows(title, report, order, self.console_rows)
 
-    def preview(self, title: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Print the head of an output that grows with the traffic. The job's tables hold all of it."""
-        if self.console_rows != 0:
-            print_rows(title, rows, order, self.console_rows or PREVIEW_ROWS)
+    def show_heads(self, title: str, rows: DataFrame, batch: str, order: Sequence[Column | str]) -> None:
+        """Print the first ten rows for each value of ``batch``, of an output that is as large as the input."""
+        self.show(title, top_k(rows, batch, order, HEAD_ROWS).drop("rank"), [batch, *order])
 
 
 class Job:

@@ -1,124 +1,131 @@
-"""Sessions in Spark's state store, for a feed of just the sessions that a micro-batch touched or ended.
+"""Live sessions in tables, of which each micro-batch writes only those that it touches or ends."""
 
-Each task first reduces its hits to fragments, so the state function of a busy address is given one
-row for every few thousand hits. Fragments mean the same as in ``millrace.operators.sessions``.
+from collections.abc import Callable
+from contextlib import ExitStack
 
-A call of the state function costs milliseconds whatever it does, so state is keyed by subnet: the
-first three numbers of an address. That shares the cost while keeping a key's state bounded.
-"""
-
-import sys
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from millrace.functions.time import MICROS
-from millrace.operators.sessions import OUTCOMES
-
-# Send the state function to the workers with its code, so that they need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FRAGMENT = (
-    "ip string, first_us bigint, last_us bigint, hits bigint, successes bigint, redirects bigint, errors bigint, "
-    "clicks array<struct<us bigint, seq bigint, url string>>"
-)
-
-
-class _Fragment(NamedTuple):
-    ip: str
-    first_us: int
-    last_us: int
-    hits: int
-    successes: int
-    redirects: int
-    errors: int
-    clicks: tuple[tuple[int, int, str], ...]
-
-    def extended(self, later: "_Fragment", max_clicks: int) -> "_Fragment":
-        counters = {name: getattr(self, name) + getattr(later, name) for name in ("hits", *OUTCOMES)}
-        clicks = tuple(sorted(self.clicks + later.clicks, key=lambda click: click[:2])[:max_clicks])
-        return self._replace(last_us=max(self.last_us, later.last_us), clicks=clicks, **counters)
-
-
-@dataclass(frozen=True)
-class SessionTracker:
-    """Sessions that end after ``gap`` idle seconds and keep their first ``clicks`` URLs."""
-
-    gap: int = 1800
-    clicks: int = 10
-
-    def changes(self, hits: DataFrame) -> DataFrame:
-        """A row for each session whenever it gains hits, and a last one, ``closed``, when it ends.
-
-        The watermark trails by one gap, so it passes a session's last hit just as the session
-        expires. Spark ignores hits that are later than that.
-        """
-        seq = F.col("seq") if "seq" in hits.columns else F.lit(0)
-        timed = hits.select("ip", F.unix_micros("ts").alias("us"), seq.alias("seq"), "url", *OUTCOMES)
-        changed = (
-            timed.mapInPandas(self._reduce, _FRAGMENT)
-            .withColumn("last_ts", F.timestamp_micros("last_us"))
-            .withWatermark("last_ts", f"{self.gap} seconds")
-            .withColumn("subnet", F.substring_index("ip", ".", 3))
-            .groupBy("subnet")
-            .applyInPandasWithState(
-                self._track,
-                outputStructType=f"{_FRAGMENT}, closed boolean",
-                stateStructType=f"sessions array<struct<{_FRAGMENT}>>",
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.EventTimeTimeout,
-            )
-        )
-        first_ts, last_ts = (F.timestamp_micros(f"{end}_us").alias(f"{end}_ts") for end in ("first", "last"))
-        clickstream = F.col("clicks.url").alias("clickstream")
-        return changed.select("ip", first_ts, last_ts, "hits", clickstream, *OUTCOMES, "closed")
-
-    def _reduce(self, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One fragment per address and time slot of each chunk of hits."""
-        for chunk in chunks:
-            hits = chunk.sort_values(["ip", "us", "seq"], kind="stable")
-            slots = hits.groupby(["ip", hits["us"] // (self.gap * MICROS)], dropna=False, sort=False)
-            outcomes = {name: (name, "sum") for name in OUTCOMES}
-            fragments = slots.agg(first_us=("us", "min"), last_us=("us", "max"), hits=("us", "size"), **outcomes)
-            clicks = list(hits[["us", "seq", "url"]].itertuples(index=False, name=None))
-            extents = zip(fragments["hits"].cumsum() - fragments["hits"], fragments["hits"], strict=True)
-            fragments["clicks"] = [clicks[start : start + min(size, self.clicks)] for start, size in extents]
-            yield fragments.reset_index("ip")
-
-    def _track(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key == (None,):
-            # Lines without a visitor have done their part by moving the watermark.
-            return
-        stored = [_Fragment(*row[:-1], tuple(map(tuple, row[-1]))) for row in state.get[0]] if state.exists else []
-        sessions = stored
-        for chunk in () if state.hasTimedOut else chunks:
-            rows = zip(*(chunk[name].tolist() for name in _Fragment._fields), strict=True)
-            arrived = [_Fragment(*row[:-1], tuple(tuple(click.values()) for click in row[-1])) for row in rows]
-            sessions = self._merge([*sessions, *arrived])
-
-        expiry_us, published = state.getCurrentWatermarkMs() * 1000, set(stored)
-        live = [session for session in sessions if session.last_us >= expiry_us]
-        if live:
-            state.update(([tuple(session) for session in live],))
-            state.setTimeoutTimestamp(min(session.last_us for session in live) // 1000)
-        else:
-            state.remove()
-        touched = [(*session, False) for session in live if session not in published]
-        ended = [(*session, True) for session in sessions if session.last_us < expiry_us]
-        yield pd.DataFrame(touched + ended, columns=[*_Fragment._fields, "closed"])
-
-    def _merge(self, fragments: Iterable[_Fragment]) -> list[_Fragment]:
-        sessions = []
-        for fragment in sorted(fragments):
-            last = sessions[-1] if sessions else None
-            if last and last.ip == fragment.ip and fragment.first_us - last.last_us <= self.gap * MICROS:
-                sessions[-1] = last.extended(fragment, self.clicks)
+
+from millrace.functions.time import MICROS, shifted
+from millrace.operators.joins import broadcast_if_small
+from millrace.operators.sessions import Sessions
+from millrace.streaming.batches import MicroBatch, cached
+from millrace.streaming.run import Run
+from millrace.streaming.tables import BatchTable, KeyedTable, TimedTable, known
+
+# An address has at most fifteen characters; the rest is what a row takes in a hash table.
+_ADDRESS_BYTES = 64
+
+
+class SessionState:
+    """Four tables under a job's root:
+
+    ``session_changes``  per micro-batch, the sessions that gained hits and, marked ``closed``, those that ended
+    ``open_sessions``    the live ones among those changes. An address's newest version replaces its others,
+                         and ended sessions are hidden at once and dropped when their part is next merged.
+    ``backlog``          fragments that wait until a stored backlog has been read to its end
+    ``late``             hits that would have changed a closed session, which is never rewritten
+    """
+
+    def __init__(self, spark: SparkSession, run: Run, sessions: Sessions):
+        self._sessions, self._lateness = sessions, run.lateness
+        self._changes = TimedTable(spark, run.path("session_changes"))
+        self._open = KeyedTable(spark, run.path("open_sessions"), self._current)
+        self._backlog = BatchTable(spark, run.path("backlog"))
+        self.late = BatchTable(spark, run.path("late"))
+
+    def live(self) -> DataFrame:
+        """The sessions that have not ended."""
+        return self._sessions.describe(self._open.read())
+
+    def changes(self) -> DataFrame:
+        """Every change so far."""
+        return self._described(self._changes.read())
+
+    def advance(self, batch: MicroBatch, sink: Callable[[DataFrame], object] | None = None) -> None:
+        """Take in a micro-batch of ``log_hits``. ``sink`` is given its changes at least once."""
+        if self._changes.latest() not in (self._open.latest(), batch.id):
+            # The last run failed between its two writes, and its source cannot repeat that batch.
+            self._publish(self._changes.latest(), sink)
+        if batch.id not in self._changes:
+            self._record(batch)
+        if batch.id in self._changes:
+            self._publish(batch.id, sink)
+
+    def _record(self, batch: MicroBatch) -> None:
+        before = self._changes.last_note()
+        with ExitStack() as caches:
+            fragments = caches.enter_context(cached(self._sessions.fragments(batch.rows)))
+            if before.get("cutoff") is not None:
+                fragments = self._without_late_hits(batch, fragments, before)
+            if batch.draining:
+                self._backlog.append(fragments, batch.id)
+                return
+            settled = known(max, self._changes.latest(), -1)
+            waiting = [batch_id for batch_id in self._backlog.newest_first(before=batch.id) if batch_id > settled]
+            if waiting:
+                fragments = fragments.unionByName(self._backlog.read_batches(waiting))
+
+            # Lines without a visitor have fragments too, which only serve to tell the time.
+            times = self._times(before, fragments.agg(F.max(F.unix_micros("last_ts"))).first()[0], batch)
+            visits = fragments.where(F.col("ip").isNotNull())
+            if before:
+                stored = self._open.unreduced().where(self._is_live(before))
+                ending = stored.where(~self._is_live(times))
+                affected = caches.enter_context(cached(visits.select("ip").union(ending.select("ip")).distinct()))
+                lookup = broadcast_if_small(affected, _ADDRESS_BYTES * affected.count())
+                earlier = _newest_versions(stored.join(lookup, "ip", "left_semi")).drop("version")
+                merged = self._sessions.merge(visits.unionByName(earlier))
+                changed = merged.join(earlier.where(self._is_live(times)), ["ip", "first_ts", "hits"], "left_anti")
             else:
-                sessions.append(fragment)
-        return sessions
+                changed = self._sessions.merge(visits)
+            closed = ~self._is_live(times)
+            marks = {"closed": closed, "second": F.when(closed, F.unix_seconds("last_ts"))}
+            self._changes.append(changed.select(*visits.columns).withColumns(marks), batch.id, lambda _: times)
+            self._backlog.discard(waiting)
+
+    def _publish(self, batch_id: int, sink: Callable[[DataFrame], object] | None) -> None:
+        changes = self._changes.read_batches([batch_id])
+        if sink:
+            sink(self._described(changes))
+        still_open = changes.where(~F.col("closed")).drop("closed", "second")
+        self._open.merge(still_open.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+
+    def _without_late_hits(self, batch: MicroBatch, fragments: DataFrame, times: dict) -> DataFrame:
+        """Only a hit from before the cutoff can reach a closed session, so most batches need no lookup."""
+        oldest, gap = fragments.agg(F.min(F.unix_micros("first_ts"))).first()[0], self._sessions.gap
+        if oldest is None or oldest >= times["cutoff"]:
+            return fragments
+        closed = self._changes.between(oldest // MICROS - gap, times["cutoff"] // MICROS)
+        reach = closed.select("ip", shifted("first_ts", -gap), shifted("last_ts", gap)).toDF("its_ip", "since", "until")
+        touches = (F.col("ip") == F.col("its_ip")) & F.col("ts").between(F.col("since"), F.col("until"))
+        late = batch.rows.join(reach, touches, "left_semi")
+        if late.isEmpty():
+            return fragments
+        self.late.append(late, batch.id)
+        return self._sessions.fragments(batch.rows.join(reach, touches, "left_anti"))
+
+    def _times(self, before: dict, newest: int | None, batch: MicroBatch) -> dict:
+        """In microseconds: the ``newest`` row so far, and the ``cutoff`` that a live session must reach."""
+        newest = known(max, before.get("newest"), newest)
+        cutoff = clock = batch.clock(newest, per_second=MICROS)
+        if clock is not None:
+            cutoff = clock + self._sessions.gap * MICROS + 1 if batch.final else clock - self._lateness * MICROS
+        return {"newest": newest, "cutoff": known(max, before.get("cutoff"), cutoff)}
+
+    def _is_live(self, times: dict) -> Column:
+        cutoff = times["cutoff"]
+        return F.lit(True) if cutoff is None else self._sessions.is_live(F.timestamp_micros(F.lit(cutoff)))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        # An older version never ends later than a newer one, so dropping ended rows uncovers nothing.
+        return _newest_versions(versions.where(self._is_live(self._changes.last_note())))
+
+    def _described(self, changes: DataFrame) -> DataFrame:
+        sessions = self._sessions.describe(changes, "closed")
+        return sessions.select(*sessions.columns[1:], "closed")
+
+
+def _newest_versions(sessions: DataFrame) -> DataFrame:
+    newest = F.max("version").over(Window.partitionBy("ip"))
+    return sessions.withColumn("newest", newest).where("version = newest").drop("newest")

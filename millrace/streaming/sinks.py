@@ -1,86 +1,62 @@
-"""Ready-made ends for a stream: the console, an append-only table, keyed and whole results."""
+"""Ready-made ends for a stream: an append-only table, a table of merged summaries, and a whole result."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.ranking import latest_by_key
-from millrace.streaming.run import PREVIEW_ROWS, Job, Run
-from millrace.streaming.tables import KeyedTable, SnapshotTable
+from millrace.session import with_settings
+from millrace.streaming.batches import each_batch
+from millrace.streaming.run import Job, Run
+from millrace.streaming.tables import BatchTable, KeyedTable, SnapshotTable
 
-# The aggregates kept here have a few rows per window, however heavy the traffic.
-SMALL_STATE_PARTITIONS = 8
+Step = Callable[[DataFrame], DataFrame]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.Lock()
 
 
-def to_console(stream: DataFrame, run: Run, mode: str = "append") -> StreamingQuery:
-    """Print the head of every micro-batch, or of the whole result in ``complete`` mode."""
-    writer = stream.writeStream.format("console").outputMode(mode)
-    return run.start(writer.options(numRows=run.console_rows or PREVIEW_ROWS, truncate=False))
-
-
 def to_table(stream: DataFrame, run: Run, name: str, partition_by: Sequence[str] = ()) -> Job:
     """Append every row to the Parquet table ``name`` exactly once."""
-    path = run.path(name)
-    query = run.start(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path))
-    return Job(query, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+    table = BatchTable(stream.sparkSession, run.path(name), partition_by=partition_by)
+    query = each_batch(stream, run, lambda batch: table.append(batch.rows.select(*stream.columns), batch.id))
+    return Job(query, table.read)
 
 
-def to_keyed_table(
-    updates: DataFrame,
-    run: Run,
-    name: str,
-    keys: Sequence[str],
-    view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+def to_summary(
+    stream: DataFrame, run: Run, name: str, summarize: Step, merge: Step, view: Step = lambda rows: rows
 ) -> Job:
-    """Keep the newest row per key of a small streaming aggregate. The job is read through ``view``."""
-    table = KeyedTable(updates.sparkSession, run.path(name), lambda rows: latest_by_key(rows, keys, ["version"]))
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
-
-    return Job(_start_aggregate(updates, run, "update", table, upsert), lambda: view(table.read().drop("version")))
-
-
-def to_snapshot(aggregate: DataFrame, run: Run, name: str, order: Sequence[str]) -> Job:
-    """Store and print the whole result of a small streaming aggregate after every micro-batch."""
-    table = SnapshotTable(aggregate.sparkSession, run.path(name))
+    """``summarize`` each micro-batch and ``merge`` it into the table ``name``, which is read through ``view``.
 
-    def replace(result: DataFrame, batch_id: int) -> None:
-        run.show(name, table.append(result, batch_id), order)
-
-    return Job(_start_aggregate(aggregate, run, "complete", table, replace), table.read)
+    ``merge`` folds summaries with the same key into one, in any order. The table is the only state, so there
+    is no watermark and a row counts however late it comes.
+    """
+    table = KeyedTable(stream.sparkSession, run.path(name), merge)
+    query = each_batch(stream, run, lambda batch: table.merge(summarize(batch.rows), batch.id))
+    return Job(query, lambda: view(table.read()))
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the state partitions of a query started within; it keeps that number for good.
+def to_snapshot(counts: DataFrame, run: Run, name: str, count: str, state_partitions: int) -> Job:
+    """Store and print the whole result of a streaming aggregate of ``count`` after every micro-batch.
 
-    A cluster's usual thousands of shuffle partitions would each commit a state store with every trigger.
+    The state has at most ``state_partitions``, for good: a cluster's usual thousands of shuffle
+    partitions would each commit a state store with every trigger.
     """
-    with _SETTINGS_LOCK:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(configured), at_most))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
+    spark, keys = counts.sparkSession, counts.drop(count).columns
+    table = SnapshotTable(spark, run.path(name))
+    # Spark's state lives in the checkpoint, so a run on a new one starts from the stored counts.
+    inherited = table.previous(run.batch_id(0))
 
-
-def _start_aggregate(
-    aggregate: DataFrame, run: Run, mode: str, table: SnapshotTable, write: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table:
+    def replace(result: DataFrame, number: int) -> None:
+        if run.batch_id(number) in table:
             # A repeated batch is not written again, but Spark saves its state only if it is computed.
-            batch.write.format("noop").mode("append").save()
-        write(batch, batch_id)
+            result.write.format("noop").mode("append").save()
+        if inherited is not None:
+            result = result.unionByName(inherited).groupBy(*keys).agg(F.sum(count).alias(count))
+        run.show(name, table.append(result, run.batch_id(number)), keys)
 
-    with state_partitions(aggregate.sparkSession, SMALL_STATE_PARTITIONS):
-        return run.start(aggregate.writeStream.outputMode(mode).foreachBatch(process))
+    with _SETTINGS_LOCK:
+        partitions = min(int(spark.conf.get(_PARTITIONS)), state_partitions)
+        with with_settings(spark, {_PARTITIONS: str(partitions)}):
+            return Job(run.start(counts.writeStream.outputMode("complete").foreachBatch(replace)), table.read)

@@ -28,9 +28,10 @@ _NOTE = "_note.json"
 class BatchTable:
     """An append-only table. Each batch can carry a small JSON note, published with its rows."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
         self._spark = spark
         self._format = file_format
+        self._partition_by = partition_by
         self._root = Location(spark, root)
         self._batch_ids = self._root.numbered(f"{BATCH_ID}=")
         self._own_folders: dict[int, Draft] = {}
@@ -62,7 +63,7 @@ class BatchTable:
             raise ValueError(f"{self._root.path} is already past batch {batch_id}; was its checkpoint lost?")
         if batch_id not in self:
             draft = self._root.draft()
-            rows.write.format(self._format).save(draft.location.path)
+            rows.write.format(self._format).partitionBy(*self._partition_by).save(draft.location.path)
             facts = note(self._load([draft.location], rows.schema)) if note else {}
             (draft.location / _NOTE).write_text(json.dumps({**facts, "schema": rows.schema.jsonValue()}))
             draft.publish(self._folder(batch_id))
@@ -74,6 +75,10 @@ class BatchTable:
         """All rows of the table."""
         return self.read_with_batch_id().drop(BATCH_ID)
 
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """All rows of a table that may never have been written; then none, with the columns of ``like``."""
+        return self.read() if self._batch_ids else self._load([], like.schema)
+
     def read_with_batch_id(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that wrote it."""
         return self._load([self._root], self._schema())
@@ -82,16 +87,16 @@ class BatchTable:
         """The rows of the given batches. No other folder is listed."""
         return self._load(map(self._folder, batch_ids), self._schema())
 
-    def _load(self, folders: Iterable[Location], schema: StructType) -> DataFrame:
-        return self._spark.read.load([folder.path for folder in folders], self._format, schema)
-
-    def _discard(self, obsolete: Callable[[int], bool]) -> None:
-        """Remove obsolete batches, but only such as this object wrote. What an earlier run left stays."""
-        discarded = set(filter(obsolete, self._own_folders))
+    def discard(self, batch_ids: Iterable[int]) -> None:
+        """Remove batches, but only such as this object wrote. What an earlier run left stays."""
+        discarded = self._own_folders.keys() & set(batch_ids)
         self._batch_ids = [batch_id for batch_id in self._batch_ids if batch_id not in discarded]
         for batch_id in discarded:
             self._own_folders.pop(batch_id).delete()
 
+    def _load(self, folders: Iterable[Location], schema: StructType) -> DataFrame:
+        return self._spark.read.load([folder.path for folder in folders], self._format, schema)
+
     def _folder(self, batch_id: int) -> Location:
         return self._root / f"{BATCH_ID}={batch_id}"
 
@@ -124,6 +129,10 @@ class TimedTable(BatchTable):
 
     def between(self, first: int, last: int, before: int | None = None) -> DataFrame:
         """The rows with a ``second`` from ``first`` to ``last``, of the batches below ``before``."""
+        return self.read_batches(self.holding(first, last, before)).where(F.col("second").between(first, last))
+
+    def holding(self, first: int, last: int, before: int | None = None) -> list[int]:
+        """The batches below ``before`` whose seconds overlap those from ``first`` to ``last``."""
         overlapping = []
         for batch_id in self.newest_first(before):
             times = self.note(batch_id)
@@ -131,16 +140,12 @@ class TimedTable(BatchTable):
                 break
             if times["first"] is not None and times["first"] <= last and times["last"] >= first:
                 overlapping.append(batch_id)
-        return self.read_batches(overlapping).where(F.col("second").between(first, last))
-
-    def discard_before(self, second: int, before: int) -> None:
-        """Remove this run's batches below ``before`` that hold nothing from ``second`` on."""
-
-        def obsolete(batch_id: int) -> bool:
-            last = self.note(batch_id)["last"]
-            return batch_id < before and (last is None or last < second)
+        return overlapping
 
-        self._discard(obsolete)
+    def own_batches_ending_before(self, second: int, before: int) -> list[int]:
+        """This run's batches below ``before`` that hold nothing from ``second`` on."""
+        lasts = {batch_id: self.note(batch_id)["last"] for batch_id in self._own_folders if batch_id < before}
+        return [batch_id for batch_id, last in lasts.items() if last is None or last < second]
 
 
 class SeriesTable(BatchTable):
@@ -171,7 +176,7 @@ class SnapshotTable(BatchTable):
         """Store a new version once, remove this run's long replaced ones, and return the stored rows."""
         stored = super().append(rows, batch_id, note)
         needed = {part for version in islice(self.newest_first(), VERSIONS_KEPT) for part in self._parts(version)}
-        self._discard(lambda part: part not in needed)
+        self.discard(self._own_folders.keys() - needed)
         return stored
 
     def read(self) -> DataFrame:
@@ -194,9 +199,9 @@ class KeyedTable(SnapshotTable):
     """A table into which batches are merged by key, without rewriting all of it each time.
 
     ``reduce`` folds rows that belong together into one and must not depend on their order. The
-    table is kept as a few reduced parts, and a new batch absorbs only parts that hold no more
-    batches than it has gathered. After n batches there are at most log2(n) + 1 parts, and no row has
-    been rewritten more often than that.
+    table is kept as a few reduced parts, and a new batch absorbs a part only once the parts after it have
+    as many rows together. So a small batch never rewrites a large table, there are O(log n) parts for n
+    rows, and a row is rewritten O(log n) times.
     """
 
     def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame]):
@@ -207,13 +212,16 @@ class KeyedTable(SnapshotTable):
         """Merge a batch, unless it has just been merged. Ids must rise."""
         if batch_id == self.latest():
             return
-        parts, absorbed, batches = list(self.last_note().get("parts", [])), [], 1
-        while parts and parts[-1]["batches"] <= batches:
-            part = parts.pop()
-            absorbed.append(part["id"])
-            batches += part["batches"]
-        rows = changes.unionByName(self.read_batches(absorbed)) if absorbed else changes
-        self.append(self._reduce(rows), batch_id, lambda _: {"parts": [*parts, {"id": batch_id, "batches": batches}]})
+        parts = self.last_note().get("parts", [])
+        outgrown = (at for at, part in enumerate(parts) if part["rows"] <= sum(p["rows"] for p in parts[at + 1 :]))
+        kept = parts[: next(outgrown, len(parts))]
+        absorbed = [part["id"] for part in parts[len(kept) :]]
+        rows = self._reduce(changes.unionByName(self.read_batches(absorbed)) if absorbed else changes)
+        self.append(rows, batch_id, lambda written: {"parts": [*kept, {"id": batch_id, "rows": written.count()}]})
+
+    def unreduced(self) -> DataFrame:
+        """The rows of all current parts, for a reader that picks some keys before it reduces them."""
+        return self.read_batches(self._parts(self.latest()))
 
     def _parts(self, version: int | None) -> Sequence[int]:
         return [part["id"] for part in self.note(version).get("parts", [])]

@@ -1,12 +1,15 @@
 """When windows close, and what happens to rows that come after."""
 
+from pathlib import Path
+
 import pytest
 
 from millrace import Run, Windows
 from millrace.jobs import traffic
 from millrace.jobs.counting import sliding_counts
-from millrace.streaming.sinks import to_console
-from tests.builders import access_rows, at, log_line
+from millrace.streaming import panes
+from millrace.streaming.tables import TimedTable
+from tests.builders import START_SECOND, access_rows, at, log_line
 from tests.compare import assert_same_rows, tuples
 
 
@@ -40,11 +43,56 @@ def test_a_restart_reads_only_new_rows(inbox, root):
     assert [progress.sources[0].numInputRows for progress in job.query.recentProgress] == [1]
 
 
-def test_a_row_that_misses_its_batch_counts_in_the_oldest_open_one(inbox, root):
+def test_a_row_that_misses_its_batch_is_set_aside_under_its_own_time(inbox, root):
     log = inbox().deliver(lines_at(1, 25))
-    traffic.row_counts(log.stream(), Run.catch_up(root)).finish()
-    result = traffic.row_counts(log.deliver(lines_at(2)).stream(), Run.backfill(root)).finish()
-    assert_same_rows(result, [(at(0), 1, 1), (at(10), 0, 1), (at(20), 2, 3)])
+    assert traffic.row_counts(log.stream(), Run.catch_up(root)).finish("late").isEmpty()
+    job = traffic.row_counts(log.deliver(lines_at(2, 26)).stream(), Run.backfill(root))
+    assert_same_rows(job.finish(), [(at(0), 1, 1), (at(10), 0, 1), (at(20), 2, 3)])
+    assert tuples(job.read("late")) == [(START_SECOND, 1)]
+
+
+def test_late_rows_rewrite_only_the_windows_that_hold_them(spark, inbox, root):
+    log, run = inbox().deliver(lines_at(*range(0, 7200, 60))), Run.catch_up(root, console_rows=0)
+    traffic.top_urls(log.stream(), run).finish()
+    job = traffic.top_urls(log.deliver(lines_at(10, 4000)).stream(), run)
+    revised = [(at(end), 1) for end in (*range(11, 311), *range(4001, 4301))]
+    assert_same_rows(job.finish("with_revisions").where("revisions > 0").select("window_end", "revisions"), revised)
+    assert spark.read.parquet(f"{root}/top_urls/batch_id=1").count() == 600
+
+
+def test_a_steady_tick_reads_the_last_totals_and_two_panes(inbox, root, monkeypatch):
+    log, opened, read_batches = inbox(), [], TimedTable.read_batches
+
+    def tick(*seconds, run=Run.catch_up):
+        opened.clear()
+        job = sliding_counts(log.deliver(lines_at(*seconds)).stream(), run(root), "origin", Windows(4, 1))
+        return dict(tuples(job.finish().drop("origin")))
+
+    monkeypatch.setattr(TimedTable, "read_batches", lambda table, ids: opened.extend(ids) or read_batches(table, ids))
+    for second in range(8):
+        tick(*[second] * (second + 1))
+    # The pane that leaves, the one that enters, and the one just written.
+    assert sorted(opened) == [2, 6, 7]
+    tick(5)
+    tick(8)
+    sizes = {**{second: second + 1 for second in range(8)}, 5: 7, 8: 1}
+    expected = {at(end): sum(sizes.get(second, 0) for second in range(end - 4, end)) for end in range(1, 13)}
+    assert tick(run=Run.backfill) == expected
+
+
+def test_old_panes_share_folders_and_still_serve_revisions(inbox, root, monkeypatch):
+    monkeypatch.setattr(panes, "FOLDERS_PER_MOVE", 3)
+    log = inbox()
+    for second in (*range(0, 100, 10), 1):
+        log.deliver(lines_at(second))
+    job = sliding_counts(log.stream(files_per_batch=1), Run(root, interval=0.01), "origin", Windows(10, 10))
+    try:
+        while not job.query.lastProgress or job.query.lastProgress.batchId < 10:
+            job.query.awaitTermination(0.2)
+    finally:
+        job.stop()
+    assert dict(tuples(job.read().drop("origin"))) == {at(end): 1 + (end == 10) for end in range(10, 100, 10)}
+    assert [len(list(Path(root, table).glob("batch_id=*"))) for table in ("panes", "older_panes")] == [5, 2]
 
 
 def test_a_backfill_is_exact_for_a_throttled_source_in_any_order(inbox, root):
@@ -70,12 +118,6 @@ def test_closed_windows_are_printed(inbox, root, capsys):
     assert capsys.readouterr().out.count("| 1 | /a | 1") == 3
 
 
-def test_any_stream_can_go_to_the_console(inbox, root):
-    query = to_console(inbox().deliver(lines_at(0, 1)).stream(), Run.catch_up(root))
-    query.awaitTermination()
-    assert query.lastProgress.sink.numOutputRows == 2
-
-
 @pytest.mark.parametrize("settings", [{"interval": 1, "final": True}, {"lateness": -1}])
 def test_a_contradictory_run_is_rejected(settings):
     with pytest.raises(ValueError, match="interval|lateness"):

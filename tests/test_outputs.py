@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from millrace import Run
 from millrace.jobs import ingest, posts, requests
+from millrace.operators.batching import batch_starts, separated
 from millrace.plans import ingestion
 from millrace.session import scratch_folder
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming import tables
 from millrace.streaming.archive import Archive
+from millrace.streaming.compaction import CountMismatch
 from tests.builders import START_SECOND, access_frame, access_rows, at, frame, log_line
 from tests.compare import assert_same_rows, tuples
 
@@ -62,7 +64,7 @@ def test_a_keyed_table_stays_compact_and_removes_only_its_own_folders(spark, roo
     with pytest.raises(ValueError, match="checkpoint lost"):
         table.merge(change, 1)
     assert tuples(table.read()) == [("a", 6)]
-    assert folders(root) == ["batch_id=0", "batch_id=3", "batch_id=5"]
+    assert folders(root) == ["batch_id=0", "batch_id=4", "batch_id=5"]
 
 
 def test_the_request_store_survives_old_batches_and_failed_merges(spark, root):
@@ -115,6 +117,42 @@ def test_the_archive_stops_itself_after_the_batch_that_crosses_the_cap(inbox, ro
     assert data_files(f"{root}/archive/batch_start={START_SECOND + 3}")[0].read_bytes() == "é\n\n".encode() * 5
 
 
+def test_a_capped_archive_writes_no_text_that_it_does_not_save(spark, inbox, root):
+    feed = inbox("posts").deliver([(n, at(n // 10), None, "text") for n in range(500)])
+    job = posts.archive_texts(feed.stream(), Run.backfill(root), max_posts=25)
+    assert job.finish("lines").count() == 30
+    assert spark.read.parquet(f"{root}/panes").isEmpty()
+
+
+def test_each_of_many_batches_opens_only_its_own_files(spark, root):
+    rows = spark.range(1200).withColumn("second", F.col("id") % 600)
+    with separated(rows, batch_starts(rows), root) as batch_at:
+        assert sorted(tuples(batch_at(7))) == [(7,), (607,)]
+        assert [Path(file).parent.name for file in batch_at(7).inputFiles()] == ["second=7"]
+    assert not list(Path(root).rglob("*.parquet"))
+
+
+def test_compaction_adds_each_batch_once_and_notices_a_wrong_count(spark, root):
+    def add(*starts):
+        records = [(start, '/"é\\', 200, "") for start in starts * 2]
+        Archive(spark, f"{root}/json", "json").write(frame(spark, records, f"batch_start long, {requests.RECORD_SCHEMA}"))
+
+    def compact(hours=None):
+        records = requests.compact_archive(spark, f"{root}/json", f"{root}/table", hours)
+        assert tuples(records.select("url", "status", "agent").distinct()) == [('/"é\\', 200, "")]
+        return dict(tuples(records.groupBy("hour_start").count())), len(records.inputFiles())
+
+    add(0, 60, 120, 3600)
+    assert compact([0]) == ({0: 6}, 1)
+    assert compact() == compact() == ({0: 6, 3600: 2}, 2)
+    add(3660)
+    assert compact([3600]) == ({0: 6, 3600: 4}, 3)
+    # A stray file, made up for the test, in a folder that has been compacted already.
+    Path(root, "json", "batch_start=60", "stray.json").write_text('{"url": "/b"}\n')
+    with pytest.raises(CountMismatch, match="0: .6, 7"):
+        compact()
+
+
 def test_request_records_are_saved_as_json_and_open_to_sql(spark, inbox, root):
     log = inbox().deliver(access_rows([(0, log_line(agent="é"))]))
     requests.agent_counts(log.stream(), Run.backfill(root)).finish()

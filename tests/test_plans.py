@@ -41,6 +41,7 @@ STATEMENTS = {
     rankings.shard_top_urls_job: rankings_sql.SHARD_TOP_URLS,
     rankings.collector_top_urls_job: rankings_sql.COLLECTOR_TOP_URLS,
     rankings.custom_source_top_urls_job: rankings_sql.TOP_URLS,
+    rankings.url_count_changes_job: rankings_sql.URL_COUNT_CHANGES,
     rankings.top_ips_per_window: rankings_sql.TOP_ADDRESSES,
     rankings.top_urls_by_logged_time: rankings_sql.TOP_URLS_BY_TRUE_TIME,
     rankings.url_hit_counts: rankings_sql.URL_HITS,
@@ -92,6 +93,7 @@ STATEMENTS = {
     ingestion.load_feature_table: ingestion_sql.FEATURE_TABLE,
     ingestion.load_labeled_table: ingestion_sql.LABELED_TABLE,
     clustering.kmeans_assign: clustering_sql.NEAREST_CENTERS,
+    regression.training_batch_heads: regression_sql.TRAINING_HEADS,
     regression.least_squares_fit: regression_sql.RUNNING_LEAST_SQUARES,
     regression.regression_score: regression_sql.VISIT_PREDICTIONS,
 }

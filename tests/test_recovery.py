@@ -1,6 +1,8 @@
 """Stopping, crashing and cutting the input differently must not change any job's result."""
 
+import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from millrace import Job, Run
 from millrace.files import Draft
-from millrace.jobs import alerting, ingest, posts, requests, traffic, visitors
+from millrace.jobs import alerting, ingest, learning, posts, requests, traffic, visitors
 from millrace.plans import alarms_sql, ingestion_sql, posts_sql, rankings_sql, requests_sql, sessions_sql, traffic_sql
 from millrace.plans.requests import STATUS_VARIETY
 from millrace.sources import envelopes
 from millrace.sources.tables import SCHEMAS
 from tests import odd_tables
+from tests.builders import Inbox, at
 from tests.compare import assert_same_rows, run_sql, tuples
 
 
@@ -55,6 +58,7 @@ ANY_ORDER = {
 # Jobs that act for good on what has arrived, so that only the cut is free.
 TIME_ORDER = {
     "row counts": ("access_lines", traffic.row_counts, traffic_sql.ROWS_PER_BATCH),
+    "count changes": ("access_lines", traffic.url_count_changes, rankings_sql.URL_COUNT_CHANGES),
     "notifications": ("access_lines", alerting.notify, alarms_sql.NOTIFICATIONS),
     "agent counts": ("access_lines", requests.agent_counts, requests_sql.AGENT_COUNTS),
     "JSON archive": ("access_lines", requests.json_archive, requests_sql.ARCHIVE_INVENTORY),
@@ -69,6 +73,29 @@ TIME_ORDER = {
     "post lengths": ("posts", posts.length_statistics, posts_sql.RUNNING_LENGTH_STATISTICS),
 }
 
+# Jobs that no statement describes for a finished input.
+UNSTATED = {
+    "length quantiles": ("posts", posts.length_quantiles),
+    "dominant words": ("posts", posts.dominant_words),
+    "text archive": ("posts", partial(posts.archive_texts, batch_seconds=60)),
+    "session changes": ("access_lines", visitors.session_changes),
+    "closed hours": ("access_lines", traffic.closed_status_counts),
+    "k-means": ("profile_train_lines", lambda lines, run: learning.online_kmeans(lines, None, run)),
+    "regression": ("spend_train_lines", lambda lines, run: learning.online_regression(lines, None, run)),
+}
+
+
+def in_five_shuffled_files(folder, table):
+    """Deliver the table in no order, with one row two days ahead in the first file."""
+    ts = StructType.fromDDL(SCHEMAS[table]).names.index("ts")
+    rows = odd_tables.build()[table]
+    random.Random(3).shuffle(rows)
+    single = next(number for number in range(0, len(rows), 5) if rows.count(rows[number]) == 1)
+    rows[single] = (*rows[single][:ts], at(2 * 86_400), *rows[single][ts + 1 :])
+    for first in range(5):
+        folder.deliver(rows[first::5])
+    return folder
+
 
 def in_thirds(table):
     """The table's rows in time order, cut in the middle of seconds, windows and sessions."""
@@ -106,3 +133,38 @@ def test_a_job_that_stops_and_crashes_matches_an_unbroken_run(name, inbox, root,
 
     expected = run_sql(statement, tmp_path)
     assert_same_rows(result.select(*expected.column_names), tuples(expected))
+
+
+@pytest.mark.parametrize("name", [*ANY_ORDER, *TIME_ORDER])
+def test_a_backlog_read_file_by_file_in_any_order_gives_the_exact_result(name, inbox, root, tmp_path):
+    table, job, statement = {**ANY_ORDER, **TIME_ORDER}[name]
+    stream = in_five_shuffled_files(inbox(table), table).stream(files_per_batch=1)
+    result = job(stream, Run.backfill(root, console_rows=0)).finish()
+    expected = run_sql(statement, tmp_path)
+    assert_same_rows(result.select(*expected.column_names), tuples(expected))
+    assert Path(root, "checkpoint", "commits", "4").exists()
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_a_backlog_read_file_by_file_matches_one_read_at_once(name, inbox, root):
+    table, job = UNSTATED[name]
+    folder = in_five_shuffled_files(inbox(table), table)
+    stepwise, at_once = (
+        job(folder.stream(files), Run.catch_up(f"{root}/{files}", console_rows=0)).finish() for files in (1, None)
+    )
+    assert not at_once.isEmpty()
+    assert_same_rows(stepwise, tuples(at_once))
+
+
+@pytest.mark.parametrize("name", ["hourly counts", "alarm", "row counts", "sessions"])
+def test_a_job_continues_its_tables_on_a_new_checkpoint(name, spark, inbox, root, tmp_path):
+    table, job, statement = {**ANY_ORDER, **TIME_ORDER}[name]
+    everything = inbox(table)
+    for number, rows in enumerate(in_thirds(table)):
+        # Like a socket, each of these sources knows nothing of what the one before delivered.
+        (tmp_path / str(number)).mkdir()
+        source = Inbox(spark, tmp_path / str(number), table).deliver(rows)
+        everything.deliver(rows)
+        result = job(source.stream(), Run(root, final=number == 2, console_rows=0).on_new_checkpoint(spark)).finish()
+    expected = run_sql(statement, tmp_path)
+    assert_same_rows(result.select(*expected.column_names), tuples(expected))

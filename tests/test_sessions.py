@@ -72,6 +72,27 @@ def test_the_change_feed_holds_only_touched_and_ended_sessions(inbox, root):
     )
 
 
+def test_a_batch_writes_only_the_sessions_that_it_touches(spark, inbox, root):
+    addresses = [f"10.{n >> 16}.{n >> 8 & 255}.{n & 255}" for n in range(20_000)]
+    log, run = inbox().deliver(access_rows((0, log_line(ip)) for ip in addresses)), Run.catch_up(root, console_rows=0)
+    visitors.track_sessions(log.stream(), run).finish()
+    log.deliver(access_rows(((60, log_line(ip)) for ip in addresses[:10]), len(addresses)))
+    live = visitors.track_sessions(log.stream(), run).finish()
+    assert dict(tuples(live.groupBy("hits").count())) == {1: 19_990, 2: 10}
+    for table in ("session_changes", "open_sessions"):
+        assert spark.read.parquet(f"{root}/{table}/batch_id=1").count() == 10
+
+
+def test_a_hit_that_would_change_a_closed_session_is_set_aside_and_no_other(inbox, root):
+    log = inbox().deliver(access_rows([(0, log_line()), (5000, log_line())]))
+    visitors.track_sessions(log.stream(), Run.catch_up(root)).finish()
+    arriving = [(0, log_line()), (1800, log_line()), (4000, log_line()), (100, log_line("2.2.2.2"))]
+    job = visitors.track_sessions(log.deliver(access_rows(arriving, 2)).stream(), Run.catch_up(root))
+    assert tuples(job.finish().select("first_ts", "hits")) == [(at(4000), 2)]
+    assert_same_rows(job.read("closed").select("ip", "first_ts", "hits"), [("10.0.0.1", at(0), 1), ("2.2.2.2", at(100), 1)])
+    assert_same_rows(job.read("late").select("seq", "ts"), [(2, at(0)), (3, at(1800))])
+
+
 def test_a_late_line_joins_two_stored_sessions(inbox, root):
     def hit(clock, url):
         return log_line(url=url, time=f"01/Jan/2024:{clock}:00 +0000")

@@ -34,7 +34,9 @@ def test_heavy_hitters_hold_when_the_sketch_overflows(spark):
     values = spark.range(400_000, numPartitions=4).select(value.cast("string").alias("value"))
     heavy = HeavyHitters(0.005, 0.001)
     exact = Counter(value for (value,) in tuples(values))
-    for found in (heavy.find(values, "value", "n"), heavy.report(values.agg(*heavy.summary("value")), "value", "n")):
+    thirds = heavy.merge(heavy.sketch(values.withColumn("key", F.pmod(F.hash("value"), 3)), "value", "key"), "key")
+    merged_twice = heavy.merge(thirds.withColumn("key", F.lit(0)), "key")
+    for found in (heavy.find(values, "value", "n"), heavy.report(merged_twice, "value", "n")):
         reported = tuples(found)
         assert len(reported) == 50
         assert_heavy_hitters(reported, exact, 0.005, 0.001)

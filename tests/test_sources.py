@@ -1,15 +1,18 @@
 """Sources and the command line. No test opens a connection: sockets and Kafka are checked up to the wire."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from millrace import Run, cli
-from millrace.jobs import ingest, visitors
+from millrace.jobs import ingest, requests, visitors
 from millrace.sources import envelopes
 from millrace.sources.addresses import open_source
 from millrace.sources.custom import SegmentReader
 from millrace.sources.tables import SCHEMAS
-from millrace.sources.text import read_folder, watch_folder
+from millrace.sources.text import watch_folder
 from tests.builders import access_rows, at, frame, log_line
 from tests.compare import assert_same_rows, tuples
 
@@ -43,7 +46,6 @@ def test_a_running_job_picks_up_each_new_file_once(spark, root, text_folder):
         job.stop()
     receipts = ingest.account_files(watch_folder(spark, text_folder("abc")), Run.catch_up(root)).finish()
     assert_same_rows(receipts.drop("file"), [(2, 1, len(log_line())), (1, 0, 2), (1, 0, 3)])
-    assert read_folder(spark, folder).count() == 4
 
 
 def test_lines_of_one_file_keep_their_order(spark, root, text_folder):
@@ -52,6 +54,16 @@ def test_lines_of_one_file_keep_their_order(spark, root, text_folder):
     assert visitors.visitor_totals(lines, Run.catch_up(root)).finish().first().clickstream == urls[:10]
 
 
+def test_of_two_files_with_equal_times_the_later_wins(spark, root, text_folder):
+    stored = frame(spark, [("1.1.1.1", "/kept", 200, "", at(0))], SCHEMAS["stored_requests"])
+    for urls in (["/first", "/second", "/third"], ["/fourth"], ["/last"]):
+        folder = text_folder(*(log_line(url=url) for url in urls))
+        for file in Path(folder).iterdir():
+            os.utime(file, (1, 1))
+        latest = requests.latest_requests(watch_folder(spark, folder), Run.catch_up(root), stored).finish()
+        assert_same_rows(latest.select("url"), [("/kept",), (urls[-1],)])
+
+
 def test_a_socket_gives_stamped_lines(spark):
     lines = open_source(spark, "socket:127.0.0.1:9999").rows
     assert lines.isStreaming
@@ -73,13 +85,25 @@ def test_landed_messages_may_be_partitioned_by_topic(spark, root, tmp_path):
     assert tuples(job.finish()) == [(at(1), 1, "/logs", 1)]
 
 
-@pytest.mark.parametrize("slice_bytes", [500, 10**9])
-def test_segment_slices_cover_every_row_once(inbox, slice_bytes):
-    segments = inbox().deliver(access_rows([(n, "x") for n in range(450)]))
-    reader = SegmentReader(str(segments.path), slice_bytes)
-    slices = reader.partitions(reader.initialOffset(), reader.latestOffset())
-    batches = [batch for part in slices for batch in reader.read(part)]
-    assert sorted(seq for batch in batches for seq in batch["seq"].to_pylist()) == list(range(450))
+def test_nested_segments_are_read_whole_with_a_task_for_each_row_group(inbox):
+    segments = inbox().deliver(access_rows([(n, "x") for n in range(250)])).deliver([])
+    segments.deliver(access_rows([(0, "x")], 250)).deliver(access_rows([(0, "unfinished")]))
+    for name, folder in (("0002.parquet", "day=2"), ("0003.parquet", "_temporary")):
+        os.renames(segments.path / name, segments.path / folder / name)
+    reader = SegmentReader(str(segments.path))
+    tasks = [list(reader.read(part)) for part in reader.partitions(reader.initialOffset(), reader.latestOffset())]
+    assert [sum(map(len, batches)) for batches in tasks] == [100, 100, 50, 1]
+    assert [seq for batches in tasks for batch in batches for seq in batch["seq"].to_pylist()] == list(range(251))
+
+
+def test_a_segment_behind_the_position_is_an_error(inbox):
+    segments = inbox().deliver(access_rows([(0, "x")]))
+    reader = SegmentReader(str(segments.path))
+    position = reader.latestOffset()
+    (segments.deliver(access_rows([(1, "x")])).path / "0001.parquet").rename(segments.path / "000.parquet")
+    assert reader.latestOffset() != position
+    with pytest.raises(ValueError, match="added behind"):
+        reader.partitions(position, reader.latestOffset())
 
 
 def test_a_custom_source_continues_from_its_last_position(spark, inbox, root):
@@ -141,6 +165,14 @@ def test_learning_jobs_take_two_sources(spark, root, text_folder):
     assert job.finish().select(F.abs(F.col("prediction") - F.col("label"))).first()[0] < 0.01
 
 
+def test_a_batch_that_lands_twice_trains_once(spark, root, inbox):
+    points = [(0, at(0), "[1,1]"), (1, at(0), "[3,3]")]
+    training, testing = inbox("profile_train_lines").deliver(points).deliver(points), inbox("profile_test_lines")
+    sources = ["--source", f"lines:{training.path}", "--test-source", f"lines:{testing.deliver([]).path}"]
+    job = start(spark, root, "kmeans", "--files-per-batch", 1, *sources)
+    assert sum(job.finish("models").first().weights) == 2
+
+
 def test_requests_can_be_exported_through_a_connector(spark, root, text_folder, tmp_path):
     folder = text_folder(log_line(url="/old"), log_line(url="/new"), "garbage")
     target = ["--connector", "orc", "--connector-option", "path", tmp_path / "store"]
