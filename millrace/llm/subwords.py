@@ -15,6 +15,8 @@ GRAM_LENGTHS = range(3, 7)
 _PUNCTUATION = ".,;:!?\"'()[]{}"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 1 << 18
+# A text that repeats a word over and over is little more evidence than one that uses it thrice.
+_MOST_USES_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -70,14 +72,15 @@ class Bags:
 class Training:
     """How a ``SubwordModel`` is fitted: full-batch Adam on the cross-entropy, with both classes weighted equally.
 
-    Only the ``vocabulary`` n-grams most typical of class 1 get a vector, and only if the G statistic of
-    the texts that use them reaches ``min_evidence``. The others stay zero and merely dilute the average,
-    so the model cannot learn the sample by heart from its rare words.
+    Only the ``vocabulary`` n-grams most typical of class 1 get a vector: it must use them ``min_lift`` times
+    as often as class 0, with a G statistic of at least ``min_evidence``. The others stay zero and merely
+    dilute the average, so the model cannot learn the sample by heart from its rare words.
     """
 
     dimensions: int = 16
     vocabulary: int = 1000
-    min_evidence: float = 12.0
+    min_lift: float = 15.0
+    min_evidence: float = 18.0
     steps: int = 300
     learning_rate: float = 0.1
     decay: float = 0.02
@@ -141,15 +144,17 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training) -> SubwordModel
 
 
 def _vocabulary(texts: pa.Array, labels: np.ndarray, training: Training) -> np.ndarray:
-    users = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    uses = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for first, bags in _in_slices(texts):
-        text, bucket, _ = bags.counts()
-        np.add.at(users.reshape(-1), labels[first + text] << BUCKET_BITS | bucket, np.int32(1))
-    sizes = np.bincount(labels)[:, None]
-    typical = np.flatnonzero(users[1] / sizes[1] > users[0] / sizes[0])
-    observed = np.stack([users[:, typical], sizes - users[:, typical]])
-    expected = observed.sum(axis=1, keepdims=True) * sizes / len(labels)
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=(0, 1))
+        text, bucket, count = bags.counts()
+        counted = np.minimum(count, _MOST_USES_PER_TEXT).astype(np.int32)
+        np.add.at(uses.reshape(-1), labels[first + text] << BUCKET_BITS | bucket, counted)
+    totals = np.maximum(uses.sum(axis=1, keepdims=True), 1)
+    in_several_texts = uses[1] > _MOST_USES_PER_TEXT
+    typical = np.flatnonzero(in_several_texts & (uses[1] / totals[1] > training.min_lift * uses[0] / totals[0]))
+    observed = uses[:, typical]
+    expected = observed.sum(axis=0) * totals / totals.sum()
+    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     best = np.argsort(-evidence, kind="stable")[: training.vocabulary]
     return np.sort(typical[best[evidence[best] >= training.min_evidence]])
 
