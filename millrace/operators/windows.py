@@ -66,8 +66,9 @@ def count_changes(panes: DataFrame, windows: Windows, key: str, ends: range, bef
     def move(end: Column, entered: Column, expired: Column) -> Column:
         return F.struct(end.alias("end"), entered.alias("entered"), expired.alias("expired"))
 
-    both = F.array(move(windows.first_end(second), hits, none), move(windows.last_end(second) + windows.slide, none, hits))
-    moves = panes.select(key, F.inline(both)).where(within(F.col("end"), [ends]))
+    enters = move(windows.first_end(second), hits, none)
+    leaves = move(windows.last_end(second) + windows.slide, none, hits)
+    moves = panes.select(key, F.inline(F.array(enters, leaves))).where(within(F.col("end"), [ends]))
     if before is not None:
         moves = moves.union(before.select(key, F.lit(ends.start - ends.step), hits, none))
     # A key has one row per slide here, however many hits it has.

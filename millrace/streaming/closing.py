@@ -151,7 +151,8 @@ class WindowedStream:
         def write(closed: Closed) -> None:
             rows = compute(closed)
             end = F.unix_seconds(rows.columns[0]) + (0 if rows.columns[0] == "window_end" else self.windows.length)
-            rows = rows.where(within(end, closed.spans)).withColumn("revised", (end < closed.first_new).eqNullSafe(True))
+            was_closed = (end < closed.first_new).eqNullSafe(True)
+            rows = rows.where(within(end, closed.spans)).withColumn("revised", was_closed)
             revised = closed.revises or table.last_note(before=closed.batch.id).get("revised", False)
             written = table.append(rows, closed.batch.id, lambda _: {"revised": revised})
             run.show(name, written if closed.revises else written.drop("revised"), written.columns[:2])
@@ -243,10 +244,10 @@ class _Closer:
         after, slide = self._progress(before=batch.id + 1), self._windows.slide
         if before.first_open is not None:
             # A row older than all before it also opens the quiet windows between it and them.
-            added = [range(after.first_closed, before.first_closed, slide), range(before.first_open, after.first_open, slide)]
+            added = [(after.first_closed, before.first_closed), (before.first_open, after.first_open)]
         else:
-            added = [] if after.first_open is None else [range(after.first_closed, after.first_open, slide)]
-        spans = joined_ranges([*revised, *added])
+            added = [] if after.first_open is None else [(after.first_closed, after.first_open)]
+        spans = joined_ranges([*revised, *(range(start, stop, slide) for start, stop in added)])
         if spans or not (batch.draining or before.closed_by is not None):
             self._handle(Closed(self._windows, spans, read, batch, before.first_open, before.closed_by))
         if spans and before.closed_by is not None:
@@ -259,12 +260,13 @@ class _Closer:
         if self._lateness % windows.pane:
             # Pane starts are too coarse a clock for this lateness.
             last = known(max, last, batch.rows.agg(F.max(F.unix_seconds("ts"))).first()[0])
-        seen = replace(before, oldest=known(min, before.oldest, first, batch.now), newest=known(max, before.newest, last))
-        clock = batch.clock(seen.newest)
+        oldest, newest = known(min, before.oldest, first, batch.now), known(max, before.newest, last)
+        seen = replace(before, oldest=oldest, newest=newest)
+        clock = batch.clock(newest)
         if batch.draining or clock is None:
             return seen
 
-        ends = windows.covering(seen.oldest, clock, self._stream.trailing)
+        ends = windows.covering(oldest, clock, self._stream.trailing)
         stop = ends.stop if batch.final else windows.first_end(clock - self._lateness)
         nothing_due = stop < ends.start or (stop == ends.start and self._stream.late is Late.SET_ASIDE)
         if before.first_open is None and nothing_due:
@@ -274,7 +276,7 @@ class _Closer:
             first_closed = before.first_closed
         first_open = known(max, before.first_open, stop)
         acts = first_open > known(max, before.first_open, first_closed) or before.late_since is not None
-        return _Progress(seen.oldest, seen.newest, first_closed, first_open, batch.id if acts else before.closed_by)
+        return _Progress(oldest, newest, first_closed, first_open, batch.id if acts else before.closed_by)
 
     def _revised_ends(self, before: _Progress, late_since: int | None) -> list[range]:
         """The closed windows that hold a pane of the micro-batches from ``late_since`` on."""

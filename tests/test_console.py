@@ -18,7 +18,8 @@ def as_printed(rows):
 def report(printed, title):
     """The lines under the headings with this title."""
     parts = re.split(r"^== (\w+): .*\n", printed, flags=re.MULTILINE)
-    return [line for name, body in zip(parts[1::2], parts[2::2], strict=True) if name == title for line in body.split("\n")[:-1]]
+    bodies = (body for name, body in zip(parts[1::2], parts[2::2], strict=True) if name == title)
+    return "".join(bodies).split("\n")[:-1]
 
 
 @pytest.mark.parametrize(

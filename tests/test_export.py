@@ -42,16 +42,17 @@ def file_per_key() -> type[DataSource]:
     return FilePerKey
 
 
-def test_rows_are_replaced_in_time_order_and_a_repeated_batch_changes_nothing(spark, inbox, root, tmp_path, monkeypatch):
+def test_rows_are_replaced_in_order_and_a_repeated_batch_changes_nothing(spark, inbox, root, tmp_path, monkeypatch):
     store = tmp_path / "store"
     store.mkdir()
     spark.dataSource.register(file_per_key())
 
     def export(run):
-        return export_requests(log.stream(), run, "FilePerKey", {"folder": str(store)}, ["IP", "URL", "Status", "UserAgent"])
+        columns = ["IP", "URL", "Status", "UserAgent"]
+        return export_requests(log.stream(), run, "FilePerKey", {"folder": str(store)}, columns)
 
-    first = [(11, log_line(url="/b")), (1, log_line()), (2, log_line()), (3, log_line("2.2.2.2")), (20, log_line(url="/c"))]
-    log = inbox().deliver(access_rows(first))
+    first = [(11, log_line(url="/b")), (1, log_line()), (2, log_line()), (3, log_line("2.2.2.2"))]
+    log = inbox().deliver(access_rows([*first, (20, log_line(url="/c"))]))
     assert_same_rows(export(Run.catch_up(root)).finish().select("IP", "URL"), [("10.0.0.1", "/b"), ("2.2.2.2", "/a")])
 
     log.deliver(access_rows([(4, log_line(url="/stale"))], 5))

@@ -135,7 +135,8 @@ def test_each_of_many_batches_opens_only_its_own_files(spark, root):
 def test_compaction_adds_each_batch_once_and_notices_a_wrong_count(spark, root):
     def add(*starts):
         records = [(start, '/"é\\', 200, "") for start in starts * 2]
-        Archive(spark, f"{root}/json", "json").write(frame(spark, records, f"batch_start long, {requests.RECORD_SCHEMA}"))
+        schema = f"batch_start long, {requests.RECORD_SCHEMA}"
+        Archive(spark, f"{root}/json", "json").write(frame(spark, records, schema))
 
     def compact(hours=None):
         records = requests.compact_archive(spark, f"{root}/json", f"{root}/table", hours)

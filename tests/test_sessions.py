@@ -89,7 +89,8 @@ def test_a_hit_that_would_change_a_closed_session_is_set_aside_and_no_other(inbo
     arriving = [(0, log_line()), (1800, log_line()), (4000, log_line()), (100, log_line("2.2.2.2"))]
     job = visitors.track_sessions(log.deliver(access_rows(arriving, 2)).stream(), Run.catch_up(root))
     assert tuples(job.finish().select("first_ts", "hits")) == [(at(4000), 2)]
-    assert_same_rows(job.read("closed").select("ip", "first_ts", "hits"), [("10.0.0.1", at(0), 1), ("2.2.2.2", at(100), 1)])
+    closed = job.read("closed").select("ip", "first_ts", "hits")
+    assert_same_rows(closed, [("10.0.0.1", at(0), 1), ("2.2.2.2", at(100), 1)])
     assert_same_rows(job.read("late").select("seq", "ts"), [(2, at(0)), (3, at(1800))])
 
 

@@ -115,7 +115,8 @@ def test_repeated_members_at_any_depth_are_read_as_python_reads_them(spark):
         except ValueError:
             return None
         name = parsed["user"].get("name") if isinstance(parsed.get("user"), dict) else None
-        return (name if isinstance(name, str) else None, parsed["text"]) if isinstance(parsed.get("text"), str) else None
+        body = parsed.get("text")
+        return (name if isinstance(name, str) else None, body) if isinstance(body, str) else None
 
     lines = [members(3) for _ in range(2000)] + [damaged(members(2)) for _ in range(1000)]
     found = posts.feed_posts(line_frame(spark, lines)).select("seq", "author.name", "text")
