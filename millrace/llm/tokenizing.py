@@ -1,7 +1,6 @@
 """Token ids for whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +16,11 @@ from millrace.llm.tasks import Batches, binary_array, flat_bytes, slices
 TOKEN = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
-_WORDS_PER_CALL = 512
-_PROBE = "It's 12 345 o'clock , 'twas  said:\n\n ΟΔΟΣ e\u0301 \u0301 a\u00a0 b\t c ... ; 日本 語 😀 end "
+_MEMO_BYTES = 80 << 20
+_WORDS_PER_CALL = 128
+# Stands between words that are encoded in one call. No word holds it, because a word ends before such a full stop.
+_SEPARATOR = "\0a.\0"
+_PROBE = "It's 12 345 o'clock , 'twas  said:\n\n ΟΔΟΣ e\u0301 \u0301 a\u00a0 b\t c ... ; 日本 語 😀 end. x,y z.'s "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -41,9 +42,9 @@ def encoded(batches: Batches, encoder: Broadcast) -> Batches:
 class Encoder:
     """Gives the library's ids for each text, without special tokens around it, and then ``end_id``.
 
-    Most tokenizers split a text at every space that follows a word before their model sees it. For those,
-    each distinct word is encoded once and remembered, which is several times faster on natural text.
-    Any other tokenizer is given whole texts.
+    Many tokenizers split a text at every space, comma and full stop that follows a word before their model
+    sees it. For those, each distinct word is encoded once and remembered, which is several times faster on
+    natural text. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -54,17 +55,22 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self._by_words = _splits_between_words(self._tokenizer)
+        if self._by_words:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
 
     def __reduce__(self) -> tuple:
         return Encoder, self._arguments
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as a binary value. Texts must not be null."""
-        content, borders = self._encode_words(texts) if self._by_words else flat_bytes(self._encode_each(texts))
+        content, borders = self._encode_words(texts) if self._by_words else self._encode_whole(texts)
         borders = borders // TOKEN.itemsize
         ended = np.insert(content.view(TOKEN), borders[1:], self._end_id)
         return binary_array(ended, borders + np.arange(len(borders)))
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return flat_bytes(pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.large_binary()))
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_borders = flat_bytes(texts)
         word_borders = _word_borders(content, text_borders)
@@ -81,23 +87,28 @@ class Encoder:
         slots[missing] = len(found) + np.arange(len(missing))
 
         new_words = distinct.take(missing)
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
-        ids = all_ids.take(slots)
-        if all_ids.nbytes + self._known_words.nbytes > _MEMO_BYTES:
-            self._known_words, self._known_ids = distinct, ids
-        else:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
+        ids = self._known_ids.take(slots)
+        if self._known_ids.nbytes + self._known_words.nbytes > _MEMO_BYTES:
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            older = slice(len(self._known_words) // 2)
+            self._known_words, self._known_ids = self._known_words[older], self._known_ids[older]
         return ids
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        parts = [np.zeros(0, TOKEN)]
+        for low in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(low, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            parts.append(self._ids(_SEPARATOR.encode().join([*some, b""]).decode()))
+        ids = np.concatenate(parts)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return binary_array(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
+
+    def _ids(self, text: str) -> np.ndarray:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings, parts = texts.cast(pa.large_string()), [pa.array([], pa.large_binary())]
-        for low in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings.slice(low, _WORDS_PER_CALL).to_pylist()
-            ids = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(binary_array(np.fromiter(chain.from_iterable(ids), TOKEN), np.cumsum([0, *map(len, ids)])))
-        return pa.concat_arrays(parts)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
 
 def _splits_between_words(tokenizer: Tokenizer) -> bool:
