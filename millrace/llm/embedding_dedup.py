@@ -87,7 +87,9 @@ def _findings(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     totals = cliques.groupBy("scope", "clique").agg(F.sum("copies").alias("rows"), F.min("node").alias("other"))
     in_cliques = cliques.join(staged(totals, "clique-sizes"), ["scope", "clique"])
 
-    tiles = _tiles(points, members.join(cliques.select("node", "clique"), "node", "left"), forest.tile_size)
+    clique_of = cliques.select("node", "clique")
+    layouts = staged(_layouts(crowded.join(clique_of, "node", "left"), forest.tile_size), "leaf-layouts")
+    tiles = _tiles(points.join(clique_of, "node", "left"), members.join(layouts, "leaf", "left"))
     together = tiles.repartition("tile").sortWithinPartitions("tile", "scope")
     in_leaves = map_batches(together, _compare, "node long, other long, links long", threshold=threshold)
     return in_leaves.union(in_cliques.select("node", "other", F.col("rows") - F.col("copies")))
@@ -130,36 +132,33 @@ def _cliques(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _tiles(points: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
-    """Each point once for every tile it is in. A tile is a pair of blocks of a leaf, and most leaves are one block.
-
-    The leaf's largest clique has blocks of its own, which are paired with the other blocks only.
-    """
-    parts = members.groupBy("leaf", "clique").count()
+def _layouts(crowded: DataFrame, tile_size: int) -> DataFrame:
+    """Into how many blocks a crowded leaf is cut: its largest clique, and all its other points."""
     largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique")))
     in_clique = F.coalesce(largest["count"], F.lit(0))
-    layouts = parts.groupBy("leaf").agg(
+    per_leaf = crowded.groupBy("leaf", "clique").count().groupBy("leaf")
+    return per_leaf.agg(
         largest["clique"].alias("main_clique"),
         F.ceil((F.sum("count") - in_clique) / tile_size).alias("loose_blocks"),
         F.ceil(in_clique / tile_size).alias("clique_blocks"),
     )
-    loose, tight, lot = F.col("loose_blocks"), F.col("clique_blocks"), F.xxhash64("node")
-    in_main = F.col("clique") == F.col("main_clique")
-    seat = F.struct(
-        "leaf",
-        F.when(in_main, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose)).alias("block"),
-        F.when(in_main, loose).otherwise(loose + tight).alias("partners"),
-    )
-    seats = (
-        members.join(staged(layouts.where(loose > 0), "leaf-layouts"), "leaf")
-        .groupBy("node")
-        .agg(F.collect_list(seat).alias("seats"), F.min("clique").alias("clique"))
-    )
-    block, partner = F.col("block"), F.col("partner")
+
+
+def _tiles(points: DataFrame, members: DataFrame) -> DataFrame:
+    """Each point once for every tile it is in. A tile is a pair of blocks of a leaf, and most leaves are one block.
+
+    The blocks of a leaf's largest clique are paired with the other blocks only.
+    """
+    seat = F.struct("leaf", "main_clique", "loose_blocks", "clique_blocks")
+    seats = members.groupBy("node").agg(F.collect_list(seat).alias("seats"))
+    loose, tight = F.coalesce("loose_blocks", F.lit(1)), F.coalesce("clique_blocks", F.lit(0))
+    in_main, lot, partner = F.col("clique") == F.col("main_clique"), F.xxhash64("node"), F.col("partner")
+    block = F.when(in_main, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose))
+    partners = F.when(in_main, loose).otherwise(loose + tight)
     return (
         points.join(seats, "node")
         .select("*", F.col("seats.leaf").alias("leaves"), F.inline("seats"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .withColumn("tile", F.xxhash64("leaf", F.least(block, partner), F.greatest(block, partner)))
         .withColumn("side", F.signum(block - partner).cast("byte"))
         .select("tile", "scope", "leaf", "side", "node", "copies", "clique", "leaves", "embedding")
