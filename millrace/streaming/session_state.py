@@ -21,8 +21,8 @@ class SessionState:
     """Four tables under a job's root:
 
     ``session_changes``  per micro-batch, the sessions that gained hits and, marked ``closed``, those that ended
-    ``open_sessions``    the live ones among those changes. An address's newest version replaces its others,
-                         and ended sessions are hidden at once and dropped when their part is next merged.
+    ``open_sessions``    the live ones among those changes. Earlier versions of a session, and ended
+                         sessions, are hidden at once and dropped when their part is next merged.
     ``backlog``          fragments that wait until a stored backlog has been read to its end
     ``late``             hits that would have changed a closed session, which is never rewritten
     """
@@ -74,7 +74,7 @@ class SessionState:
                 ending = stored.where(~self._is_live(times))
                 affected = caches.enter_context(cached(visits.select("ip").union(ending.select("ip")).distinct()))
                 lookup = broadcast_if_small(affected, _ADDRESS_BYTES * affected.count())
-                earlier = _newest_versions(stored.join(lookup, "ip", "left_semi")).drop("version")
+                earlier = _newest_versions(stored.join(lookup, "ip", "left_semi"))
                 merged = self._sessions.merge(visits.unionByName(earlier))
                 changed = merged.join(earlier.where(self._is_live(times)), ["ip", "first_ts", "hits"], "left_anti")
             else:
@@ -88,8 +88,7 @@ class SessionState:
         changes = self._changes.read_batches([batch_id])
         if sink:
             sink(self._described(changes))
-        still_open = changes.where(~F.col("closed")).drop("closed", "second")
-        self._open.merge(still_open.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+        self._open.merge(changes.where(~F.col("closed")).drop("closed", "second"), batch_id)
 
     def _without_late_hits(self, batch: MicroBatch, fragments: DataFrame, times: dict) -> DataFrame:
         """Only a hit from before the cutoff can reach a closed session, so most batches need no lookup."""
@@ -127,5 +126,8 @@ class SessionState:
 
 
 def _newest_versions(sessions: DataFrame) -> DataFrame:
-    newest = F.max("version").over(Window.partitionBy("ip"))
-    return sessions.withColumn("newest", newest).where("version = newest").drop("newest")
+    """A session only ever grows, so its earlier versions are the rows that lie within another."""
+    larger_first = Window.partitionBy("ip").orderBy("first_ts", F.desc("hits"))
+    covered_until = F.max("last_ts").over(larger_first.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("outdated", F.col("last_ts") <= covered_until)
+    return marked.where("outdated IS NOT TRUE").drop("outdated")

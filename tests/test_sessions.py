@@ -1,5 +1,7 @@
 """Session boundaries, hot addresses and session state."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,15 @@ def test_a_hit_that_would_change_a_closed_session_is_set_aside_and_no_other(inbo
     assert_same_rows(job.read("late").select("seq", "ts"), [(2, at(0)), (3, at(1800))])
 
 
+def test_hits_within_the_lateness_extend_and_join_any_open_session(spark, inbox, root):
+    dice, log = random.Random(4), inbox()
+    hits = [(dice.randrange(300), log_line(f"10.0.0.{dice.randrange(4)}", f"/{n}")) for n in range(100)]
+    for first in range(0, len(hits), 25):
+        log.deliver(access_rows(hits[first : first + 25], first))
+        live = visitors.track_sessions(log.stream(), Run.catch_up(root, lateness=300), gap=10).finish()
+    assert_same_rows(live, tuples(Sessions(gap=10).build(visitor_hits(access_frame(spark, hits)))))
+
+
 def test_a_late_line_joins_two_stored_sessions(inbox, root):
     def hit(clock, url):
         return log_line(url=url, time=f"01/Jan/2024:{clock}:00 +0000")
