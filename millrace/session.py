@@ -4,6 +4,7 @@ import atexit
 import io
 import shutil
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHIPPING_LOCK = threading.Lock()
+
 
 def build_session(
     name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,17 +55,12 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, on executors where it is not installed too."""
-    context, package = spark.sparkContext, Path(__file__).parent
-    archive_name = f"{package.name}.zip"
-    if any(name.endswith(f"/{archive_name}") for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    shared_copy = Location(spark, scratch_folder(spark, "library")) / archive_name
-    shared_copy.write_bytes(content.getvalue())
-    context.addPyFile(shared_copy.uri)
+    archive_name = f"{__package__}.zip"
+    with _SHIPPING_LOCK:
+        if not any(name.endswith(f"/{archive_name}") for name in spark.sparkContext.listFiles):
+            shared_copy = Location(spark, scratch_folder(spark, "library")) / archive_name
+            shared_copy.write_bytes(_zipped_modules(Path(__file__).parent))
+            spark.sparkContext.addPyFile(shared_copy.uri)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -85,6 +83,14 @@ def saved(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _zipped_modules(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
