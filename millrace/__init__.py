@@ -10,6 +10,7 @@ The package is layered; each layer uses only those listed before it.
 ``streaming``  Running a stream: triggers, window closing, idempotent tables and archives.
 ``jobs``       Restartable streaming jobs, each a function of a stream and a ``Run``.
 ``plans``      Ready-made reports over a folder of stored tables.
+``llm``        Optional: preparing a text corpus for training. No other layer uses it.
 """
 
 from millrace.functions.time import Windows
