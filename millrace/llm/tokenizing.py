@@ -118,20 +118,25 @@ def _splits_between_words(tokenizer: Tokenizer) -> bool:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def words(text: str) -> list[str]:
+        content, borders = flat_bytes(pa.array([text]))
+        return [word.decode() for word in binary_array(content, _word_borders(content, borders)).to_pylist()]
+
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(token.rstrip or " " in token.content for token in added):
+    if tokenizer.pre_tokenizer is None or any(token.rstrip or len(words(token.content)) > 1 for token in added):
         return False
-    content, borders = flat_bytes(pa.array([_PROBE]))
-    words = binary_array(content, _word_borders(content, borders)).to_pylist()
-    return parts(_PROBE) == [part for word in words for part in parts(word.decode())]
+    return parts(_PROBE) == [part for word in words(_PROBE) for part in parts(word)]
 
 
 def _word_borders(content: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and each space that certainly follows something other than white space."""
+    """The borders of the texts, spaces that certainly follow no white space, and commas and full stops after A-Z."""
     cut = np.zeros(len(content) + 1, bool)
     cut[1:-1] = (content[1:] == 0x20) & (content[:-1] > 0x20)
     # Unicode's other white space is among the characters whose first byte is C2, E1, E2 or E3.
     cut[2:-1] &= content[:-2] != 0xC2
     cut[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
+    lower_case = content[:-1] | 0x20
+    is_stop = (content[1:] == ord(",")) | (content[1:] == ord("."))
+    cut[1:-1] |= is_stop & (lower_case >= ord("a")) & (lower_case <= ord("z"))
     cut[text_borders] = True
     return np.flatnonzero(cut)

@@ -18,8 +18,8 @@ from millrace.llm.token_store import write_tokens
 from millrace.llm.tokenizing import TOKEN, Encoder, vocabulary_path
 from tests.llm.corpus import bag, frame, odd_documents, prose, stored
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2003", "\u3000", "\u0301", "'s", "'", "a", "Σ", "7"]
-TEXTS = st.lists(st.one_of(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), st.text(max_size=3)), max_size=20).map("".join)
+FRAGMENTS = [*"   \n\t\0\xa0\x85\x1c\u2003\u3000\u0301'aZΣ7.,", "'s", "\0a.\0", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
 def library_ids(vocabulary, texts):
