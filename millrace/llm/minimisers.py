@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import IDENTITY
-from millrace.llm.staging import staged
+from millrace.llm.staging import Stage, passing_tables, staged
 from millrace.llm.tasks import Batches, Columns, map_batches, run_starts, slices, whole_groups
 
 _BLOCK_WINDOWS = 1 << 16
@@ -76,30 +76,38 @@ class Scheme(ABC):
         """Given a tally for each window of ``pieces``, in order, the combined tally of all windows equal to it."""
 
 
-def tally_windows(texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """For ``texts`` of ``(key, variant, data, tally)``, ranges ``(key, variant, start, stop, tally)``.
+def covers(texts: DataFrame, scheme: Scheme, removable: Column) -> DataFrame:
+    """``(key, variant, cover)`` for the ``texts`` of ``(key, variant, data, tally)`` that have windows to remove.
 
-    A range says that each window starting in ``[start, stop)`` has occurrences whose tallies combine to
-    ``tally``. Ranges may overlap. Every window that occurs twice is in one that accounts for all its occurrences.
+    ``removable`` decides on a window by its text's ``key`` and the combined ``tally`` of its occurrences. It
+    must be false for a window that occurs once, and further occurrences must never make it false. The cover
+    lists the units ``[start, stop)`` under those windows, in stretches that overlap and have no order.
     """
     span = scheme.span
-    return _tally(texts, scheme, sorted({max(span // 4, 1), span - span // 6, span}))
+    stretch = F.struct("start", (F.col("stop") + span - 1).alias("stop"))
+    with passing_tables(texts.sparkSession) as stage:
+        ranges = _tally(texts, scheme, sorted({max(span // 4, 1), span - span // 6, span}), stage)
+        return staged(ranges.where(removable).groupBy(*IDENTITY).agg(F.collect_set(stretch).alias("cover")), "covers")
 
 
-def _tally(texts: DataFrame, scheme: Scheme, widths: Sequence[int]) -> DataFrame:
+def _tally(texts: DataFrame, scheme: Scheme, widths: Sequence[int], stage: Stage) -> DataFrame:
+    """``(key, variant, start, stop, tally)``: the windows in ``[start, stop)`` have occurrences with this tally.
+
+    Ranges may overlap. Every window that occurs twice is in one that accounts for all its occurrences.
+    """
     width, *longer = widths
-    occurrences = staged(_shared_pieces(texts, scheme, width), "piece-occurrences")
+    occurrences = stage(_shared_pieces(texts, scheme, width, stage), "piece-occurrences")
     piece = [F.col("piece_key").alias("key"), F.col("piece_variant").alias("variant"), "minimiser", "windows", "data"]
-    pieces = staged(occurrences.groupBy(*piece).agg(scheme.combine(F.col("tally")).alias("tally")), "pieces")
+    pieces = stage(occurrences.groupBy(*piece).agg(scheme.combine(F.col("tally")).alias("tally")), "pieces")
 
     too_many = (F.col("count") > scheme.bucket_limit) & F.lit(bool(longer))
-    crowded = staged(pieces.groupBy("minimiser").count().where(too_many), "crowded")
+    crowded = stage(pieces.groupBy("minimiser").count().where(too_many), "crowded")
     buckets = pieces.join(crowded, "minimiser", "left_anti").repartition("minimiser").sortWithinPartitions("minimiser")
     ranges = map_batches(buckets, _tally_buckets, _RANGES, scheme=scheme)
     if not crowded.isEmpty():
         recut = pieces.join(crowded, "minimiser", "left_semi")
         own_copies = recut.select(*IDENTITY, F.lit(0).alias("start"), F.col("windows").alias("stop"), "tally")
-        ranges = ranges.unionByName(own_copies).unionByName(_tally(recut, scheme, longer))
+        ranges = ranges.unionByName(own_copies).unionByName(_tally(recut, scheme, longer, stage))
 
     in_piece = ranges.withColumnsRenamed({"key": "piece_key", "variant": "piece_variant"})
     places = occurrences.select(*IDENTITY, "piece_key", "piece_variant", F.col("start").alias("shift"))
@@ -107,15 +115,15 @@ def _tally(texts: DataFrame, scheme: Scheme, widths: Sequence[int]) -> DataFrame
     return places.join(in_piece, ["piece_key", "piece_variant"]).select(*IDENTITY, *shifted, "tally")
 
 
-def _shared_pieces(texts: DataFrame, scheme: Scheme, width: int) -> DataFrame:
-    sites = staged(map_batches(texts.select(*IDENTITY, "data"), _sites, _SITES, scheme=scheme, width=width), "sites")
+def _shared_pieces(texts: DataFrame, scheme: Scheme, width: int, stage: Stage) -> DataFrame:
+    sites = stage(map_batches(texts.select(*IDENTITY, "data"), _sites, _SITES, scheme=scheme, width=width), "sites")
     shared = sites.groupBy("minimiser").agg(F.sum("hits").alias("hits")).where("hits > 1").select("minimiser")
     wanted = (
-        sites.join(staged(shared, "shared-minimisers"), "minimiser", "left_semi")
+        sites.join(stage(shared, "shared-minimisers"), "minimiser", "left_semi")
         .groupBy(*IDENTITY)
         .agg(F.collect_set(F.struct("start", "windows", "minimiser")).alias("sites"))
     )
-    holders = texts.select(*IDENTITY, "tally", "data").join(staged(wanted, "shared-sites"), IDENTITY)
+    holders = texts.select(*IDENTITY, "tally", "data").join(stage(wanted, "shared-sites"), IDENTITY)
     return map_batches(holders, _pack_pieces, _OCCURRENCES, scheme=scheme)
 
 

@@ -4,13 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import IDENTITY, once
-from millrace.llm.staging import staged
 
 
-def with_cover(docs: DataFrame, ranges: DataFrame, span: int) -> DataFrame:
-    """Add ``cover``: the units ``[start, stop)`` under the windows of each range, overlapping and unordered."""
-    stretch = F.struct("start", (F.col("stop") + span - 1).alias("stop"))
-    covers = staged(ranges.groupBy(*IDENTITY).agg(F.collect_set(stretch).alias("cover")), "covers")
+def with_cover(docs: DataFrame, covers: DataFrame) -> DataFrame:
+    """Add each document's ``cover``, which is empty if ``covers`` has none for it."""
     nothing = F.array().cast(covers.schema["cover"].dataType)
     return docs.join(covers, IDENTITY, "left").withColumn("cover", F.coalesce("cover", nothing))
 

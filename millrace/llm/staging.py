@@ -1,10 +1,16 @@
 """Intermediate tables of operators that take several passes."""
 
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import session
+from millrace.files import Location
+
+# Writes rows to a new table, named for its purpose, and returns that table.
+Stage = Callable[[DataFrame, str], DataFrame]
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -19,3 +25,18 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` as a table in the cluster's shared folder, which outlives any executor."""
     with releasing_shuffles(rows.sparkSession):
         return session.staged(rows, purpose)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Like ``staged``, for large tables that nothing reads after the block. They are removed when it ends."""
+    folder = Location(spark, session.scratch_folder(spark, "passing")).draft()
+
+    def stage(rows: DataFrame, purpose: str) -> DataFrame:
+        with releasing_shuffles(spark):
+            return session.saved(rows, (folder.location / f"{purpose}-{uuid.uuid4().hex}").path)
+
+    try:
+        yield stage
+    finally:
+        folder.delete()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import spans
 from millrace.llm.documents import identity, unwrapped, whole_text, words, wrapped
-from millrace.llm.minimisers import Scheme, tally_windows
+from millrace.llm.minimisers import Scheme, covers
 from millrace.llm.suffix_array import sort_rows
 from millrace.llm.tasks import spread
 
@@ -65,12 +65,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_lim
     ``bucket_limit`` bounds the work of a bucket and has no effect on the result.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(*identity(), whole_text().cast("binary").alias("data"))
-    firsts = tally_windows(texts.withColumn("tally", F.col("key")), FirstDocuments(window_words, bucket_limit))
+    own_id, scheme = F.col("key"), FirstDocuments(window_words, bucket_limit)
+    seen_earlier = covers(texts.withColumn("tally", own_id), scheme, F.col("tally") < own_id)
 
     text, own_words, free, kept = F.col("row.text"), F.col("words"), F.col("free"), F.col("kept")
     kept_parts = F.transform(free, lambda gap: F.slice(own_words, gap["start"] + 1, gap["stop"] - gap["start"]))
     cut = (
-        spans.with_cover(wrapped(docs, *identity()), firsts.where("tally < key"), window_words)
+        spans.with_cover(wrapped(docs, *identity()), seen_earlier)
         .withColumn("words", words(F.coalesce(text, F.lit(""))))
         .withColumn("free", spans.gaps(F.col("cover"), F.size(own_words)))
         .withColumn("kept", F.when(F.size("cover") == 0, own_words).otherwise(F.flatten(kept_parts)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import spans
 from millrace.llm.documents import identity, once, unwrapped, whole_text, wrapped
-from millrace.llm.minimisers import Scheme, tally_windows
+from millrace.llm.minimisers import Scheme, covers
 from millrace.llm.suffix_array import common_prefixes, suffix_array
 from millrace.llm.tasks import flat_bytes, spread
 
@@ -59,12 +59,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_limit: i
     ``bucket_limit`` bounds the work of a bucket and has no effect on the result.
     """
     texts = docs.select(*identity(), whole_text().cast("binary").alias("data"), F.lit(1).cast("long").alias("tally"))
-    repeated = tally_windows(texts, ByteCounts(min_bytes, bucket_limit)).where("tally > 1")
+    repeated = covers(texts, ByteCounts(min_bytes, bucket_limit), F.col("tally") > 1)
 
     text, free = F.col("row.text"), F.col("free")
     data = F.coalesce(text, F.lit("")).cast("binary")
     size = F.coalesce(F.octet_length(text), F.lit(0))
-    covered = spans.with_cover(wrapped(docs, *identity()), repeated, min_bytes)
+    covered = spans.with_cover(wrapped(docs, *identity()), repeated)
     return unwrapped(
         covered.withColumn("free", spans.gaps(F.col("cover"), size)),
         {
