@@ -39,13 +39,18 @@ class Rule:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], links: DataFrame | None = None, threshold: float = 0.05
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    links: DataFrame | None = None,
+    more_seeds: DataFrame | None = None,
+    threshold: float = 0.05,
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for every row of ``(page_id, url, html)``.
 
     The longest rule that fits decides; of two equally long ones, the one that blocks. Without a rule, a
     page is blocked if its host's distrust exceeds its trust by more than ``threshold``, where each seed
-    puts in one unit. ``links`` is ``(host, target)``; by default the ``hyperlinks`` and ``mirror_links`` of the pages.
+    puts in one unit. ``links`` is ``(host, target)``; by default the ``hyperlinks`` and ``mirror_links`` of the
+    pages. Rules are compiled into the plan, so give long lists of hosts as ``more_seeds`` of ``(host, verdict)``.
 
     A URL that is null or has no ``://`` has an empty host and path, is outside the graph and is allowed.
     Null HTML has no links. A repeated row is judged once per copy.
@@ -53,6 +58,8 @@ def filter_urls(
     ruled = staged(_with_rule(pages.select("page_id", *_address()), rules), "ruled-pages")
     majority = [F.when(2 * F.count_if(F.col("verdict") == kind) > F.count("*"), kind) for kind in (ALLOW, BLOCK)]
     seeds = ruled.where("host != ''").groupBy("host").agg(F.coalesce(*majority).alias("verdict")).dropna()
+    if more_seeds is not None:
+        seeds = seeds.unionByName(more_seeds.select("host", "verdict"))
     scores = propagate(hyperlinks(pages).unionByName(mirror_links(pages)) if links is None else links, seeds)
     by_graph = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
     return (
@@ -103,7 +110,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     degrees = staged(edges.groupBy(*walker).count(), "host-degrees")
     edges = staged(edges.join(degrees, walker).withColumn("share", damping / F.col("count")), "host-shares")
 
-    ranks = restarts = staged(seeds.select(*walker).distinct().withColumn("score", F.lit(1.0)), "seeds")
+    ranks = restarts = staged(seeds.select(*walker).dropna().distinct().withColumn("score", F.lit(1.0)), "seeds")
     for step in range(1, steps + 1):
         passed_on = ranks.join(edges, walker).select("verdict", target.alias("host"), score * F.col("share"))
         ranks = restarts.union(passed_on).groupBy(*walker).agg(F.sum(score).alias("score"))
@@ -111,8 +118,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
             ranks = staged(ranks, "host-ranks")
 
     # A walker at a host without links returns to the seeds, which only scales the result.
-    totals = ranks.groupBy("verdict").agg(F.sum(score).alias("total")).join(restarts.groupBy("verdict").count(), "verdict")
-    scale = {row["verdict"]: row["count"] / row["total"] for row in totals.collect()}
+    totals = restarts.groupBy("verdict").count().join(ranks.groupBy("verdict").sum("score"), "verdict")
+    scale = {verdict: n_seeds / total for verdict, n_seeds, total in totals.collect()}
     return ranks.groupBy("host").agg(
         *(
             F.sum(F.when(F.col("verdict") == verdict, score * scale.get(verdict, 0.0)).otherwise(0.0)).alias(name)

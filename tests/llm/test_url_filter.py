@@ -15,7 +15,8 @@ def naive_ruling(url):
     host = re.split("[/?#]", rest)[0]
     path = re.split("[?#]", rest[len(host) :])[0]
     host = host.encode().lower().decode()
-    fitting = [r for r in plans.URL_RULES if (host == r.host or host.endswith(f".{r.host}")) and path.startswith(r.path)]
+    for_host = [rule for rule in plans.URL_RULES if host == rule.host or host.endswith(f".{rule.host}")]
+    fitting = [rule for rule in for_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, rule and rule.host + rule.path, rule and rule.verdict
 
@@ -87,7 +88,8 @@ def test_hosts_without_a_rule_are_judged_by_their_neighbours(spark):
         "victim.test": '<a href="/spam.test"> http://spam.test <img src="http://spam.test/pixel">',
     }
     pages = frame(spark, [(n, f"http://{host}/", html) for n, (host, html) in enumerate(sites.items())], PAGES)
-    judged = url_filter.filter_urls(pages, [Rule(BLOCK, "spam.test"), Rule(ALLOW, "library.test")])
+    trusted = spark.createDataFrame([("library.test", ALLOW)], "host string, verdict string")
+    judged = url_filter.filter_urls(pages, [Rule(BLOCK, "spam.test")], more_seeds=trusted)
     blocked = {row.host for row in judged.collect() if row.verdict == BLOCK}
     assert blocked == {"spam.test", "farm.test", "doorway.test", "scraper.test"}
 
