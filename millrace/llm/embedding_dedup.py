@@ -107,7 +107,8 @@ def _grow(points: DataFrame, threshold: float, forest: Forest) -> tuple[DataFram
         if passes == _GROWTH_PASSES or large.isEmpty():
             break
         orders = F.collect_list(F.struct("leaf", levels.alias("levels"))).alias("orders")
-        moving = members.join(large, "leaf").groupBy("node").agg(orders).join(points.select("node", "embedding"), "node")
+        moving = members.join(large, "leaf").groupBy("node").agg(orders)
+        moving = moving.join(points.select("node", "embedding"), "node")
         moved = map_batches(moving, _descend, "node long, leaf long", band=band, seed=forest.seed)
         members = staged(members.join(large, "leaf", "left_anti").unionByName(moved), "leaves")
     return members, sizes

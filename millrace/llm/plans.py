@@ -126,7 +126,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     score = F.col("toxicity")
     return toxicity.score(docs, toxicity_model(docs, data_dir)).select(
-        "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= TOXIC_SCORE).cast("int").alias("predicted")
+        "doc_id",
+        _held_out().alias("held_out"),
+        score.alias("score"),
+        (score >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
 
 

@@ -23,6 +23,8 @@ from millrace.llm.tasks import Batches, Columns, map_batches
 BITS = 64
 HASH_SEED = 42
 
+_VOTERS_AT_ONCE = 1 << 15
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row; the last is the smallest id that links reach.
@@ -48,7 +50,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.uint32)
+    for low in range(0, len(hashes), _VOTERS_AT_ONCE):
+        bits = np.unpackbits(hashes[low : low + _VOTERS_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
 
 

@@ -49,8 +49,8 @@ class Bags:
                 inside = np.flatnonzero(word[: len(hashes)] == word[length - 1 :])
                 words.append(word[inside])
                 buckets.append((hashes[inside] >> 64 - BUCKET_BITS).astype(np.int32))
-        token_text = pc.list_parent_indices(tokens).to_numpy()
-        return cls(len(texts), len(marked), token_text, coded.indices.to_numpy(), *map(np.concatenate, (words, buckets)))
+        token_text, token_word = pc.list_parent_indices(tokens).to_numpy(), coded.indices.to_numpy()
+        return cls(len(texts), len(marked), token_text, token_word, np.concatenate(words), np.concatenate(buckets))
 
     def sums(self, per_bucket: np.ndarray | None = None) -> np.ndarray:
         """For each text, the sum of a number per bucket over its n-grams; without numbers, their count."""
@@ -176,5 +176,7 @@ def _in_slices(texts: pa.Array) -> Iterator[tuple[int, Bags]]:
         first += len(batch)
 
 
-def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int) -> np.ndarray:
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int
+) -> np.ndarray:
     return np.column_stack([np.bincount(rows, values * factors[columns], size) for factors in dense.T])

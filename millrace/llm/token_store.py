@@ -64,7 +64,7 @@ class TokenStore:
 
     def _read(self, requests: DataFrame) -> DataFrame:
         # A row stands for a whole file, which Spark cannot tell from its size.
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         frames = (Location(self.spark, self.folder) / "frames").uri
         return map_batches(requests.repartition(tasks, "file"), _read_files, _DOCUMENTS, folder=frames)
 

@@ -63,7 +63,8 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long
 
 def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a sample table, read without Spark."""
-    return list(zip(*pq.read_table(table_path(data_dir, table), columns=list(columns)).to_pydict().values(), strict=True))
+    values = pq.read_table(table_path(data_dir, table), columns=list(columns)).to_pydict().values()
+    return list(zip(*values, strict=True))
 
 
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:

@@ -49,6 +49,7 @@ def test_regrouped_batches_keep_all_rows_and_never_divide_a_key(keys, arriving,
 
 @given(st.lists(st.text(max_size=20)))
 def test_slices_keep_all_rows_and_exceed_their_size_by_one_row_at_most(texts):
-    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": pa.array(texts, "str")})], "text", 16)]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    parts = [part["text"].to_pylist() for part in slices([batch], "text", 16)]
     assert sum(parts, []) == texts
     assert all(len("".join(part[:-1]).encode()) < 16 for part in parts)

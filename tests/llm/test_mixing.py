@@ -54,7 +54,7 @@ def test_the_report_meets_every_target_to_the_word(spark, data_dir):
 
 def test_odd_documents_and_a_hot_source(spark):
     docs = [
-        *((doc_id, text, source) for (doc_id, text), source in zip(odd_documents(), cycle(["b", None, "", "😀", "\uffff"]))),
+        *((*doc, source) for doc, source in zip(odd_documents(), cycle(["b", None, "", "😀", "\uffff"]))),
         *((100 + n, prose(200, n).replace(" ", " \n", 30), "B") for n in range(600)),
         (99, None, "wordless"),
     ]

@@ -22,7 +22,7 @@ PLANTED = {
 
 
 def folder_of(spark, folder, docs):
-    rows = [(doc_id, text, None, [None, "a", "b"][n % 3], text and len(text) or 0) for n, (doc_id, text) in enumerate(docs)]
+    rows = [(doc_id, text, None, [None, "a", "b"][n % 3], len(text or "")) for n, (doc_id, text) in enumerate(docs)]
     frame(spark, rows, plans.SCHEMAS["documents"]).write.parquet(str(folder / "documents.parquet"))
     spark.createDataFrame(TRUTH, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
     return str(folder)

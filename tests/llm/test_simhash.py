@@ -31,7 +31,8 @@ def test_the_report_matches_comparing_all_pairs(spark, data_dir):
 
 def test_odd_documents(spark):
     found = simhash.near_duplicates(frame(spark, odd_documents())).collect()
-    assert bag((doc_id, bits % (1 << 64), first) for doc_id, bits, first in found) == bag(naive_components(odd_documents()))
+    unsigned = [(doc_id, bits % (1 << 64), first) for doc_id, bits, first in found]
+    assert bag(unsigned) == bag(naive_components(odd_documents()))
 
 
 def test_one_row_of_each_group_stays(spark):
