@@ -54,10 +54,11 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.cyclic_weights([3, 1, 2]), total=1.5, max_epochs=2)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+def packed_documents(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its token ids or just their checksum."""
     pieces = packing.cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY), END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checked = pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
+    return packing.pack(checked if with_ids else checked.drop("ids"), SEQUENCE_TOKENS)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +102,8 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(read_corpus(spark, data_dir, "documents"))
+    """The place of every piece of every document in as few training sequences as can be found."""
+    return packed_documents(read_corpus(spark, data_dir, "documents"), with_ids=False)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,4 +84,4 @@ def test_impossible_lengths_are_refused(spark):
 
 
 def test_no_documents(spark):
-    assert plans.packing_layout(frame(spark, [])).collect() == []
+    assert plans.packed_documents(frame(spark, []), with_ids=True).collect() == []

@@ -66,7 +66,7 @@ def test_the_mix_is_made_of_what_is_left_and_is_packed_whole(outputs):
     _, targets = naive_targets([(row.doc_id, row.text, row.source) for row in cut])
     assert all(abs(words[source] - target) <= 0.5 for source, target in targets.items())
     pieces = naive_pieces([row[:2] for row in mixed], 1024)
-    assert bag(row[:5] for row in packed) == bag((*place, zlib.crc32(ids)) for *place, ids in pieces)
+    assert bag(packed) == bag((*place, zlib.crc32(ids), ids) for *place, ids in pieces)
     count_gapless_sequences(packed, 1024)
 
 
