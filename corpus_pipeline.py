@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
-    return plans.packing_layout(docs)
+    """Tokenize every row, repeats included, and give each piece of ids its place in a training sequence."""
+    return plans.packed_documents(docs, with_ids=True)
 
 
 STAGES = [
