@@ -23,8 +23,9 @@ from millrace.session import staged
 _DIRECT_OVERLAP = 16
 # More blocks per window length give tighter bounds, but copy each pane more often.
 _BLOCKS_PER_WINDOW = 3
-# A bar holds one key; this allows for the longest URL that web servers commonly accept.
-_BAR_BYTES = 8192
+# A bar holds only the start of a long key, which bounds its size. That lets more keys clear it, never fewer.
+_BAR_CHARACTERS = 240
+_BAR_BYTES = 4 * _BAR_CHARACTERS + 64
 
 
 def sliding_top_k(
@@ -51,7 +52,8 @@ def sliding_top_k(
     pieces = _cut_into_blocks(ranged, ends, block)
     contenders = store(_contenders(pieces, k, blocks=len(ends) // block + 2)).toDF("its_block", "its_key", "bar")
     contested = pieces.join(contenders, F.expr("block = its_block AND key <=> its_key"))
-    counts = expand_window_range(_plateaus(contested, windows.slide).where(_clears_bar(F.col("n"))), windows.slide)
+    plateaus = _plateaus(contested, windows.slide).where(_clears_bar(pieces, F.col("n")))
+    counts = expand_window_range(plateaus, windows.slide)
     return top_k_per_window(counts.select("window_end", "key", "n").toDF("window_end", key, count), key, count, k)
 
 
@@ -80,9 +82,9 @@ def _contenders(pieces: DataFrame, k: int, blocks: int) -> DataFrame:
     # "possible" never decides the order. Naming it keeps both uses of the bounds alike, so that
     # Spark computes them once.
     kth_best = top_k(bounds, "block", [F.desc("certain"), "key", "possible"], k).where(F.col("rank") == k)
-    bars = kth_best.select("block", _standing(F.col("certain")).alias("bar"))
+    bars = kth_best.select("block", _standing(pieces, F.col("certain")).alias("bar"))
     barred = bounds.join(broadcast_if_small(bars, blocks * _BAR_BYTES), "block", "left")
-    return barred.where(_clears_bar(F.col("certain") + F.col("possible"))).select("block", "key", "bar")
+    return barred.where(_clears_bar(pieces, F.col("certain") + F.col("possible"))).select("block", "key", "bar")
 
 
 def _plateaus(pieces: DataFrame, slide: int) -> DataFrame:
@@ -105,10 +107,12 @@ def _plateaus(pieces: DataFrame, slide: int) -> DataFrame:
     ).where(F.col("n") > 0)
 
 
-def _standing(count: Column) -> Column:
-    """A value that sorts keys the way a ranking does: smaller is better."""
-    return F.struct((-count).alias("deficit"), "key")
+def _standing(rows: DataFrame, count: Column) -> Column:
+    """A value that sorts the keys of ``rows`` the way a ranking does, except for further ties: smaller is better."""
+    is_text = dict(rows.dtypes)["key"] in ("string", "binary")
+    key = F.substring("key", 1, _BAR_CHARACTERS) if is_text else F.col("key")
+    return F.struct((-count).alias("deficit"), key.alias("key"))
 
 
-def _clears_bar(count: Column) -> Column:
-    return F.col("bar").isNull() | (_standing(count) <= F.col("bar"))
+def _clears_bar(rows: DataFrame, count: Column) -> Column:
+    return F.col("bar").isNull() | (_standing(rows, count) <= F.col("bar"))
