@@ -13,17 +13,21 @@ from millrace.files import Location
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark drop the shuffle files of each query in the block when that query ends.
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Compress the tables written in the block tightly, and drop each query's shuffle files when it ends.
 
-    Otherwise they stay until a garbage collection, and executors need disk for all passes at once.
+    Those would otherwise stay until a garbage collection, and executors would need disk for all passes at once.
     """
-    return session.with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    return session.with_settings(spark, settings)
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` as a table in the cluster's shared folder, which outlives any executor."""
-    with releasing_shuffles(rows.sparkSession):
+    with sparing_disk(rows.sparkSession):
         return session.staged(rows, purpose)
 
 
@@ -33,7 +37,7 @@ def passing_tables(spark: SparkSession) -> Iterator[Stage]:
     folder = Location(spark, session.scratch_folder(spark, "passing")).draft()
 
     def stage(rows: DataFrame, purpose: str) -> DataFrame:
-        with releasing_shuffles(spark):
+        with sparing_disk(spark):
             return session.saved(rows, (folder.location / f"{purpose}-{uuid.uuid4().hex}").path)
 
     try:
