@@ -43,7 +43,7 @@ def n_capitals() -> Column:
 
 def n_letterless_words() -> Column:
     """The words without a letter."""
-    return F.regexp_count("text", F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)"))
+    return F.regexp_count(F.concat(F.lit(" "), "text"), F.lit(r"\s[^\s\p{L}]++(?!\S)"))
 
 
 def n_stuttered_words() -> Column:
@@ -62,15 +62,19 @@ def n_dup_lines() -> Column:
 
 
 def n_repeat_words() -> Column:
-    """The words under windows of ``REPEAT_WINDOW`` words that the text has twice or more, first occurrences included."""
-    last_start = F.size("words") - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), last_start)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, REPEAT_WINDOW)))
+    """The words under windows of ``REPEAT_WINDOW`` words that occur twice or more, first occurrences included.
 
-    def covered(texts: Column) -> Column:
-        return F.when(F.size(F.array_distinct(texts)) < F.size(texts), once(_repeated_places(texts), _words_under))
+    Hashes rule out most windows, and only the rest are compared word for word.
+    """
+
+    def confirmed(suspects: Column) -> Column:
+        windows = F.transform(suspects, lambda start: F.concat_ws(" ", F.slice("words", start + 1, REPEAT_WINDOW)))
+        return once(F.transform(_repeated_places(windows), lambda place: suspects[place]), _words_under)
 
-    return F.coalesce(F.when(last_start > 1, once(windows, covered)), F.lit(0))
+    def covered(hashes: Column) -> Column:
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), once(_repeated_places(hashes), confirmed))
+
+    return F.coalesce(F.when(F.size("words") > REPEAT_WINDOW, once(_window_hashes(), covered)), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -177,6 +181,22 @@ def _lines() -> Column:
     return F.filter(F.split("text", "\n"), has_word)
 
 
+def _window_hashes() -> Column:
+    """A hash for each window, from those of its two halves, and so on down to single words."""
+
+    def extended(hashes: Column, by: int) -> Column:
+        def paired(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, by + 1, F.size(own)), lambda left, right: F.xxhash64(left, right))
+
+        return once(hashes, paired)
+
+    hashes, width = F.transform("words", lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        hashes, width = extended(hashes, step), width + step
+    return F.slice(hashes, 1, F.size("words") - REPEAT_WINDOW + 1)
+
+
 def _repeated_places(values: Column) -> Column:
     """The positions of the values that occur more than once, ascending."""
 
