@@ -11,6 +11,8 @@ NON_SPACE = r"[^\x20\x09-\x0D]"
 
 IDENTITY = ["key", "variant"]
 
+_ASIDE = "input:"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -27,7 +29,7 @@ def has_word(text: Column) -> Column:
     return text.rlike(NON_SPACE)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row even if ``use`` reads it for every element of an array."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
@@ -41,15 +43,21 @@ def identity() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("key"), variant.alias("variant")]
 
 
-def wrapped(rows: DataFrame, *working: Column | str) -> DataFrame:
-    """``(row, *working)``: the input is set aside in a struct, where its names cannot clash with others."""
-    return rows.select(F.struct("*").alias("row"), *working)
+def set_aside(rows: DataFrame, *working: Column) -> DataFrame:
+    """The ``working`` columns, and those of the input under names that cannot clash with any others."""
+    both = rows.select("*", *working)
+    return both.toDF(*(_ASIDE + name for name in rows.columns), *both.columns[len(rows.columns) :])
+
+
+def original(name: str) -> Column:
+    """An input column that has been ``set_aside``."""
+    return F.col(f"`{_ASIDE}{name.replace('`', '``')}`")
 
 
-def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """The columns of a ``wrapped`` input and then ``results``, which replace those of the same name."""
-    # Computed in a step of their own: beside the input's names, Spark could take those for the working columns.
-    both = rows.select("row", F.struct(*(value.alias(name) for name, value in results.items())).alias("result"))
-    added = {name: F.col("result")[name] for name in results}
-    own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
-    return both.select(*own, *(value.alias(name) for name, value in added.items()))
+def restored(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The columns that were ``set_aside`` and then ``results``, which replace those of the same name."""
+    names = [name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE)]
+    added = dict(results)
+    values = [*(added.pop(name.lower(), original(name)) for name in names), *added.values()]
+    # Named in a step of their own, or Spark could take an input's name for the working column of that name.
+    return rows.select(*(value.alias(f"_{place}") for place, value in enumerate(values))).toDF(*names, *added)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import smallest_reachable, stars
-from millrace.llm.documents import once
+from millrace.llm.documents import let
 from millrace.llm.staging import staged
 from millrace.llm.tasks import Batches, Columns, map_batches, run_starts, whole_groups
 
@@ -55,6 +55,7 @@ def near_duplicate_vectors(
     length and the same non-null values in the columns ``within``. The smallest id of a component is kept.
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Repeated
     rows link with each other and get the same answer. A null id names a component only if all its ids are null.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -168,13 +169,13 @@ def _tiles(points: DataFrame, members: DataFrame) -> DataFrame:
 
 def _unit(vector: Column) -> Column:
     def divided(values: Column, divisor: Column) -> Column:
-        return once(divisor, lambda bound: F.transform(values, lambda x: F.try_divide(x, bound)))
+        return let(divisor, lambda bound: F.transform(values, lambda x: F.try_divide(x, bound)))
 
     def normalised(values: Column) -> Column:
         return divided(values, F.sqrt(_sum(F.transform(values, lambda x: x * x))))
 
     doubles = vector.cast("array<double>")
-    return once(divided(doubles, F.greatest(F.array_max(doubles), -F.array_min(doubles))), normalised)
+    return let(divided(doubles, F.greatest(F.array_max(doubles), -F.array_min(doubles))), normalised)
 
 
 def _sum(values: Column) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.documents import NON_SPACE, SPACE, has_word, unwrapped, whole_text, words, wrapped
+from millrace.llm.documents import NON_SPACE, SPACE, has_word, original, restored, set_aside, whole_text, words
 from millrace.llm.prefix_sums import with_prefix_sum
 from millrace.llm.staging import staged
 
@@ -56,15 +56,15 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mix itself: a row for each ``epoch`` that takes it, the one at a cut shortened to its first words."""
-        text, epoch = F.col("row.text"), F.col("epoch")
+        text, epoch = original("text"), F.col("epoch")
         uses = F.col("epochs") + (_before_cut() | _at_cut()).cast("long")
         mixed = (
-            wrapped(self.docs.where(has_word(F.col("text"))), *_placement(self.seed))
+            set_aside(self.docs.where(has_word(F.col("text"))), *_placement(self.seed))
             .join(self.cuts, "group")
             .withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))))
         )
         shortened = F.when(_at_cut() & (epoch == F.col("epochs")), _first_words(text, F.col("cut_words").cast("int")))
-        return unwrapped(mixed, {"text": shortened.otherwise(text), "epoch": epoch})
+        return restored(mixed, {"text": shortened.otherwise(text), "epoch": epoch})
 
 
 def plan_mix(docs: DataFrame, weights: Weights, total: float = 1.0, max_epochs: float = 4.0, seed: int = 0) -> Mix:
@@ -75,7 +75,8 @@ def plan_mix(docs: DataFrame, weights: Weights, total: float = 1.0, max_epochs:
 
     Null is a source of its own, a weight that is null or not positive takes nothing, and null or wordless
     texts are never taken. The order depends only on seed, id and text, so reruns agree. Repeated rows
-    have one place in it; if the cut falls there they give equal parts, rounded down.
+    have one place in it; if the cut falls there they give equal parts, rounded down. A long text is
+    counted whole, columns other than id, text and source play no part, and no rows give an empty mix.
     """
     if total < 0 or max_epochs < 0:
         raise ValueError("total and max_epochs must not be negative")

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.documents import unwrapped, whole_text, wrapped
+from millrace.llm.documents import restored, set_aside, whole_text
 from millrace.llm.prefix_sums import with_prefix_sum
 from millrace.llm.staging import staged
 from millrace.llm.tasks import Batches, Columns, binary_array, flat_bytes, map_batches, spread
@@ -28,7 +28,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
     """``(doc_id, piece, start, length, ids)``: every row's tokens and ``end_id``, in pieces of at most ``capacity``.
 
     Only a longer document is cut; its first piece is the short one. A null or empty text is the end id
-    alone. Rows with a null or repeated id are documents like any other.
+    alone. Rows with a null or repeated id are documents like any other, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -43,10 +43,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps. A length that is null or outside
     ``1..capacity`` is an error. Pieces of equal length take their slots in the order of a hash of
-    ``(doc_id, piece)``, so reruns agree, and repeated rows get a slot each.
+    ``(doc_id, piece)``, so reruns agree, and repeated rows get a slot each. Other columns are kept
+    unless a result has their name, and no rows give no rows.
     """
     order = F.xxhash64("doc_id", "piece").alias("order")
-    stored = staged(wrapped(pieces, F.col("length").cast("long"), order), "pieces")
+    stored = staged(set_aside(pieces, F.col("length").cast("long"), order), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(length).count().collect())
     if None in histogram:
@@ -60,7 +61,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     nth = number - slot["first"]
     sequence_id = slot["bin"] + F.call_function("div", nth, slot["each"])
-    return unwrapped(placed, {"sequence_id": sequence_id, "offset": slot["at"] + nth % slot["each"] * F.col("length")})
+    return restored(placed, {"sequence_id": sequence_id, "offset": slot["at"] + nth % slot["each"] * F.col("length")})
 
 
 def sequences(packed: DataFrame) -> DataFrame:

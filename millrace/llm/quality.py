@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.documents import has_word, once, unwrapped, whole_text, words, wrapped
+from millrace.functions.evaluation import once
+from millrace.llm.documents import has_word, let, original, restored, set_aside, whole_text, words
 from millrace.llm.staging import staged
 
 REPEAT_WINDOW = 8
@@ -58,7 +59,7 @@ def n_lines() -> Column:
 
 def n_dup_lines() -> Column:
     """The lines that hold a word and equal an earlier line."""
-    return once(_lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return let(_lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def n_repeat_words() -> Column:
@@ -69,12 +70,12 @@ def n_repeat_words() -> Column:
 
     def confirmed(suspects: Column) -> Column:
         windows = F.transform(suspects, lambda start: F.concat_ws(" ", F.slice("words", start + 1, REPEAT_WINDOW)))
-        return once(F.transform(_repeated_places(windows), lambda place: suspects[place]), _words_under)
+        return let(F.transform(_repeated_places(windows), lambda place: suspects[place]), _words_under)
 
     def covered(hashes: Column) -> Column:
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), once(_repeated_places(hashes), confirmed))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(_repeated_places(hashes), confirmed))
 
-    return F.coalesce(F.when(F.size("words") > REPEAT_WINDOW, once(_window_hashes(), covered)), F.lit(0))
+    return F.coalesce(F.when(F.size("words") > REPEAT_WINDOW, let(_window_hashes(), covered)), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ def estimate_rules(
     computed for every document anyway, and so cost a rule nothing.
     """
     drawn = docs.sample(min(sample_rows / max(docs.count(), 1), 1.0), seed=0)
-    sample = staged(_measured(drawn, report).drop("row"), "rule-sample")
+    sample = staged(_measured(drawn.select("text"), report).drop(original("text")), "rule-sample")
 
     def timed(condition: Column) -> tuple[float, float]:
         # Every run reads both large columns, so that runs differ by their condition alone.
@@ -156,7 +157,7 @@ def apply_cascade(docs: DataFrame, ordered: Sequence[Rule], report: Sequence[Mea
     failures = [F.when(rule.failure(report), rule.name) for rule in ordered]
     judged = _measured(docs, report).withColumn("rejected_by", F.coalesce(*failures, F.lit(None).cast("string")))
     reported = {measure.__name__: F.col(measure.__name__) for measure in report}
-    return unwrapped(judged, {**reported, "rejected_by": F.col("rejected_by"), "kept": F.isnull("rejected_by")})
+    return restored(judged, {**reported, "rejected_by": F.col("rejected_by"), "kept": F.isnull("rejected_by")})
 
 
 def judge(
@@ -165,15 +166,15 @@ def judge(
     """Every row with the measures in ``report``, the rule it was ``rejected_by`` and whether it is ``kept``.
 
     Rows are judged one by one and whole, without a shuffle, so repeated rows agree. Null text counts as empty.
-    Where a text fails several rules, the one named depends on the measured order.
+    Where a text fails several rules, the one named depends on the measured order. Other columns are kept
+    unless a result has their name, and no rows give no rows.
     """
     return apply_cascade(docs, by_rejections_per_cost(estimate_rules(docs, rules, report, sample_rows)), report)
 
 
 def _measured(docs: DataFrame, report: Sequence[Measure]) -> DataFrame:
-    # A generator's output is computed once per row. A plain column could be inlined into the functions of
-    # the measures, and would then be computed again for every element of an array.
-    split = wrapped(docs, whole_text().alias("text"), F.explode(F.array(words(whole_text()))).alias("words"))
+    # A plain column could be inlined into the measures, and then be computed again for every element of an array.
+    split = set_aside(docs, whole_text().alias("text"), once(words(whole_text())).alias("words"))
     return split.withColumns({measure.__name__: measure().cast("long") for measure in report})
 
 
@@ -188,7 +189,7 @@ def _window_hashes() -> Column:
         def paired(own: Column) -> Column:
             return F.zip_with(own, F.slice(own, by + 1, F.size(own)), lambda left, right: F.xxhash64(left, right))
 
-        return once(hashes, paired)
+        return let(hashes, paired)
 
     hashes, width = F.transform("words", lambda word: F.xxhash64(word)), 1
     while width < REPEAT_WINDOW:
@@ -207,7 +208,7 @@ def _repeated_places(values: Column) -> Column:
         return F.sort_array(F.filter(ordered, repeats)["place"])
 
     numbered = F.transform(values, lambda value, place: F.struct(value.alias("value"), place.alias("place")))
-    return once(F.sort_array(numbered), with_equal_neighbour)
+    return let(F.sort_array(numbered), with_equal_neighbour)
 
 
 def _words_under(starts: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import smallest_reachable
-from millrace.llm.documents import IDENTITY, identity, unwrapped, whole_text, wrapped
+from millrace.llm.documents import IDENTITY, identity, restored, set_aside, whole_text
 from millrace.llm.staging import staged
 from millrace.llm.tasks import Batches, Columns, map_batches
 
@@ -30,16 +30,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """``(doc_id, fingerprint, component_id)`` for every row; the last is the smallest id that links reach.
 
     Null and wordless texts have the fingerprint zero and are linked like any other. A repeated row
-    is answered once per copy, and a null id names a component only if all its ids are null.
+    is answered once per copy, and a null id names a component only if all its ids are null. Long
+    texts are read whole, a tied bit is 0, other columns are ignored, and no rows give no rows.
     """
     return _components(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The row with the smallest id of each component, once even if that row is repeated."""
+    """The row with the smallest id of each component of ``near_duplicates``, with all its columns.
+
+    It is returned once even if it is repeated. Different texts that share that id all stay.
+    """
     firsts = _components(docs, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    distinct = wrapped(docs, *identity()).dropDuplicates(IDENTITY)
-    return unwrapped(distinct.join(firsts, IDENTITY, "left_semi"), {})
+    distinct = set_aside(docs, *identity()).dropDuplicates(IDENTITY)
+    return restored(distinct.join(firsts, IDENTITY, "left_semi"), {})
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

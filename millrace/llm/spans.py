@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.documents import IDENTITY, once
+from millrace.llm.documents import IDENTITY, let
 
 
 def with_cover(docs: DataFrame, covers: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def removed_spans(free: Column) -> Column:
         count = F.size(gap) - 1
         return F.zip_with(F.slice(gap["stop"], 1, count), F.slice(gap["start"], 2, count), _stretch)
 
-    return once(free, between)
+    return let(free, between)
 
 
 def total_length(stretches: Column) -> Column:

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import spans
-from millrace.llm.documents import identity, unwrapped, whole_text, words, wrapped
+from millrace.llm.documents import identity, original, restored, set_aside, whole_text, words
 from millrace.llm.minimisers import Scheme, covers
-from millrace.llm.suffix_array import sort_rows
-from millrace.llm.tasks import spread
+from millrace.llm.tasks import sort_rows, spread
 
 
 class FirstDocuments(Scheme):
@@ -62,21 +61,22 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_lim
 
     A null text has no words and stays null. Rows with the same id take nothing from each other, nor does a
     text from itself. A row with a null id is neither earlier nor later than any other and is left alone.
+    Long texts are read whole, other columns are kept unless a result has their name, and no rows give no rows.
     ``bucket_limit`` bounds the work of a bucket and has no effect on the result.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(*identity(), whole_text().cast("binary").alias("data"))
     own_id, scheme = F.col("key"), FirstDocuments(window_words, bucket_limit)
     seen_earlier = covers(texts.withColumn("tally", own_id), scheme, F.col("tally") < own_id)
 
-    text, own_words, free, kept = F.col("row.text"), F.col("words"), F.col("free"), F.col("kept")
+    text, own_words, free, kept = original("text"), F.col("words"), F.col("free"), F.col("kept")
     kept_parts = F.transform(free, lambda gap: F.slice(own_words, gap["start"] + 1, gap["stop"] - gap["start"]))
     cut = (
-        spans.with_cover(wrapped(docs, *identity()), seen_earlier)
+        spans.with_cover(set_aside(docs, *identity()), seen_earlier)
         .withColumn("words", words(F.coalesce(text, F.lit(""))))
         .withColumn("free", spans.gaps(F.col("cover"), F.size(own_words)))
         .withColumn("kept", F.when(F.size("cover") == 0, own_words).otherwise(F.flatten(kept_parts)))
     )
-    return unwrapped(
+    return restored(
         cut,
         {
             "text": F.when(F.size("cover") == 0, text).otherwise(F.concat_ws(" ", kept)),

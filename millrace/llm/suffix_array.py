@@ -1,11 +1,9 @@
 """The suffix array of one bucket of text, by the two-stage sort of Itoh and Tanaka (1999)."""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from millrace.llm.tasks import run_starts
+from millrace.llm.tasks import run_starts, sort_rows
 
 ALPHABET = 256
 
@@ -67,12 +65,6 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return np.minimum(by_position, depth)[order]
 
 
-def sort_rows(rows: np.ndarray) -> np.ndarray:
-    """The stable order of a contiguous matrix's rows, compared as strings of bytes."""
-    keys = pa.Array.from_buffers(pa.binary(rows.shape[1] * rows.itemsize), len(rows), [None, pa.py_buffer(rows)])
-    return pc.array_sort_indices(keys).to_numpy().view(np.int64)
-
-
 def _match_lengths(padded: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
     eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=1).copy()
     lengths, matching = np.zeros(len(left), np.int64), np.arange(len(left))

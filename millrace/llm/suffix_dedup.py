@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import spans
-from millrace.llm.documents import identity, once, unwrapped, whole_text, wrapped
+from millrace.llm.documents import identity, let, original, restored, set_aside, whole_text
 from millrace.llm.minimisers import Scheme, covers
 from millrace.llm.suffix_array import common_prefixes, suffix_array
 from millrace.llm.tasks import flat_bytes, spread
@@ -56,20 +56,21 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_limit: i
 
     A null text counts as empty and stays null. Texts shorter than ``min_bytes`` never change. Ids play no
     part: rows with a null or repeated id are documents like any other, so repeated rows erase each other.
+    Long texts are read whole, other columns are kept unless a result has their name, and no rows give no rows.
     ``bucket_limit`` bounds the work of a bucket and has no effect on the result.
     """
     texts = docs.select(*identity(), whole_text().cast("binary").alias("data"), F.lit(1).cast("long").alias("tally"))
     repeated = covers(texts, ByteCounts(min_bytes, bucket_limit), F.col("tally") > 1)
 
-    text, free = F.col("row.text"), F.col("free")
+    text, free = original("text"), F.col("free")
     data = F.coalesce(text, F.lit("")).cast("binary")
     size = F.coalesce(F.octet_length(text), F.lit(0))
-    covered = spans.with_cover(wrapped(docs, *identity()), repeated)
-    return unwrapped(
+    covered = spans.with_cover(set_aside(docs, *identity()), repeated)
+    return restored(
         covered.withColumn("free", spans.gaps(F.col("cover"), size)),
         {
-            "text": F.when(F.size("cover") == 0, text).otherwise(once(data, lambda own: _characters_in(own, free))),
-            "kept_bytes": once(data, lambda own: _joined(own, free["start"], free["stop"])).cast("binary"),
+            "text": F.when(F.size("cover") == 0, text).otherwise(let(data, lambda own: _characters_in(own, free))),
+            "kept_bytes": let(data, lambda own: _joined(own, free["start"], free["stop"])).cast("binary"),
             "spans": spans.removed_spans(free),
             "n_bytes": size.cast("long"),
             "n_removed": size - spans.total_length(free),

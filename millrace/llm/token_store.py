@@ -76,7 +76,8 @@ def write_tokens(
 
     A file ends with the document that brings it to ``file_tokens``. A null or empty text is the end id alone.
     Null ids come first, rows with the same id are ordered by a hash of their text, and repeated rows are
-    written once each. No rows give an empty store. A folder that already holds a store is an error.
+    written once each. A long text is one large frame, other columns are ignored, and no rows give an empty
+    store. A folder that already holds a store is an error.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))

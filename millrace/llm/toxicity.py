@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import subwords
-from millrace.llm.documents import unwrapped, whole_text, wrapped
+from millrace.llm.documents import restored, set_aside, whole_text
 from millrace.llm.staging import staged
 from millrace.llm.subwords import SubwordModel, Training
 from millrace.llm.tasks import slices
@@ -59,7 +59,8 @@ def train(
 def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Every row with its ``toxicity``, between 0 and 1, without a shuffle.
 
-    Null, empty and wordless texts all get the model's score for no evidence. Repeated rows agree.
+    Null, empty and wordless texts all get the model's score for no evidence. Long texts are read
+    whole and repeated rows agree. Other columns are kept, except an earlier ``toxicity``; no rows give no rows.
     """
     ship_library(docs.sparkSession)
 
@@ -69,5 +70,5 @@ def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
         parts = slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
         return pa.array(np.concatenate([[], *(model.probabilities(part["text"], margins) for part in parts)]))
 
-    scored = wrapped(docs, toxicity(F.make_valid_utf8(whole_text())).alias("toxicity"))
-    return unwrapped(scored, {"toxicity": F.col("toxicity")})
+    scored = set_aside(docs, toxicity(F.make_valid_utf8(whole_text())).alias("toxicity"))
+    return restored(scored, {"toxicity": F.col("toxicity")})

@@ -53,7 +53,8 @@ def filter_urls(
     pages. Rules are compiled into the plan, so give long lists of hosts as ``more_seeds`` of ``(host, verdict)``.
 
     A URL that is null or has no ``://`` has an empty host and path, is outside the graph and is allowed.
-    Null HTML has no links. A repeated row is judged once per copy.
+    Null HTML has no links. Long values are read whole, a repeated row is judged once per copy, other columns
+    are ignored, and no rows give no rows.
     """
     ruled = staged(_with_rule(pages.select("page_id", *_address()), rules), "ruled-pages")
     majority = [F.when(2 * F.count_if(F.col("verdict") == kind) > F.count("*"), kind) for kind in (ALLOW, BLOCK)]

@@ -66,7 +66,7 @@ def test_the_mix_is_made_of_what_is_left_and_is_packed_whole(outputs):
     _, targets = naive_targets([(row.doc_id, row.text, row.source) for row in cut])
     assert all(abs(words[source] - target) <= 0.5 for source, target in targets.items())
     pieces = naive_pieces([row[:2] for row in mixed], 1024)
-    assert bag(packed) == bag((*place, zlib.crc32(ids), ids) for *place, ids in pieces)
+    assert bag(row[:6] for row in packed) == bag((*place, zlib.crc32(ids), ids) for *place, ids in pieces)
     count_gapless_sequences(packed, 1024)
 
 
@@ -74,5 +74,22 @@ def test_a_run_is_the_stages_in_order(spark, corpus_dir, outputs):
     assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(outputs[-1])
 
 
+@pytest.mark.parametrize(
+    ("stage", "rows_per_id"),
+    [
+        (corpus_pipeline.drop_toxic, {None: 1, 1: 1, 2: 1, 3: 2, 4: 2, 5: 1}),
+        (corpus_pipeline.drop_near_duplicates, {None: 1, 1: 1, 3: 1, 4: 1, 5: 1}),
+        (corpus_pipeline.cut_repeats, {None: 1, 1: 1, 2: 1, 3: 2, 5: 1}),
+        (corpus_pipeline.mix_sources, {None: 2, 3: 4, 4: 4, 5: 2}),
+        (corpus_pipeline.pack_sequences, {None: 1, 1: 1, 2: 1, 3: 2, 4: 2, 5: 1}),
+    ],
+)
+def test_each_stage_on_odd_rows_of_its_own(spark, corpus_dir, stage, rows_per_id):
+    texts = [(None, "no id"), (1, None), (2, ""), *[(3, "twice"), (4, PASSAGE)] * 2, (5, prose(30_000, 1))]
+    rows = [(doc_id, text, None, "long" if doc_id == 5 else None, None) for doc_id, text in texts]
+    result = stage(spark, frame(spark, rows, plans.SCHEMAS["documents"]), corpus_dir).collect()
+    assert Counter(row.doc_id for row in result if not row.asDict().get("piece")) == rows_per_id
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [])).collect() == []
