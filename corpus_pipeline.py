@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is written to the cluster's shared folder and
 read back, so a lost executor never repeats an earlier stage.
+
+In every stage a null text counts as empty, a long text is read whole, nulls in other columns pass through,
+columns beyond the five of ``documents`` are dropped, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +15,44 @@ from millrace.llm.staging import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the threshold, by a model learned from the folder's labels."""
+    """Keep the documents that score below the threshold, by a model learned from the folder's labels.
+
+    Repeated rows share their fate, and empty texts stay unless the labels say otherwise.
+    """
     scored = toxicity.score(docs, plans.toxicity_model(docs, sf_dir))
     return _documents(scored.where(F.col("toxicity") < plans.TOXIC_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Null and wordless texts are one such group."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Null and wordless texts are one such group, and of repeated rows at most one stays.
+    """
     return _documents(simhash.drop_near_duplicates(docs, plans.SHINGLE_WORDS, plans.MAX_BIT_DISTANCE))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long strings that still occur twice. A document that consists of them goes."""
+    """Cut out the long strings that still occur twice, and update ``n_chars``.
+
+    A document that consists of them goes, as a repeated row does unless it is short. Empty texts stay.
+    """
     cut = suffix_dedup.remove_repeated_bytes(docs, plans.MIN_REPEAT_BYTES)
     return _recounted(cut.where("n_removed = 0 OR n_removed < n_bytes"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its budget. A document that is taken twice is two rows; one without words is none."""
+    """Bring each source to its budget, and update ``n_chars``.
+
+    A document that is taken twice is two rows; one without words is none. Null is a source of its own.
+    """
     return _recounted(plans.training_mix(docs).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and give each piece of ids its place in a training sequence."""
+    """Tokenize every row, repeats included, and give each piece of ids its place in a training sequence.
+
+    An empty text is one piece that holds the end id alone.
+    """
     return plans.packed_documents(docs, with_ids=True)
 
 
