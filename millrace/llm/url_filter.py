@@ -1,8 +1,9 @@
 """Allowing and blocking pages by URL: explicit rules first, and the link graph for the rest.
 
-Hosts that the rules mostly allow or mostly block are the seeds. Trust flows along links from the trusted
-seeds, and distrust flows against them from the blocked ones, both as personalised PageRank. A host that
-no good host links to, and that links to bad ones, ends up with more distrust than trust and is blocked.
+The rules also give the seeds. A host whose front page they block is a blocked seed, and one where they allow
+some page and block none is trusted. Trust flows along links from the trusted seeds, and distrust flows against
+them from the blocked ones, both as personalised PageRank. A host that no good host links to, and that links
+to bad ones, ends up with far more distrust than trust and is blocked.
 """
 
 from collections.abc import Sequence
@@ -43,26 +44,29 @@ def filter_urls(
     rules: Sequence[Rule],
     links: DataFrame | None = None,
     more_seeds: DataFrame | None = None,
-    threshold: float = 0.05,
+    min_distrust: float = 0.05,
+    min_ratio: float = 2.0,
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for every row of ``(page_id, url, html)``.
 
     The longest rule that fits decides; of two equally long ones, the one that blocks. Without a rule, a
-    page is blocked if its host's distrust exceeds its trust by more than ``threshold``, where each seed
-    puts in one unit. ``links`` is ``(host, target)``; by default the ``hyperlinks`` and ``mirror_links`` of the
-    pages. Rules are compiled into the plan, so give long lists of hosts as ``more_seeds`` of ``(host, verdict)``.
+    page is blocked if its host's distrust exceeds both ``min_distrust``, where each seed puts in one unit, and
+    ``min_ratio`` times its trust.
+
+    ``links`` is ``(host, target)``; by default the ``hyperlinks`` and ``mirror_links`` of the pages. Rules are
+    compiled into the plan, so give long lists of hosts as ``more_seeds`` of ``(host, verdict)``.
 
     A URL that is null or has no ``://`` has an empty host and path, is outside the graph and is allowed.
     Null HTML has no links. Long values are read whole, a repeated row is judged once per copy, other columns
     are ignored, and no rows give no rows.
     """
     ruled = staged(_with_rule(pages.select("page_id", *_address()), rules), "ruled-pages")
-    majority = [F.when(2 * F.count_if(F.col("verdict") == kind) > F.count("*"), kind) for kind in (ALLOW, BLOCK)]
-    seeds = ruled.where("host != ''").groupBy("host").agg(F.coalesce(*majority).alias("verdict")).dropna()
+    seeds = _seeds(ruled, rules)
     if more_seeds is not None:
         seeds = seeds.unionByName(more_seeds.select("host", "verdict"))
     scores = propagate(hyperlinks(pages).unionByName(mirror_links(pages)) if links is None else links, seeds)
-    by_graph = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
+    threshold = F.greatest(F.lit(min_distrust), min_ratio * F.col("trust"))
+    by_graph = F.when(F.col("distrust") > threshold, BLOCK).otherwise(ALLOW)
     return (
         ruled.join(staged(scores, "host-scores"), "host", "left")
         .fillna(0.0, ["trust", "distrust"])
@@ -129,6 +133,13 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     )
 
 
+def _seeds(ruled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    hosts = ruled.where("host != ''").groupBy("host").agg(F.every(F.col("verdict") == ALLOW).alias("only_allowed"))
+    front_pages = _with_rule(hosts.withColumn("path", F.lit("/")), rules)
+    kind = F.when(F.col("verdict") == BLOCK, BLOCK).when(F.col("only_allowed"), ALLOW)
+    return front_pages.select("host", kind.alias("verdict"))
+
+
 def _address() -> list[Column]:
     url = F.coalesce("url", F.lit(""))
     return [_lower_ascii(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")]

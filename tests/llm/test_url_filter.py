@@ -24,7 +24,8 @@ def naive_ruling(url):
 def assert_follows_the_rules(rows, pages):
     found = ((row.page_id, row.host, row.path, row.rule, row.rule and row.verdict) for row in rows)
     assert bag(found) == bag((page_id, *naive_ruling(url)) for page_id, url, *_ in pages)
-    assert all(row.verdict == (BLOCK if row.distrust - row.trust > 0.05 else ALLOW) for row in rows if not row.rule)
+    for row in rows:
+        assert row.rule or row.verdict == (BLOCK if row.distrust > max(0.05, 2 * row.trust) else ALLOW)
 
 
 def page_rank(edges, seeds, size):
@@ -38,7 +39,10 @@ def page_rank(edges, seeds, size):
 
 
 def test_the_report_follows_the_longest_rule(spark, data_dir):
-    assert_follows_the_rules(plans.url_verdicts(spark, data_dir).collect(), stored(data_dir, "pages", "page_id", "url"))
+    rows = plans.url_verdicts(spark, data_dir).collect()
+    assert_follows_the_rules(rows, stored(data_dir, "pages", "page_id", "url"))
+    unseeded = [row for row in rows if row.host.endswith(".com")]
+    assert any(row.trust for row in unseeded) and any(row.distrust for row in unseeded)
 
 
 def test_odd_urls(spark):
