@@ -1,7 +1,6 @@
 """Live sessions in tables, of which each micro-batch writes only those that it touches or ends."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,54 +47,55 @@ class SessionState:
             # The last run failed between its two writes, and its source cannot repeat that batch.
             self._publish(self._changes.latest(), sink)
         if batch.id not in self._changes:
-            self._record(batch)
+            with cached(self._sessions.fragments(batch.rows)) as fragments:
+                on_time = self._without_late_hits(batch, fragments)
+                if batch.draining:
+                    self._backlog.append(on_time, batch.id)
+                else:
+                    self._settle(on_time, batch)
         if batch.id in self._changes:
             self._publish(batch.id, sink)
 
-    def _record(self, batch: MicroBatch) -> None:
-        before = self._changes.last_note()
-        with ExitStack() as caches:
-            fragments = caches.enter_context(cached(self._sessions.fragments(batch.rows)))
-            if before.get("cutoff") is not None:
-                fragments = self._without_late_hits(batch, fragments, before)
-            if batch.draining:
-                self._backlog.append(fragments, batch.id)
-                return
-            settled = known(max, self._changes.latest(), -1)
-            waiting = [batch_id for batch_id in self._backlog.newest_first(before=batch.id) if batch_id > settled]
-            if waiting:
-                fragments = fragments.unionByName(self._backlog.read_batches(waiting))
-
-            # Lines without a visitor have fragments too, which only serve to tell the time.
-            times = self._times(before, fragments.agg(F.max(F.unix_micros("last_ts"))).first()[0], batch)
-            visits = fragments.where(F.col("ip").isNotNull())
-            if before:
-                stored = self._open.unreduced().where(self._is_live(before))
-                ending = stored.where(~self._is_live(times))
-                affected = caches.enter_context(cached(visits.select("ip").union(ending.select("ip")).distinct()))
-                lookup = broadcast_if_small(affected, _ADDRESS_BYTES * affected.count())
-                earlier = _newest_versions(stored.join(lookup, "ip", "left_semi"))
-                merged = self._sessions.merge(visits.unionByName(earlier))
-                changed = merged.join(earlier.where(self._is_live(times)), ["ip", "first_ts", "hits"], "left_anti")
-            else:
-                changed = self._sessions.merge(visits)
+    def _settle(self, fragments: DataFrame, batch: MicroBatch) -> None:
+        """Write the changes that the fragments, any backlog and the passing of time bring about."""
+        before, settled = self._changes.last_note(), known(max, self._changes.latest(), -1)
+        waiting = [batch_id for batch_id in self._backlog.newest_first(before=batch.id) if batch_id > settled]
+        if waiting:
+            fragments = fragments.unionByName(self._backlog.read_batches(waiting))
+        # Lines without a visitor have fragments too, which only serve to tell the time.
+        times = self._times(before, fragments.agg(F.max(F.unix_micros("last_ts"))).first()[0], batch)
+        visits = fragments.where(F.col("ip").isNotNull())
+
+        def write(changed: DataFrame) -> None:
             closed = ~self._is_live(times)
             marks = {"closed": closed, "second": F.when(closed, F.unix_seconds("last_ts"))}
             self._changes.append(changed.select(*visits.columns).withColumns(marks), batch.id, lambda _: times)
             self._backlog.discard(waiting)
 
+        if not before:
+            write(self._sessions.merge(visits))
+            return
+        stored = self._open.unreduced().where(self._is_live(before))
+        ending = stored.where(~self._is_live(times))
+        with cached(visits.select("ip").union(ending.select("ip")).distinct()) as affected:
+            lookup = broadcast_if_small(affected, _ADDRESS_BYTES * affected.count())
+            earlier = _newest_versions(stored.join(lookup, "ip", "left_semi"))
+            merged = self._sessions.merge(visits.unionByName(earlier))
+            write(merged.join(earlier.where(self._is_live(times)), ["ip", "first_ts", "hits"], "left_anti"))
+
     def _publish(self, batch_id: int, sink: Callable[[DataFrame], object] | None) -> None:
         changes = self._changes.read_batches([batch_id])
         if sink:
             sink(self._described(changes))
         self._open.merge(changes.where(~F.col("closed")).drop("closed", "second"), batch_id)
 
-    def _without_late_hits(self, batch: MicroBatch, fragments: DataFrame, times: dict) -> DataFrame:
+    def _without_late_hits(self, batch: MicroBatch, fragments: DataFrame) -> DataFrame:
         """Only a hit from before the cutoff can reach a closed session, so most batches need no lookup."""
-        oldest, gap = fragments.agg(F.min(F.unix_micros("first_ts"))).first()[0], self._sessions.gap
-        if oldest is None or oldest >= times["cutoff"]:
+        cutoff, gap = self._changes.last_note().get("cutoff"), self._sessions.gap
+        oldest = None if cutoff is None else fragments.agg(F.min(F.unix_micros("first_ts"))).first()[0]
+        if oldest is None or oldest >= cutoff:
             return fragments
-        closed = self._changes.between(oldest // MICROS - gap, times["cutoff"] // MICROS)
+        closed = self._changes.between(oldest // MICROS - gap, cutoff // MICROS)
         reach = closed.select("ip", shifted("first_ts", -gap), shifted("last_ts", gap)).toDF("its_ip", "since", "until")
         touches = (F.col("ip") == F.col("its_ip")) & F.col("ts").between(F.col("since"), F.col("until"))
         late = batch.rows.join(reach, touches, "left_semi")

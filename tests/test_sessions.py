@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace import Run
@@ -105,6 +106,18 @@ def test_hits_within_the_lateness_extend_and_join_any_open_session(spark, inbox,
     assert_same_rows(live, tuples(Sessions(gap=10).build(visitor_hits(access_frame(spark, hits)))))
 
 
+def test_changes_that_a_failed_run_wrote_take_effect_on_a_new_checkpoint(spark, inbox, root):
+    def failing(changes):
+        raise OSError("simulated crash")
+
+    log, run = inbox().deliver(access_rows([(0, log_line(url="/before"))])), Run.catch_up(root)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        visitors.session_changes(log.stream(), run, sink=failing).finish()
+    only_new = log.deliver(access_rows([(1, log_line(url="/after"))], 1)).stream().where("seq > 0")
+    live = visitors.session_changes(only_new, run.on_new_checkpoint(spark)).finish("live")
+    assert tuples(live.select("clickstream")) == [(["/before", "/after"],)]
+
+
 def test_a_late_line_joins_two_stored_sessions(inbox, root):
     def hit(clock, url):
         return log_line(url=url, time=f"01/Jan/2024:{clock}:00 +0000")

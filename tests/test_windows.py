@@ -111,3 +111,10 @@ def test_runs_are_joined_across_blocks(spark):
         expected.append((run[0][0], run[0][1], run[-1][1], len(run)))
     runs = series.consecutive_runs(frame(spark, rows, "key string, at long, n long"), "at", 3, {"n": F.sum}, ["key"])
     assert_same_rows(runs, expected)
+
+
+def test_long_keys_that_differ_only_at_their_end_are_ranked_exactly(spark):
+    keys = ["x" * 5000 + ending for ending in "dcba"]
+    panes = spark.createDataFrame([(0, key, 1) for key in keys], "second long, url string, hits long")
+    ranked = sliding_top_k(panes, Windows(60, 1), "url", k=2).groupBy("rank", "url").count()
+    assert sorted(map(tuple, ranked.collect())) == [(1, keys[3], 60), (2, keys[2], 60)]
