@@ -206,7 +206,7 @@ def export_requests(
         return to_panes(keyed_requests(batch), batches, ["ip"], F.max(request).alias("last"), F.count("*").alias("n"))
 
     def export(closed: Closed) -> None:
-        starts = batch_starts(closed.panes)
+        starts = [] if closed.batch.id in receipts else batch_starts(closed.panes)
         with separated(closed.panes, starts, run.path("work")) as batch_at:
             for start in starts:
                 latest = latest_by_key(batch_at(start).select("last.*"), ["ip"]).select(*EXPORTED_COLUMNS)

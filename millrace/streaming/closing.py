@@ -217,6 +217,8 @@ class _Closer:
         acts = self._progress(before=batch.id + 1).closed_by == batch.id
         revised = self._revised_ends(before, late_since(recent.note(batch.id)["first"])) if acts else []
         self._hand_over(batch, before, revised, lambda periods: self._store.read(periods, batch.id + 1))
+        if acts and before.closed_by is not None:
+            self._store.fold_before(before.first_open - self._windows.length - self._windows.slide, before.closed_by)
 
     def close_and_set_aside(self, batch: MicroBatch) -> None:
         """Store only the panes that open windows need; the others go straight to the handler."""
@@ -235,6 +237,9 @@ class _Closer:
                 return self._store.read(periods, batch.id).unionByName(panes.where(within(second, periods)))
 
             self._hand_over(batch, before, [], read)
+        if after.closed_by == batch.id:
+            # All outputs of this batch exist by now, so not even a retry needs these panes again.
+            self._store.discard_before(after.first_open - self._windows.length, batch.id)
 
     def late_panes(self) -> DataFrame:
         """The panes that came after their window had closed, under their own ``second``."""
@@ -250,9 +255,6 @@ class _Closer:
         spans = joined_ranges([*revised, *(range(start, stop, slide) for start, stop in added)])
         if spans or not (batch.draining or before.closed_by is not None):
             self._handle(Closed(self._windows, spans, read, batch, before.first_open, before.closed_by))
-        if spans and before.closed_by is not None:
-            needed_from = before.first_open - self._windows.length - slide
-            self._store.retire(needed_from, before.closed_by, keep=self._stream.late is Late.REVISE)
 
     def _advanced(self, before: _Progress, first: int | None, last: int | None, batch: MicroBatch) -> _Progress:
         """The progress after a micro-batch whose panes reach from the second ``first`` to ``last``."""

@@ -34,12 +34,16 @@ class PaneStore:
             panes = panes.unionByName(self._older.read_batches(sorted(older)))
         return panes.where(within(F.col("second"), periods))
 
-    def retire(self, second: int, batch_id: int, keep: bool) -> None:
-        """Clear away this run's folders that hold nothing from ``second`` on; with ``keep``, into the older panes."""
-        obsolete = self.recent.own_batches_ending_before(second, before=batch_id)
-        if keep:
-            if len(obsolete) < FOLDERS_PER_MOVE:
-                return
-            panes = self.recent.read_batches(obsolete).sortWithinPartitions("second")
-            self._older.append(panes, batch_id, lambda _: {"moved": obsolete})
-        self.recent.discard(obsolete)
+    def fold_before(self, second: int, batch_id: int) -> None:
+        """Once they are many, move this run's folders below ``batch_id`` that end before ``second`` into one."""
+        old = self.recent.own_batches_ending_before(second, before=batch_id)
+        if len(old) >= FOLDERS_PER_MOVE:
+            panes = self.recent.read_batches(old).sortWithinPartitions("second")
+            self._older.append(panes, batch_id, lambda _: {"moved": old})
+            self.recent.discard(old)
+
+    def discard_before(self, second: int, batch_id: int) -> None:
+        """Remove this run's folders that end before ``second``, but for the one a retry of ``batch_id`` starts from."""
+        previous = self.recent.latest(before=batch_id)
+        if previous is not None:
+            self.recent.discard(self.recent.own_batches_ending_before(second, before=previous))

@@ -57,7 +57,8 @@ def test_rows_are_replaced_in_order_and_a_repeated_batch_changes_nothing(spark,
 
     log.deliver(access_rows([(4, log_line(url="/stale"))], 5))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Run, "show", None)
+        # The job fails after the store has been written, but before it can record that.
+        patch.setattr("millrace.jobs.requests.with_batch_time", None)
         export(Run.backfill(root)).finish()
     job = export(Run.backfill(root))
     assert_same_rows(job.finish().select("IP", "URL"), [("10.0.0.1", "/c"), ("2.2.2.2", "/a")])
