@@ -13,13 +13,12 @@ from millrace.files import Location
 Stage = Callable[[DataFrame, str], DataFrame]
 
 
-def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Compress the tables written in the block tightly, and drop each query's shuffle files when it ends.
-
-    Those would otherwise stay until a garbage collection, and executors would need disk for all passes at once.
-    """
+def frugal_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spare the executors' disk and memory in the queries that run inside the block."""
     settings = {
+        # Otherwise shuffle files stay until a garbage collection, and all passes need their disk at once.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
         "spark.sql.parquet.compression.codec": "zstd",
     }
     return session.with_settings(spark, settings)
@@ -27,7 +26,7 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` as a table in the cluster's shared folder, which outlives any executor."""
-    with sparing_disk(rows.sparkSession):
+    with frugal_settings(rows.sparkSession):
         return session.staged(rows, purpose)
 
 
@@ -37,7 +36,7 @@ def passing_tables(spark: SparkSession) -> Iterator[Stage]:
     folder = Location(spark, session.scratch_folder(spark, "passing")).draft()
 
     def stage(rows: DataFrame, purpose: str) -> DataFrame:
-        with sparing_disk(spark):
+        with frugal_settings(spark):
             return session.saved(rows, (folder.location / f"{purpose}-{uuid.uuid4().hex}").path)
 
     try:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from millrace.files import Location
 from millrace.llm.documents import whole_text
 from millrace.llm.seekable import FrameReader, FrameWriter
-from millrace.llm.staging import sparing_disk
+from millrace.llm.staging import frugal_settings
 from millrace.llm.tasks import Batches, Columns, map_batches, run_starts
 from millrace.llm.tokenizing import TOKEN, encoded, share_encoder
 from millrace.session import saved
@@ -90,7 +90,7 @@ def write_tokens(
         file_tokens=file_tokens,
         level=level,
     )
-    with sparing_disk(spark):
+    with frugal_settings(spark):
         index = saved(written, f"{folder}/index")
     # Names sort in the order of the documents. This window sees one row per file.
     tokens = F.sum("n_tokens")

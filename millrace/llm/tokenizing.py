@@ -37,6 +37,8 @@ def encoded(batches: Batches, encoder: Broadcast) -> Batches:
     """Batches of ``(doc_id, text)`` as ``(doc_id, ids)``."""
     for batch in slices(batches, "text", _SLICE_BYTES):
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.value.encode(batch["text"])})
+        # The remembered words are copied as they grow, and Arrow would hold on to every earlier copy's pages.
+        pa.default_memory_pool().release_unused()
 
 
 class Encoder:
