@@ -49,7 +49,7 @@ class Scheme(ABC):
     """
 
     span: int
-    bucket_limit: int = 1024
+    bucket_limit: int = 256
 
     def __post_init__(self) -> None:
         if not 1 <= self.span <= _BLOCK_WINDOWS:
@@ -107,12 +107,14 @@ def _tally(texts: DataFrame, scheme: Scheme, widths: Sequence[int], stage: Stage
     if not crowded.isEmpty():
         recut = pieces.join(crowded, "minimiser", "left_semi")
         own_copies = recut.select(*IDENTITY, F.lit(0).alias("start"), F.col("windows").alias("stop"), "tally")
-        ranges = ranges.unionByName(own_copies).unionByName(_tally(recut, scheme, longer, stage))
+        among_themselves = stage(_tally(recut, scheme, longer, stage), "recut-ranges")
+        ranges = ranges.unionByName(own_copies).unionByName(among_themselves)
 
     in_piece = ranges.withColumnsRenamed({"key": "piece_key", "variant": "piece_variant"})
     places = occurrences.select(*IDENTITY, "piece_key", "piece_variant", F.col("start").alias("shift"))
     shifted = [(F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "stop")]
-    return places.join(in_piece, ["piece_key", "piece_variant"]).select(*IDENTITY, *shifted, "tally")
+    # Both sides grow with the corpus, and in a merge join Spark splits the partition of a much-copied piece.
+    return places.join(in_piece.hint("merge"), ["piece_key", "piece_variant"]).select(*IDENTITY, *shifted, "tally")
 
 
 def _shared_pieces(texts: DataFrame, scheme: Scheme, width: int, stage: Stage) -> DataFrame:

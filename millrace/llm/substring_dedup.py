@@ -48,7 +48,7 @@ class FirstDocuments(Scheme):
         return firsts
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_limit: int = 1024) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_limit: int = 256) -> DataFrame:
     """Remove each word under a window of ``window_words`` that also starts in a document with a smaller id.
 
     Windows are judged on the input, and the white space between words plays no part. Every row is returned, with

@@ -42,7 +42,7 @@ class ByteCounts(Scheme):
         return np.bincount(string, tallies)[string].astype(np.int64)
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_limit: int = 1024) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_limit: int = 256) -> DataFrame:
     """Remove each UTF-8 byte under a string of ``min_bytes`` that also starts elsewhere; no occurrence is spared.
 
     Strings are judged on the input, may overlap or repeat within a text, and never cross documents.
