@@ -17,7 +17,7 @@ from millrace.llm.tasks import slices
 from millrace.operators.joins import broadcast_if_small
 from millrace.session import ship_library
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 
 
 def train(
