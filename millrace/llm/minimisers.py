@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import IDENTITY
@@ -107,7 +107,7 @@ def _tally(texts: DataFrame, scheme: Scheme, widths: Sequence[int], stage: Stage
     if not crowded.isEmpty():
         recut = pieces.join(crowded, "minimiser", "left_semi")
         own_copies = recut.select(*IDENTITY, F.lit(0).alias("start"), F.col("windows").alias("stop"), "tally")
-        among_themselves = stage(_tally(recut, scheme, longer, stage), "recut-ranges")
+        among_themselves = stage(_coalesced(_tally(recut, scheme, longer, stage)), "recut-ranges")
         ranges = ranges.unionByName(own_copies).unionByName(among_themselves)
 
     in_piece = ranges.withColumnsRenamed({"key": "piece_key", "variant": "piece_variant"})
@@ -117,6 +117,19 @@ def _tally(texts: DataFrame, scheme: Scheme, widths: Sequence[int], stage: Stage
     return places.join(in_piece.hint("merge"), ["piece_key", "piece_variant"]).select(*IDENTITY, *shifted, "tally")
 
 
+def _coalesced(ranges: DataFrame) -> DataFrame:
+    """Join a piece's adjoining ranges of equal tally, before each of its copies is given them all."""
+    in_order = Window.partitionBy(*IDENTITY, "tally").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*IDENTITY, "tally", "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .drop("run")
+    )
+
+
 def _shared_pieces(texts: DataFrame, scheme: Scheme, width: int, stage: Stage) -> DataFrame:
     sites = stage(map_batches(texts.select(*IDENTITY, "data"), _sites, _SITES, scheme=scheme, width=width), "sites")
     shared = sites.groupBy("minimiser").agg(F.sum("hits").alias("hits")).where("hits > 1").select("minimiser")

@@ -17,7 +17,7 @@ from millrace.llm.tasks import flat_bytes, spread
 
 
 class ByteCounts(Scheme):
-    """Windows of bytes, tallied by their number of occurrences."""
+    """Windows of bytes, tallied by whether they occur once or at least twice."""
 
     def split(self, data: bytes) -> bytes:
         return data
@@ -29,7 +29,7 @@ class ByteCounts(Scheme):
         return units
 
     def combine(self, tally: Column) -> Column:
-        return F.sum(tally)
+        return F.least(F.sum(tally), F.lit(2))
 
     def tally_bucket(self, pieces: pa.Array, tallies: np.ndarray) -> np.ndarray:
         text, borders = flat_bytes(pieces)
@@ -39,7 +39,7 @@ class ByteCounts(Scheme):
         string[order] = np.cumsum(common_prefixes(text, order, self.span) < self.span)
         # A suffix that runs into the next piece is no window, and so counts for nothing.
         string = string[windows]
-        return np.bincount(string, tallies)[string].astype(np.int64)
+        return np.minimum(np.bincount(string, tallies)[string], 2).astype(np.int64)
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_limit: int = 256) -> DataFrame:
