@@ -37,9 +37,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns, which join results back to rows even if ids are null or repeated.
 
-    Rows with the same id and text have the same identity.
+    Rows with the same id and text have the same identity. The texts of one id are told apart by 64 bits of a hash.
     """
-    variant = F.hash(F.isnull("doc_id"), "text").cast("long")
+    variant = F.xxhash64(F.isnull("doc_id"), "text")
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("key"), variant.alias("variant")]
 
 

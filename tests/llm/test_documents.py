@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import plans
-from millrace.llm.documents import restored, set_aside
+from millrace.llm.documents import identity, restored, set_aside
 from millrace.llm.staging import passing_tables
 from tests.test_plan_shapes import physical_plan
 
@@ -15,6 +15,13 @@ def test_a_result_replaces_the_input_column_of_its_name_and_no_other(spark):
     assert result.first().asDict() == {"KEPT": 1, "work": "own", "result": "also own", "new": 2}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_many_texts_of_one_id_have_an_identity_each(spark, doc_id):
+    text = F.sha2(F.col("id").cast("string"), 256)
+    docs = spark.range(300_000).select(F.lit(doc_id).cast("long").alias("doc_id"), text.alias("text"))
+    assert docs.select(*identity()).distinct().count() == 300_000
+
+
 def test_passing_tables_are_gone_afterwards_and_leave_the_settings_alone(spark):
     before = spark.conf.getAll
     with passing_tables(spark) as stage:

@@ -77,5 +77,11 @@ def test_a_phrase_in_many_surroundings_is_cut_again_with_the_same_result(spark):
     assert_matches_naive(spark, [*docs, *docs[:5]], 48, bucket_limit=4)
 
 
+def test_a_cut_reaches_no_other_text_of_the_same_id(spark):
+    # These two texts have the same 32-bit Murmur3 hash.
+    copied, unique = (hashlib.sha256(seed).hexdigest() for seed in (b"18342", b"19605"))
+    assert_matches_naive(spark, [(7, copied), (7, unique), (8, copied)], 48)
+
+
 def test_no_documents(spark):
     assert remove_repeated_bytes(frame(spark, [])).collect() == []
