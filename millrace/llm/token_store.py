@@ -37,6 +37,8 @@ _FILES = "file string, start long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _FILE_DOCUMENTS = 1 << 18
 _BATCH_BYTES = 4 << 20
+# Hadoop's URI schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,12 @@ def write_tokens(
     return TokenStore(spark, folder)
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place under Arrow's name for its file system, and escaped, which Hadoop's paths are not."""
+    scheme, _, place = hadoop_uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, safe='/:@')}"
+
+
 def _write_files(batches: Batches, folder: str, encoder: Broadcast, file_tokens: int, level: int) -> Columns:
     files, path = _file_system(folder)
     files.create_dir(path)
@@ -143,5 +151,4 @@ def _read_files(batches: Batches, folder: str) -> Columns:
 
 
 def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    # Hadoop writes the path of a URI as it is, and Arrow expects it escaped.
-    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(uri))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, models
 
 from millrace.llm import plans, tokenizing
 from millrace.llm.seekable import CorruptFile, FrameReader, FrameWriter
-from millrace.llm.token_store import write_tokens
+from millrace.llm.token_store import arrow_uri, write_tokens
 from millrace.llm.tokenizing import TOKEN, Encoder, vocabulary_path
 from tests.llm.corpus import bag, frame, odd_documents, prose, stored
 
@@ -104,6 +104,18 @@ def test_no_documents_give_an_empty_store_that_is_not_overwritten(write):
         write([(1, "more")])
 
 
+@pytest.mark.parametrize(
+    ("hadoop", "arrow"),
+    [
+        ("s3a://bucket/token store", "s3://bucket/token%20store"),
+        ("hdfs://names:8020/100%/s3a:", "hdfs://names:8020/100%25/s3a:"),
+        ("file:/tokens#1", "file:/tokens%231"),
+    ],
+)
+def test_folders_are_named_as_arrow_expects(hadoop, arrow):
+    assert arrow_uri(hadoop) == arrow
+
+
 def test_changed_and_cut_off_files_are_refused():
     stream = io.BytesIO()
     writer = FrameWriter(stream, level=1)
