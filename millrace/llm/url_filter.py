@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.staging import staged
+from millrace.llm.staging import Stage, passing_tables, staged
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -20,6 +20,7 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 _STEPS_PER_TABLE = 5
+_WALKER = ["verdict", "host"]
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def filter_urls(
     threshold = F.greatest(F.lit(min_distrust), min_ratio * F.col("trust"))
     by_graph = F.when(F.col("distrust") > threshold, BLOCK).otherwise(ALLOW)
     return (
-        ruled.join(staged(scores, "host-scores"), "host", "left")
+        ruled.join(scores, "host", "left")
         .fillna(0.0, ["trust", "distrust"])
         .withColumn("verdict", F.coalesce("verdict", by_graph))
         .select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
@@ -99,38 +100,56 @@ def mirror_links(pages: DataFrame, min_chars: int = 200) -> DataFrame:
     return carriers.join(staged(originals, "article-sources"), "digest").select("host", "target")
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``(host, trust, distrust)`` for the hosts that ``seeds`` of ``(host, verdict)`` reach.
 
-    Each score is a personalised PageRank after ``steps`` iterations, scaled to sum to its number of seeds.
+    Each score is a personalised PageRank, scaled to sum to its number of seeds. The walks go on until the
+    rank that further steps could add is at most ``tolerance`` of what they have dealt out.
+
     Repeated links count once; loops and links with a null or empty end are ignored. Both walks share their
     jobs, and the rank that flows into a much-linked host is summed before the shuffle.
     """
-    host, target, score = F.col("host"), F.col("target"), F.col("score")
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
+    score, fading = F.col("score"), damping**_STEPS_PER_TABLE
+    with passing_tables(links.sparkSession) as stage:
+        edges = _weighted_edges(links, damping, stage)
+        ranks = restarts = stage(seeds.select(*_WALKER).dropna().distinct().withColumn("score", F.lit(1.0)), "seeds")
+        totals = n_seeds = _totals(restarts)
+        while True:
+            for _ in range(_STEPS_PER_TABLE):
+                passed_on = ranks.join(edges, _WALKER).select("verdict", "target", score * F.col("share"))
+                ranks = restarts.union(passed_on).groupBy(*_WALKER).agg(F.sum(score).alias("score"))
+            ranks = stage(ranks, "host-ranks")
+            before, totals = totals, _totals(ranks)
+            # Ranks only grow, each step by at most ``damping`` times the one before, which bounds what is to come.
+            growth = max((1 - before[walk] / totals[walk] for walk in totals), default=0.0)
+            if growth * fading / (1 - fading) <= tolerance:
+                break
+
+        def scaled(walk: str) -> Column:
+            # A walker at a host without links returns to the seeds, which only scales the result.
+            scale = n_seeds[walk] / totals[walk] if walk in totals else 0.0
+            return F.sum(F.when(F.col("verdict") == walk, score * scale).otherwise(0.0))
+
+        scores = ranks.groupBy("host").agg(scaled(ALLOW).alias("trust"), scaled(BLOCK).alias("distrust"))
+        return staged(scores, "host-scores")
+
+
+def _weighted_edges(links: DataFrame, damping: float, stage: Stage) -> DataFrame:
+    """``(verdict, host, target, share)``: the part of a host's rank that each walk passes to each neighbour."""
+    host, target = F.col("host"), F.col("target")
     forward = F.struct(F.lit(ALLOW).alias("verdict"), host, target)
     backward = F.struct(F.lit(BLOCK).alias("verdict"), target.alias("host"), host.alias("target"))
     distinct = links.select(host, target).where((host != target) & (host != "") & (target != "")).distinct()
-    edges = staged(distinct.select(F.inline(F.array(forward, backward))), "host-edges")
-    walker = ["verdict", "host"]
-    degrees = staged(edges.groupBy(*walker).count(), "host-degrees")
-    edges = staged(edges.join(degrees, walker).withColumn("share", damping / F.col("count")), "host-shares")
-
-    ranks = restarts = staged(seeds.select(*walker).dropna().distinct().withColumn("score", F.lit(1.0)), "seeds")
-    for step in range(1, steps + 1):
-        passed_on = ranks.join(edges, walker).select("verdict", target.alias("host"), score * F.col("share"))
-        ranks = restarts.union(passed_on).groupBy(*walker).agg(F.sum(score).alias("score"))
-        if step % _STEPS_PER_TABLE == 0 or step == steps:
-            ranks = staged(ranks, "host-ranks")
-
-    # A walker at a host without links returns to the seeds, which only scales the result.
-    totals = restarts.groupBy("verdict").count().join(ranks.groupBy("verdict").sum("score"), "verdict")
-    scale = {verdict: n_seeds / total for verdict, n_seeds, total in totals.collect()}
-    return ranks.groupBy("host").agg(
-        *(
-            F.sum(F.when(F.col("verdict") == verdict, score * scale.get(verdict, 0.0)).otherwise(0.0)).alias(name)
-            for verdict, name in ((ALLOW, "trust"), (BLOCK, "distrust"))
-        )
-    )
+    edges = stage(distinct.select(F.inline(F.array(forward, backward))), "host-edges")
+    shares = stage(edges.groupBy(*_WALKER).agg((damping / F.count("*")).alias("share")), "host-shares")
+    return stage(edges.join(shares, _WALKER), "weighted-edges")
+
+
+def _totals(ranks: DataFrame) -> dict[str, float]:
+    """The sum of the ranks in each of the two walks."""
+    return dict(ranks.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy("verdict").sum("score").collect())
 
 
 def _seeds(ruled: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -73,12 +73,26 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     links = spark.createDataFrame([*named, *named[:9], ("h1", None), ("", "h1")], "host string, target string")
     seeds = spark.createDataFrame([("h0", ALLOW), ("h1", ALLOW), ("h2", BLOCK)], "host string, verdict string")
     found = np.zeros((30, 2))
-    for host, *both in url_filter.propagate(links, seeds, steps=30).collect():
+    for host, *both in url_filter.propagate(links, seeds).collect():
         found[int(host[1:])] = both
     assert found[:, 0] == pytest.approx(page_rank(edges, [0, 1], 30), abs=2e-3)
     assert found[:, 1] == pytest.approx(page_rank([edge[::-1] for edge in edges], [2], 30), abs=2e-3)
 
 
+def test_a_walk_goes_on_until_it_has_converged(spark):
+    ring = [(n, (n + 1) % 30) for n in range(30)]
+    links = spark.createDataFrame([(f"h{source}", f"h{target}") for source, target in ring], ["host", "target"])
+    scores = url_filter.propagate(links, spark.createDataFrame([("h0", ALLOW)], ["host", "verdict"]))
+    trust = dict(scores.select("host", "trust").collect())
+    assert np.abs([trust[f"h{n}"] for n in range(30)] - page_rank(ring, [0], 30)).sum() <= 2e-3
+
+
+def test_a_walk_that_cannot_converge_is_refused(spark):
+    links = spark.createDataFrame([], "host string, target string")
+    with pytest.raises(ValueError, match="damping"):
+        url_filter.propagate(links, spark.createDataFrame([], "host string, verdict string"), damping=1)
+
+
 def test_hosts_without_a_rule_are_judged_by_their_neighbours(spark):
     # Sites made up for the test.
     article = f"<article>{prose(80, 0)}</article>"
