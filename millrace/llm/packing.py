@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import restored, set_aside, whole_text
@@ -21,6 +21,7 @@ from millrace.llm.tasks import Batches, Columns, binary_array, flat_bytes, map_b
 from millrace.llm.tokenizing import TOKEN, encoded, share_encoder
 from millrace.operators.joins import broadcast_if_small
 
+_BLOCK_BITS = 16
 _SLOT = pa.struct({"first": pa.int64(), "last": pa.int64(), "each": pa.int64(), "bin": pa.int64(), "at": pa.int64()})
 
 
@@ -47,15 +48,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     unless a result has their name, and no rows give no rows.
     """
     order = F.xxhash64("doc_id", "piece").alias("order")
-    stored = staged(set_aside(pieces, F.col("length").cast("long"), order), "pieces")
+    row = F.monotonically_increasing_id().alias("row")
+    stored = staged(set_aside(pieces, F.col("length").cast("long"), order, row), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    number, slot = F.col("before"), F.col("slot")
+    number, slot = F.col("number"), F.col("slot")
     placed = (
-        with_prefix_sum(stored, "length", "order", F.lit(1))
+        _numbered(stored)
         .join(_slots(pieces.sparkSession, histogram, capacity), "length")
         .withColumn("slot", F.filter("slots", lambda own: number.between(own["first"], own["last"]))[0])
     )
@@ -124,6 +126,20 @@ def _fullest_subset(available: Mapping[int, int], room: int, tolerated: int) ->
     return chosen
 
 
+def _numbered(stored: DataFrame) -> DataFrame:
+    """Add each piece's ``number`` among those of its length.
+
+    Pieces with the same ``order`` are numbered in blocks of stored rows, so no task gets all copies of a
+    much-repeated one. Their stored ``row`` breaks ties, so a task that is run again gives the same numbers.
+    """
+    tie = ["length", "order", "block"]
+    blocked = stored.withColumn("block", F.shiftright("row", _BLOCK_BITS))
+    ties = staged(blocked.groupBy(*tie).count(), "piece-ties")
+    firsts = with_prefix_sum(ties, "length", "order", F.col("count"), "block")
+    in_tie = F.row_number().over(Window.partitionBy(*tie).orderBy("row")) - 1
+    return blocked.join(firsts, tie).withColumn("number", F.col("before") + in_tie)
+
+
 def _slots(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """``(length, slots)``: pieces ``first..last`` go, ``each`` to a bin, to the bins from ``bin`` at offset ``at``."""
     slots, numbered, first_bin = defaultdict(list), Counter(), 0

@@ -4,19 +4,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_prefix_sum(rows: DataFrame, group: str, key: str, amount: Column) -> DataFrame:
+def with_prefix_sum(rows: DataFrame, group: str, key: str, amount: Column, *tie_breakers: str) -> DataFrame:
     """Add ``before``: the total ``amount`` of the rows that precede this one in its ``group``, ordered by ``key``.
 
     The key is a 64-bit hash, so its leading bits cut a group into even ranges without any sampling. Each
     range is sorted by one task and starts from the total of the ranges before it. With about √n ranges
-    neither step sorts more than about √n rows of a group. Rows with equal keys get consecutive places in
-    no particular order. Groups must not be null, and ``rows`` should be stored, because they are read thrice.
+    neither step sorts more than about √n rows of a group. Rows with equal keys share a range, so merge
+    them first if they are many; they get consecutive places in the order of ``tie_breakers``. Groups must
+    not be null, and ``rows`` should be stored, because they are read thrice.
     """
     range_bits = max(rows.count().bit_length() // 2, 1)
     ranged = rows.withColumn("key_range", F.shiftright(key, 64 - range_bits))
     totals = ranged.groupBy(group, "key_range").agg(F.sum(amount).alias("total"))
     carried = _preceding(F.col("total"), Window.partitionBy(group).orderBy("key_range"))
-    in_range = _preceding(amount, Window.partitionBy(group, "key_range").orderBy(key))
+    in_range = _preceding(amount, Window.partitionBy(group, "key_range").orderBy(key, *tie_breakers))
     return (
         ranged.join(totals.select(group, "key_range", carried.alias("carried")), [group, "key_range"])
         .withColumn("before", F.col("carried") + in_range)

@@ -6,9 +6,11 @@ from itertools import accumulate, pairwise
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from millrace.llm import packing, plans
 from millrace.llm.tokenizing import vocabulary_path
+from millrace.session import with_settings
 from tests.llm.corpus import assert_extra_columns_survive, bag, frame, odd_documents, stored
 from tests.llm.test_tokens import library_ids
 
@@ -78,6 +80,15 @@ def test_lengths_that_defeat_first_fit_leave_no_slack(spark):
     assert_extra_columns_survive(packed)
 
 
+def test_the_copies_of_one_piece_are_numbered_by_many_tasks(spark):
+    copies = spark.range(0, 3000, 1, 30).selectExpr("7L AS doc_id", "0 AS piece", "3L AS length")
+    as_if_large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with with_settings(spark, as_if_large):
+        rows = packing.pack(copies, 10).withColumn("task", F.spark_partition_id()).collect()
+    assert count_gapless_sequences(rows, 10) == 1000
+    assert max(Counter(row.task for row in rows).values()) <= 1000
+
+
 def test_impossible_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         packing.pack(frame(spark, [(1, 0, None), (2, 0, 0), (3, 0, 11), (4, 0, 10)], PIECES), 10)
