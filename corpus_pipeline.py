@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import plans, simhash, suffix_dedup, toxicity
-from millrace.llm.staging import staged
+from millrace.llm.staging import passing_tables, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder. No documents give an empty result."""
+    """Apply all stages to the ``documents`` table of a folder. No documents give an empty result.
+
+    The copies of the corpus that lie between the stages are removed once the last stage's result is written.
+    """
     docs = plans.read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with passing_tables(spark) as store:
+        for name, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir), name)
+        return staged(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
